@@ -1,7 +1,4 @@
-"""Run the streaming figure job over a recorded feed, and return its tables as they stand at the end.
-
-Figures that do not depend on line order stream the feed's own files. The others replay it in arrival order.
-"""
+"""Run the streaming figure job over a recorded feed, and return its tables as they stand at the end."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +7,6 @@ from passerby.keys import VISITOR
 from passerby.operators.membership import DEFAULT_CAPACITY, DEFAULT_ERROR_RATE, PairFilter
 from passerby.operators.stored_figures import daily_overview
 from passerby.sinks.files import output_folder, write_table
-from passerby.sources.feed import stream_feed
 from passerby.sources.tables import read_table, read_tables, table_path
 from passerby.streaming.app import AppSettings, build_job
 from passerby.streaming.figures import DAY_VISITS, DWELL, FIGURES, HOUR_VISITS, NEW_OLD, Figure, FigureJob
@@ -34,9 +30,7 @@ def dwell_traffic_stream(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def new_old_devices_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each sensor's daily new and returning devices, merged into the stored figures; extends the history."""
-    feed, history, stored = read_tables(spark, data_dir, "feed_lines", "device_history", "stored_new_old")
-    job = FigureJob(spark, output_folder(spark, output_dir), [NEW_OLD], {NEW_OLD.name: stored}, history)
-    return job.replay(feed).published(NEW_OLD)
+    return _stream_figure(spark, data_dir, output_dir, NEW_OLD, read_table(spark, data_dir, "device_history"))
 
 
 def new_old_filtered_stream(
@@ -47,10 +41,10 @@ def new_old_filtered_stream(
     error_rate: float = DEFAULT_ERROR_RATE,
 ) -> DataFrame:
     """New and returning devices, where a membership filter stands in for looking pairs up in the history."""
-    feed, history = read_tables(spark, data_dir, "feed_lines", "device_history")
     folder = output_folder(spark, output_dir)
-    known = PairFilter.build(history, capacity, error_rate).save(folder)
-    return FigureJob(spark, folder, [NEW_OLD], known=known).replay(feed).published(NEW_OLD)
+    known = PairFilter.build(read_table(spark, data_dir, "device_history"), capacity, error_rate).save(folder)
+    job = FigureJob(spark, folder, [NEW_OLD], known=known)
+    return job.run_recorded(table_path(data_dir, "feed_lines")).published(NEW_OLD)
 
 
 def all_figures_app(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +54,7 @@ def all_figures_app(spark: SparkSession, data_dir: str, output_dir: str | None =
         output_dir=output_folder(spark, output_dir),
         history=table_path(data_dir, "device_history"),
     )
-    job = build_job(spark, settings).replay(read_table(spark, data_dir, "feed_lines"))
+    job = build_job(spark, settings).run_recorded(settings.source)
     return daily_overview(*[job.published(figure) for figure in FIGURES.values()])
 
 
@@ -78,7 +72,9 @@ def restart_visitor_state(spark: SparkSession, data_dir: str, output_dir: str |
     return write_table(visitors, folder, "visitors")
 
 
-def _stream_figure(spark: SparkSession, data_dir: str, output_dir: str | None, figure: Figure) -> DataFrame:
+def _stream_figure(
+    spark: SparkSession, data_dir: str, output_dir: str | None, figure: Figure, known: DataFrame | None = None
+) -> DataFrame:
     stored = {figure.name: read_table(spark, data_dir, f"stored_{figure.name}")}
-    job = FigureJob(spark, output_folder(spark, output_dir), [figure], stored)
-    return job.catch_up(stream_feed(spark, table_path(data_dir, "feed_lines"))).published(figure)
+    job = FigureJob(spark, output_folder(spark, output_dir), [figure], stored, known)
+    return job.run_recorded(table_path(data_dir, "feed_lines")).published(figure)

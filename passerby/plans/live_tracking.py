@@ -1,12 +1,8 @@
-"""Run the other streaming jobs over a recorded feed, and return their tables as they stand at the end.
-
-Jobs that do not depend on line order stream the feed's own files. The others replay it in arrival order.
-"""
+"""Run the other streaming jobs over a recorded feed, and return their tables as they stand at the end."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from passerby.sinks.files import output_folder, write_table
-from passerby.sources.feed import stream_feed
 from passerby.sources.tables import read_table, table_path
 from passerby.streaming.ingest import DistinctLinesJob
 from passerby.streaming.job import FeedJob
@@ -24,19 +20,19 @@ from passerby.streaming.visitors import CounterLivesJob, RunningCountsJob, ShopV
 def history_insert_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A copy of the history, extended by each unknown pair when it first arrives."""
     history = read_table(spark, data_dir, "device_history")
-    return _in_arrival_order(HistoryJob(spark, output_folder(spark, output_dir), history), data_dir)
+    return _run(HistoryJob(spark, output_folder(spark, output_dir), history), data_dir)
 
 
 def resent_lines_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The first copy of each usable line."""
-    return _in_arrival_order(DistinctLinesJob(spark, output_folder(spark, output_dir)), data_dir).drop("line")
+    return _run(DistinctLinesJob(spark, output_folder(spark, output_dir)), data_dir).drop("line")
 
 
 def running_visit_counts_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """For every line, how often its device has been seen at that sensor so far that day and hour."""
-    return _in_arrival_order(RunningCountsJob(spark, output_folder(spark, output_dir)), data_dir)
+    return _run(RunningCountsJob(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def shop_visitor_events_stream(
@@ -44,34 +40,34 @@ def shop_visitor_events_stream(
 ) -> DataFrame:
     """One event at the moment a device becomes a shop visitor."""
     history = read_table(spark, data_dir, "device_history")
-    return _in_arrival_order(ShopVisitorEventsJob(spark, output_folder(spark, output_dir), history), data_dir)
+    return _run(ShopVisitorEventsJob(spark, output_folder(spark, output_dir), history), data_dir)
 
 
 def idle_state_expiry_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The lives of daily and hourly device counters that expire when idle and restart at zero."""
     folder = output_folder(spark, output_dir)
-    return write_table(_in_arrival_order(CounterLivesJob(spark, folder), data_dir), folder, "lives")
+    return write_table(_run(CounterLivesJob(spark, folder), data_dir), folder, "lives")
 
 
 def sensor_silence_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alerts for sensors that sent nothing usable for over an hour, closed when they returned."""
-    return _in_arrival_order(SensorSilenceJob(spark, output_folder(spark, output_dir)), data_dir)
+    return _run(SensorSilenceJob(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def closed_hours_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hourly figures published once, an hour after the hour ends; later lines go to a side table."""
-    return _in_arrival_order(ClosedHoursJob(spark, output_folder(spark, output_dir)), data_dir)
+    return _run(ClosedHoursJob(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def live_presence_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The devices at each site over the last ten minutes, refreshed every five."""
     sensors = read_table(spark, data_dir, "sensors")
-    return _in_any_order(LivePresenceJob(spark, output_folder(spark, output_dir), sensors), data_dir)
+    return _run(LivePresenceJob(spark, output_folder(spark, output_dir), sensors), data_dir)
 
 
 def stay_sessions_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each device's continuous stays at a sensor, joined where a late line bridges them."""
-    return _in_any_order(StaysJob(spark, output_folder(spark, output_dir)), data_dir)
+    return _run(StaysJob(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def entrance_to_checkout_stream(
@@ -79,22 +75,18 @@ def entrance_to_checkout_stream(
 ) -> DataFrame:
     """The time from door to till, for every line from a checkout sensor."""
     sensors = read_table(spark, data_dir, "sensors")
-    return _in_any_order(EntranceToCheckoutJob(spark, output_folder(spark, output_dir), sensors), data_dir)
+    return _run(EntranceToCheckoutJob(spark, output_folder(spark, output_dir), sensors), data_dir)
 
 
 def feed_health_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feed's volume, unusable lines, reporting sensors and delay for every half-minute."""
-    return _in_any_order(FeedHealthJob(spark, output_folder(spark, output_dir)), data_dir)
+    return _run(FeedHealthJob(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def approx_day_visits_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily unique devices per sensor from sketches whose size does not grow with the devices."""
-    return _in_any_order(ApproximateDayVisitsJob(spark, output_folder(spark, output_dir)), data_dir)
-
-
-def _in_arrival_order(job: FeedJob, data_dir: str) -> DataFrame:
-    return job.replay(read_table(job.spark, data_dir, "feed_lines")).result()
+    return _run(ApproximateDayVisitsJob(spark, output_folder(spark, output_dir)), data_dir)
 
 
-def _in_any_order(job: FeedJob, data_dir: str) -> DataFrame:
-    return job.catch_up(stream_feed(job.spark, table_path(data_dir, "feed_lines"))).result()
+def _run(job: FeedJob, data_dir: str) -> DataFrame:
+    return job.run_recorded(table_path(data_dir, "feed_lines")).result()

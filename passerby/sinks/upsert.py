@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from passerby.storage import Folder
+from passerby.storage import MARK_COMPLETE, Folder
 
 MergeRule = Callable[[str], Column]
 
@@ -136,7 +136,7 @@ class UpsertTable:
         return [part for part in parts if before is None or part.last < before]
 
     def _is_complete(self, part: _Part) -> bool:
-        if part.name not in self._complete and (self._folder / f"{part.name}/_SUCCESS").exists():
+        if part.name not in self._complete and (self._folder / part.name).is_complete():
             self._complete.add(part.name)
         return part.name in self._complete
 
@@ -179,8 +179,7 @@ class UpsertTable:
             writer = writer.partitionBy(_DAY)
         else:
             writer = rows.write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._folder.path}/{part.name}")
+        writer.options(**MARK_COMPLETE).parquet(f"{self._folder.path}/{part.name}")
         self._written_here.add(part.name)
         return part
 

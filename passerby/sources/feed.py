@@ -1,6 +1,7 @@
 """Streams of sensor lines."""
 
 import math
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from passerby.keys import ARRIVAL_ORDER
 from passerby.sources.tables import SCHEMAS
-from passerby.storage import Folder, scratch_path
+from passerby.storage import MARK_COMPLETE, Folder
 
-# A backlog is worked off in batches of at most this size.
+# Where line order does not matter, a backlog is worked off in batches of at most this size.
 MAX_BATCH_BYTES = 64 * 2**30
 
 MIN_REPLAY_SLICES = 3
@@ -19,8 +20,16 @@ _MAX_FILE_LINES = 4_000_000
 _MIN_FILE_LINES = 20_000
 
 
-def stream_feed(spark: SparkSession, path: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
-    """Stream ``line_id``, ``received_at`` and ``line`` from the Parquet files that appear under ``path``."""
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``line_id``, ``received_at`` and ``line`` from all Parquet files under ``path``."""
+    return spark.read.schema(SCHEMAS["feed_lines"]).parquet(path, recursiveFileLookup=True)
+
+
+def stream_feed(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """Stream the feed files that appear under ``path``.
+
+    Without a size limit a batch takes all new files, so folders that land in arrival order stay in order.
+    """
     reader = spark.readStream.schema(SCHEMAS["feed_lines"]).option("recursiveFileLookup", True)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
@@ -47,30 +56,37 @@ def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     return received.selectExpr("CAST(timestamp AS TIMESTAMP_NTZ) AS received_at", "value AS line")
 
 
-def replay(recorded: DataFrame, min_slices: int = MIN_REPLAY_SLICES) -> Iterator[DataFrame]:
+def replay(recorded: DataFrame, folder: str, min_slices: int = MIN_REPLAY_SLICES) -> Iterator[DataFrame]:
     """Play a recorded feed back in arrival order, whatever order its rows are stored in.
 
-    One range shuffle cuts the feed into consecutive slices of equal size. Each step delivers one more
-    slice and yields the stream, which the caller must read to its end before taking the next step.
+    Each step delivers one more slice to an inbox in ``folder`` and yields the inbox as a stream, which the
+    caller must read to its end before the next step. An interrupted replay resumes from the same folder.
     """
-    spark = recorded.sparkSession
-    lines = recorded.count()
+    root = Folder(recorded.sparkSession, folder)
+    inbox = root / "inbox"
+    inbox.create()
+    stream = stream_feed(recorded.sparkSession, inbox.path)
+    complete = [root / name for name in root.names() if (root / name).is_complete()]
+    waiting = complete[0] if complete else _write_slices(recorded, root / uuid.uuid4().hex, min_slices)
+    slices = [name for name in waiting.names() if name.startswith("slice=")]
+    for name in slices:
+        (waiting / name).move_to(inbox / name)
+        yield stream
+    if not slices:
+        yield stream
+
+
+def _write_slices(recorded: DataFrame, target: Folder, min_slices: int) -> Folder:
+    """Cut the feed into consecutive slices of equal size with one range shuffle."""
+    lines, cores = recorded.count(), recorded.sparkSession.sparkContext.defaultParallelism
     slices = max(min_slices, math.ceil(lines / _MAX_SLICE_LINES))
-    for_all_cores = min(spark.sparkContext.defaultParallelism, math.ceil(lines / slices / _MIN_FILE_LINES))
+    for_all_cores = min(cores, lines // slices // _MIN_FILE_LINES)
     files = max(for_all_cores, math.ceil(lines / slices / _MAX_FILE_LINES), 1)
-
-    folder = Folder(spark, scratch_path(spark, "replay"))
-    waiting, inbox = folder / "waiting", folder / "inbox"
     (
         recorded.repartitionByRange(slices * files, *ARRIVAL_ORDER)
-        .withColumn("slice", F.expr(f"spark_partition_id() DIV {files}"))
+        .withColumn("slice", F.expr(f"lpad(spark_partition_id() DIV {files}, 9, '0')"))
         .write.partitionBy("slice")
-        .parquet(waiting.path)
+        .options(**MARK_COMPLETE)
+        .parquet(target.path)
     )
-    inbox.create()
-    stream = stream_feed(spark, inbox.path, max_batch_bytes=None)
-    written = set(waiting.names())
-    for name in (f"slice={number}" for number in range(slices)):
-        if name in written:
-            (waiting / name).move_to(inbox / name)
-        yield stream
+    return target

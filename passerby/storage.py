@@ -12,6 +12,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Write options under which Spark marks a folder as complete, whatever the cluster's default is.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -28,6 +31,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_complete(self) -> bool:
+        """True if a Spark job has finished writing the folder."""
+        return (self / "_SUCCESS").exists()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

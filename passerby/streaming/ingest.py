@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from passerby.operators.lines import arrival, parse_lines, usable_lines
 from passerby.sinks.upsert import Layout
+from passerby.sources.feed import read_feed
 from passerby.sources.tables import SCHEMAS
 from passerby.storage import Folder, cached
 from passerby.streaming.job import BatchwiseJob, FeedJob
@@ -75,7 +76,7 @@ class LandingJob(BatchwiseJob):
         pending = Folder(self.spark, self.path(f"pending/{uuid.uuid4().hex}"))
         numbered = batch.select((position + self._last_id + 1).alias("line_id"), "received_at", "line")
         numbered.write.parquet(pending.path)
-        last_id = self._read(pending.path).agg(F.max("line_id")).first()[0]
+        last_id = read_feed(self.spark, pending.path).agg(F.max("line_id")).first()[0]
         if last_id is None:
             pending.remove()
         else:
@@ -83,10 +84,7 @@ class LandingJob(BatchwiseJob):
             self._last_id = last_id
 
     def result(self) -> DataFrame:
-        return self._read(self.feed_path)
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["feed_lines"]).parquet(path, recursiveFileLookup=True)
+        return read_feed(self.spark, self.feed_path)
 
 
 class DistinctLinesJob(BatchwiseJob):

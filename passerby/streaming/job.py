@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from passerby.functions.times import MICROSECOND
 from passerby.session import temporary_settings
 from passerby.sinks.upsert import FOLDERS_PER_MERGE, Layout, UpsertTable
-from passerby.sources.feed import MIN_REPLAY_SLICES, replay
+from passerby.sources.feed import MAX_BATCH_BYTES, read_feed, replay, stream_feed
 
 BATCH_INTERVAL = timedelta(seconds=30)
 
@@ -46,9 +46,11 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 class FeedJob(ABC):
     """A streaming job that keeps its tables and its progress in ``output_dir``.
 
-    A job made again on the same folder resumes where the last one stopped.
+    A job made again on the same folder resumes where the last one stopped. If it ``needs_arrival_order``,
+    no batch may hold a line that arrived before a line of an earlier batch.
     """
 
+    needs_arrival_order = True
     settings: ClassVar[Mapping[str, str]] = {}
     folders_per_merge: ClassVar[int] = FOLDERS_PER_MERGE
 
@@ -78,9 +80,11 @@ class FeedJob(ABC):
         await_all(self.start(feed, interval=None))
         return self
 
-    def replay(self, recorded: DataFrame, min_slices: int = MIN_REPLAY_SLICES) -> Self:
-        """Stream the table ``recorded`` through the job in arrival order."""
-        for feed in replay(recorded, min_slices):
+    def run_recorded(self, path: str) -> Self:
+        """Stream the recorded feed at ``path`` through the job, sorting it first only if the job needs that."""
+        if not self.needs_arrival_order:
+            return self.catch_up(stream_feed(self.spark, path, MAX_BATCH_BYTES))
+        for feed in replay(read_feed(self.spark, path), self.path("replay")):
             self.catch_up(feed)
         return self
 

@@ -47,6 +47,8 @@ CLOSED_HOURS = Layout("closed_hours", SCHEMAS["stored_hour_visits"], day="visit_
 class FeedHealthJob(BatchwiseJob):
     """Volume, unusable lines, reporting sensors and delayed lines for each half-minute of arrivals."""
 
+    needs_arrival_order = False
+
     def __init__(self, spark: SparkSession, output_dir: str, max_delay: timedelta = timedelta(minutes=5)):
         super().__init__(spark, output_dir)
         self._max_delay = max_delay
@@ -73,7 +75,7 @@ class SensorSilenceJob(BatchwiseJob):
     """Raises an alert when a sensor has sent nothing usable for longer than ``patience``.
 
     An alert has a null ``silent_until`` until the sensor returns. The time now is the latest arrival in the
-    feed, so a replay raises the same alerts as the live run. Needs the feed in arrival order.
+    feed, so a replay raises the same alerts as the live run.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, patience: timedelta = HOUR):
@@ -107,7 +109,7 @@ class ClosedHoursJob(FeedJob):
 
     The watermark follows the receiver's clock, because one sensor dated years ahead would otherwise close
     every hour. Each line opens a session from its arrival to the closing of its hour, so Spark emits and
-    frees all of an hour's visitors together. Needs the feed in arrival order.
+    frees all of an hour's visitors together.
     """
 
     settings = COMBINE_SESSIONS

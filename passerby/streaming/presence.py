@@ -64,6 +64,8 @@ _CHECKOUT_SALTS = 64
 class LivePresenceJob(BatchwiseJob):
     """Sightings and exact distinct devices per site in sliding windows."""
 
+    needs_arrival_order = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -104,6 +106,8 @@ class StaysJob(BatchwiseJob):
     withdrawn by a row with negative sightings, which the table cancels against the original.
     """
 
+    needs_arrival_order = False
+
     def __init__(self, spark: SparkSession, output_dir: str, gap: timedelta = VISIT_GAP):
         super().__init__(spark, output_dir)
         self._gap = gap
@@ -133,6 +137,8 @@ class EntranceToCheckoutJob(BatchwiseJob):
     Either line may arrive first. A match can only move to a later entrance, so the table keeps the largest.
     """
 
+    needs_arrival_order = False
+
     def __init__(
         self, spark: SparkSession, output_dir: str, sensors: DataFrame, reach: timedelta = timedelta(hours=2)
     ):
@@ -170,6 +176,8 @@ class EntranceToCheckoutJob(BatchwiseJob):
 class ApproximateDayVisitsJob(BatchwiseJob):
     """Exact sightings and estimated unique devices per sensor and date, with no per-device state."""
 
+    needs_arrival_order = False
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self._sketches = self.table(DAY_SKETCHES)
