@@ -6,10 +6,10 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from passerby.plans.catalog import PLANS
-from passerby.session import LARGE_STATE_SETTINGS, build_session
+from passerby.session import build_session
 from passerby.sinks.database import URL_VARIABLE, Database, DatabaseSettings
 from passerby.sources.feed import stream_feed, stream_socket, stream_text_files
 from passerby.sources.tables import read_tables
@@ -164,7 +164,7 @@ def _figures(options: argparse.Namespace) -> None:
         database=DatabaseSettings.from_environment() if options.database else None,
         filter_history=options.filter_history,
     )
-    _follow_feed(build_job(_streaming_session("figures"), settings), options)
+    _follow_feed(build_job(build_session("passerby-figures"), settings), options)
 
 
 def _track(options: argparse.Namespace) -> None:
@@ -172,7 +172,7 @@ def _track(options: argparse.Namespace) -> None:
     job_type, *tables = TRACKERS[options.job]
     if tables and not options.data:
         raise ValueError(f"{options.job} needs --data, a folder that holds {', '.join(tables)}")
-    spark = _streaming_session(options.job)
+    spark = build_session(f"passerby-{options.job}")
     _follow_feed(job_type(spark, options.output, *read_tables(spark, options.data, *tables)), options)
 
 
@@ -193,10 +193,6 @@ def _run_plan(options: argparse.Namespace) -> None:
         rows.show(truncate=64)
 
 
-def _streaming_session(name: str) -> SparkSession:
-    return build_session(f"passerby-{name}", LARGE_STATE_SETTINGS)
-
-
 def _follow_feed(job: FeedJob, options: argparse.Namespace) -> None:
     if options.mode == "recorded":
         job.run_recorded(options.source)

@@ -1,5 +1,7 @@
 """Column lists that identify the things the jobs count."""
 
+from collections.abc import Sequence
+
 PAIR = ["sensor_mac", "device_mac"]
 SENSOR_DAY = ["sensor_mac", "visit_date"]
 SENSOR_HOUR = [*SENSOR_DAY, "visit_hour"]
@@ -10,3 +12,11 @@ SITE_DEVICE = ["site_id", "device_mac"]
 
 # Sensors send lines in bundles that share an arrival time; the receiver's number breaks the ties.
 ARRIVAL_ORDER = ["received_at", "line_id"]
+
+
+def device_first(keys: Sequence[str]) -> list[str]:
+    """``keys`` in the order that sorts fastest, for aggregates that Spark computes by sorting.
+
+    Spark first compares the leading bytes of the first column, which all sensors of one make share.
+    """
+    return sorted(keys, key=lambda name: name != "device_mac")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from passerby.functions.times import date_of
 from passerby.operators.visitors import complete_sightings, dwell_minutes, hours_heard, presence_summary
-from passerby.operators.windows import parallelism
+from passerby.session import shuffle_partitions
 
 ROLES = ["visitor", "staff", "fixture"]
 
@@ -55,7 +55,7 @@ def train(examples: DataFrame) -> RandomForestClassificationModel | None:
     label = (F.array_position(F.lit(ROLES), F.col("tag")) - 1).cast("int")
     # The forest draws its samples by position, so a fixed layout makes it depend on the rows alone.
     prepared = (
-        _with_features(training.repartition(parallelism(training), "device_mac"))
+        _with_features(training.repartition(shuffle_partitions(training.sparkSession), "device_mac"))
         .sortWithinPartitions("device_mac")
         .withColumns({"label": label, "weight": F.get(weights, label)})
         .withMetadata("label", {"ml_attr": {"type": "nominal", "vals": ROLES}})

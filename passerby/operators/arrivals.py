@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from passerby.functions.times import minutes_between, time_text
 from passerby.keys import ARRIVAL_ORDER, PAIR, VISITOR, VISITOR_HOUR
-from passerby.operators.lines import arrival, usable_lines
+from passerby.operators.lines import arrival, has_hot_key, usable_lines
 from passerby.operators.windows import arrival_block, smallest, total, with_overall, with_preceding
 
 
@@ -18,7 +18,7 @@ def running_dwell(feed: DataFrame) -> DataFrame:
         usable_lines(feed),
         VISITOR,
         ARRIVAL_ORDER,
-        arrival_block(feed),
+        arrival_block(feed) if has_hot_key(feed, VISITOR) else None,
         earlier_lines=total(F.lit(1)),
         first_arrival=smallest(arrival("seen_at")),
     )
@@ -39,7 +39,7 @@ def running_counts(feed: DataFrame, earlier: DataFrame) -> DataFrame:
 
     ``earlier`` holds the ``sightings`` per visitor and hour that arrived before ``feed``.
     """
-    block = arrival_block(feed)
+    block = arrival_block(feed) if has_hot_key(feed, VISITOR) else None
     lines = usable_lines(feed)
     for keys, count in ((VISITOR, "day_count"), (VISITOR_HOUR, "hour_count")):
         start = earlier.groupBy(*keys).agg(F.sum("sightings").alias(count))
@@ -53,7 +53,8 @@ def flag_new_sightings(feed: DataFrame, history: DataFrame) -> DataFrame:
 
     The first line of an unknown pair registers it, and the pair is new on that line's date only.
     """
-    lines = with_overall(usable_lines(feed), PAIR, "line_id", first=smallest(arrival("visit_date")))
+    spread_by = "line_id" if has_hot_key(feed, PAIR) else None
+    lines = with_overall(usable_lines(feed), PAIR, spread_by, first=smallest(arrival("visit_date")))
     known = history.selectExpr(*PAIR, "true AS known")
     return lines.join(known, PAIR, "left").selectExpr(
         "line_id",

@@ -78,15 +78,10 @@ def expiry_summary(marked: DataFrame) -> DataFrame:
 
 def merge_spellings(history: DataFrame) -> DataFrame:
     """One row per pair of standard addresses, with the number of spellings and the earliest entry time."""
-    return (
-        history.withColumns({name: standard_address(name) for name in PAIR})
-        .dropna(subset=PAIR)
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("spellings"),
-            F.min(strict_timestamp("add_date", "add_time")).alias("added_at"),
-        )
+    merged = history.groupBy(*[standard_address(name).alias(name) for name in PAIR]).agg(
+        F.count("*").alias("spellings"), F.min(strict_timestamp("add_date", "add_time")).alias("added_at")
     )
+    return merged.dropna(subset=PAIR)
 
 
 def unreadable_entries(history: DataFrame) -> DataFrame:

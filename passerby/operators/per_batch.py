@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.functions.times import HALF_MINUTE, minutes_between, slot_start
-from passerby.keys import PAIR, SENSOR_DAY, VISITOR
+from passerby.keys import PAIR, SENSOR_DAY, VISITOR, device_first
 from passerby.operators.figures import dwell_measures, mean_stay, novelty_measures, sums
-from passerby.operators.lines import arrival, usable_lines
+from passerby.operators.lines import arrival, has_hot_key, usable_lines
 from passerby.operators.visitors import presence_summary
 from passerby.operators.windows import rows_so_far, smallest, with_overall
 
@@ -41,8 +41,9 @@ def batch_visits(feed: DataFrame, period: Sequence[str], interval: timedelta = H
 
 def batch_dwell(feed: DataFrame, interval: timedelta = HALF_MINUTE) -> DataFrame:
     """The largest batch values of the dwell figures, where every line counts with its dwell so far."""
+    spread_by = "line_id" if has_hot_key(feed, VISITOR) else None
     lines = with_overall(
-        _batched_lines(feed, interval), VISITOR, "line_id", first=smallest(arrival("seen_at"))
+        _batched_lines(feed, interval), VISITOR, spread_by, first=smallest(arrival("seen_at"))
     )
     return (
         lines.groupBy(*SENSOR_DAY, "batch")
@@ -61,7 +62,7 @@ def batch_new_old(feed: DataFrame, history: DataFrame, interval: timedelta = HAL
     is_new = F.expr("known IS NULL AND visit_date = first.visit_date")
     return (
         _batched_lines(feed, interval)
-        .groupBy(*VISITOR, "batch")
+        .groupBy(*device_first(VISITOR), "batch")
         .agg(F.count("*").alias("lines"), F.min(arrival("visit_date")).alias("first"))
         .withColumn("first", F.min("first").over(Window.partitionBy(*PAIR)))
         .join(history.selectExpr(*PAIR, "true AS known"), PAIR, "left")

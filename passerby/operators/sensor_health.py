@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from passerby.functions.times import DAY, HOUR, SECOND, elapsed, minutes_between, slot_number
 from passerby.keys import ARRIVAL_ORDER, PAIR, SENSOR_DAY
-from passerby.operators.lines import usable_lines
+from passerby.operators.lines import has_hot_key, usable_lines
 from passerby.operators.visitors import complete_sightings, with_site
 from passerby.operators.visits import spans
 from passerby.operators.windows import arrival_block, largest, total, with_overall, with_preceding
@@ -18,8 +18,9 @@ _DAY_S = DAY // SECOND
 
 def late_lines_report(feed: DataFrame) -> DataFrame:
     """Per sensor and date, how many lines came early, late or after a line with a later time."""
+    block = arrival_block(feed) if has_hot_key(feed, SENSOR_DAY) else None
     lines = with_preceding(
-        usable_lines(feed), SENSOR_DAY, ARRIVAL_ORDER, arrival_block(feed), latest_so_far=largest("seen_at")
+        usable_lines(feed), SENSOR_DAY, ARRIVAL_ORDER, block, latest_so_far=largest("seen_at")
     )
     return (
         lines.withColumn("lag", _lag_seconds())

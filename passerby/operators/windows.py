@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from passerby.functions.numbers import ColumnOrName
 from passerby.functions.times import elapsed, epoch_micros, slot_number
+from passerby.keys import device_first
+from passerby.session import shuffle_partitions
 
 _BLOCK = "_block"
+_BLOCKS_PER_PARTITION = 4
 _MAX_ARRIVAL_BLOCKS = 4096
 _REACHES_PER_BLOCK = 12
 
@@ -28,6 +31,9 @@ class Fold:
     aggregate: Callable[[ColumnOrName], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec) -> Column:
+        return self.aggregate(self.value).over(window)
+
 
 def total(value: ColumnOrName) -> Fold:
     return Fold(value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
@@ -41,11 +47,6 @@ def largest(value: ColumnOrName) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def parallelism(rows: DataFrame) -> int:
-    """The number of tasks that a shuffle of ``rows`` is spread over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def rows_before(keys: Sequence[str], *order: ColumnOrName) -> WindowSpec:
     """The plain window of a key's earlier rows, without the current one."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -56,14 +57,18 @@ def rows_so_far(keys: Sequence[str], *order: ColumnOrName) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def with_overall(rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, **folds: Fold) -> DataFrame:
+def with_overall(
+    rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName | None, **folds: Fold
+) -> DataFrame:
     """Add aggregates over all rows of the key.
 
     Rows are salted by ``spread_by``, which should vary within a large key. The result is copied only to
-    the salts in which a key occurs, so small keys are not multiplied.
+    the salts in which a key occurs, so small keys are not multiplied. None leaves the keys whole.
     """
-    salted = rows.withColumn(_BLOCK, F.pmod(F.xxhash64(spread_by), F.lit(4 * parallelism(rows))))
     whole_key = Window.partitionBy(*keys)
+    if spread_by is None:
+        return rows.withColumns({name: fold.over(whole_key) for name, fold in folds.items()})
+    salted = rows.withColumn(_BLOCK, F.pmod(F.xxhash64(spread_by), F.lit(_block_count(rows))))
     overall = _summaries(salted, keys, folds).withColumns(
         {name: fold.aggregate(name).over(whole_key) for name, fold in folds.items()}
     )
@@ -74,29 +79,28 @@ def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     start: DataFrame | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Add aggregates over the rows of the key that come strictly earlier in ``order``.
 
-    ``block`` splits a key and must never fall as ``order`` rises. ``start`` optionally holds, by key and
-    under the names of ``folds``, the aggregates of rows that precede all of ``rows``.
+    ``block`` splits a key and must never fall as ``order`` rises; None leaves the keys whole. ``start``
+    optionally holds, by key and under the names of ``folds``, the aggregates of rows before all of ``rows``.
     """
-    blocks = rows.withColumn(_BLOCK, block)
-    summaries = _summaries(blocks, keys, folds)
-    if start is not None:
-        summaries = summaries.unionByName(start.select(*keys, *folds), allowMissingColumns=True)
-    earlier_blocks = rows_before(keys, F.asc_nulls_first(_BLOCK))
-    carried = summaries.withColumns(
-        {name: fold.aggregate(name).over(earlier_blocks) for name, fold in folds.items()}
-    ).dropna(how="all", subset=list(folds))
-    earlier_rows = rows_before([*keys, _BLOCK], *order)
-    combined = {
-        name: fold.combine(F.col(name), fold.aggregate(fold.value).over(earlier_rows))
-        for name, fold in folds.items()
-    }
-    return blocks.join(carried, [*keys, _BLOCK], "left").withColumns(combined).drop(_BLOCK)
+    if block is not None:
+        rows, parts = rows.withColumn(_BLOCK, block), [*keys, _BLOCK]
+        start = _before_each_block(rows, keys, folds, start)
+    else:
+        parts = list(keys)
+    if start is None:
+        rows = rows.withColumns(dict.fromkeys(folds, F.lit(None)))
+    else:
+        rows = rows.join(start.select(*parts, *folds), parts, "left")
+    earlier_rows = rows_before(parts, *order)
+    return rows.withColumns(
+        {name: fold.combine(F.col(name), fold.over(earlier_rows)) for name, fold in folds.items()}
+    ).drop(_BLOCK)
 
 
 def with_previous(
@@ -136,7 +140,7 @@ def arrival_block(feed: DataFrame) -> Column:
     The cuts are quantiles of ``received_at``, which costs one scan of two columns. An instant that holds
     more than one run's worth of lines is always among them, and is cut further by ``line_id``.
     """
-    count = min(4 * parallelism(feed), _MAX_ARRIVAL_BLOCKS)
+    count = min(_block_count(feed), _MAX_ARRIVAL_BLOCKS)
     times, ids = feed.select(epoch_micros("received_at").alias("micros"), "line_id").approxQuantile(
         ["micros", "line_id"], [step / count for step in range(1, count)], 0.5 / count
     )
@@ -146,9 +150,25 @@ def arrival_block(feed: DataFrame) -> Column:
     return period * (count + 1) + F.when(F.get(time_cuts, period) == micros, within_instant).otherwise(0)
 
 
+def _block_count(rows: DataFrame) -> int:
+    return _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _before_each_block(
+    blocks: DataFrame, keys: Sequence[str], folds: dict[str, Fold], start: DataFrame | None
+) -> DataFrame:
+    """Per key and block, the aggregates of ``start`` and all earlier blocks, where there are any."""
+    summaries = _summaries(blocks, keys, folds)
+    if start is not None:
+        summaries = summaries.unionByName(start.select(*keys, *folds), allowMissingColumns=True)
+    earlier_blocks = rows_before(keys, F.asc_nulls_first(_BLOCK))
+    carried = {name: fold.aggregate(name).over(earlier_blocks) for name, fold in folds.items()}
+    return summaries.withColumns(carried).dropna(how="all", subset=list(folds))
+
+
 def _summaries(blocks: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
     aggregates = [fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
-    return blocks.groupBy(*keys, _BLOCK).agg(*aggregates)
+    return blocks.groupBy(*device_first(keys), _BLOCK).agg(*aggregates)
 
 
 def _long_array(values: Sequence[float]) -> Column:

@@ -1,4 +1,7 @@
-"""Run the streaming figure job over a recorded feed, and return its tables as they stand at the end."""
+"""Run the streaming figure job over a recorded feed, and return its tables as they stand at the end.
+
+``batches`` plays the feed back in at least that many batches; by default it takes as few as its size allows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,30 +16,39 @@ from passerby.streaming.figures import DAY_VISITS, DWELL, FIGURES, HOUR_VISITS,
 from passerby.streaming.recovery import restart_drill
 
 
-def day_visits_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def day_visits_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """Each sensor's daily sightings and unique devices, merged into the stored figures."""
-    return _stream_figure(spark, data_dir, output_dir, DAY_VISITS)
+    return _stream_figure(spark, data_dir, output_dir, batches, DAY_VISITS)
 
 
-def hour_visits_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hour_visits_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """Each sensor's hourly sightings and unique devices, merged into the stored figures."""
-    return _stream_figure(spark, data_dir, output_dir, HOUR_VISITS)
+    return _stream_figure(spark, data_dir, output_dir, batches, HOUR_VISITS)
 
 
-def dwell_traffic_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dwell_traffic_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """Each sensor's daily passers-by, shop visitors and mean stay, merged into the stored figures."""
-    return _stream_figure(spark, data_dir, output_dir, DWELL)
+    return _stream_figure(spark, data_dir, output_dir, batches, DWELL)
 
 
-def new_old_devices_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def new_old_devices_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """Each sensor's daily new and returning devices, merged into the stored figures; extends the history."""
-    return _stream_figure(spark, data_dir, output_dir, NEW_OLD, read_table(spark, data_dir, "device_history"))
+    return _stream_figure(spark, data_dir, output_dir, batches, NEW_OLD)
 
 
 def new_old_filtered_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    batches: int = 1,
     capacity: int = DEFAULT_CAPACITY,
     error_rate: float = DEFAULT_ERROR_RATE,
 ) -> DataFrame:
@@ -44,17 +56,19 @@ def new_old_filtered_stream(
     folder = output_folder(spark, output_dir)
     known = PairFilter.build(read_table(spark, data_dir, "device_history"), capacity, error_rate).save(folder)
     job = FigureJob(spark, folder, [NEW_OLD], known=known)
-    return job.run_recorded(table_path(data_dir, "feed_lines")).published(NEW_OLD)
+    return job.run_recorded(table_path(data_dir, "feed_lines"), batches).published(NEW_OLD)
 
 
-def all_figures_app(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def all_figures_app(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """The application behind the ``figures`` command, filling all four tables from one feed."""
     settings = AppSettings(
         source=table_path(data_dir, "feed_lines"),
         output_dir=output_folder(spark, output_dir),
         history=table_path(data_dir, "device_history"),
     )
-    job = build_job(spark, settings).run_recorded(settings.source)
+    job = build_job(spark, settings).run_recorded(settings.source, batches)
     return daily_overview(*[job.published(figure) for figure in FIGURES.values()])
 
 
@@ -73,8 +87,9 @@ def restart_visitor_state(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _stream_figure(
-    spark: SparkSession, data_dir: str, output_dir: str | None, figure: Figure, known: DataFrame | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None, batches: int, figure: Figure
 ) -> DataFrame:
     stored = {figure.name: read_table(spark, data_dir, f"stored_{figure.name}")}
+    known = read_table(spark, data_dir, "device_history") if figure is NEW_OLD else None
     job = FigureJob(spark, output_folder(spark, output_dir), [figure], stored, known)
-    return job.run_recorded(table_path(data_dir, "feed_lines")).published(figure)
+    return job.run_recorded(table_path(data_dir, "feed_lines"), batches).published(figure)

@@ -1,4 +1,7 @@
-"""Run the other streaming jobs over a recorded feed, and return their tables as they stand at the end."""
+"""Run the other streaming jobs over a recorded feed, and return their tables as they stand at the end.
+
+``batches`` plays the feed back in at least that many batches; by default it takes as few as its size allows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,76 +20,94 @@ from passerby.streaming.registry import HistoryJob
 from passerby.streaming.visitors import CounterLivesJob, RunningCountsJob, ShopVisitorEventsJob
 
 
-def history_insert_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def history_insert_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """A copy of the history, extended by each unknown pair when it first arrives."""
     history = read_table(spark, data_dir, "device_history")
-    return _run(HistoryJob(spark, output_folder(spark, output_dir), history), data_dir)
+    return _run(HistoryJob(spark, output_folder(spark, output_dir), history), data_dir, batches)
 
 
-def resent_lines_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resent_lines_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """The first copy of each usable line."""
-    return _run(DistinctLinesJob(spark, output_folder(spark, output_dir)), data_dir).drop("line")
+    return _run(DistinctLinesJob(spark, output_folder(spark, output_dir)), data_dir, batches).drop("line")
 
 
 def running_visit_counts_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
     """For every line, how often its device has been seen at that sensor so far that day and hour."""
-    return _run(RunningCountsJob(spark, output_folder(spark, output_dir)), data_dir)
+    return _run(RunningCountsJob(spark, output_folder(spark, output_dir)), data_dir, batches)
 
 
 def shop_visitor_events_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
     """One event at the moment a device becomes a shop visitor."""
     history = read_table(spark, data_dir, "device_history")
-    return _run(ShopVisitorEventsJob(spark, output_folder(spark, output_dir), history), data_dir)
+    return _run(ShopVisitorEventsJob(spark, output_folder(spark, output_dir), history), data_dir, batches)
 
 
-def idle_state_expiry_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def idle_state_expiry_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """The lives of daily and hourly device counters that expire when idle and restart at zero."""
     folder = output_folder(spark, output_dir)
-    return write_table(_run(CounterLivesJob(spark, folder), data_dir), folder, "lives")
+    return write_table(_run(CounterLivesJob(spark, folder), data_dir, batches), folder, "lives")
 
 
-def sensor_silence_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sensor_silence_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """Alerts for sensors that sent nothing usable for over an hour, closed when they returned."""
-    return _run(SensorSilenceJob(spark, output_folder(spark, output_dir)), data_dir)
+    return _run(SensorSilenceJob(spark, output_folder(spark, output_dir)), data_dir, batches)
 
 
-def closed_hours_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def closed_hours_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """Hourly figures published once, an hour after the hour ends; later lines go to a side table."""
-    return _run(ClosedHoursJob(spark, output_folder(spark, output_dir)), data_dir)
+    return _run(ClosedHoursJob(spark, output_folder(spark, output_dir)), data_dir, batches)
 
 
-def live_presence_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def live_presence_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """The devices at each site over the last ten minutes, refreshed every five."""
     sensors = read_table(spark, data_dir, "sensors")
-    return _run(LivePresenceJob(spark, output_folder(spark, output_dir), sensors), data_dir)
+    return _run(LivePresenceJob(spark, output_folder(spark, output_dir), sensors), data_dir, batches)
 
 
-def stay_sessions_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stay_sessions_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """Each device's continuous stays at a sensor, joined where a late line bridges them."""
-    return _run(StaysJob(spark, output_folder(spark, output_dir)), data_dir)
+    return _run(StaysJob(spark, output_folder(spark, output_dir)), data_dir, batches)
 
 
 def entrance_to_checkout_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
     """The time from door to till, for every line from a checkout sensor."""
     sensors = read_table(spark, data_dir, "sensors")
-    return _run(EntranceToCheckoutJob(spark, output_folder(spark, output_dir), sensors), data_dir)
+    return _run(EntranceToCheckoutJob(spark, output_folder(spark, output_dir), sensors), data_dir, batches)
 
 
-def feed_health_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_health_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """The feed's volume, unusable lines, reporting sensors and delay for every half-minute."""
-    return _run(FeedHealthJob(spark, output_folder(spark, output_dir)), data_dir)
+    return _run(FeedHealthJob(spark, output_folder(spark, output_dir)), data_dir, batches)
 
 
-def approx_day_visits_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_day_visits_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
+) -> DataFrame:
     """Daily unique devices per sensor from sketches whose size does not grow with the devices."""
-    return _run(ApproximateDayVisitsJob(spark, output_folder(spark, output_dir)), data_dir)
+    return _run(ApproximateDayVisitsJob(spark, output_folder(spark, output_dir)), data_dir, batches)
 
 
-def _run(job: FeedJob, data_dir: str) -> DataFrame:
-    return job.run_recorded(table_path(data_dir, "feed_lines")).result()
+def _run(job: FeedJob, data_dir: str, batches: int) -> DataFrame:
+    return job.run_recorded(table_path(data_dir, "feed_lines"), batches).result()

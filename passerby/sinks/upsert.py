@@ -106,7 +106,7 @@ class UpsertTable:
 
     def written_in(self, batch_id: int) -> DataFrame:
         """The rows that the newest batch brought."""
-        return self._rows([part for part in self._parts() if part.first == batch_id]).drop(_BATCH)
+        return self._rows_of(batch_id).drop(_BATCH)
 
     def lookup(self, keys: DataFrame, before: int | None = None, days: DataFrame | None = None) -> DataFrame:
         """The merged rows that match ``keys`` in all of its columns.
@@ -121,9 +121,13 @@ class UpsertTable:
         Rows as they were have ``weight`` -1 and rows as they are have +1, so the weighted sum of any
         measure is the amount by which the batch has changed it.
         """
-        rows = self._matching(self.written_in(batch_id).select(*columns), self._parts())
-        weights = F.expr(f"IF({_BATCH} < {batch_id}, array(-1, 1), array(1))")
-        return self._merged(rows.withColumn("weight", F.explode(weights)), "weight").drop(_BATCH)
+        newest = self._rows_of(batch_id)
+        earlier = self._matching(newest.select(*columns), self._parts(before=batch_id))
+        rows = newest.withColumn("weight", F.lit(1)).unionByName(
+            earlier.withColumn("weight", F.explode(F.lit([-1, 1])))
+        )
+        # One shuffle serves this merge and any later aggregation whose key includes the columns.
+        return self._merged(rows.repartition(*columns), "weight").drop(_BATCH)
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The complete folders, oldest first, without those that a merged folder has replaced."""
@@ -150,6 +154,9 @@ class UpsertTable:
             day_folders = {f"{_DAY}={day}" for (day,) in days.distinct().collect()}
         return self._rows(parts, day_folders).join(keys, keys.columns, "left_semi")
 
+    def _rows_of(self, batch_id: int) -> DataFrame:
+        return self._rows([part for part in self._parts() if part.first == batch_id])
+
     def _rows(self, parts: list[_Part], day_folders: set[str] | None = None) -> DataFrame:
         names = []
         for part in parts:

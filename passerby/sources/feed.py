@@ -1,6 +1,5 @@
 """Streams of sensor lines."""
 
-import math
 import uuid
 from collections.abc import Iterator
 
@@ -8,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passerby.keys import ARRIVAL_ORDER
+from passerby.session import shuffle_partitions
 from passerby.sources.tables import SCHEMAS
 from passerby.storage import MARK_COMPLETE, Folder
 
-# Where line order does not matter, a backlog is worked off in batches of at most this size.
-MAX_BATCH_BYTES = 64 * 2**30
-
-MIN_REPLAY_SLICES = 3
-_MAX_SLICE_LINES = 2_000_000_000
-_MAX_FILE_LINES = 4_000_000
+_BATCH_BYTES_PER_PARTITION = 64 * 2**20
 _MIN_FILE_LINES = 20_000
 
 
+def backlog_batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files one batch takes from a backlog. It grows with the size of the cluster."""
+    return _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read ``line_id``, ``received_at`` and ``line`` from all Parquet files under ``path``."""
     return spark.read.schema(SCHEMAS["feed_lines"]).parquet(path, recursiveFileLookup=True)
@@ -41,8 +41,10 @@ def stream_text_files(spark: SparkSession, path: str) -> DataFrame:
 
     Files are taken however old they are, because copies often keep their original modification time.
     """
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES, "maxFileAge": "36500d"}
-    return spark.readStream.schema("line STRING").options(**options).text(path)
+    reader = spark.readStream.schema("line STRING").options(
+        recursiveFileLookup=True, maxBytesPerTrigger=backlog_batch_bytes(spark), maxFileAge="36500d"
+    )
+    return reader.text(path)
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -56,7 +58,7 @@ def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     return received.selectExpr("CAST(timestamp AS TIMESTAMP_NTZ) AS received_at", "value AS line")
 
 
-def replay(recorded: DataFrame, folder: str, min_slices: int = MIN_REPLAY_SLICES) -> Iterator[DataFrame]:
+def replay(recorded: DataFrame, folder: str, slices: int) -> Iterator[DataFrame]:
     """Play a recorded feed back in arrival order, whatever order its rows are stored in.
 
     Each step delivers one more slice to an inbox in ``folder`` and yields the inbox as a stream, which the
@@ -67,21 +69,19 @@ def replay(recorded: DataFrame, folder: str, min_slices: int = MIN_REPLAY_SLICES
     inbox.create()
     stream = stream_feed(recorded.sparkSession, inbox.path)
     complete = [root / name for name in root.names() if (root / name).is_complete()]
-    waiting = complete[0] if complete else _write_slices(recorded, root / uuid.uuid4().hex, min_slices)
-    slices = [name for name in waiting.names() if name.startswith("slice=")]
-    for name in slices:
+    waiting = complete[0] if complete else _write_slices(recorded, root / uuid.uuid4().hex, slices)
+    outstanding = [name for name in waiting.names() if name.startswith("slice=")]
+    for name in outstanding:
         (waiting / name).move_to(inbox / name)
         yield stream
-    if not slices:
+    if not outstanding:
         yield stream
 
 
-def _write_slices(recorded: DataFrame, target: Folder, min_slices: int) -> Folder:
+def _write_slices(recorded: DataFrame, target: Folder, slices: int) -> Folder:
     """Cut the feed into consecutive slices of equal size with one range shuffle."""
-    lines, cores = recorded.count(), recorded.sparkSession.sparkContext.defaultParallelism
-    slices = max(min_slices, math.ceil(lines / _MAX_SLICE_LINES))
-    for_all_cores = min(cores, lines // slices // _MIN_FILE_LINES)
-    files = max(for_all_cores, math.ceil(lines / slices / _MAX_FILE_LINES), 1)
+    worthwhile_files = recorded.count() // slices // _MIN_FILE_LINES
+    files = max(1, min(worthwhile_files, shuffle_partitions(recorded.sparkSession)))
     (
         recorded.repartitionByRange(slices * files, *ARRIVAL_ORDER)
         .withColumn("slice", F.expr(f"lpad(spark_partition_id() DIV {files}, 9, '0')"))

@@ -35,6 +35,10 @@ class Folder:
         """True if a Spark job has finished writing the folder."""
         return (self / "_SUCCESS").exists()
 
+    def size(self) -> int:
+        """The bytes in all files under the path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: an output folder, saved progress and three ways to run."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
@@ -9,12 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from passerby.functions.times import MICROSECOND
-from passerby.session import temporary_settings
+from passerby.session import default_settings
 from passerby.sinks.upsert import FOLDERS_PER_MERGE, Layout, UpsertTable
-from passerby.sources.feed import MAX_BATCH_BYTES, read_feed, replay, stream_feed
+from passerby.sources.feed import backlog_batch_bytes, read_feed, replay, stream_feed
+from passerby.storage import Folder
 
 BATCH_INTERVAL = timedelta(seconds=30)
 
+# Keeps live state off the heap and saves only its changes after each batch.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # For jobs that emit nothing when only the watermark moves; the next batch with lines frees their state.
 SKIP_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -47,7 +58,8 @@ class FeedJob(ABC):
     """A streaming job that keeps its tables and its progress in ``output_dir``.
 
     A job made again on the same folder resumes where the last one stopped. If it ``needs_arrival_order``,
-    no batch may hold a line that arrived before a line of an earlier batch.
+    no batch may hold a line that arrived before a line of an earlier batch. Its queries start under
+    ``settings``, except where the session has values of its own.
     """
 
     needs_arrival_order = True
@@ -69,7 +81,7 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, interval: timedelta | None = BATCH_INTERVAL) -> list[StreamingQuery]:
         """Run a batch every ``interval``; with None, work off what has arrived and then end."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": duration_text(interval)}
-        with temporary_settings(self.spark, self.settings):
+        with default_settings(self.spark, self.settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.path(f"progress/{name}"))
                 for name, writer in self.writers(feed).items()
@@ -80,13 +92,21 @@ class FeedJob(ABC):
         await_all(self.start(feed, interval=None))
         return self
 
-    def run_recorded(self, path: str) -> Self:
-        """Stream the recorded feed at ``path`` through the job, sorting it first only if the job needs that."""
-        if not self.needs_arrival_order:
-            return self.catch_up(stream_feed(self.spark, path, MAX_BATCH_BYTES))
-        for feed in replay(read_feed(self.spark, path), self.path("replay")):
-            self.catch_up(feed)
-        return self
+    def run_recorded(self, path: str, batches: int = 1) -> Self:
+        """Stream the recorded feed at ``path``, whose rows may be stored in any order, through the job.
+
+        The feed is sorted by arrival and cut up if several ``batches`` are asked for, or if the job needs
+        that order and the feed is too large for one batch. A resumed run goes on the way it began.
+        """
+        limit = backlog_batch_bytes(self.spark)
+        if self.needs_arrival_order:
+            batches = max(batches, math.ceil(Folder(self.spark, path).size() / limit))
+        slices, progress = (Folder(self.spark, self.path(name)) for name in ("replay", "progress"))
+        if slices.exists() or (batches > 1 and not progress.exists()):
+            for feed in replay(read_feed(self.spark, path), slices.path, batches):
+                self.catch_up(feed)
+            return self
+        return self.catch_up(stream_feed(self.spark, path, None if self.needs_arrival_order else limit))
 
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from passerby.functions.times import HALF_MINUTE, HOUR, as_instant, elapsed, minutes_between, slot_start
-from passerby.keys import SENSOR_HOUR, VISITOR_HOUR
+from passerby.keys import SENSOR_HOUR, VISITOR_HOUR, device_first
 from passerby.operators.figures import sums, visit_measures
 from passerby.operators.lines import parse_lines, usable_lines
 from passerby.operators.visits import spans
 from passerby.sinks.upsert import Layout
 from passerby.sources.tables import SCHEMAS
 from passerby.storage import cached
-from passerby.streaming.job import COMBINE_SESSIONS, BatchwiseJob, FeedJob, commit_state
+from passerby.streaming.job import COMBINE_SESSIONS, LARGE_STATE, BatchwiseJob, FeedJob, commit_state
 
 SENSOR_LOAD = Layout(
     "sensor_load",
@@ -112,7 +112,7 @@ class ClosedHoursJob(FeedJob):
     frees all of an hour's visitors together.
     """
 
-    settings = COMBINE_SESSIONS
+    settings = LARGE_STATE | COMBINE_SESSIONS
 
     def __init__(self, spark: SparkSession, output_dir: str, grace: timedelta = HOUR):
         super().__init__(spark, output_dir)
@@ -127,7 +127,7 @@ class ClosedHoursJob(FeedJob):
         visitors = (
             usable_lines(clocked)
             .where(on_time)
-            .groupBy(until_closing, *VISITOR_HOUR)
+            .groupBy(until_closing, *device_first(VISITOR_HOUR))
             .agg(F.count("*").alias("sightings"))
         )
         too_late = usable_lines(feed).where(~on_time).select(*feed.columns)

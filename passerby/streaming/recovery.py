@@ -25,7 +25,7 @@ def restart_drill(recorded: DataFrame, history: DataFrame, output_dir: str, cras
         raise PlannedCrash
 
     job = new_job()
-    for number, feed in enumerate(replay(recorded, job.path("replay"), min_slices=crash_at + 2)):
+    for number, feed in enumerate(replay(recorded, job.path("replay"), slices=crash_at + 2)):
         if number != crash_at:
             job.catch_up(feed)
             continue

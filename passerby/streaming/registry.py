@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passerby.functions.times import date_text, time_text
-from passerby.keys import PAIR
+from passerby.keys import PAIR, device_first
 from passerby.operators.lines import arrival, usable_lines
 from passerby.operators.membership import PairFilter
 from passerby.sinks.upsert import Layout, UpsertTable
@@ -31,7 +31,8 @@ class PairRegistry:
 
     def register(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         """Insert the unknown pairs, dated by their least ``first_arrival``, and return the inserted rows."""
-        pairs = arrivals.groupBy(*PAIR).agg(F.min("first_arrival")["seen_at"].alias("seen_at"))
+        first_seen = F.min("first_arrival")["seen_at"].alias("seen_at")
+        pairs = arrivals.groupBy(*device_first(PAIR)).agg(first_seen)
         if self._filter is not None:
             pairs = self._filter.probe(pairs).where("NOT maybe_known")
         with cached(pairs):

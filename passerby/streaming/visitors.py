@@ -7,20 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from passerby.functions.times import DAY, HOUR, SECOND, as_instant
-from passerby.keys import ARRIVAL_ORDER, PAIR, VISITOR, VISITOR_HOUR
+from passerby.keys import ARRIVAL_ORDER, PAIR, VISITOR, VISITOR_HOUR, device_first
 from passerby.operators.arrivals import running_counts
 from passerby.operators.lines import arrival, usable_lines
 from passerby.operators.visitors import dwell_minutes, is_shop_visitor, presence_summary
 from passerby.operators.windows import rows_so_far
 from passerby.sinks.upsert import Layout
 from passerby.storage import Folder, cached
-from passerby.streaming.job import (
-    COMBINE_SESSIONS,
-    SKIP_EMPTY_BATCHES,
-    BatchwiseJob,
-    FeedJob,
-    duration_text,
-)
+from passerby.streaming.job import COMBINE_SESSIONS, LARGE_STATE, BatchwiseJob, FeedJob, duration_text
 
 _VISITOR_SCHEMA = "sensor_mac STRING, visit_date STRING, device_mac STRING"
 
@@ -84,7 +78,9 @@ class ShopVisitorEventsJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Only the first arrival of a time can widen a span, so a visitor keeps one row per second at most.
-        instants = usable_lines(batch).groupBy(*VISITOR, "seen_at").agg(F.min(arrival()).alias("first"))
+        instants = (
+            usable_lines(batch).groupBy(*device_first(VISITOR), "seen_at").agg(F.min(arrival()).alias("first"))
+        )
         with cached(instants.select(*VISITOR, "seen_at", "first.*")) as lines:
             self._spans.upsert(lines.groupBy(*VISITOR).agg(*presence_summary()), batch_id)
             earlier = self._spans.lookup(self._spans.written_in(batch_id).select(*VISITOR), before=batch_id)
@@ -103,7 +99,7 @@ class CounterLivesJob(FeedJob):
     is then appended to a table; lives that are still open are read from the saved state.
     """
 
-    settings = SKIP_EMPTY_BATCHES | COMBINE_SESSIONS
+    settings = LARGE_STATE | COMBINE_SESSIONS
 
     def __init__(
         self,
@@ -125,7 +121,7 @@ class CounterLivesJob(FeedJob):
             .select(*PAIR, "received_at", as_instant("received_at").alias("clock"), F.inline(F.array(*counters)))
             # The next batch may bring more lines of the same instant, which can still prolong a life.
             .withWatermark("clock", duration_text(SECOND))
-            .groupBy(F.session_window("clock", F.make_interval(secs="timeout")), *_COUNTER)
+            .groupBy(F.session_window("clock", F.make_interval(secs="timeout")), *device_first(_COUNTER))
             .agg(
                 F.min("received_at").alias("opened_at"),
                 F.max("received_at").alias("last_arrival"),
