@@ -90,6 +90,11 @@ def build_parser() -> argparse.ArgumentParser:
     figures.add_argument("--stored", help="folder of stored_* figure tables to merge into")
     figures.add_argument("--database", action="store_true", help=f"use the database at ${URL_VARIABLE}")
 
+    show = add("show", _show)
+    show.add_argument("figure", choices=FIGURES)
+    show.add_argument("--output", required=True, help="the folder that the figures command writes to")
+    _add_result_option(show)
+
     track = add("track", _track)
     track.add_argument("job", choices=TRACKERS)
     track.add_argument("--data", help="folder of input tables, for jobs that read sensors or the history")
@@ -118,9 +123,13 @@ def _add_stream_options(parser: argparse.ArgumentParser, *modes: str) -> None:
     parser.add_argument("--interval", type=duration, default=BATCH_INTERVAL, help="between batches; 30s")
 
 
+def _add_result_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--result", help="write all rows here as Parquet instead of showing the first ones")
+
+
 def _add_plan_options(parser: argparse.ArgumentParser, plan: Callable[..., DataFrame]) -> None:
     parser.add_argument("--data", required=True, help="folder of input tables")
-    parser.add_argument("--result", help="write the returned rows here instead of showing the first ones")
+    _add_result_option(parser)
     readers = {timedelta: duration, date: date.fromisoformat, type(None): str}
     for name, default in _parameters(plan).items():
         several = isinstance(default, tuple)
@@ -167,6 +176,14 @@ def _figures(options: argparse.Namespace) -> None:
     _follow_feed(build_job(build_session("passerby-figures"), settings), options)
 
 
+def _show(options: argparse.Namespace) -> None:
+    """Show a figure table as it stands, or export it as plain Parquet."""
+    spark = build_session("passerby-show")
+    if not (Folder(spark, options.output) / options.figure).exists():
+        raise ValueError(f"{options.output} holds no {options.figure} table")
+    _deliver(FIGURES[options.figure].read(spark, options.output), options)
+
+
 def _track(options: argparse.Namespace) -> None:
     """Run one of the other streaming jobs on a landed feed."""
     job_type, *tables = TRACKERS[options.job]
@@ -186,7 +203,10 @@ def _run_plan(options: argparse.Namespace) -> None:
     """Run a backfill, report, model or upkeep plan over a folder of tables."""
     plan = PLANS[options.plan]
     parameters = {name: getattr(options, name) for name in _parameters(plan)}
-    rows = plan(build_session(f"passerby-{options.plan}"), options.data, **parameters)
+    _deliver(plan(build_session(f"passerby-{options.plan}"), options.data, **parameters), options)
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.result:
         rows.write.parquet(options.result)
     else:

@@ -15,7 +15,7 @@ ARRIVAL_ORDER = ["received_at", "line_id"]
 
 
 def device_first(keys: Sequence[str]) -> list[str]:
-    """``keys`` in the order that sorts fastest, for aggregates that Spark computes by sorting.
+    """``keys`` in the order that sorts fastest, for windows and for aggregates that Spark has to sort for.
 
     Spark first compares the leading bytes of the first column, which all sensors of one make share.
     """

@@ -1,12 +1,37 @@
-"""What was known about a device at the moment each of its lines arrived."""
+"""What was known about a device at the moment each of its lines arrived.
 
-from pyspark.sql import DataFrame
+These operators return one row per line, so lines cannot be summarised away. Ordinary keys take one shuffle
+and a plain window; the lines of hot keys stay spread over all tasks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.functions.times import minutes_between, time_text
-from passerby.keys import ARRIVAL_ORDER, PAIR, VISITOR, VISITOR_HOUR
-from passerby.operators.lines import arrival, has_hot_key, usable_lines
-from passerby.operators.windows import arrival_block, smallest, total, with_overall, with_preceding
+from passerby.keys import ARRIVAL_ORDER, PAIR, VISITOR, VISITOR_HOUR, device_first
+from passerby.operators.hot_keys import HotKeys
+from passerby.operators.lines import arrival, usable_lines
+from passerby.operators.windows import rows_so_far, smallest, total, with_preceding
+
+
+def with_first_line(feed: DataFrame, keys: Sequence[str], entries: DataFrame | None = None) -> DataFrame:
+    """The usable lines, each with ``first``: the arrival and ``seen_at`` of its key's first line.
+
+    The columns of ``entries``, which holds a key once at most, are added too. Hot keys are reduced to one
+    row each, which is broadcast back to their lines; there are two such keys per task at most.
+    """
+
+    def with_entries(rows: DataFrame) -> DataFrame:
+        return rows if entries is None else rows.join(entries, keys, "left")
+
+    keys = device_first(keys)
+    lines, is_hot = usable_lines(feed), HotKeys.find(feed, keys).is_hot()
+    first = F.min(arrival("seen_at"))
+    ordinary = with_entries(lines.where(~is_hot).withColumn("first", first.over(Window.partitionBy(*keys))))
+    hot_firsts = with_entries(lines.where(is_hot).groupBy(*keys).agg(first.alias("first")))
+    return ordinary.unionByName(lines.where(is_hot).join(F.broadcast(hot_firsts), keys))
 
 
 def running_dwell(feed: DataFrame) -> DataFrame:
@@ -16,9 +41,9 @@ def running_dwell(feed: DataFrame) -> DataFrame:
     """
     lines = with_preceding(
         usable_lines(feed),
-        VISITOR,
+        device_first(VISITOR),
         ARRIVAL_ORDER,
-        arrival_block(feed) if has_hot_key(feed, VISITOR) else None,
+        HotKeys.find(feed, VISITOR).block(),
         earlier_lines=total(F.lit(1)),
         first_arrival=smallest(arrival("seen_at")),
     )
@@ -37,15 +62,24 @@ def running_dwell(feed: DataFrame) -> DataFrame:
 def running_counts(feed: DataFrame, earlier: DataFrame) -> DataFrame:
     """Per line: how many lines its device has sent through that sensor so far, that day and that hour.
 
-    ``earlier`` holds the ``sightings`` per visitor and hour that arrived before ``feed``.
+    ``earlier`` holds the ``sightings`` per visitor and hour that arrived before ``feed``. What precedes a
+    block of lines enters its window as opening balances, which have no arrival time and so sort first.
     """
-    block = arrival_block(feed) if has_hot_key(feed, VISITOR) else None
-    lines = usable_lines(feed)
-    for keys, count in ((VISITOR, "day_count"), (VISITOR_HOUR, "hour_count")):
-        start = earlier.groupBy(*keys).agg(F.sum("sightings").alias(count))
-        lines = with_preceding(lines, keys, ARRIVAL_ORDER, block, start, **{count: total(F.lit(1))})
-        lines = lines.withColumn(count, F.col(count) + 1)
-    return lines.select("line_id", *PAIR, "visit_date", "visit_hour", "day_count", "hour_count")
+    hot = HotKeys.find(feed, VISITOR)
+    lines = usable_lines(feed).withColumns({"block": F.coalesce(hot.block(), F.lit(0)), "sightings": F.lit(1)})
+    day = [*device_first(VISITOR), "block"]
+    return (
+        lines.unionByName(_opening_balances(lines, earlier, hot), allowMissingColumns=True)
+        .select(
+            "line_id",
+            *PAIR,
+            "visit_date",
+            "visit_hour",
+            F.sum("sightings").over(rows_so_far(day, *ARRIVAL_ORDER)).alias("day_count"),
+            F.sum("sightings").over(rows_so_far([*day, "visit_hour"], *ARRIVAL_ORDER)).alias("hour_count"),
+        )
+        .where("line_id IS NOT NULL")
+    )
 
 
 def flag_new_sightings(feed: DataFrame, history: DataFrame) -> DataFrame:
@@ -53,14 +87,24 @@ def flag_new_sightings(feed: DataFrame, history: DataFrame) -> DataFrame:
 
     The first line of an unknown pair registers it, and the pair is new on that line's date only.
     """
-    spread_by = "line_id" if has_hot_key(feed, PAIR) else None
-    lines = with_overall(usable_lines(feed), PAIR, spread_by, first=smallest(arrival("visit_date")))
-    known = history.selectExpr(*PAIR, "true AS known")
-    return lines.join(known, PAIR, "left").selectExpr(
+    return with_first_line(feed, PAIR, history.selectExpr(*PAIR, "true AS known")).selectExpr(
         "line_id",
         *PAIR,
         "visit_date",
         "known IS NOT NULL AS in_history",
         "known IS NULL AND line_id = first.line_id AS registers",
-        "known IS NULL AND visit_date = first.visit_date AS is_new",
+        "known IS NULL AND DATE(seen_at) = DATE(first.seen_at) AS is_new",
+    )
+
+
+def _opening_balances(lines: DataFrame, earlier: DataFrame, hot: HotKeys) -> DataFrame:
+    """Per visitor, hour and ``block``, the ``sightings`` that arrived before the block."""
+    in_blocks = lines.where(hot.is_hot()).groupBy(*VISITOR_HOUR, "block").agg(F.count("*").alias("sightings"))
+    in_order = Window.partitionBy(*VISITOR_HOUR).orderBy("block")
+    of_hot_keys = (
+        in_blocks.unionByName(earlier.where(hot.is_hot()).withColumn("block", F.lit(-1)))
+        .withColumn("sightings", F.sum("sightings").over(in_order))
+        .withColumn("holds_until", F.lead("block", default=len(hot.cuts) + 1).over(in_order))
+        .selectExpr(*VISITOR_HOUR, "sightings", "explode(sequence(block + 1, holds_until)) AS block")
     )
+    return earlier.where(~hot.is_hot()).withColumn("block", F.lit(0)).unionByName(of_hot_keys)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from passerby.functions.numbers import whole_mean
 from passerby.functions.times import strict_date
-from passerby.keys import PAIR, SENSOR_DAY, SENSOR_HOUR
+from passerby.keys import PAIR, SENSOR_DAY, SENSOR_HOUR, device_first
 from passerby.operators.visitors import (
     DEFAULT_THRESHOLDS,
     DwellThresholds,
@@ -78,13 +78,14 @@ def new_old_devices(sightings: DataFrame, history: DataFrame) -> DataFrame:
     A pair is new on the date of its first sighting, unless the history registered it before that date or
     on a date that cannot be read.
     """
-    first_date = F.min("seen_date").over(Window.partitionBy(*PAIR))
+    pair = device_first(PAIR)
+    first_date = F.min("seen_date").over(Window.partitionBy(*pair))
     registered = history.select(*PAIR, strict_date("add_date").alias("added_on"), F.lit(True).alias("known"))
     is_new = F.expr("seen_date = first_date AND (known IS NULL OR added_on >= first_date)")
     return (
         visitor_days(sightings)
         .withColumn("first_date", first_date)
-        .join(registered, PAIR, "left")
+        .join(registered, pair, "left")
         .groupBy(*SENSOR_DAY)
         .agg(*sums(novelty_measures(is_new)))
     )

@@ -1,12 +1,18 @@
 """Iterative graph computations. Every step is a distributed join, and the state lives in the shared folder."""
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passerby.operators.windows import smallest, with_overall
 from passerby.storage import LoopState, materialize
 
-_STEPS_PER_SAVE = 12
+# One column for each step of a cycle; the state is saved once per cycle.
+_MOVES = [f"move_{step}" for step in range(8)]
+# Successive moves are nearly parallel, so their products need this much on the diagonal to be solvable.
+_RIDGE = 1e-12
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,28 +36,63 @@ def with_component(rows: DataFrame, column: str, components: DataFrame) -> DataF
 
 
 def fixed_point(
-    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, max_steps: int = 100_000
+    nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, max_cycles: int = 10_000
 ) -> DataFrame:
     """Solve ``value[node] = constant + sum(weight * value[source])`` by repeated substitution.
 
     ``nodes`` has ``node``, ``constant`` and a first guess ``value``; ``edges`` has ``node``, ``source`` and
     ``weight``. Stops when a step moves no value by more than ``tolerance`` (relative above 1).
+
+    After each cycle of steps the values jump to where their moves are heading, which saves most cycles.
+    They do so only while the moves keep halving, so this converges whenever plain substitution does.
     """
     own_terms = nodes.selectExpr("node", "node AS source", "0D AS weight", "constant", "value AS guess")
     terms = materialize(own_terms.unionByName(edges, allowMissingColumns=True), "terms")
     values = terms.where("constant IS NOT NULL").selectExpr("source", "guess AS value")
-    step = [
-        F.expr("sum(weight * value + coalesce(constant, 0)) AS value"),
-        F.expr("max(nvl2(constant, value, NULL)) AS before"),
-    ]
-    state = LoopState("fixed-point")
-    for _ in range(0, max_steps, _STEPS_PER_SAVE):
-        for _ in range(_STEPS_PER_SAVE):
-            values = values.join(terms, "source").groupBy(F.col("node").alias("source")).agg(*step)
-        values = state.advance(values)
-        if values.where(f"abs(value - before) > {tolerance} * greatest(abs(value), 1)").isEmpty():
-            return values.selectExpr("source AS node", "value")
-    raise ArithmeticError(f"no fixed point within {max_steps} steps")
+    state, best_move = LoopState("fixed-point"), math.inf
+    for _ in range(max_cycles):
+        moved = state.advance(_substitute(values, terms))
+        last_move, products = _measure_moves(moved)
+        if last_move <= tolerance:
+            return moved.selectExpr("source AS node", "value")
+        if last_move <= best_move / 2:
+            best_move, moved = last_move, moved.withColumn("value", _extrapolated(products))
+        values = moved.select("source", "value")
+    raise ArithmeticError(f"no fixed point within {max_cycles} cycles")
+
+
+def _substitute(values: DataFrame, terms: DataFrame) -> DataFrame:
+    """One cycle of steps. A node's own term, the one with a constant, hands on how each step moved it."""
+    value = "sum(weight * value + coalesce(constant, 0))"
+    for step, move in enumerate(_MOVES):
+        columns = [
+            f"{value} AS value",
+            f"{value} - max(nvl2(constant, value, NULL)) AS {move}",
+            *[f"max(nvl2(constant, {earlier}, NULL)) AS {earlier}" for earlier in _MOVES[:step]],
+        ]
+        # The values are already partitioned for a merge join, and all steps share one shuffle of the terms.
+        weighted = values.join(terms.hint("merge"), "source")
+        values = weighted.groupBy(F.col("node").alias("source")).agg(*map(F.expr, columns))
+    return values
+
+
+def _measure_moves(moved: DataFrame) -> tuple[float, np.ndarray]:
+    """The largest move in a cycle's last step, and the inner products of the moves of each two steps."""
+    upper = np.triu_indices(len(_MOVES))
+    last_move, *sums = moved.selectExpr(
+        f"coalesce(max(abs({_MOVES[-1]}) / greatest(abs(value), 1)), 0)",
+        *[f"coalesce(sum({_MOVES[i]} * {_MOVES[j]}), 0)" for i, j in zip(*upper)],
+    ).first()
+    products = np.zeros((len(_MOVES), len(_MOVES)))
+    products[upper] = products.T[upper] = sums
+    return last_move, products
+
+
+def _extrapolated(products: np.ndarray) -> Column:
+    """The mix of a cycle's values that a further step would move least (reduced rank extrapolation)."""
+    mix = np.linalg.solve(products + _RIDGE * np.diag(products.diagonal()), np.ones(len(_MOVES)))
+    taken_back = (np.cumsum(mix) - mix) / mix.sum()
+    return F.col("value") - sum(F.col(move) * share for move, share in zip(_MOVES, taken_back.tolist()))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -5,21 +5,14 @@ field has yyyy-MM-dd at characters 1-10 and HH:mm:ss at 12-19. Its other charact
 are ignored. Addresses are taken exactly as they are spelt.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passerby.functions.times import strict_timestamp
 from passerby.keys import ARRIVAL_ORDER
-from passerby.session import shuffle_partitions
 
 RECORD_LAYOUT = ("sensor_mac", "stamp", "device_mac", "signal")
 
-# A key with fewer lines than this is no burden to a task, whatever its share of the feed.
-MIN_HOT_LINES = 10_000
-_SAMPLED_FRACTION = 1 / 256
-
 
 def line_field(name: str) -> Column:
     """One field of the column ``line``; null if the line ends before it."""
@@ -66,14 +59,3 @@ def rejected_lines(feed: DataFrame) -> DataFrame:
 def arrival(*columns: str) -> Column:
     """A struct that sorts in arrival order and carries ``columns``; its minimum is the first arrival."""
     return F.struct(*ARRIVAL_ORDER, *columns)
-
-
-def has_hot_key(feed: DataFrame, keys: Sequence[str]) -> bool:
-    """True if one value of ``keys`` would add over half to the work of the task that receives its lines.
-
-    This is judged by a sample, before parsing. It only chooses between a plain window and a split one,
-    which give the same rows.
-    """
-    counts = usable_lines(feed.sample(_SAMPLED_FRACTION, seed=0)).groupBy(*keys).count()
-    largest, lines = ((n or 0) / _SAMPLED_FRACTION for n in counts.agg(F.max("count"), F.sum("count")).first())
-    return largest >= max(MIN_HOT_LINES, lines / shuffle_partitions(feed.sparkSession) / 2)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from passerby.functions.numbers import share_of
 from passerby.functions.signals import is_usable_rssi, strongest
 from passerby.functions.times import HALF_MINUTE, HOUR, seconds_between, slot_number, slot_start
-from passerby.keys import SITE_DEVICE
+from passerby.keys import SITE_DEVICE, device_first
 from passerby.operators.visitors import complete_sightings, site_sightings
 from passerby.operators.visits import VISIT_GAP
 from passerby.operators.windows import largest, with_preceding, with_previous
+from passerby.storage import materialize
 
 ROUTE = ["from_sensor", "to_sensor"]
 
@@ -39,7 +40,7 @@ def tracks(sightings: DataFrame, keys: Sequence[str], gap: timedelta, *columns:
     """
     place = ["sensor_mac", *columns]
     located = (
-        sightings.groupBy(*keys, "seen_at")
+        sightings.groupBy(*device_first(keys), "seen_at")
         .agg(strongest(*columns).alias("best"))
         .select(*keys, "seen_at", *[f"best.{name}" for name in place])
     )
@@ -65,9 +66,10 @@ def sensor_moves(sightings: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
 
     The exact median keeps one counter per distinct duration, of which ``gap`` allows only a few.
     """
-    routes = moves(sightings, gap).groupBy(*ROUTE)
+    routes = materialize(moves(sightings, gap), "moves").groupBy(*ROUTE)
     counts = routes.agg(F.count("*").alias("moves"), F.count_distinct("device_mac").alias("devices"))
-    medians = routes.agg(F.expr("BIGINT(percentile_disc(0.5) WITHIN GROUP (ORDER BY seconds)) AS median_seconds"))
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seconds)")
+    medians = routes.agg(median.cast("long").alias("median_seconds"))
     return counts.join(medians, ROUTE).withColumn("share", share_of("moves", "from_sensor"))
 
 

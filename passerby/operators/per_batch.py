@@ -16,37 +16,50 @@ from pyspark.sql import functions as F
 
 from passerby.functions.times import HALF_MINUTE, minutes_between, slot_start
 from passerby.keys import PAIR, SENSOR_DAY, VISITOR, device_first
+from passerby.operators.arrivals import with_first_line
 from passerby.operators.figures import dwell_measures, mean_stay, novelty_measures, sums
-from passerby.operators.lines import arrival, has_hot_key, usable_lines
+from passerby.operators.lines import arrival, usable_lines
 from passerby.operators.visitors import presence_summary
-from passerby.operators.windows import rows_so_far, smallest, with_overall
+from passerby.operators.windows import rows_so_far
 
 
 def batch_visits(feed: DataFrame, period: Sequence[str], interval: timedelta = HALF_MINUTE) -> DataFrame:
-    """Per ``period`` key, the largest batch sum of the lines' running counts and the most lines in a batch."""
-    visitor = [*period, "device_mac"]
-    # A visitor's lines in one batch take consecutive positions, so their sum is an arithmetic series.
-    positions = F.expr("lines * so_far - lines * (lines - 1) DIV 2")
+    """Per ``period`` key, the largest batch sum of the running counts, and the most lines in one batch."""
+    return visits_by_both_rules(feed, period, interval).select(*period, "max_batch_total", "max_batch_lines")
+
+
+def visits_by_both_rules(
+    feed: DataFrame, period: Sequence[str], interval: timedelta = HALF_MINUTE
+) -> DataFrame:
+    """The figures of :func:`batch_visits` next to the exact sightings and devices that they stand for."""
+    visitor = ["device_mac", *period]
     return (
         _batched_lines(feed, interval)
         .groupBy(*visitor, "batch")
         .agg(F.count("*").alias("lines"))
         .withColumn("so_far", F.sum("lines").over(rows_so_far(visitor, "batch")))
         .groupBy(*period, "batch")
-        .agg(F.sum(positions).alias("positions"), F.sum("lines").alias("lines"))
+        .agg(
+            # A visitor's lines in one batch take consecutive positions, which form an arithmetic series.
+            F.expr("sum(lines * so_far - lines * (lines - 1) DIV 2) AS positions"),
+            F.expr("count_if(lines = so_far) AS first_heard"),
+            F.sum("lines").alias("lines"),
+        )
         .groupBy(*period)
-        .agg(F.max("positions").alias("max_batch_total"), F.max("lines").alias("max_batch_lines"))
+        .agg(
+            F.sum("lines").alias("total_sightings"),
+            F.sum("first_heard").alias("unique_devices"),
+            F.max("positions").alias("max_batch_total"),
+            F.max("lines").alias("max_batch_lines"),
+        )
     )
 
 
 def batch_dwell(feed: DataFrame, interval: timedelta = HALF_MINUTE) -> DataFrame:
     """The largest batch values of the dwell figures, where every line counts with its dwell so far."""
-    spread_by = "line_id" if has_hot_key(feed, VISITOR) else None
-    lines = with_overall(
-        _batched_lines(feed, interval), VISITOR, spread_by, first=smallest(arrival("seen_at"))
-    )
     return (
-        lines.groupBy(*SENSOR_DAY, "batch")
+        with_first_line(feed, VISITOR)
+        .groupBy(*SENSOR_DAY, slot_start("received_at", interval))
         .agg(*sums(dwell_measures(minutes_between("first.seen_at", "seen_at"))))
         .groupBy(*SENSOR_DAY)
         .agg(
@@ -59,13 +72,14 @@ def batch_dwell(feed: DataFrame, interval: timedelta = HALF_MINUTE) -> DataFrame
 
 def batch_new_old(feed: DataFrame, history: DataFrame, interval: timedelta = HALF_MINUTE) -> DataFrame:
     """The most lines of new devices, and of returning devices, in one batch."""
+    pair = device_first(PAIR)
     is_new = F.expr("known IS NULL AND visit_date = first.visit_date")
     return (
         _batched_lines(feed, interval)
         .groupBy(*device_first(VISITOR), "batch")
         .agg(F.count("*").alias("lines"), F.min(arrival("visit_date")).alias("first"))
-        .withColumn("first", F.min("first").over(Window.partitionBy(*PAIR)))
-        .join(history.selectExpr(*PAIR, "true AS known"), PAIR, "left")
+        .withColumn("first", F.min("first").over(Window.partitionBy(*pair)))
+        .join(history.selectExpr(*pair, "true AS known"), pair, "left")
         .groupBy(*SENSOR_DAY, "batch")
         .agg(*sums(novelty_measures(is_new), weight="lines"))
         .groupBy(*SENSOR_DAY)
@@ -78,7 +92,8 @@ def peak_mean_stay(feed: DataFrame, interval: timedelta = HALF_MINUTE) -> DataFr
 
     Rather than recounting all visitors after each batch, this adds up how each batch changed them.
     """
-    visitor_so_far = rows_so_far(VISITOR, "batch")
+    visitor = device_first(VISITOR)
+    visitor_so_far = rows_so_far(visitor, "batch")
     dwell = minutes_between(F.min("first_seen").over(visitor_so_far), F.max("last_seen").over(visitor_so_far))
     now, before = dwell_measures(F.col("dwell")), dwell_measures(F.col("dwell_before"))
     growth = {name: now[name] - before[name] for name in now}
@@ -87,7 +102,7 @@ def peak_mean_stay(feed: DataFrame, interval: timedelta = HALF_MINUTE) -> DataFr
         .groupBy(*VISITOR, "batch")
         .agg(*presence_summary())
         .withColumn("dwell", dwell)
-        .withColumn("dwell_before", F.lag("dwell").over(Window.partitionBy(*VISITOR).orderBy("batch")))
+        .withColumn("dwell_before", F.lag("dwell").over(Window.partitionBy(*visitor).orderBy("batch")))
         .groupBy(*SENSOR_DAY, "batch")
         .agg(*sums(growth))
         .withColumns({name: F.sum(name).over(rows_so_far(SENSOR_DAY, "batch")) for name in growth})

@@ -2,66 +2,71 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passerby.functions.times import DAY, date_of
+from passerby.functions.times import date_of
 from passerby.keys import PAIR
 from passerby.operators.lines import usable_lines
-from passerby.operators.visitors import complete_sightings, presence_summary
+from passerby.operators.visitors import complete_sightings, merged_presence, presence_summary
 from passerby.sinks.upsert import Layout, UpsertTable
-
-
-def _united(column: str) -> Column:
-    return F.array_distinct(F.flatten(F.collect_list(column)))
-
+from passerby.storage import Folder, materialize
 
 PROFILES = Layout(
     "device_profiles",
-    "sensor_mac STRING, device_mac STRING, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, "
-    "sightings BIGINT, dates ARRAY<DATE>",
-    merge={"first_seen": F.min, "last_seen": F.max, "sightings": F.sum, "dates": _united},
+    "sensor_mac STRING, device_mac STRING, month INT, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, "
+    "sightings BIGINT, days_heard BIGINT",
+    merge={"first_seen": F.min, "last_seen": F.max, "sightings": F.sum, "days_heard": F.bit_or},
 )
-APPLIED_LOADS = Layout("applied_loads", "load_date DATE")
 
 
 class DeviceProfiles:
-    """The profile table in ``folder``.
+    """The profile table in ``folder``, with a record of the loads that are in it.
 
-    A profile carries its set of active dates, one entry per calendar day at most. So a load is merged
-    without reading any earlier input, and a late line for a date already counted adds no day.
+    A pair has one row per active month, which holds that month's active days as a bit set. So a load is
+    merged without reading any earlier input, and a late line for a date already counted adds no day.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
         self._profiles = UpsertTable(spark, folder, PROFILES)
-        self._loads = UpsertTable(spark, folder, APPLIED_LOADS)
+        self._applied = Folder(spark, f"{folder}/applied_loads")
 
     def start_from(self, sightings: DataFrame) -> None:
         """Fill a new table from the archive. A table that already exists is left alone."""
         self._profiles.seed(_summarise(complete_sightings(sightings)))
 
     def applied_loads(self) -> set[date]:
-        return {row.load_date for row in self._loads.read().collect()}
+        return set(map(date.fromisoformat, self._applied.names()))
 
     def merge_feed(self, feed: DataFrame) -> list[date]:
         """Merge one load per arrival date of ``feed``, skip those applied before, and return the others.
 
         Loads must be whole days and come in date order; one that is older than the newest is an error.
+        A backlog is summarised in one pass, so the feed is parsed once however many loads it holds.
         """
-        arrival_dates = {day for (day,) in feed.select(date_of("received_at")).distinct().collect()}
-        pending = sorted(arrival_dates - self.applied_loads())
+        feed = feed.withColumn("load_date", date_of("received_at"))
+        arrived = {row.load_date for row in feed.select("load_date").distinct().collect()}
+        pending = sorted(arrived - self.applied_loads())
+        if not pending:
+            return []
+        summaries = _summarise(usable_lines(feed.where(F.col("load_date") >= pending[0])), "load_date")
+        loads = materialize(summaries, "profile-loads", divided_by="load_date")
         for day in pending:
-            midnight = F.lit(day).cast("timestamp_ntz")
-            load = feed.where((F.col("received_at") >= midnight) & (F.col("received_at") < midnight + DAY))
-            self._profiles.upsert(_summarise(usable_lines(load)), day.toordinal())
-            record = self._spark.range(1, numPartitions=1).select(F.lit(day).alias("load_date"))
-            self._loads.upsert(record, day.toordinal())
+            self._profiles.upsert(loads.where(F.col("load_date") == day), day.toordinal())
+            (self._applied / day.isoformat()).create()
         return pending
 
     def read(self) -> DataFrame:
-        return self._profiles.read().withColumn("active_days", F.size("dates").cast("long")).drop("dates")
-
-
-def _summarise(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*PAIR).agg(*presence_summary(), F.collect_set(date_of("seen_at")).alias("dates"))
+        """One row per pair: first and last time, sightings and the number of dates it was heard on."""
+        return (
+            self._profiles.read()
+            .groupBy(*PAIR)
+            .agg(*merged_presence(), F.sum(F.bit_count("days_heard")).alias("active_days"))
+            .select(*PAIR, "first_seen", "last_seen", "sightings", "active_days")
+        )
+
+
+def _summarise(sightings: DataFrame, *extra_keys: str) -> DataFrame:
+    month = F.expr("100 * year(seen_at) + month(seen_at) AS month")
+    days_heard = F.expr("bit_or(shiftleft(1L, day(seen_at))) AS days_heard")
+    return sightings.groupBy(*extra_keys, *PAIR, month).agg(*presence_summary(), days_heard)

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from passerby.functions.times import DAY, HOUR, SECOND, elapsed, minutes_between, slot_number
+from passerby.functions.times import DAY, HOUR, MINUTE, SECOND, elapsed, minutes_between, slot_number
 from passerby.keys import ARRIVAL_ORDER, PAIR, SENSOR_DAY
-from passerby.operators.lines import has_hot_key, usable_lines
+from passerby.operators.hot_keys import HotKeys
+from passerby.operators.lines import usable_lines
 from passerby.operators.visitors import complete_sightings, with_site
 from passerby.operators.visits import spans
-from passerby.operators.windows import arrival_block, largest, total, with_overall, with_preceding
+from passerby.operators.windows import largest, total, with_overall, with_preceding
 
 _HOUR_S = HOUR // SECOND
 _DAY_S = DAY // SECOND
@@ -18,7 +19,7 @@ _DAY_S = DAY // SECOND
 
 def late_lines_report(feed: DataFrame) -> DataFrame:
     """Per sensor and date, how many lines came early, late or after a line with a later time."""
-    block = arrival_block(feed) if has_hot_key(feed, SENSOR_DAY) else None
+    block = HotKeys.find(feed, SENSOR_DAY).block()
     lines = with_preceding(
         usable_lines(feed), SENSOR_DAY, ARRIVAL_ORDER, block, latest_so_far=largest("seen_at")
     )
@@ -131,6 +132,38 @@ def chatty_devices(sightings: DataFrame, min_share: float = 0.02) -> DataFrame:
     )
 
 
+def unplaced_sensors(sightings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Sensors that report but have no site in the register, which leaves them out of all site figures.
+
+    A device is a witness for a site if that site, and no other, heard it in the same clock minute as the
+    sensor. The ``likely_site_id`` is the one with the most witnesses, the smallest on ties.
+    """
+    moment = ["device_mac", "minute"]
+    heard = complete_sightings(sightings).withColumn("minute", slot_number("seen_at", MINUTE))
+    whereabouts = (
+        with_site(heard, sensors)
+        .groupBy(*moment)
+        .agg(F.expr("IF(min(site_id) = max(site_id), min(site_id), NULL) AS site_id"))
+    )
+    return (
+        heard.join(sensors.where("site_id IS NOT NULL"), "sensor_mac", "left_anti")
+        .groupBy("sensor_mac", *moment)
+        .count()
+        .join(whereabouts, moment, "left")
+        .groupBy("sensor_mac", "site_id")
+        .agg(
+            F.sum("count").alias("sightings"),
+            F.expr("count(DISTINCT nvl2(site_id, device_mac, NULL)) AS witnesses"),
+        )
+        .groupBy("sensor_mac")
+        .agg(
+            F.sum("sightings").alias("sightings"),
+            F.expr("min_by(site_id, struct(-witnesses, site_id)) AS likely_site_id"),
+            F.max("witnesses").alias("witnesses"),
+        )
+    )
+
+
 def _lag_seconds() -> Column:
     """Arrival time, cut to whole seconds, less the time the line bears."""
     return slot_number("received_at", SECOND) - slot_number("seen_at", SECOND)

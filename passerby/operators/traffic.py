@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from passerby.functions.numbers import share_of
 from passerby.functions.times import is_weekend
-from passerby.keys import PAIR, SITE_DAY, SITE_DEVICE
+from passerby.keys import PAIR, SITE_DAY, SITE_DEVICE, device_first
 from passerby.operators.visitors import (
     dwell_minutes,
+    hours_heard,
     is_passer_by,
     is_shop_visitor,
     site_hour_devices,
@@ -100,7 +101,7 @@ def rolling_active_devices(sightings: DataFrame, periods: Sequence[int] = TRAILI
     A device counts through its last visit within the period. So a visit counts from its date until the
     device's next one, and visits are reduced to counts before they are spread over those dates.
     """
-    next_date = F.lead("seen_date").over(Window.partitionBy(*PAIR).orderBy("seen_date"))
+    next_date = F.lead("seen_date").over(Window.partitionBy(*device_first(PAIR)).orderBy("seen_date"))
     trailing = [F.expr(f"sum(IF(age < {days}, count, 0)) AS devices_{days}d") for days in periods]
     return (
         visitor_days(sightings)
@@ -135,6 +136,29 @@ def hour_of_week_profile(sightings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
+def after_hours_traffic(sightings: DataFrame, sensors: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site and date: devices, those heard while the site was closed, and those heard only then.
+
+    A closing hour below the opening hour lies after midnight, and equal hours mean always open. Sites
+    whose hours are not known are left out.
+    """
+    hours_between = "abs(shiftleft(1, close_hour) - shiftleft(1, open_hour))"
+    closed_hours = f"IF(open_hour < close_hour, ~{hours_between}, {hours_between}) AS closed_hours"
+    with_hours = sites.where("open_hour BETWEEN 0 AND 23 AND close_hour BETWEEN 0 AND 23")
+    return (
+        site_visitor_days(sightings, sensors, hours_heard())
+        .groupBy(*SITE_DAY, "hours_heard")
+        .count()
+        .join(with_hours.selectExpr("site_id", closed_hours), "site_id")
+        .groupBy(*SITE_DAY)
+        .agg(
+            F.sum("count").alias("devices"),
+            F.expr("sum(IF(hours_heard & closed_hours <> 0, count, 0)) AS heard_while_closed"),
+            F.expr("sum(IF(hours_heard & closed_hours = hours_heard, count, 0)) AS only_while_closed"),
+        )
+    )
+
+
 def top_sensors_by_city(
     sightings: DataFrame, sensors: DataFrame, sites: DataFrame, places: int = 3
 ) -> DataFrame:

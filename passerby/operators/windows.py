@@ -5,7 +5,7 @@ third of the data. These operators split every key into blocks, work inside each
 summary row per block between them. Key columns must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -18,8 +18,7 @@ from passerby.keys import device_first
 from passerby.session import shuffle_partitions
 
 _BLOCK = "_block"
-_BLOCKS_PER_PARTITION = 4
-_MAX_ARRIVAL_BLOCKS = 4096
+_SALTS_PER_PARTITION = 4
 _REACHES_PER_BLOCK = 12
 
 
@@ -57,50 +56,34 @@ def rows_so_far(keys: Sequence[str], *order: ColumnOrName) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def with_overall(
-    rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName | None, **folds: Fold
-) -> DataFrame:
+def with_overall(rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, **folds: Fold) -> DataFrame:
     """Add aggregates over all rows of the key.
 
     Rows are salted by ``spread_by``, which should vary within a large key. The result is copied only to
-    the salts in which a key occurs, so small keys are not multiplied. None leaves the keys whole.
+    the salts in which a key occurs, so small keys are not multiplied.
     """
-    whole_key = Window.partitionBy(*keys)
-    if spread_by is None:
-        return rows.withColumns({name: fold.over(whole_key) for name, fold in folds.items()})
-    salted = rows.withColumn(_BLOCK, F.pmod(F.xxhash64(spread_by), F.lit(_block_count(rows))))
-    overall = _summaries(salted, keys, folds).withColumns(
-        {name: fold.aggregate(name).over(whole_key) for name, fold in folds.items()}
-    )
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn(_BLOCK, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    overall = _across_blocks(salted, keys, folds, Window.partitionBy(*keys))
     return salted.join(overall, [*keys, _BLOCK]).drop(_BLOCK)
 
 
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column | None,
-    start: DataFrame | None = None,
-    **folds: Fold,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **folds: Fold
 ) -> DataFrame:
     """Add aggregates over the rows of the key that come strictly earlier in ``order``.
 
-    ``block`` splits a key and must never fall as ``order`` rises; None leaves the keys whole. ``start``
-    optionally holds, by key and under the names of ``folds``, the aggregates of rows before all of ``rows``.
+    ``block`` splits a key and must never fall as ``order`` rises. It may be null for all rows of a key,
+    which then stays whole and costs no summaries.
     """
-    if block is not None:
-        rows, parts = rows.withColumn(_BLOCK, block), [*keys, _BLOCK]
-        start = _before_each_block(rows, keys, folds, start)
-    else:
-        parts = list(keys)
-    if start is None:
-        rows = rows.withColumns(dict.fromkeys(folds, F.lit(None)))
-    else:
-        rows = rows.join(start.select(*parts, *folds), parts, "left")
-    earlier_rows = rows_before(parts, *order)
-    return rows.withColumns(
-        {name: fold.combine(F.col(name), fold.over(earlier_rows)) for name, fold in folds.items()}
-    ).drop(_BLOCK)
+    blocks, parts = rows.withColumn(_BLOCK, block), [*keys, _BLOCK]
+    carried = _across_blocks(blocks.where(F.col(_BLOCK).isNotNull()), keys, folds, rows_before(keys, _BLOCK))
+    in_block = rows_before(parts, *order)
+    return (
+        blocks.join(carried.dropna(how="all", subset=list(folds)), parts, "left")
+        .withColumns({name: fold.combine(F.col(name), fold.over(in_block)) for name, fold in folds.items()})
+        .drop(_BLOCK)
+    )
 
 
 def with_previous(
@@ -121,7 +104,7 @@ def with_previous(
     )
     candidate = F.struct("seen_at", *columns)
     earlier = (
-        Window.partitionBy(*keys, _BLOCK)
+        Window.partitionBy(*device_first(keys), _BLOCK)
         .orderBy(epoch_micros("seen_at"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
@@ -134,52 +117,10 @@ def with_previous(
     )
 
 
-def arrival_block(feed: DataFrame) -> Column:
-    """A ``block`` for :func:`with_preceding` that cuts arrival order into runs of about equal size.
-
-    The cuts are quantiles of ``received_at``, which costs one scan of two columns. An instant that holds
-    more than one run's worth of lines is always among them, and is cut further by ``line_id``.
-    """
-    count = min(_block_count(feed), _MAX_ARRIVAL_BLOCKS)
-    times, ids = feed.select(epoch_micros("received_at").alias("micros"), "line_id").approxQuantile(
-        ["micros", "line_id"], [step / count for step in range(1, count)], 0.5 / count
-    )
-    micros, time_cuts = epoch_micros("received_at"), _long_array(times)
-    period = _count_below(micros, time_cuts, count)
-    within_instant = _count_below(F.col("line_id"), _long_array(ids), count) + 1
-    return period * (count + 1) + F.when(F.get(time_cuts, period) == micros, within_instant).otherwise(0)
-
-
-def _block_count(rows: DataFrame) -> int:
-    return _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-
-
-def _before_each_block(
-    blocks: DataFrame, keys: Sequence[str], folds: dict[str, Fold], start: DataFrame | None
+def _across_blocks(
+    blocks: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], window: WindowSpec
 ) -> DataFrame:
-    """Per key and block, the aggregates of ``start`` and all earlier blocks, where there are any."""
-    summaries = _summaries(blocks, keys, folds)
-    if start is not None:
-        summaries = summaries.unionByName(start.select(*keys, *folds), allowMissingColumns=True)
-    earlier_blocks = rows_before(keys, F.asc_nulls_first(_BLOCK))
-    carried = {name: fold.aggregate(name).over(earlier_blocks) for name, fold in folds.items()}
-    return summaries.withColumns(carried).dropna(how="all", subset=list(folds))
-
-
-def _summaries(blocks: DataFrame, keys: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
-    aggregates = [fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
-    return blocks.groupBy(*device_first(keys), _BLOCK).agg(*aggregates)
-
-
-def _long_array(values: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(str(int(value)) for value in values)})").try_cast("array<bigint>")
-
-
-def _count_below(value: Column, cuts: Column, max_size: int) -> Column:
-    """Binary search: how many of the sorted ``cuts`` are smaller than ``value``."""
-    steps = F.lit([2**power for power in reversed(range(max_size.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(cuts, found + step - 1) < value, found + step).otherwise(found),
-    )
+    """One row per key and block, with the aggregates of all blocks in its ``window``."""
+    summaries = [fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
+    combined = {name: fold.aggregate(name).over(window) for name, fold in folds.items()}
+    return blocks.groupBy(*device_first(keys), _BLOCK).agg(*summaries).withColumns(combined)

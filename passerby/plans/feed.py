@@ -51,6 +51,13 @@ def per_batch_new_old_devices(
     return per_batch.batch_new_old(*read_tables(spark, data_dir, "feed_lines", "device_history"), interval)
 
 
+def counting_rule_comparison(
+    spark: SparkSession, data_dir: str, interval: timedelta = HALF_MINUTE
+) -> DataFrame:
+    """Exact daily visit figures next to the keep-the-largest-batch ones, to explain a break in a series."""
+    return per_batch.visits_by_both_rules(read_table(spark, data_dir, "feed_lines"), SENSOR_DAY, interval)
+
+
 def dwell_peak_mean(spark: SparkSession, data_dir: str, interval: timedelta = HALF_MINUTE) -> DataFrame:
     """The highest mean stay that each sensor's day reached, against its final one."""
     return per_batch.peak_mean_stay(read_table(spark, data_dir, "feed_lines"), interval)

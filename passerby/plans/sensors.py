@@ -31,6 +31,11 @@ def chatty_devices(spark: SparkSession, data_dir: str, min_share: float = 0.02)
     return sensor_health.chatty_devices(read_table(spark, data_dir, "sightings"), min_share)
 
 
+def unplaced_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that report without a site in the register, and the site where each probably hangs."""
+    return sensor_health.unplaced_sensors(*read_tables(spark, data_dir, "sightings", "sensors"))
+
+
 def coverage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of sensors whose radio ranges overlap, with each group's devices counted once."""
     return clusters.coverage_clusters(read_table(spark, data_dir, "sightings"))

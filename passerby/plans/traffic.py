@@ -38,6 +38,11 @@ def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.hour_of_week_profile(*read_tables(spark, data_dir, "sightings", "sensors"))
 
 
+def after_hours_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each site's daily devices were heard outside its opening hours."""
+    return traffic.after_hours_traffic(*read_tables(spark, data_dir, "sightings", "sensors", "sites"))
+
+
 def top_sensors_by_city(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """Each city's sensors with the most shop visitors per day, with their busiest hour."""
     return traffic.top_sensors_by_city(*read_tables(spark, data_dir, "sightings", "sensors", "sites"), places)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from passerby.keys import PAIR
 from passerby.operators import figures, history, stored_figures
 from passerby.operators.lines import usable_lines
-from passerby.operators.membership import DEFAULT_CAPACITY, DEFAULT_ERROR_RATE, PairFilter
+from passerby.operators.membership import DEFAULT_CAPACITY, DEFAULT_ERROR_RATE, PairFilter, filter_errors
 from passerby.operators.profiles import DeviceProfiles
 from passerby.sinks.files import output_folder, write_table
 from passerby.sinks.upsert import Layout, UpsertTable
@@ -94,3 +94,15 @@ def history_filter_probe(
     entries, feed = read_tables(spark, data_dir, "device_history", "feed_lines")
     saved = PairFilter.build(entries, capacity, error_rate).save(output_folder(spark, output_dir))
     return saved.probe(usable_lines(feed).select(*PAIR).distinct())
+
+
+def history_filter_errors(
+    spark: SparkSession,
+    data_dir: str,
+    capacity: int = DEFAULT_CAPACITY,
+    error_rate: float = DEFAULT_ERROR_RATE,
+) -> DataFrame:
+    """The new devices that each sensor would lose if a filter of this size stood in for the history."""
+    entries, feed = read_tables(spark, data_dir, "device_history", "feed_lines")
+    known = PairFilter.build(entries, capacity, error_rate)
+    return filter_errors(known, usable_lines(feed).select(*PAIR).distinct(), entries)

@@ -4,7 +4,6 @@ Everything here lives on the file system that the cluster names in ``spark.check
 executor never loses an intermediate result.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -62,19 +61,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="passerby-"))
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, divided_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    This computes the rows once, cuts their lineage and gives the planner their real size.
+    This computes the rows once, cuts their lineage and gives the planner their real size. A filter on the
+    column ``divided_by`` reads only the files it needs.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label), divided_by)
 
 
 class LoopState:
@@ -103,6 +103,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=divided_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,13 +2,16 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from passerby.plans.definitions import expand
@@ -31,6 +34,7 @@ def local_session() -> SparkSession:
     """A small session in a zone whose clocks skip 02:00 to 03:00 on 2025-03-09, a date in the tables."""
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
@@ -41,7 +45,8 @@ def local_session() -> SparkSession:
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
-    fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS.get(schema, schema).split(","))]
+    columns = map(str.split, SCHEMAS.get(schema, schema).split(","))
+    fields = [(name, _ARROW_TYPES[kind]) for name, kind in columns]
     names = [name for name, _ in fields]
     return pa.Table.from_pylist([dict(zip(names, row, strict=True)) for row in rows], pa.schema(fields))
 
@@ -85,6 +90,21 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``run`` for the ``plan`` of every selected test that uses the fixture.
+
+    Jobs on a few rows spend their time planning on one core, so several at once finish much sooner.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    plans = dict.fromkeys(test.callspec.params["plan"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {plan: pool.submit(run, plan) for plan in plans}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def at(time: str) -> datetime:
     """A full time, or a time of day on 2025-04-01."""
     return datetime.fromisoformat(time if "-" in time else f"2025-04-01 {time}")

@@ -4,7 +4,7 @@ import pytest
 
 from passerby.plans.catalog import PLANS
 from passerby.plans.definitions import defined_plans, definition
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, side_by_side
 
 PUBLISHED_FIGURES = [
     f"{figure}_{route}"
@@ -13,13 +13,25 @@ PUBLISHED_FIGURES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    with side_by_side(request, lambda plan: PLANS[plan](spark.newSession(), awkward_dir).collect()) as runs:
+        yield runs
+
+
+@pytest.fixture(scope="module")
+def on_the_sample(request, spark, sample_dir):
+    with side_by_side(request, lambda plan: PLANS[plan](spark.newSession(), sample_dir).collect()) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("plan", defined_plans())
-def test_plan_matches_its_definition_on_awkward_rows(spark, awkward_dir, plan):
+def test_plan_matches_its_definition_on_awkward_rows(on_awkward_rows, awkward_dir, plan):
     expected = run_sql(awkward_dir, definition(plan))
     assert expected
-    assert_same_rows(PLANS[plan](spark, awkward_dir), expected)
+    assert_same_rows(on_awkward_rows[plan].result(), expected)
 
 
 @pytest.mark.parametrize("plan", PUBLISHED_FIGURES)
-def test_published_figures_match_their_definitions_on_the_sample(spark, sample_dir, plan):
-    assert_same_rows(PLANS[plan](spark, sample_dir), run_sql(sample_dir, definition(plan)))
+def test_published_figures_match_their_definitions_on_the_sample(on_the_sample, sample_dir, plan):
+    assert_same_rows(on_the_sample[plan].result(), run_sql(sample_dir, definition(plan)))
