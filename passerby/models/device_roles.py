@@ -60,7 +60,9 @@ def train(examples: DataFrame) -> RandomForestClassificationModel | None:
         .withColumns({"label": label, "weight": F.get(weights, label)})
         .withMetadata("label", {"ml_attr": {"type": "nominal", "vals": ROLES}})
     )
-    forest = RandomForestClassifier(numTrees=30, maxDepth=5, minInstancesPerNode=2, weightCol="weight", seed=1)
+    forest = RandomForestClassifier(
+        numTrees=30, maxDepth=5, minInstancesPerNode=2, weightCol="weight", seed=1
+    )
     return forest.fit(prepared)
 
 

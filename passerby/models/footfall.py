@@ -69,7 +69,8 @@ def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
 def evaluate(predictions: DataFrame, since: date) -> dict[str, float | None]:
     """Mean absolute error from ``since`` on, of the model and of a single rate of people per device."""
     counted = _counted(predictions)
-    rate = counted.where(F.col("seen_date") < since).agg(F.expr("sum(counted_people) / sum(devices)")).scalar()
+    earlier = counted.where(F.col("seen_date") < since)
+    rate = earlier.agg(F.expr("sum(counted_people) / sum(devices)")).scalar()
     estimates = {"model_mae": F.col("estimated_people"), "baseline_mae": F.col("devices") * rate}
     errors = counted.where(F.col("seen_date") >= since).withColumns(
         {name: F.abs(value - F.col("counted_people")) for name, value in estimates.items()}

@@ -38,7 +38,8 @@ def return_examples(sightings: DataFrame, sensors: DataFrame, cutoff: date) -> D
         site_visitor_days(sightings, sensors)
         .withColumn("is_training", F.explode(F.lit([True, False])))
         .withColumn("days_before", F.datediff(training_cutoff, "seen_date"))
-        .withColumns({"age": F.when(in_past, F.col("days_before")), "dwell": F.when(in_past, dwell_minutes())})
+        .withColumn("age", F.when(in_past, F.col("days_before")))
+        .withColumn("dwell", F.when(in_past, dwell_minutes()))
         .groupBy("is_training", *SITE_DEVICE)
         .agg(
             F.count("age").alias("prior_days"),

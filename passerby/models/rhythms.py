@@ -34,9 +34,10 @@ def assign_clusters(profiles: DataFrame, clusters: int = 5) -> DataFrame:
     if len(profiles.select("profile").distinct().take(clusters + 1)) <= clusters:
         return profiles.withColumn("cluster", F.xxhash64("profile"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    k_means = KMeans(k=clusters, initSteps=3, tol=0, maxIter=300, predictionCol="cluster")
     models = []
     for seed in range(_MAX_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed, initSteps=3, tol=0, maxIter=300, predictionCol="cluster").fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if min(model.summary.clusterSizes) > 0:
             models.append(model)
         if len(models) == _RESTARTS:

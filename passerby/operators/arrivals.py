@@ -39,11 +39,13 @@ def running_dwell(feed: DataFrame) -> DataFrame:
 
     A line that arrives out of order can give a negative dwell.
     """
+    hot = HotKeys.find(feed, VISITOR)
     lines = with_preceding(
         usable_lines(feed),
         device_first(VISITOR),
         ARRIVAL_ORDER,
-        HotKeys.find(feed, VISITOR).block(),
+        hot.block(),
+        hot.is_hot(),
         earlier_lines=total(F.lit(1)),
         first_arrival=smallest(arrival("seen_at")),
     )
@@ -66,7 +68,7 @@ def running_counts(feed: DataFrame, earlier: DataFrame) -> DataFrame:
     block of lines enters its window as opening balances, which have no arrival time and so sort first.
     """
     hot = HotKeys.find(feed, VISITOR)
-    lines = usable_lines(feed).withColumns({"block": F.coalesce(hot.block(), F.lit(0)), "sightings": F.lit(1)})
+    lines = usable_lines(feed).withColumns({"block": hot.block(), "sightings": F.lit(1)})
     day = [*device_first(VISITOR), "block"]
     return (
         lines.unionByName(_opening_balances(lines, earlier, hot), allowMissingColumns=True)

@@ -20,10 +20,12 @@ def coverage_clusters(sightings: DataFrame, min_devices: int = 3, crowd_size: in
     closed under overlap and is named by its smallest sensor.
     """
     heard = complete_sightings(sightings)
-    presences = heard.selectExpr(
+    hearings = heard.select(*PAIR, "seen_at").distinct()
+    shared = hearings.groupBy("device_mac", "seen_at").count().where("count > 1")
+    presences = hearings.join(shared, ["device_mac", "seen_at"]).selectExpr(
         "sensor_mac AS member", "device_mac AS occasion", "seen_at AS cell", "0 AS detail"
     )
-    links = encounter_links(presences.distinct(), MeetingRule(min_devices), crowd_size)
+    links = encounter_links(materialize(presences, "shared-hearings"), MeetingRule(min_devices), crowd_size)
     components = connected_components(links)
     members = with_component(heard.select("sensor_mac").distinct(), "sensor_mac", components)
     sensor_counts = members.groupBy("component").agg(F.count("*").alias("cluster_sensors"))
@@ -58,7 +60,8 @@ def visitor_parties(
         for came in (-1, 0, 1)
         for went in (-1, 0, 1)
     )
-    close = " AND ".join(f"abs(detail.{end} - other_detail.{end}) <= {tolerance // MICROSECOND}" for end in ends)
+    micros = tolerance // MICROSECOND
+    close = " AND ".join(f"abs(detail.{end} - other_detail.{end}) <= {micros}" for end in ends)
 
     regulars = visits.groupBy("device_mac").count().where(F.col("count") >= min_dates)
     presences = visits.join(regulars, "device_mac", "left_semi").select(

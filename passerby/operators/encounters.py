@@ -53,8 +53,9 @@ def encounter_links(presences: DataFrame, rule: MeetingRule, crowd_size: int = C
     quiet = presences.join(crowds, _PLACE, "left_anti")
     teamed = crowded.join(teams, "member", "left").withColumn("team", F.coalesce("team", "member"))
     seekers = _toward_other_teams(_searching(teamed.where(~withheld), rule), teamed, crowd_size)
-    found = _meetings(_searching(quiet, rule), presences, rule).union(_meetings(seekers, teamed, rule, "team"))
-    found = materialize(found.distinct(), "meetings")
+    from_quiet_cells = _meetings(_searching(quiet, rule), presences, rule)
+    between_teams = _meetings(seekers, teamed, rule, "team")
+    found = materialize(from_quiet_cells.union(between_teams).distinct(), "meetings")
 
     candidates = found.select("member", "other").distinct()
     checks = _searching(crowded.where(withheld), rule).join(candidates, "member")
@@ -64,7 +65,7 @@ def encounter_links(presences: DataFrame, rule: MeetingRule, crowd_size: int = C
 
 def _searching(rows: DataFrame, rule: MeetingRule) -> DataFrame:
     """Each row once per cell in which it can meet others."""
-    return rows.withColumn("near", F.explode(F.expr(rule.nearby))).withColumn("cell", F.col("near")).drop("near")
+    return rows.withColumn("cell", F.explode(F.expr(rule.nearby)))
 
 
 def _meetings(seekers: DataFrame, present: DataFrame, rule: MeetingRule, *also_equal: str) -> DataFrame:
@@ -108,7 +109,7 @@ def _teams(crowded: DataFrame, rule: MeetingRule) -> DataFrame:
 
 
 def _toward_other_teams(seekers: DataFrame, teamed: DataFrame, crowd_size: int) -> DataFrame:
-    """Each seeker once per other ``team`` in its cell. A cell's teams are dealt into hands of bounded size."""
+    """Each seeker once per other ``team`` in its cell. Teams are dealt into hands of bounded size."""
     hand = F.pmod(F.xxhash64("team"), F.ceil(F.col("crowd") / crowd_size))
     present = teamed.select(*_PLACE, hand.alias("hand"), "team").distinct()
     return (

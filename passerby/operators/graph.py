@@ -1,8 +1,11 @@
-"""Iterative graph computations. Every step is a distributed join, and the state lives in the shared folder."""
+"""Iterative graph computations. Every step is a distributed join; the state lives in the shared folder."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,12 @@ _RIDGE = 1e-12
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` of the undirected ``links`` (two columns) to the smallest node it is connected to.
 
-    That node, the ``component``, has no row itself. Alternates the large-star and small-star steps of
-    Kiveris et al. (2014), so a long chain takes a logarithmic number of passes.
+    That node, the ``component``, has no row itself. Each batch of links is first replaced by stars with the
+    same components. What still spans batches is joined by the large-star and small-star steps of Kiveris
+    et al. (2014), so a long chain takes a logarithmic number of passes.
     """
     state = LoopState("components")
+    links = links.mapInArrow(_as_stars, links.schema)
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
     edges = state.advance(edges.where("node <> parent").distinct())
     while not _are_stars(edges):
@@ -95,6 +100,19 @@ def _extrapolated(products: np.ndarray) -> Column:
     return F.col("value") - sum(F.col(move) * share for move, share in zip(_MOVES, taken_back.tolist()))
 
 
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a batch straight to the smallest node that the batch connects it to."""
+    for batch in batches:
+        nodes = pa.concat_arrays(batch.columns).unique().sort()
+        ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch([nodes, nodes.take(root)], schema=batch.schema)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's larger neighbours to the smallest node in its neighbourhood."""
     lowest = edges.groupBy(F.col("node").alias("parent")).agg(F.min(edges["parent"]).alias("lowest"))

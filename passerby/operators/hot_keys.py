@@ -51,9 +51,9 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(*self.hashes) if self.hashes else F.lit(False)
 
     def block(self) -> Column:
-        """For the line of a hot key, how many cuts arrived before it; null for all other lines."""
+        """For the line of a hot key, how many cuts arrived before it; 0 for all other lines."""
         if not self.cuts:
-            return F.when(self.is_hot(), 0)
+            return F.lit(0)
         entries = (f"struct({micros}L AS micros, {line_id}L AS line_id)" for micros, line_id in self.cuts)
         cuts, arrival = F.expr(f"array({', '.join(entries)})"), F.struct(*_arrival_numbers())
 
@@ -61,7 +61,7 @@ class HotKeys:
             return F.when(F.get(cuts, found + step - 1) < arrival, found + step).otherwise(found)
 
         steps = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-        return F.when(self.is_hot(), F.aggregate(steps, F.lit(0), bisect))
+        return F.when(self.is_hot(), F.aggregate(steps, F.lit(0), bisect)).otherwise(0)
 
 
 def _arrival_numbers() -> list[Column]:

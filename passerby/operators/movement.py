@@ -93,7 +93,8 @@ def top_zone_paths(
     path = ["zone_1", "zone_2", "zone_3"]
     ranking = Window.partitionBy("site_id").orderBy(F.desc("occurrences"), *path)
     return (
-        entries.selectExpr("site_id", "entry_before.came_from AS zone_1", "came_from AS zone_2", "zone AS zone_3")
+        entries.select("site_id", "entry_before.came_from", "came_from", "zone")
+        .toDF("site_id", *path)
         .dropna()
         .groupBy("site_id", *path)
         .agg(F.count("*").alias("occurrences"))

@@ -12,7 +12,9 @@ MAX_SITES_PER_VISITOR = 50
 _SKETCH_BINS = 1024
 
 
-def site_overlap(sightings: DataFrame, sensors: DataFrame, max_sites: int = MAX_SITES_PER_VISITOR) -> DataFrame:
+def site_overlap(
+    sightings: DataFrame, sensors: DataFrame, max_sites: int = MAX_SITES_PER_VISITOR
+) -> DataFrame:
     """Shared devices, audience sizes and Jaccard index for each two sites that share any device.
 
     An address seen at more than ``max_sites`` sites is a placeholder and no part of any audience, so a
@@ -96,7 +98,9 @@ def redundant_sensors(sightings: DataFrame, min_similarity: float = 0.4, min_dev
     )
 
 
-def trade_areas(sightings: DataFrame, sensors: DataFrame, max_sites: int = MAX_SITES_PER_VISITOR) -> DataFrame:
+def trade_areas(
+    sightings: DataFrame, sensors: DataFrame, max_sites: int = MAX_SITES_PER_VISITOR
+) -> DataFrame:
     """Each site's trade area, named by its smallest site, and how much of its sharing stays inside it.
 
     Every site starts as an area. An area that shares more devices with others than within itself joins the
@@ -107,7 +111,8 @@ def trade_areas(sightings: DataFrame, sensors: DataFrame, max_sites: int = MAX_S
     both_ways = "stack(2, site_a, site_b, site_b, site_a) AS (site_id, other_site)"
     ties = materialize(pairs.selectExpr(both_ways, "shared_devices"), "site-ties")
     state = LoopState("trade-areas")
-    areas = state.advance(site_sightings(sightings, sensors).selectExpr("site_id", "site_id AS area").distinct())
+    sites = site_sightings(sightings, sensors).select("site_id").distinct()
+    areas = state.advance(sites.withColumn("area", F.col("site_id")))
     while True:
         placed = ties.join(areas, "site_id").join(areas.toDF("other_site", "other"), "other_site")
         mergers = materialize(_area_mergers(placed), "area-mergers")

@@ -12,6 +12,7 @@ from passerby.operators.lines import usable_lines
 from passerby.operators.visitors import complete_sightings, with_site
 from passerby.operators.visits import spans
 from passerby.operators.windows import largest, total, with_overall, with_preceding
+from passerby.storage import materialize
 
 _HOUR_S = HOUR // SECOND
 _DAY_S = DAY // SECOND
@@ -19,9 +20,9 @@ _DAY_S = DAY // SECOND
 
 def late_lines_report(feed: DataFrame) -> DataFrame:
     """Per sensor and date, how many lines came early, late or after a line with a later time."""
-    block = HotKeys.find(feed, SENSOR_DAY).block()
+    hot = HotKeys.find(feed, SENSOR_DAY)
     lines = with_preceding(
-        usable_lines(feed), SENSOR_DAY, ARRIVAL_ORDER, block, latest_so_far=largest("seen_at")
+        usable_lines(feed), SENSOR_DAY, ARRIVAL_ORDER, hot.block(), hot.is_hot(), latest=largest("seen_at")
     )
     return (
         lines.withColumn("lag", _lag_seconds())
@@ -32,7 +33,7 @@ def late_lines_report(feed: DataFrame) -> DataFrame:
             F.expr(f"count_if(lag > {_HOUR_S}) AS over_hour"),
             F.expr(f"count_if(lag > {_DAY_S}) AS over_day"),
             F.max("lag").alias("max_delay_s"),
-            F.expr("count_if(seen_at < latest_so_far) AS out_of_order"),
+            F.expr("count_if(seen_at < latest) AS out_of_order"),
         )
     )
 
@@ -43,8 +44,9 @@ def clock_offsets(feed: DataFrame, tolerance: timedelta = timedelta(seconds=60))
     Whether a correction moves a line to another hour or date depends only on its second of the day, so
     the lines are reduced to counts per second before they meet their sensor's median.
     """
-    lines = usable_lines(feed)
-    lags = lines.groupBy("sensor_mac", _lag_seconds().alias("lag")).count()
+    timings = {"lag": _lag_seconds(), "second": slot_number("seen_at", SECOND) % _DAY_S}
+    lines = materialize(usable_lines(feed).withColumns(timings).select("sensor_mac", *timings), "timings")
+    lags = lines.groupBy("sensor_mac", "lag").count()
     line_counts = lags.groupBy("sensor_mac").agg(F.sum("count").alias("total_lines"))
     medians = (
         with_preceding(lags, ["sensor_mac"], ["lag"], F.expr(f"lag DIV {_DAY_S}"), smaller=total("count"))
@@ -63,7 +65,7 @@ def clock_offsets(feed: DataFrame, tolerance: timedelta = timedelta(seconds=60))
         return F.expr(f"sum(IF(clock_wrong AND {moved}, count, 0))")
 
     return (
-        lines.groupBy("sensor_mac", (slot_number("seen_at", SECOND) % _DAY_S).alias("second"))
+        lines.groupBy("sensor_mac", "second")
         .count()
         .join(medians, "sensor_mac")
         .groupBy(*medians.columns)
@@ -83,7 +85,7 @@ def sensor_outages(
     a silence are the difference of a running total at its two ends, which avoids a range join.
     """
     heard = with_site(sightings.where("seen_at IS NOT NULL"), sensors)
-    sensor_spans = spans(heard, ["site_id", "sensor_mac"], min_silence)
+    sensor_spans = materialize(spans(heard, ["site_id", "sensor_mac"], min_silence), "sensor-spans")
     by_sensor = Window.partitionBy("sensor_mac")
     silences = sensor_spans.select(
         "sensor_mac",
@@ -97,16 +99,16 @@ def sensor_outages(
     timeline = with_preceding(
         instants, ["site_id"], ["seen_at"], slot_number("seen_at", HOUR), earlier=total("count")
     )
-    site_rows = instants.groupBy("site_id").agg(F.sum("count").alias("site_rows"))
+    site_rows = sensor_spans.groupBy("site_id").agg(F.sum("sightings").alias("site_rows"))
     between = "sum(IF(seen_at = silent_until, earlier, -(earlier + count))) AS site_sightings"
-    others = "CAST(site_rows - own_rows AS DECIMAL(19))"
     return (
         silences.withColumn("seen_at", F.explode(F.array("silent_from", "silent_until")))
         .join(timeline, ["site_id", "seen_at"])
         .groupBy(*silences.columns)
         .agg(F.expr(between))
         .join(site_rows, "site_id")
-        .where(f"{others} > 0 AND CAST(site_sightings AS DECIMAL(19)) * own_rows >= {min_expected} * {others}")
+        .withColumn("others", F.expr("CAST(site_rows - own_rows AS DECIMAL(19))"))
+        .where(f"others > 0 AND CAST(site_sightings AS DECIMAL(19)) * own_rows >= {min_expected} * others")
         .select(
             "sensor_mac",
             "silent_from",

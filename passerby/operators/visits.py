@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.functions.times import HOUR, date_of, elapsed, minutes_between, slot_number
-from passerby.keys import SITE_DEVICE
+from passerby.keys import SITE_DEVICE, device_first
 from passerby.operators.visitors import site_sightings
 from passerby.operators.windows import rows_before, total, with_preceding
 
@@ -29,7 +29,7 @@ def spans(sightings: DataFrame, keys: Sequence[str], gap: timedelta, time: str =
 
 def number_visits(span_rows: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Add ``visit_no``, from 1, which spans share if they overlap or lie at most ``gap`` apart."""
-    order = ("started_at", "ended_at")
+    keys, order = device_first(keys), ("started_at", "ended_at")
     reached = F.max("ended_at").over(rows_before(keys, *order))
     opens = F.when(elapsed(reached, "started_at") <= gap, 0).otherwise(1)
     return (
@@ -79,17 +79,19 @@ def peak_occupancy(sightings: DataFrame, sensors: DataFrame, gap: timedelta = VI
     """
     visits = join_spans(spans(site_sightings(sightings, sensors), SITE_DEVICE, gap), SITE_DEVICE, gap)
     instants = (
-        visits.selectExpr("site_id", "stack(2, started_at, 1, ended_at, -1) AS (instant, change)")
+        visits.selectExpr("site_id", "stack(2, started_at, true, ended_at, false) AS (instant, is_start)")
         .groupBy("site_id", "instant")
-        .agg(F.expr("count_if(change > 0) AS starts"), F.sum("change").alias("change"))
+        .agg(F.expr("count_if(is_start) AS starts"), F.expr("count_if(NOT is_start) AS ends"))
     )
+    hour = slot_number("instant", HOUR)
     return (
-        with_preceding(instants, ["site_id"], ["instant"], slot_number("instant", HOUR), open=total("change"))
+        with_preceding(instants, ["site_id"], ["instant"], hour, started=total("starts"), ended=total("ends"))
         .where("starts > 0")
+        .withColumn("present", F.expr("started - ended + starts"))
         .groupBy("site_id", date_of("instant").alias("seen_date"))
         .agg(
             F.sum("starts").alias("visits_started"),
-            F.expr("max(open + starts) AS peak_devices"),
-            F.expr("min_by(instant, struct(-(open + starts), instant)) AS peak_at"),
+            F.max("present").alias("peak_devices"),
+            F.expr("min_by(instant, struct(-present, instant)) AS peak_at"),
         )
     )

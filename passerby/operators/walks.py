@@ -3,7 +3,8 @@
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,29 +61,32 @@ def checkout_reach(
     solved = (
         steps.join(large_sites, "site_id", "left_anti")
         .groupBy("site_id")
-        .applyInPandas(_solve_site, "sensor_mac STRING, site_id BIGINT, outcomes BIGINT, reach DOUBLE")
+        .applyInArrow(_solve_site, "sensor_mac STRING, site_id BIGINT, outcomes BIGINT, reach DOUBLE")
     )
     if large_sites.isEmpty():
         return solved
     return solved.unionByName(_iterate_sites(steps.join(large_sites, "site_id", "left_semi")))
 
 
-def _solve_site(steps: pd.DataFrame) -> pd.DataFrame:
-    states = steps.groupby("sensor_mac").agg(
-        site_id=("site_id", "first"), outcomes=("count", "sum"), is_checkout=("is_checkout", "first")
-    )
-    is_checkout = states.pop("is_checkout").to_numpy()
-    onward = steps.dropna(subset="origin")
-    chances = np.zeros((len(states), len(states)))
-    origins, targets = (states.index.get_indexer(onward[end]) for end in ("origin", "sensor_mac"))
-    chances[origins, targets] = onward["count"].to_numpy() / states["outcomes"].to_numpy()[origins]
+def _solve_site(steps: pa.Table) -> pa.Table:
+    sensors = steps["sensor_mac"].unique()
+    # A step without an origin starts a visit. It is counted in an extra last row.
+    origins, targets = (pc.index_in(steps[end], sensors).fill_null(-1) for end in ("origin", "sensor_mac"))
+    counts = np.zeros((len(sensors) + 1, len(sensors)), np.int64)
+    counts[origins.to_numpy(), targets.to_numpy()] = steps["count"].to_numpy()
+    outcomes = counts.sum(axis=0)
+    is_checkout = np.zeros(len(sensors), bool)
+    is_checkout[targets.to_numpy()] = steps["is_checkout"].to_numpy()
+    chances = counts[:-1] / outcomes[:, None]
     chances[is_checkout] = 0
 
     leads_there = is_checkout.copy()
     while (newly := (chances @ leads_there > 0) & ~leads_there).any():
         leads_there |= newly
-    reach = np.linalg.solve(np.eye(len(states)) - chances, is_checkout.astype(float)).clip(0, 1)
-    return states.assign(reach=np.where(is_checkout, 1.0, np.where(leads_there, reach, 0.0))).reset_index()
+    reach = np.linalg.solve(np.eye(len(sensors)) - chances, is_checkout.astype(float)).clip(0, 1)
+    reach[is_checkout], reach[~leads_there] = 1, 0
+    site_ids = pa.repeat(steps["site_id"][0], len(sensors))
+    return pa.table({"sensor_mac": sensors, "site_id": site_ids, "outcomes": outcomes, "reach": reach})
 
 
 def _iterate_sites(steps: DataFrame) -> DataFrame:

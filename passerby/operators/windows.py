@@ -3,6 +3,9 @@
 A plain window sends all rows of a key to a single task, and one sensor or placeholder address can hold a
 third of the data. These operators split every key into blocks, work inside each block, and pass only one
 summary row per block between them. Key columns must not be null.
+
+The summaries are a second reading of the input. Spark shares the input's shuffles between the two readings
+if both need the same columns; otherwise a costly input is worth materializing first.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -63,21 +66,28 @@ def with_overall(rows: DataFrame, keys: Sequence[str], spread_by: ColumnOrName,
     the salts in which a key occurs, so small keys are not multiplied.
     """
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(_BLOCK, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    # For a salt that could be null, Spark would add a filter to one reading and then share nothing.
+    salted = rows.withColumn(_BLOCK, F.coalesce(F.pmod(F.xxhash64(spread_by), F.lit(salts)), F.lit(0)))
     overall = _across_blocks(salted, keys, folds, Window.partitionBy(*keys))
     return salted.join(overall, [*keys, _BLOCK]).drop(_BLOCK)
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    is_split: Column | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Add aggregates over the rows of the key that come strictly earlier in ``order``.
 
-    ``block`` splits a key and must never fall as ``order`` rises. It may be null for all rows of a key,
-    which then stays whole and costs no summaries.
+    ``block`` splits a key and must never fall as ``order`` rises. If only some keys have more than one
+    block, ``is_split`` can name them, and the others then cost no summaries.
     """
     blocks, parts = rows.withColumn(_BLOCK, block), [*keys, _BLOCK]
-    carried = _across_blocks(blocks.where(F.col(_BLOCK).isNotNull()), keys, folds, rows_before(keys, _BLOCK))
+    split = blocks if is_split is None else blocks.where(is_split)
+    carried = _across_blocks(split, keys, folds, rows_before(keys, _BLOCK))
     in_block = rows_before(parts, *order)
     return (
         blocks.join(carried.dropna(how="all", subset=list(folds)), parts, "left")

@@ -9,44 +9,71 @@ from passerby.sources.tables import read_tables
 
 
 def weekly_audience_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's week-on-week change, by first-time, kept, won-back and lost devices."""
+    """Each site's week-on-week change, by first-time, kept, won-back and lost devices.
+
+    Tells whether a change comes from attracting people or from keeping them. Weeks start on Monday.
+    """
     return audience.weekly_audience_change(*read_tables(spark, data_dir, "sightings", "sensors"))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the devices that a site first saw in one week come back in later weeks."""
+    """How many of the devices that a site first saw in one week come back in later weeks.
+
+    Shows whether newcomers turn into regulars. Devices that the history knew earlier are left out.
+    """
     return audience.retention_cohorts(*read_tables(spark, data_dir, "sightings", "sensors", "device_history"))
 
 
 def return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that pass between a shop visitor's successive visits to a site."""
+    """The days that pass between a shop visitor's successive visits to a site.
+
+    The visit cycle tells how long an absence must be before a visitor can be called lost.
+    """
     return audience.return_intervals(*read_tables(spark, data_dir, "sightings", "sensors"))
 
 
 def loyalty_segments(spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 30)) -> DataFrame:
-    """Each site's shop visitors as single, repeat, loyal or lapsed."""
+    """Each site's shop visitors as single, repeat, loyal or lapsed.
+
+    As of the given date, a visitor has lapsed after more than 14 days away. Otherwise two visit days make a
+    repeat visitor and five a loyal one.
+    """
     return audience.loyalty_segments(*read_tables(spark, data_dir, "sightings", "sensors"), as_of)
 
 
 def maker_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of device makers, and of random addresses, among each site's devices."""
+    """The share of device makers, and of random addresses, among each site's devices.
+
+    A phone that makes up addresses is new every time, so a high random share inflates new devices.
+    """
     return audience.maker_share(*read_tables(spark, data_dir, "sightings", "sensors", "mac_prefixes"))
 
 
 def visitor_parties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shop visitors counted as parties of devices that keep coming together."""
+    """Shop visitors counted as parties of devices that keep coming together.
+
+    A phone and a watch, or a couple, are then one customer. Devices belong together if on two dates they
+    came and left within 30 seconds of each other, or if a chain of such devices joins them.
+    """
     return clusters.visitor_parties(*read_tables(spark, data_dir, "sightings", "sensors"))
 
 
 def site_overlap(
     spark: SparkSession, data_dir: str, max_sites: int = overlap.MAX_SITES_PER_VISITOR
 ) -> DataFrame:
-    """The devices that each two sites share."""
+    """The devices that each two sites share.
+
+    Reveals cross-shopping, and sites that compete for one audience. An address heard at more than
+    ``max_sites`` sites is a placeholder rather than a visitor.
+    """
     return overlap.site_overlap(*read_tables(spark, data_dir, "sightings", "sensors"), max_sites)
 
 
 def trade_areas(
     spark: SparkSession, data_dir: str, max_sites: int = overlap.MAX_SITES_PER_VISITOR
 ) -> DataFrame:
-    """Groups of sites that share more visitors with each other than with the rest of the network."""
+    """Groups of sites that share more visitors with each other than with the rest of the network.
+
+    For planning campaigns and new sites by where people really go rather than by city.
+    """
     return overlap.trade_areas(*read_tables(spark, data_dir, "sightings", "sensors"), max_sites)

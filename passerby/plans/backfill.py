@@ -9,13 +9,20 @@ from passerby.sources.tables import read_table, read_tables
 
 
 def day_visits_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Daily sightings and unique devices per sensor."""
+    """Daily sightings and unique devices per sensor.
+
+    For dates before the live job ran, or on which it was down. Repeated rows count as sightings.
+    """
     rows = figures.day_visits(read_table(spark, data_dir, "sightings"))
     return replace_dates(rows, output_folder(spark, output_dir), "day_visits")
 
 
 def hour_visits_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hourly sightings and unique devices per sensor."""
+    """Hourly sightings and unique devices per sensor.
+
+    Rebuilds the live hourly table for past dates. A device heard in two hours counts in both, and hours
+    without a sighting have no row.
+    """
     rows = figures.hour_visits(read_table(spark, data_dir, "sightings"))
     return replace_dates(rows, output_folder(spark, output_dir), "hour_visits")
 
@@ -27,19 +34,31 @@ def dwell_traffic_backfill(
     passer_by_minutes: int = DEFAULT_THRESHOLDS.passer_by,
     shop_visitor_minutes: int = DEFAULT_THRESHOLDS.shop_visitor,
 ) -> DataFrame:
-    """Daily passers-by, shop visitors and mean stay per sensor."""
+    """Daily passers-by, shop visitors and mean stay per sensor.
+
+    Rebuilds the live dwell table for past dates, or tries other thresholds on them. The mean is that of the
+    passers-by, and a day without any keeps a row of zeros.
+    """
     thresholds = DwellThresholds(passer_by_minutes, shop_visitor_minutes)
     rows = figures.dwell_traffic(read_table(spark, data_dir, "sightings"), thresholds)
     return replace_dates(rows, output_folder(spark, output_dir), "dwell")
 
 
 def new_old_devices_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Daily new and returning devices per sensor."""
+    """Daily new and returning devices per sensor.
+
+    The history already covers past dates, so being in it does not make a device old. A pair is new on the
+    date of its first sighting unless its entry is dated earlier or cannot be read.
+    """
     rows = figures.new_old_devices(*read_tables(spark, data_dir, "sightings", "device_history"))
     return replace_dates(rows, output_folder(spark, output_dir), "new_old")
 
 
 def visitor_dwell(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The per-device daily table behind all figures."""
+    """The per-device daily table behind all figures.
+
+    The starting point for ad-hoc analysis, and for tracing a figure back to its devices. Each device is
+    classed as brief, passer-by or shop visitor by its dwell at the sensor that date.
+    """
     rows = visitors.visitor_dwell(read_table(spark, data_dir, "sightings"))
     return replace_dates(rows, output_folder(spark, output_dir), "visitors")

@@ -12,42 +12,67 @@ from passerby.sources.tables import read_table, read_tables
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine each unusable line with its reason."""
+    """Quarantine each unusable line with its reason.
+
+    No job stops at a bad line, so this is where a faulty sensor shows. The reason is the first that applies
+    of empty, few_fields, no_sensor, no_device and bad_time.
+    """
     rejected = lines.rejected_lines(read_table(spark, data_dir, "feed_lines"))
     return write_table(rejected, output_folder(spark, output_dir), "quarantine")
 
 
 def running_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's dwell as it stands after every arriving line."""
+    """Each device's dwell as it stands after every arriving line.
+
+    Dwell is measured here from the line that arrived first, so it shows how lines out of order mislead a
+    line-by-line count: they make it negative.
+    """
     return arrivals.running_dwell(read_table(spark, data_dir, "feed_lines"))
 
 
 def flag_new_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every line: is its device known to the sensor, registered by this line, and new that day?"""
+    """For every line: is its device known to the sensor, registered by this line, and new that day?
+
+    Explains the new and returning figures line by line.
+    """
     return arrivals.flag_new_sightings(*read_tables(spark, data_dir, "feed_lines", "device_history"))
 
 
 def per_batch_day_visits(spark: SparkSession, data_dir: str, interval: timedelta = HALF_MINUTE) -> DataFrame:
-    """Daily visit figures by the keep-the-largest-batch rule."""
+    """Daily visit figures by the keep-the-largest-batch rule.
+
+    Reproduces figures published that way. ``max_batch_total`` is the largest sum, over one batch's lines,
+    of each device's count so far; ``max_batch_lines`` is the most lines in a batch.
+    """
     return per_batch.batch_visits(read_table(spark, data_dir, "feed_lines"), SENSOR_DAY, interval)
 
 
 def per_batch_hour_visits(spark: SparkSession, data_dir: str, interval: timedelta = HALF_MINUTE) -> DataFrame:
-    """Hourly visit figures by the keep-the-largest-batch rule."""
+    """Hourly visit figures by the keep-the-largest-batch rule.
+
+    As :func:`per_batch_day_visits`, with each device's count starting again in every clock hour.
+    """
     return per_batch.batch_visits(read_table(spark, data_dir, "feed_lines"), SENSOR_HOUR, interval)
 
 
 def per_batch_dwell_traffic(
     spark: SparkSession, data_dir: str, interval: timedelta = HALF_MINUTE
 ) -> DataFrame:
-    """Dwell figures by the keep-the-largest-batch rule."""
+    """Dwell figures by the keep-the-largest-batch rule.
+
+    Reproduces figures published that way. Lines count rather than devices, each with its dwell since the
+    device's first-arriving line, and each figure is taken from the batch in which it was largest.
+    """
     return per_batch.batch_dwell(read_table(spark, data_dir, "feed_lines"), interval)
 
 
 def per_batch_new_old_devices(
     spark: SparkSession, data_dir: str, interval: timedelta = HALF_MINUTE
 ) -> DataFrame:
-    """New and returning figures by the keep-the-largest-batch rule."""
+    """New and returning figures by the keep-the-largest-batch rule.
+
+    Reproduces figures published that way: the most lines of new devices, and of others, in one batch.
+    """
     return per_batch.batch_new_old(*read_tables(spark, data_dir, "feed_lines", "device_history"), interval)
 
 
@@ -59,5 +84,9 @@ def counting_rule_comparison(
 
 
 def dwell_peak_mean(spark: SparkSession, data_dir: str, interval: timedelta = HALF_MINUTE) -> DataFrame:
-    """The highest mean stay that each sensor's day reached, against its final one."""
+    """The highest mean stay that each sensor's day reached, against its final one.
+
+    A table that only ever raises its values keeps the peak, and this shows by how much that overstates the
+    day. ``peak_batch`` is the start of the first batch that reached it.
+    """
     return per_batch.peak_mean_stay(read_table(spark, data_dir, "feed_lines"), interval)

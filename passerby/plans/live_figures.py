@@ -19,28 +19,44 @@ from passerby.streaming.recovery import restart_drill
 def day_visits_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """Each sensor's daily sightings and unique devices, merged into the stored figures."""
+    """Each sensor's daily sightings and unique devices, merged into the stored figures.
+
+    This is the basic measure of how busy a sensor is. A key that is already stored keeps the larger value
+    of each figure, so figures from an earlier deployment are neither lost nor counted twice.
+    """
     return _stream_figure(spark, data_dir, output_dir, batches, DAY_VISITS)
 
 
 def hour_visits_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """Each sensor's hourly sightings and unique devices, merged into the stored figures."""
+    """Each sensor's hourly sightings and unique devices, merged into the stored figures.
+
+    Shows how traffic is spread over the day. A line that comes days after its hour still counts there, and
+    a key that is already stored keeps the larger value of each figure.
+    """
     return _stream_figure(spark, data_dir, output_dir, batches, HOUR_VISITS)
 
 
 def dwell_traffic_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """Each sensor's daily passers-by, shop visitors and mean stay, merged into the stored figures."""
+    """Each sensor's daily passers-by, shop visitors and mean stay, merged into the stored figures.
+
+    Tells people who walk past (a minute or more) from those who come in (ten or more). Counts keep their
+    larger value. The mean is replaced, because it can fall, and its peak is kept beside it.
+    """
     return _stream_figure(spark, data_dir, output_dir, batches, DWELL)
 
 
 def new_old_devices_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """Each sensor's daily new and returning devices, merged into the stored figures; extends the history."""
+    """Each sensor's daily new and returning devices, merged into the stored figures; extends the history.
+
+    Tells a growing audience from a loyal one. A pair that the history lacks is new on the date of its
+    first-arriving line, and returning on every other date.
+    """
     return _stream_figure(spark, data_dir, output_dir, batches, NEW_OLD)
 
 
@@ -52,7 +68,11 @@ def new_old_filtered_stream(
     capacity: int = DEFAULT_CAPACITY,
     error_rate: float = DEFAULT_ERROR_RATE,
 ) -> DataFrame:
-    """New and returning devices, where a membership filter stands in for looking pairs up in the history."""
+    """New and returning devices, where a membership filter stands in for looking pairs up in the history.
+
+    For histories that are too large to read in every batch. The two counts still add up to the exact number
+    of devices, but up to about ``error_rate`` of the new ones are taken for returning.
+    """
     folder = output_folder(spark, output_dir)
     known = PairFilter.build(read_table(spark, data_dir, "device_history"), capacity, error_rate).save(folder)
     job = FigureJob(spark, folder, [NEW_OLD], known=known)
@@ -62,7 +82,11 @@ def new_old_filtered_stream(
 def all_figures_app(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """The application behind the ``figures`` command, filling all four tables from one feed."""
+    """The application behind the ``figures`` command, filling all four tables from one feed.
+
+    The tables start empty. Their counts are returned side by side, one row per sensor and date, with the
+    devices of the busiest hour standing for the hourly table.
+    """
     settings = AppSettings(
         source=table_path(data_dir, "feed_lines"),
         output_dir=output_folder(spark, output_dir),
@@ -73,7 +97,10 @@ def all_figures_app(
 
 
 def restart_visitor_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Crash the figure job midway, restart it, and write every device's daily count, times and new flag."""
+    """Crash the figure job midway, restart it, and write every device's daily count, times and new flag.
+
+    A rehearsal to run before trusting new storage: the rows must equal those of an undisturbed run.
+    """
     folder = output_folder(spark, output_dir)
     job = restart_drill(*read_tables(spark, data_dir, "feed_lines", "device_history"), folder)
     visitors = job.result().select(

@@ -23,7 +23,11 @@ from passerby.streaming.visitors import CounterLivesJob, RunningCountsJob, ShopV
 def history_insert_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """A copy of the history, extended by each unknown pair when it first arrives."""
+    """A copy of the history, extended by each unknown pair when it first arrives.
+
+    The history is what later tells new devices from returning ones. An ``inserted`` pair is dated by its
+    first-arriving line, even if a later line bears an earlier time. Known pairs are never touched.
+    """
     history = read_table(spark, data_dir, "device_history")
     return _run(HistoryJob(spark, output_folder(spark, output_dir), history), data_dir, batches)
 
@@ -31,21 +35,33 @@ def history_insert_stream(
 def resent_lines_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """The first copy of each usable line."""
+    """The first copy of each usable line.
+
+    Sensors resend lines, which inflates the sightings. Only lines whose whole text is the same are copies,
+    and they are recognised however far apart they arrive.
+    """
     return _run(DistinctLinesJob(spark, output_folder(spark, output_dir)), data_dir, batches).drop("line")
 
 
 def running_visit_counts_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """For every line, how often its device has been seen at that sensor so far that day and hour."""
+    """For every line, how often its device has been seen at that sensor so far that day and hour.
+
+    For consumers that react to single lines, such as a device's third sighting. Counts follow arrival
+    order, start at 1 and never expire.
+    """
     return _run(RunningCountsJob(spark, output_folder(spark, output_dir)), data_dir, batches)
 
 
 def shop_visitor_events_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """One event at the moment a device becomes a shop visitor."""
+    """One event at the moment a device becomes a shop visitor.
+
+    Lets a shop react while the visitor is there. The event names the first line after which the device's
+    sightings of that date span ten minutes, and says whether the history knows the pair.
+    """
     history = read_table(spark, data_dir, "device_history")
     return _run(ShopVisitorEventsJob(spark, output_folder(spark, output_dir), history), data_dir, batches)
 
@@ -53,7 +69,11 @@ def shop_visitor_events_stream(
 def idle_state_expiry_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """The lives of daily and hourly device counters that expire when idle and restart at zero."""
+    """The lives of daily and hourly device counters that expire when idle and restart at zero.
+
+    Shows what a timeout would cost a job that forgets what it frees. A line that arrives over 24 hours (for
+    hourly counters, 60 minutes) after its counter's previous line starts a new life.
+    """
     folder = output_folder(spark, output_dir)
     return write_table(_run(CounterLivesJob(spark, folder), data_dir, batches), folder, "lives")
 
@@ -61,21 +81,32 @@ def idle_state_expiry_stream(
 def sensor_silence_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """Alerts for sensors that sent nothing usable for over an hour, closed when they returned."""
+    """Alerts for sensors that sent nothing usable for over an hour, closed when they returned.
+
+    A dead sensor otherwise looks like an empty shop. Only arrival times count, so a wrong sensor clock
+    raises no alert. An open alert has no ``silent_until``.
+    """
     return _run(SensorSilenceJob(spark, output_folder(spark, output_dir)), data_dir, batches)
 
 
 def closed_hours_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """Hourly figures published once, an hour after the hour ends; later lines go to a side table."""
+    """Hourly figures published once, an hour after the hour ends; later lines go to a side table.
+
+    For consumers that cannot take corrections, such as billing. Hours that are still open have no row.
+    """
     return _run(ClosedHoursJob(spark, output_folder(spark, output_dir)), data_dir, batches)
 
 
 def live_presence_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """The devices at each site over the last ten minutes, refreshed every five."""
+    """The devices at each site over the last ten minutes, refreshed every five.
+
+    Feeds a live occupancy display. A device counts once in a window however many of the site's sensors hear
+    it, and every line falls into two windows.
+    """
     sensors = read_table(spark, data_dir, "sensors")
     return _run(LivePresenceJob(spark, output_folder(spark, output_dir), sensors), data_dir, batches)
 
@@ -83,14 +114,21 @@ def live_presence_stream(
 def stay_sessions_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """Each device's continuous stays at a sensor, joined where a late line bridges them."""
+    """Each device's continuous stays at a sensor, joined where a late line bridges them.
+
+    Unlike daily dwell, a stay ends after a gap of more than 30 minutes and runs on across midnight.
+    """
     return _run(StaysJob(spark, output_folder(spark, output_dir)), data_dir, batches)
 
 
 def entrance_to_checkout_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """The time from door to till, for every line from a checkout sensor."""
+    """The time from door to till, for every line from a checkout sensor.
+
+    A rising time points to queues. The match is the device's latest entrance line at that site in the two
+    hours before; without one, ``entered_at`` and ``elapsed_s`` are null.
+    """
     sensors = read_table(spark, data_dir, "sensors")
     return _run(EntranceToCheckoutJob(spark, output_folder(spark, output_dir), sensors), data_dir, batches)
 
@@ -98,14 +136,22 @@ def entrance_to_checkout_stream(
 def feed_health_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """The feed's volume, unusable lines, reporting sensors and delay for every half-minute."""
+    """The feed's volume, unusable lines, reporting sensors and delay for every half-minute.
+
+    The first place to look when figures seem wrong. ``top_sensor_lines`` exposes a flooding sensor, and a
+    line is delayed if it arrives more than five minutes after the time it bears.
+    """
     return _run(FeedHealthJob(spark, output_folder(spark, output_dir)), data_dir, batches)
 
 
 def approx_day_visits_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
-    """Daily unique devices per sensor from sketches whose size does not grow with the devices."""
+    """Daily unique devices per sensor from sketches whose size does not grow with the devices.
+
+    A cheap stand-in for the exact figure where no per-device state is wanted. Sightings stay exact, and
+    devices have a standard error of about 1%.
+    """
     return _run(ApproximateDayVisitsJob(spark, output_folder(spark, output_dir)), data_dir, batches)
 
 

@@ -16,7 +16,11 @@ DEFAULT_CUTOFF = date(2025, 3, 24)
 
 
 def device_role_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Label every device as visitor, staff or fixture, learning from the hand-tagged ones."""
+    """Label every device as visitor, staff or fixture, learning from the hand-tagged ones.
+
+    Tags cover few devices, and this extends them to all. About a quarter of the tagged devices are
+    ``held_out`` of training to measure each role's recall.
+    """
     tables = read_tables(spark, data_dir, "sightings", "device_tags")
     examples = materialize(device_roles.device_examples(*tables), "devices")
     model = device_roles.train(examples)
@@ -28,7 +32,11 @@ def device_role_model(spark: SparkSession, data_dir: str, output_dir: str | None
 def footfall_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Estimate each site's daily people, learning from the door counts dated before ``cutoff``."""
+    """Estimate each site's daily people, learning from the door counts dated before ``cutoff``.
+
+    Devices are not people: some carry none and others several. The estimate also covers sites without a
+    counter. Counts from ``cutoff`` on only measure its error.
+    """
     tables = read_tables(spark, data_dir, "sightings", "sensors", "sites", "door_counts")
     examples = materialize(footfall.site_day_examples(*tables), "site-days")
     model = footfall.train(examples, cutoff)
@@ -40,7 +48,10 @@ def footfall_calibration(
 def return_propensity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The chance that each of a site's devices returns in the week from ``cutoff``."""
+    """The chance that each of a site's devices returns in the week from ``cutoff``.
+
+    Only earlier sightings are learned from. ``returned`` gives the outcome, for judging the model.
+    """
     tables = read_tables(spark, data_dir, "sightings", "sensors")
     examples = materialize(returns.return_examples(*tables, cutoff), "site-devices")
     model = returns.train(examples)
@@ -52,10 +63,14 @@ def return_propensity(
 def hourly_traffic_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Each site's forecast and actual unique devices for every hour of the week from ``cutoff``."""
+    """Each site's forecast and actual unique devices for every hour of the week from ``cutoff``.
+
+    For planning staff. The report compares the forecast with simply repeating the week before.
+    """
     hourly = materialize(site_hour_devices(*read_tables(spark, data_dir, "sightings", "sensors")), "hourly")
     folder = output_folder(spark, output_dir)
-    compared = write_table(forecast.with_outcomes(forecast.forecast_week(hourly, cutoff), hourly), folder, "forecast")
+    week = forecast.forecast_week(hourly, cutoff)
+    compared = write_table(forecast.with_outcomes(week, hourly), folder, "forecast")
     write_report(spark, forecast.evaluate(compared), folder)
     return compared.select("site_id", "hour_start", "actual_devices", "forecast_devices")
 
@@ -63,7 +78,11 @@ def hourly_traffic_forecast(
 def site_rhythm_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 5
 ) -> DataFrame:
-    """Group sites by their daily rhythm, and write each group's mean profile."""
+    """Group sites by their daily rhythm, and write each group's mean profile.
+
+    A site is better compared with these peers than with others of its registered kind. A large ``distance``
+    marks a site that fits no group well.
+    """
     tables = read_tables(spark, data_dir, "sightings", "sensors")
     assigned = rhythms.assign_clusters(materialize(rhythms.site_profiles(*tables), "profiles"), clusters)
     means = write_table(rhythms.cluster_means(assigned), output_folder(spark, output_dir), "cluster_profiles")
@@ -71,7 +90,10 @@ def site_rhythm_clusters(
 
 
 def dwell_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's short-stay and long-stay populations, as a check on the shop-visitor threshold."""
+    """Each site's short-stay and long-stay populations, as a check on the shop-visitor threshold.
+
+    Means and deviations are those of the natural logarithm of the dwell in seconds.
+    """
     return stay_lengths.dwell_mixture(*read_tables(spark, data_dir, "sightings", "sensors"))
 
 

@@ -7,35 +7,59 @@ from passerby.sources.tables import read_table, read_tables
 
 
 def strongest_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor with the strongest signal for each device and half-minute."""
+    """The sensor with the strongest signal for each device and half-minute.
+
+    Nearby sensors hear the same device, and this places it at just one of them.
+    """
     return movement.strongest_sensor(read_table(spark, data_dir, "sightings"))
 
 
 def sensor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flows of devices from sensor to sensor, with typical travel times."""
+    """Flows of devices from sensor to sensor, with typical travel times.
+
+    Shows the routes that people take. A move is a change of strongest sensor within 30 minutes.
+    """
     return movement.sensor_moves(read_table(spark, data_dir, "sightings"))
 
 
 def top_zone_paths(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
-    """The most common three-zone routes through each site."""
+    """The most common three-zone routes through each site.
+
+    For laying out a floor. A route never spans two visits, and lingering in a zone is one step.
+    """
     return movement.top_zone_paths(*read_tables(spark, data_dir, "sightings", "sensors"), places)
 
 
 def sensor_flow_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """Sensors ranked by the long-run share of moving visitors that they attract."""
+    """Sensors ranked by the long-run share of moving visitors that they attract.
+
+    Finds the hubs of foot traffic. A walker follows an observed move with probability ``damping`` and
+    otherwise jumps to any sensor. Ranks average 1.
+    """
     return walks.flow_rank(read_table(spark, data_dir, "sightings"), damping)
 
 
 def checkout_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sensor, the chance that a visitor there goes on to a checkout."""
+    """For each sensor, the chance that a visitor there goes on to a checkout.
+
+    Shows which parts of a site lead to sales. The chance is that of a walker who keeps taking the observed
+    next steps until meeting a checkout or leaving.
+    """
     return walks.checkout_reach(*read_tables(spark, data_dir, "sightings", "sensors"))
 
 
 def floor_heatmap(spark: SparkSession, data_dir: str, cell_size_m: float = 5.0) -> DataFrame:
-    """Where devices spend time on each site's floor."""
+    """Where devices spend time on each site's floor.
+
+    Shows hot and dead corners. Each device gives one fix per half-minute, counted in a square cell.
+    """
     return positions.floor_heatmap(*read_tables(spark, data_dir, "sightings", "sensors"), cell_size_m)
 
 
 def device_position_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Device positions fitted to the ranges that three or more sensors measure."""
+    """Device positions fitted to the ranges that three or more sensors measure.
+
+    Finer than the heat map, which cannot place a device outside its sensors. A large ``misfit`` marks a
+    position that should not be trusted.
+    """
     return positions.fit_positions(*read_tables(spark, data_dir, "sightings", "sensors"))

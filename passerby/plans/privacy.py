@@ -16,9 +16,14 @@ _log = logging.getLogger(__name__)
 
 
 def opt_out_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the archive, history and feed without opted-out devices, verify that, and return a receipt."""
+    """Write the archive, history and feed without opted-out devices, verify that, and return a receipt.
+
+    Every spelling of an address is erased, also from lines that are otherwise unusable. The receipt counts
+    the rows removed from each table per device. Swapping the copies in is left to the caller.
+    """
     folder = output_folder(spark, output_dir)
-    keys = write_table(privacy.opted_out_keys(read_table(spark, data_dir, "device_tags")), folder, "opted_out")
+    tags = read_table(spark, data_dir, "device_tags")
+    keys = write_table(privacy.opted_out_keys(tags), folder, "opted_out")
     removed = {}
     for table, device, receipt_column in (
         ("sightings", "device_mac", "sightings_removed"),

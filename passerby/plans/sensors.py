@@ -9,38 +9,61 @@ from passerby.sources.tables import read_table, read_tables
 
 
 def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late and how far out of order each sensor's lines arrive."""
+    """How late and how far out of order each sensor's lines arrive.
+
+    For choosing timeouts and grace periods, and for finding dates that need a backfill.
+    """
     return sensor_health.late_lines_report(read_table(spark, data_dir, "feed_lines"))
 
 
 def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's clock error, and the lines that it puts in the wrong hour or day."""
+    """Each sensor's clock error, and the lines that it puts in the wrong hour or day.
+
+    The error is the median lag between a line's own time and its arrival. A clock is wrong if that exceeds
+    a minute either way.
+    """
     return sensor_health.clock_offsets(read_table(spark, data_dir, "feed_lines"))
 
 
 def sensor_outages(
     spark: SparkSession, data_dir: str, min_silence: timedelta = timedelta(hours=6), min_expected: int = 30
 ) -> DataFrame:
-    """Periods in which a sensor heard nothing although its site was busy."""
+    """Periods in which a sensor heard nothing although its site was busy.
+
+    Low figures from such a period should not be trusted. A silence is an outage if it lasts ``min_silence``
+    and the site's other sensors suggest ``min_expected`` missed sightings.
+    """
     sightings, sensors = read_tables(spark, data_dir, "sightings", "sensors")
     return sensor_health.sensor_outages(sightings, sensors, min_silence, min_expected)
 
 
 def chatty_devices(spark: SparkSession, data_dir: str, min_share: float = 0.02) -> DataFrame:
-    """The devices that send a large share of a sensor's sightings."""
+    """The devices that send a large share of a sensor's sightings.
+
+    They inflate the sensor's totals, and are usually equipment or placeholder addresses.
+    """
     return sensor_health.chatty_devices(read_table(spark, data_dir, "sightings"), min_share)
 
 
 def unplaced_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensors that report without a site in the register, and the site where each probably hangs."""
+    """Sensors that report without a site in the register, and the site where each probably hangs.
+
+    A work list for keeping the register complete, since site reports leave these sensors out.
+    """
     return sensor_health.unplaced_sensors(*read_tables(spark, data_dir, "sightings", "sensors"))
 
 
 def coverage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of sensors whose radio ranges overlap, with each group's devices counted once."""
+    """Groups of sensors whose radio ranges overlap, with each group's devices counted once.
+
+    Adding up the figures of such sensors would count the same people several times.
+    """
     return clusters.coverage_clusters(read_table(spark, data_dir, "sightings"))
 
 
 def redundant_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of sensors, anywhere in the network, that hear largely the same devices."""
+    """Pairs of sensors, anywhere in the network, that hear largely the same devices.
+
+    One of the two can usually be moved elsewhere. Sensors with under 20 devices are not compared.
+    """
     return overlap.redundant_sensors(read_table(spark, data_dir, "sightings"))

@@ -1,6 +1,7 @@
 WITH $heard, $at_sites,
 regulars AS (
-    SELECT site_id, device_mac, count(*) FILTER (dwell >= 240) >= 5 AS stays_long FROM site_dwells GROUP BY ALL
+    SELECT site_id, device_mac, count(*) FILTER (dwell >= 240) >= 5 AS stays_long
+    FROM site_dwells GROUP BY ALL
 ),
 marked AS (
     SELECT sensor_mac, seen_date,

@@ -5,7 +5,9 @@ hourly AS (
     FROM at_sites GROUP BY ALL
 ),
 week AS (SELECT site_id, unnest(range(168)) AS slot FROM (SELECT DISTINCT site_id FROM at_sites)),
-grid AS (SELECT site_id, CAST(slot // 24 + 1 AS INT) AS weekday, CAST(slot % 24 AS INT) AS hour_of_day FROM week)
+grid AS (
+    SELECT site_id, CAST(slot // 24 + 1 AS INT) AS weekday, CAST(slot % 24 AS INT) AS hour_of_day FROM week
+)
 SELECT site_id, grid.weekday, grid.hour_of_day, count(seen_date) AS observed_days,
        avg(coalesce(devices, 0)) FILTER (seen_date IS NOT NULL) AS mean_devices,
        max(coalesce(devices, 0)) FILTER (seen_date IS NOT NULL) AS max_devices

@@ -1,4 +1,6 @@
-WITH hourly AS (SELECT sensor_mac, visit_date, sum(total_sightings) AS total FROM stored_hour_visits GROUP BY ALL),
+WITH hourly AS (
+    SELECT sensor_mac, visit_date, sum(total_sightings) AS total FROM stored_hour_visits GROUP BY ALL
+),
 held AS (
     SELECT sensor_mac, visit_date FROM stored_day_visits
     UNION ALL SELECT sensor_mac, visit_date FROM hourly

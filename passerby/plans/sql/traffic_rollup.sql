@@ -5,5 +5,7 @@ SELECT CASE grouping(city, site_id, seen_date)
        END AS level,
        city, site_id, seen_date, count(*) AS total_sightings, count(DISTINCT device_mac) AS unique_devices
 FROM at_sites LEFT JOIN sites USING (site_id)
-GROUP BY GROUPING SETS ((city, site_id, seen_date), (city, site_id), (city, seen_date), (city), (seen_date), ())
+GROUP BY GROUPING SETS (
+    (city, site_id, seen_date), (city, site_id), (city, seen_date), (city), (seen_date), ()
+)
 HAVING count(*) > 0

@@ -12,71 +12,119 @@ from passerby.storage import materialize
 
 
 def site_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's daily funnel from devices heard to passers-by, shop visitors and checkout."""
+    """Each site's daily funnel from devices heard to passers-by, shop visitors and checkout.
+
+    Shows where a site loses people. A device counts once across the site's sensors, and ``capture_rate`` is
+    the share of passers-by who became shop visitors.
+    """
     return traffic.site_funnel(*read_tables(spark, data_dir, "sightings", "sensors"))
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sightings and exact unique devices by site, city and network, per day and overall."""
+    """Sightings and exact unique devices by site, city and network, per day and overall.
+
+    Unique devices cannot be added up from lower levels, so each level is counted on its own. Columns that a
+    ``level`` does not name are null.
+    """
     return traffic.traffic_rollup(*read_tables(spark, data_dir, "sightings", "sensors", "sites"))
 
 
 def dwell_bands(
     spark: SparkSession, data_dir: str, band_starts: Sequence[int] = traffic.DWELL_BAND_STARTS
 ) -> DataFrame:
-    """The distribution of stay lengths per sensor and day."""
+    """The distribution of stay lengths per sensor and day.
+
+    Gives bounce and deep-visit rates. ``devices_at_least`` is what a dwell threshold at the start of the
+    band would count.
+    """
     return traffic.dwell_bands(read_table(spark, data_dir, "sightings"), band_starts)
 
 
 def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unique devices per sensor over the trailing 1, 7 and 28 days."""
+    """Unique devices per sensor over the trailing 1, 7 and 28 days.
+
+    Daily, weekly and monthly reach, whose ratios tell how often the audience returns.
+    """
     return traffic.rolling_active_devices(read_table(spark, data_dir, "sightings"))
 
 
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical devices per site for each hour of the week."""
+    """Typical devices per site for each hour of the week.
+
+    For planning staff and opening hours. Dates on which a site heard nothing at all are taken for outages
+    and do not lower its means. Weekday 1 is Monday.
+    """
     return traffic.hour_of_week_profile(*read_tables(spark, data_dir, "sightings", "sensors"))
 
 
 def after_hours_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each site's daily devices were heard outside its opening hours."""
+    """How many of each site's daily devices were heard outside its opening hours.
+
+    A large share means that the sensors hear the street, or that the registered hours are wrong.
+    """
     return traffic.after_hours_traffic(*read_tables(spark, data_dir, "sightings", "sensors", "sites"))
 
 
 def top_sensors_by_city(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """Each city's sensors with the most shop visitors per day, with their busiest hour."""
+    """Each city's sensors with the most shop visitors per day, with their busiest hour.
+
+    A league table of locations. Ties go to the smaller sensor address, and to the earlier hour.
+    """
     return traffic.top_sensors_by_city(*read_tables(spark, data_dir, "sightings", "sensors", "sites"), places)
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's days, flagged where the device count is far from its usual level."""
+    """Each site's days, flagged where the device count is far from its usual level.
+
+    Finds crowds and partial outages. Weekdays are compared with weekdays and weekends with weekends; with
+    fewer than five such days there is no score.
+    """
     return traffic.traffic_anomalies(*read_tables(spark, data_dir, "sightings", "sensors"))
 
 
 def site_visits(spark: SparkSession, data_dir: str, gap: timedelta = visits.VISIT_GAP) -> DataFrame:
-    """Each device's separate visits to a site."""
+    """Each device's separate visits to a site.
+
+    Daily dwell makes two short calls look like one long stay. Here a silence of more than ``gap`` starts a
+    new visit, and midnight does not.
+    """
     return visits.site_visits(*read_tables(spark, data_dir, "sightings", "sensors"), gap)
 
 
 def peak_occupancy(spark: SparkSession, data_dir: str, gap: timedelta = visits.VISIT_GAP) -> DataFrame:
-    """The most devices present at once per site and day, and when."""
+    """The most devices present at once per site and day, and when.
+
+    For capacity and safety limits. A device is present from the first to the last sighting of a visit.
+    """
     return visits.peak_occupancy(*read_tables(spark, data_dir, "sightings", "sensors"), gap)
 
 
 def dwell_without_residents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each site's staff phones and equipment, and return the dwell figures without them."""
+    """Write each site's staff phones and equipment, and return the dwell figures without them.
+
+    A few devices that stay all day dominate the mean stay. A device is resident at a site if it is tagged
+    as staff or fixture, or stayed there for four hours on at least five dates.
+    """
     sightings, sensors, tags = read_tables(spark, data_dir, "sightings", "sensors", "device_tags")
     visitors = materialize(residents.sensor_visitors(sightings, sensors), "visitors")
-    found = write_table(residents.find_residents(visitors, tags), output_folder(spark, output_dir), "residents")
+    folder = output_folder(spark, output_dir)
+    found = write_table(residents.find_residents(visitors, tags), folder, "residents")
     return residents.dwell_without_residents(visitors, found)
 
 
 def approx_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a small summary per site and day, and estimate unique devices at every level from those."""
+    """Write a small summary per site and day, and estimate unique devices at every level from those.
+
+    Sites, weeks and the whole network can then be queried without the raw sightings. A device counts once
+    in a group however many summaries hold it.
+    """
     summaries = sketches.reach_summaries(*read_tables(spark, data_dir, "sightings", "sensors"))
     return sketches.reach(write_table(summaries, output_folder(spark, output_dir), "reach_summaries"))
 
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail stay lengths per site and overall."""
+    """Median and tail stay lengths per site and overall.
+
+    Staff and equipment distort these far less than the mean. Only stays of a minute or more count.
+    """
     return sketches.dwell_quantiles(*read_tables(spark, data_dir, "sightings", "sensors"))

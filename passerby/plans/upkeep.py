@@ -39,7 +39,11 @@ def max_merge_changes(spark: SparkSession, data_dir: str, output_dir: str | None
 def device_profiles_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Lifetime profiles of all pairs: started from the archive, then extended by each day of the feed."""
+    """Lifetime profiles of all pairs: started from the archive, then extended by each day of the feed.
+
+    Keeps first and last time, sightings and active days current without rereading old input. Run again on
+    the same folder, it merges only the days that have arrived since.
+    """
     profiles = DeviceProfiles(spark, output_folder(spark, output_dir))
     profiles.start_from(read_table(spark, data_dir, "sightings"))
     profiles.merge_feed(read_table(spark, data_dir, "feed_lines"))
@@ -47,13 +51,21 @@ def device_profiles_incremental(
 
 
 def stored_figures_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule that the four stored figure tables break against each other."""
+    """Every rule that the four stored figure tables break against each other.
+
+    The tables are written separately and can drift apart: a key goes missing, hours do not add up to their
+    day, or a part exceeds its whole. Each row gives the two numbers that disagree.
+    """
     names = ("stored_day_visits", "stored_hour_visits", "stored_dwell", "stored_new_old")
     return stored_figures.audit(*read_tables(spark, data_dir, *names))
 
 
 def history_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the history with lost pairs added and late entries backdated, and return those repairs."""
+    """Write the history with lost pairs added and late entries backdated, and return those repairs.
+
+    A pair that the history lost would be counted as new a second time. The archive is the evidence; entries
+    whose date or time cannot be read are left alone.
+    """
     entries, sightings = read_tables(spark, data_dir, "device_history", "sightings")
     folder = output_folder(spark, output_dir)
     repairs = write_table(history.find_repairs(entries, sightings), folder, "repairs")
@@ -68,7 +80,11 @@ def history_expiry(
     as_of: date = date(2025, 3, 31),
     retention: timedelta = timedelta(days=180),
 ) -> DataFrame:
-    """Write the history without long-inactive pairs, and count the removed and kept pairs per sensor."""
+    """Write the history without long-inactive pairs, and count the removed and kept pairs per sensor.
+
+    The history otherwise grows for ever. A pair is inactive if neither its entry nor any sighting lies
+    within ``retention`` before ``as_of`` or later. Pairs without any known date are kept.
+    """
     entries, sightings = read_tables(spark, data_dir, "device_history", "sightings")
     marked = materialize(history.mark_expired(entries, sightings, as_of, retention), "expiry")
     write_table(history.unexpired(marked), output_folder(spark, output_dir), "device_history")
@@ -76,7 +92,10 @@ def history_expiry(
 
 
 def history_address_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge history entries that spell one pair differently, and quarantine unreadable addresses."""
+    """Merge history entries that spell one pair differently, and quarantine unreadable addresses.
+
+    Case, spaces, colons and hyphens are ignored. A merged entry keeps its earliest readable time.
+    """
     entries = read_table(spark, data_dir, "device_history")
     folder = output_folder(spark, output_dir)
     write_table(history.unreadable_entries(entries), folder, "quarantine")
@@ -90,7 +109,11 @@ def history_filter_probe(
     capacity: int = DEFAULT_CAPACITY,
     error_rate: float = DEFAULT_ERROR_RATE,
 ) -> DataFrame:
-    """Save a membership filter of the history, and ask the saved copy about each pair in the feed."""
+    """Save a membership filter of the history, and ask the saved copy about each pair in the feed.
+
+    The filter takes a few bits per pair and never denies one that it holds. It is sized for ``capacity`` or
+    for the whole history if that is larger, and wrongly claims about ``error_rate`` of other pairs.
+    """
     entries, feed = read_tables(spark, data_dir, "device_history", "feed_lines")
     saved = PairFilter.build(entries, capacity, error_rate).save(output_folder(spark, output_dir))
     return saved.probe(usable_lines(feed).select(*PAIR).distinct())
@@ -102,7 +125,10 @@ def history_filter_errors(
     capacity: int = DEFAULT_CAPACITY,
     error_rate: float = DEFAULT_ERROR_RATE,
 ) -> DataFrame:
-    """The new devices that each sensor would lose if a filter of this size stood in for the history."""
+    """The new devices that each sensor would lose if a filter of this size stood in for the history.
+
+    Run it on a recent feed before switching the live job to the filter.
+    """
     entries, feed = read_tables(spark, data_dir, "device_history", "feed_lines")
     known = PairFilter.build(entries, capacity, error_rate)
     return filter_errors(known, usable_lines(feed).select(*PAIR).distinct(), entries)

@@ -196,13 +196,16 @@ class UpsertTable:
         Replaced folders stay until the next merge, so that readers in flight can finish. They are removed
         then only if this run wrote them; readers skip the others.
         """
-        size = self._folders_per_merge
+        size, in_use = self._folders_per_merge, {part.name for part in parts}
+        if self.layout.day is None:
+            # The starting rows can dwarf all batches, and with no dates to divide by they gain nothing.
+            parts = [part for part in parts if part.last != _SEED_BATCH]
 
         def is_due() -> bool:
             return len(parts) >= size and parts[-size].level == parts[-1].level
 
         if is_due():
-            for name in self._written_here - {part.name for part in parts}:
+            for name in self._written_here - in_use:
                 (self._folder / name).remove()
                 self._written_here.discard(name)
                 self._complete.discard(name)

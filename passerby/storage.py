@@ -96,9 +96,14 @@ class LoopState:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` inside a ``with`` block. Lost blocks are recomputed from their lineage."""
+    """Cache ``rows`` inside a ``with`` block. Lost blocks are recomputed from their lineage.
+
+    The cache is filled at once. Spark then knows its size before planning a join with a large table, and
+    does not start to shuffle that table when it could broadcast these rows.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

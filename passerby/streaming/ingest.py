@@ -14,7 +14,8 @@ from passerby.storage import Folder, cached
 from passerby.streaming.job import BatchwiseJob, FeedJob
 
 _LOADED_SCHEMA = (
-    f"{SCHEMAS['sightings']}, visit_hour STRING, line STRING, reason STRING, outcome STRING, visit_date STRING"
+    f"{SCHEMAS['sightings']}, visit_hour STRING, line STRING, reason STRING, "
+    "outcome STRING, visit_date STRING"
 )
 DISTINCT_LINES = Layout(
     "distinct_lines",

@@ -86,7 +86,8 @@ class SensorSilenceJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(spans(_by_sender(batch), ["sensor_mac"], self._patience, time="received_at")) as arrived:
-            self._last_heard.upsert(arrived.groupBy("sensor_mac").agg(F.expr("max(ended_at) ended_at")), batch_id)
+            last_heard = arrived.groupBy("sensor_mac").agg(F.max("ended_at").alias("ended_at"))
+            self._last_heard.upsert(last_heard, batch_id)
             activity = self._last_heard.read(before=batch_id).unionByName(arrived, allowMissingColumns=True)
             now = activity.agg(F.max("ended_at")).scalar()
             in_order = Window.partitionBy("sensor_mac").orderBy(F.asc_nulls_first("started_at"))

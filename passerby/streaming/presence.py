@@ -34,7 +34,8 @@ WINDOWS = Layout(
 _LONG_STAYS = "long"
 STAYS = Layout(
     "stays",
-    "sensor_mac STRING, device_mac STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, sightings BIGINT",
+    "sensor_mac STRING, device_mac STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, "
+    "sightings BIGINT",
     merge={"sightings": F.sum},
     day=f"IF(ended_at - started_at > INTERVAL 1 DAY, '{_LONG_STAYS}', STRING(DATE(started_at)))",
 )

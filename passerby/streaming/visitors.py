@@ -78,9 +78,8 @@ class ShopVisitorEventsJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Only the first arrival of a time can widen a span, so a visitor keeps one row per second at most.
-        instants = (
-            usable_lines(batch).groupBy(*device_first(VISITOR), "seen_at").agg(F.min(arrival()).alias("first"))
-        )
+        first = F.min(arrival()).alias("first")
+        instants = usable_lines(batch).groupBy(*device_first(VISITOR), "seen_at").agg(first)
         with cached(instants.select(*VISITOR, "seen_at", "first.*")) as lines:
             self._spans.upsert(lines.groupBy(*VISITOR).agg(*presence_summary()), batch_id)
             earlier = self._spans.lookup(self._spans.written_in(batch_id).select(*VISITOR), before=batch_id)
@@ -118,7 +117,8 @@ class CounterLivesJob(FeedJob):
         ]
         lives = (
             usable_lines(feed)
-            .select(*PAIR, "received_at", as_instant("received_at").alias("clock"), F.inline(F.array(*counters)))
+            .select(*PAIR, "received_at", F.inline(F.array(*counters)))
+            .withColumn("clock", as_instant("received_at"))
             # The next batch may bring more lines of the same instant, which can still prolong a life.
             .withWatermark("clock", duration_text(SECOND))
             .groupBy(F.session_window("clock", F.make_interval(secs="timeout")), *device_first(_COUNTER))
