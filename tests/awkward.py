@@ -21,7 +21,11 @@ SENSORS = [
     ("aa:00:00:00:00:07", 99, "hall", None, None),
     ("aa:00:00:00:00:08", None, None, None, None),
 ]
-SITES = [(1, "Mall", "Åby", "mall", 10, 22), (2, "Bar", "Åby", "", 17, 3), (3, "Cafe", None, None, None, None)]
+SITES = [
+    (1, "Mall", "Åby", "mall", 10, 22),
+    (2, "Bar", "Åby", "", 17, 3),
+    (3, "Cafe", None, None, None, None),
+]
 PREFIXES = [
     ("00:11:22", "Maker, One"),
     ("00:11:22:3", "Inner block"),
@@ -58,6 +62,7 @@ STARTS = [
 ]
 ABSURD_STARTS = [datetime(1969, 12, 31, 23, 59, 30), datetime(1582, 10, 10), datetime(2036, 2, 7, 6, 28)]
 STEPS = [0, 0, 1, 29, 30, 31, 59, 60, 61, 300, 599, 600, 1799, 1800, 1801, 3600, 7200, 14400]
+SIGNALS = [-120, -80, -70, -60, -60, -50, -1, 0, 127, -(2**31), None]
 DELAYS = [0, 0, 0, 1, 29, 60, 61, 300, 301, 3600, 3601, 7200, 86400, 86401, 200000, -90]
 CORRUPTED_LINES = [
     None,
@@ -122,7 +127,7 @@ def _sightings(chance: random.Random) -> list[tuple]:
     rows = []
     for sensor, time, device in _walks(chance, 400, STARTS):
         time += timedelta(microseconds=chance.choice([0] * 8 + [1, 999_999]))
-        row = [sensor, time, device, chance.choice([-120, -80, -70, -60, -60, -50, -1, 0, 127, -(2**31), None])]
+        row = [sensor, time, device, chance.choice(SIGNALS)]
         if chance.random() < 0.06:
             row[chance.randrange(3)] = None
         rows += [tuple(row)] * chance.choice([1, 1, 1, 3])
@@ -134,11 +139,13 @@ def _sightings(chance: random.Random) -> list[tuple]:
 def _feed(chance: random.Random) -> list[tuple]:
     arrivals = []
     for sensor, time, device in _walks(chance, 220, STARTS[4:6]):
-        stamp = time.isoformat(chance.choice("   T\U0001f4f6")) + chance.choice(["", "", "", ".494", "+08:00"])
+        stamp = time.isoformat(chance.choice("   T\U0001f4f6"))
+        stamp += chance.choice(["", "", "", ".494", "+08:00"])
         signal = chance.choice(["\t-60"] * 5 + ["", "\t", "\t-82dBm", "\t-7\textra", "\t1234"])
         clock_error = timedelta(hours=-8 if sensor == SENSORS[5][0] else 0)
         received = (time if time.year == 2025 else STARTS[5]) + clock_error
-        received += timedelta(seconds=chance.choice(DELAYS), microseconds=chance.choice([0, 0, 0, 1, 500_000]))
+        received += timedelta(seconds=chance.choice(DELAYS))
+        received += timedelta(microseconds=chance.choice([0, 0, 0, 1, 500_000]))
         text = f"{sensor}\t{stamp}\t{device}{signal}"
         arrivals.append((received, text))
         if chance.random() < 0.1:
@@ -158,7 +165,8 @@ def _history(chance: random.Random) -> list[tuple]:
     unreadable = [None, "0000-00-00", "2025/03/03", "2025-02-30", "2025-03-03 ", "2025-3-3", "2025-03-03\n"]
     dates = [start.date().isoformat() for start in STARTS] + ["2024-10-01", "2024-10-02", "1970-01-01"]
     times = ["09:00:00", "09:00:01", "02:30:00", "23:59:59", "24:00:00", "9:00:00", None]
-    return [(*pair, chance.choice(dates + unreadable), chance.choice(times)) for pair in chance.sample(pairs, 150)]
+    known = chance.sample(pairs, 150)
+    return [(*pair, chance.choice(dates + unreadable), chance.choice(times)) for pair in known]
 
 
 def _stored(chance: random.Random, figures: int, hours: tuple[str, ...] = ()) -> list[tuple]:

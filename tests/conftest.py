@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import local_session, write_tables
+from tests.support import Inbox, local_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +42,14 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    """A folder for a job to write to, which does not exist yet."""
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def inbox(spark, tmp_path) -> Inbox:
+    return Inbox(spark, tmp_path / "inbox")
