@@ -100,8 +100,10 @@ def build_parser() -> argparse.ArgumentParser:
     track.add_argument("job", choices=TRACKERS)
     track.add_argument("--data", help="folder of input tables, for jobs that read sensors or the history")
     _add_stream_options(track, "live", "once", "recorded")
+    _add_result_option(track)
 
-    add("create-database", _create_database)
+    database = add("create-database", _create_database)
+    database.add_argument("--data", help="folder with device_history and the stored_* tables to start from")
 
     plans = add("run", _run_plan).add_subparsers(dest="plan", required=True, metavar="PLAN")
     for name, plan in PLANS.items():
@@ -186,18 +188,23 @@ def _show(options: argparse.Namespace) -> None:
 
 
 def _track(options: argparse.Namespace) -> None:
-    """Run one of the other streaming jobs on a landed feed."""
+    """Run one of the other streaming jobs on a landed feed, and show its table if the run ends."""
     job_type, *tables = TRACKERS[options.job]
     if tables and not options.data:
         raise ValueError(f"{options.job} needs --data, a folder that holds {', '.join(tables)}")
     spark = build_session(f"passerby-{options.job}")
-    _follow_feed(job_type(spark, options.output, *read_tables(spark, options.data, *tables)), options)
+    job = job_type(spark, options.output, *read_tables(spark, options.data, *tables))
+    _follow_feed(job, options)
+    _deliver(job.result(), options)
 
 
-def _create_database(_options: argparse.Namespace) -> None:
+def _create_database(options: argparse.Namespace) -> None:
     """Create the history and figure tables in the configured database."""
     settings = DatabaseSettings.from_environment()
-    Database(build_session("passerby-create-database"), settings).create_tables()
+    database = Database(build_session("passerby-create-database"), settings)
+    database.create_tables()
+    if options.data:
+        database.load(options.data)
 
 
 def _run_plan(options: argparse.Namespace) -> None:

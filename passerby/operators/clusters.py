@@ -7,25 +7,29 @@ from pyspark.sql import functions as F
 
 from passerby.functions.times import HALF_MINUTE, MICROSECOND, epoch_micros, slot_number
 from passerby.keys import PAIR, SITE_DAY
-from passerby.operators.encounters import CROWD_SIZE, MeetingRule, encounter_links
+from passerby.operators.encounters import MeetingRule, encounter_links
 from passerby.operators.graph import connected_components, with_component
 from passerby.operators.visitors import complete_sightings, is_shop_visitor, site_visitor_days
 from passerby.storage import materialize
 
 
-def coverage_clusters(sightings: DataFrame, min_devices: int = 3, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def coverage_clusters(sightings: DataFrame, min_devices: int = 3) -> DataFrame:
     """Each sensor's cluster, with the cluster's number of sensors and of distinct devices.
 
     Two sensors overlap if both heard each of ``min_devices`` devices at an identical time. A cluster is
     closed under overlap and is named by its smallest sensor.
     """
     heard = complete_sightings(sightings)
-    hearings = heard.select(*PAIR, "seen_at").distinct()
-    shared = hearings.groupBy("device_mac", "seen_at").count().where("count > 1")
-    presences = hearings.join(shared, ["device_mac", "seen_at"]).selectExpr(
-        "sensor_mac AS member", "device_mac AS occasion", "seen_at AS cell", "0 AS detail"
+    instant = ["device_mac", "seen_at"]
+    # Nearly all instants have a single sighting, which can link nothing.
+    repeated = materialize(heard.groupBy(*instant).count().where("count > 1"), "repeated-instants")
+    presences = (
+        heard.select("sensor_mac", *instant)
+        .distinct()
+        .join(repeated, instant, "left_semi")
+        .selectExpr("sensor_mac AS member", "device_mac AS occasion", "seen_at AS cell", "0 AS detail")
     )
-    links = encounter_links(materialize(presences, "shared-hearings"), MeetingRule(min_devices), crowd_size)
+    links = encounter_links(materialize(presences, "shared-hearings"), MeetingRule(min_devices))
     components = connected_components(links)
     members = with_component(heard.select("sensor_mac").distinct(), "sensor_mac", components)
     sensor_counts = members.groupBy("component").agg(F.count("*").alias("cluster_sensors"))
@@ -40,11 +44,7 @@ def coverage_clusters(sightings: DataFrame, min_devices: int = 3, crowd_size: in
 
 
 def visitor_parties(
-    sightings: DataFrame,
-    sensors: DataFrame,
-    tolerance: timedelta = HALF_MINUTE,
-    min_dates: int = 2,
-    crowd_size: int = CROWD_SIZE,
+    sightings: DataFrame, sensors: DataFrame, tolerance: timedelta = HALF_MINUTE, min_dates: int = 2
 ) -> DataFrame:
     """Per site and date: shop visitors, the parties they form and the largest party.
 
@@ -70,7 +70,7 @@ def visitor_parties(
         cell.alias("cell"),
         detail.alias("detail"),
     )
-    links = encounter_links(presences, MeetingRule(min_dates, f"array({nearby})", close), crowd_size)
+    links = encounter_links(presences, MeetingRule(min_dates, f"array({nearby})", close))
     return (
         with_component(visits, "device_mac", connected_components(links))
         .groupBy(*SITE_DAY, "component")

@@ -1,11 +1,14 @@
 """Finds members that meet on several occasions, without pairing up everyone in a crowd.
 
-Input rows say that a ``member`` was in a ``cell`` on an ``occasion``. Members of one cell always meet.
+Input rows say that a ``member`` was in a ``cell`` on an ``occasion``. Members of one cell always meet. For
+overlapping sensors these are a sensor, an instant and a device; for parties they are a device, a time of
+coming and going, and a date.
+
 Rows of small cells are joined directly, which costs a bounded amount per row. Crowded cells are handled
 exactly as well, by two observations:
 
 * A pair that meets on k occasions does so at least once outside a member's k - 1 most crowded ones. Those
-  are therefore never searched, only consulted for pairs found elsewhere.
+  are therefore withheld from the search, and only consulted for pairs found elsewhere.
 * Members whose k most crowded cells are the same are all linked. They join one team through a star of
   links, and members of one team are never compared.
 """
@@ -18,7 +21,12 @@ from pyspark.sql import functions as F
 from passerby.operators.windows import smallest, with_overall
 from passerby.storage import materialize
 
-CROWD_SIZE = 64
+# These two choose a method and never change the result: a larger cell is a crowd, and crowds get their own
+# treatment once all of them together would give more pairs than a task joins in a second or so.
+CROWD_SIZE = 8
+HARMLESS_PAIRS = 1_000_000
+
+_TEAMS_PER_HAND = 64
 _PLACE = ["occasion", "cell"]
 
 
@@ -35,32 +43,23 @@ class MeetingRule:
     condition: str = "true"
 
 
-def encounter_links(presences: DataFrame, rule: MeetingRule, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def encounter_links(presences: DataFrame, rule: MeetingRule) -> DataFrame:
     """Links (``member``, ``other``) with the same connected components as all pairs that satisfy ``rule``.
 
-    ``presences`` holds distinct rows of ``member``, ``occasion``, ``cell`` and ``detail``. ``crowd_size``
-    only chooses the method for a cell and never changes the components.
+    ``presences`` holds distinct rows of ``member``, ``occasion``, ``cell`` and ``detail``.
     """
     sizes = presences.groupBy(*_PLACE).agg(F.count("*").alias("crowd"))
-    crowds = materialize(sizes.where(F.col("crowd") > crowd_size), "crowds")
-    if crowds.isEmpty():
-        return _frequent(_meetings(_searching(presences, rule), presences, rule), rule)
+    crowds = materialize(sizes.where(F.col("crowd") > CROWD_SIZE), "crowds")
+    if (crowds.agg(F.sum(F.pow("crowd", 2))).first()[0] or 0) <= HARMLESS_PAIRS:
+        return _pairs(_meetings(_searching(presences, rule), presences, rule), rule, linked=True)
 
+    quiet = presences.join(crowds, _PLACE, "left_anti")
     crowded = materialize(_ranked(presences.join(crowds, _PLACE), rule), "crowded")
     teams = materialize(_teams(crowded, rule), "teams")
-    withheld = F.coalesce(F.col("rank") < rule.min_occasions, F.lit(False))
-
-    quiet = presences.join(crowds, _PLACE, "left_anti")
-    teamed = crowded.join(teams, "member", "left").withColumn("team", F.coalesce("team", "member"))
-    seekers = _toward_other_teams(_searching(teamed.where(~withheld), rule), teamed, crowd_size)
-    from_quiet_cells = _meetings(_searching(quiet, rule), presences, rule)
-    between_teams = _meetings(seekers, teamed, rule, "team")
-    found = materialize(from_quiet_cells.union(between_teams).distinct(), "meetings")
-
-    candidates = found.select("member", "other").distinct()
-    checks = _searching(crowded.where(withheld), rule).join(candidates, "member")
-    confirmed = _meetings(checks, presences, rule, "other")
-    return _frequent(found.union(confirmed), rule).union(teams)
+    found = _meetings(_searching(quiet, rule), presences, rule).union(_between_teams(crowded, teams, rule))
+    found = materialize(found.distinct(), "meetings")
+    confirmed = _consult(crowded.where("withheld"), _pairs(found, rule, linked=False), rule)
+    return _pairs(found.union(confirmed), rule, linked=True).union(teams)
 
 
 def _searching(rows: DataFrame, rule: MeetingRule) -> DataFrame:
@@ -78,22 +77,24 @@ def _meetings(seekers: DataFrame, present: DataFrame, rule: MeetingRule, *also_e
     )
 
 
-def _frequent(meetings: DataFrame, rule: MeetingRule) -> DataFrame:
-    counts = meetings.groupBy("member", "other").agg(F.count_distinct("occasion").alias("occasions"))
-    return counts.where(F.col("occasions") >= rule.min_occasions).select("member", "other")
+def _pairs(meetings: DataFrame, rule: MeetingRule, linked: bool) -> DataFrame:
+    """The pairs whose ``meetings`` are enough to link them, or else those whose meetings are too few."""
+    enough = F.count_distinct("occasion") >= rule.min_occasions
+    pairs = meetings.groupBy("member", "other").agg(enough.alias("linked"))
+    return pairs.where(F.col("linked") == linked).drop("linked")
 
 
 def _ranked(crowded: DataFrame, rule: MeetingRule) -> DataFrame:
-    """Add ``rank`` and ``largest_cell`` to the rows of each member's most crowded occasions."""
-    by_crowd = Window.partitionBy("member").orderBy(F.desc("largest.crowd"), "occasion")
+    """Add ``withheld``, and on a member's most crowded occasions the ``largest_cell`` it was in."""
+    by_crowd = Window.partitionBy("member").orderBy(F.desc("company"), "occasion")
     top = (
         crowded.groupBy("member", "occasion")
-        .agg(F.max(F.struct("crowd", "cell")).alias("largest"))
+        .agg(F.sum("crowd").alias("company"), F.max(F.struct("crowd", "cell"))["cell"].alias("largest_cell"))
         .withColumn("rank", F.row_number().over(by_crowd))
         .where(F.col("rank") <= rule.min_occasions)
-        .selectExpr("member", "occasion", "rank", "largest.cell AS largest_cell")
+        .select("member", "occasion", "largest_cell", (F.col("rank") < rule.min_occasions).alias("withheld"))
     )
-    return crowded.join(top, ["member", "occasion"], "left")
+    return crowded.join(top, ["member", "occasion"], "left").fillna({"withheld": False})
 
 
 def _teams(crowded: DataFrame, rule: MeetingRule) -> DataFrame:
@@ -108,13 +109,33 @@ def _teams(crowded: DataFrame, rule: MeetingRule) -> DataFrame:
     return with_overall(signatures, ["cells"], "member", team=smallest("member")).select("member", "team")
 
 
-def _toward_other_teams(seekers: DataFrame, teamed: DataFrame, crowd_size: int) -> DataFrame:
-    """Each seeker once per other ``team`` in its cell. Teams are dealt into hands of bounded size."""
-    hand = F.pmod(F.xxhash64("team"), F.ceil(F.col("crowd") / crowd_size))
-    present = teamed.select(*_PLACE, hand.alias("hand"), "team").distinct()
-    return (
-        seekers.withColumnRenamed("team", "own_team")
-        .join(present.select(*_PLACE, "hand").distinct().hint("rebalance"), _PLACE)
-        .join(present, [*_PLACE, "hand"])
+def _between_teams(crowded: DataFrame, teams: DataFrame, rule: MeetingRule) -> DataFrame:
+    """The meetings of rows that are not withheld with members of other teams.
+
+    A cell's teams are dealt into hands of bounded size, which spreads a large cell over the tasks.
+    """
+    teamed = crowded.join(teams, "member", "left").withColumn("team", F.coalesce("team", "member"))
+    hand = F.pmod(F.xxhash64("team"), F.ceil(F.col("crowd") / _TEAMS_PER_HAND))
+    teams_present = teamed.select(*_PLACE, hand.alias("hand"), "team").distinct()
+    seekers = (
+        _searching(teamed.where("NOT withheld"), rule)
+        .withColumnRenamed("team", "own_team")
+        .join(teams_present.select(*_PLACE, "hand").distinct().hint("rebalance"), _PLACE)
+        .join(teams_present, [*_PLACE, "hand"])
         .where("team <> own_team")
     )
+    return _meetings(seekers, teamed, rule, "team")
+
+
+def _consult(withheld: DataFrame, undecided: DataFrame, rule: MeetingRule) -> DataFrame:
+    """The meetings of ``undecided`` pairs on occasions that both withheld, sought from the lighter side."""
+    loads = withheld.groupBy("member").count()
+    lighter_first = (
+        undecided.join(loads, "member")
+        .join(loads.toDF("other", "other_count"), "other")
+        .selectExpr(
+            "IF(count <= other_count, member, other) AS member",
+            "IF(count <= other_count, other, member) AS other",
+        )
+    )
+    return _meetings(_searching(withheld.join(lighter_first, "member"), rule), withheld, rule, "other")

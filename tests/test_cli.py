@@ -54,3 +54,10 @@ def test_plan_parameters_become_options(spark, tmp_path, output):
     data = write_tables(tmp_path / "data", sightings=sightings, sensors=[("s", 1, None, None, None)])
     cli.main(f"run site_visits --data {data} --gap 10m --result {output}".split())
     assert_same_rows(spark.read.parquet(output).select("visit_no"), [(1,), (2,)])
+
+
+def test_tracker_delivers_its_table_when_it_has_caught_up(spark, inbox, tmp_path, output):
+    inbox.add(line("s", "10:00:00", "d"), line("s", "10:20:00", "d"))
+    result = str(tmp_path / "stays")
+    cli.main(f"track stays --source {inbox.folder} --output {output} --mode once --result {result}".split())
+    assert_same_rows(spark.read.parquet(result).select("sightings", "stay_minutes"), [(2, 20)])

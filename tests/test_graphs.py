@@ -7,10 +7,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from passerby.operators import clusters, walks
+from passerby.operators import encounters, walks
 from passerby.operators.encounters import MeetingRule, encounter_links
 from passerby.operators.graph import connected_components, fixed_point
 from passerby.plans.audience import trade_areas
+from passerby.plans.catalog import PLANS
 from passerby.plans.definitions import definition
 from passerby.plans.movement import sensor_flow_rank
 from passerby.sources.tables import read_tables
@@ -49,7 +50,8 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark, links_per_batch):
     assert_same_rows(found, components_by_merging(links))
 
 
-def test_members_of_crowds_are_linked_exactly(spark):
+def test_members_of_crowds_are_linked_exactly(spark, monkeypatch):
+    monkeypatch.setattr(encounters, "HARMLESS_PAIRS", 0)
     chance, cells = random.Random(5), defaultdict(set)
     for member in range(240):
         cells[0, 0].add(member)
@@ -63,12 +65,22 @@ def test_members_of_crowds_are_linked_exactly(spark):
 
     presences = [(member, *place, 0) for place, members in cells.items() for member in members]
     rows = frame(spark, "member BIGINT, occasion BIGINT, cell BIGINT, detail BIGINT", presences)
-    assert_same_rows(connected_components(encounter_links(rows, MeetingRule(3), crowd_size=8)), expected)
+    assert_same_rows(connected_components(encounter_links(rows, MeetingRule(3))), expected)
 
 
-def test_parties_do_not_depend_on_what_counts_as_a_crowd(spark, sample_dir):
-    parties = clusters.visitor_parties(*read_tables(spark, sample_dir, "sightings", "sensors"), crowd_size=1)
-    assert_same_rows(parties, run_sql(sample_dir, definition("visitor_parties")))
+def test_crowds_that_always_come_together_cost_one_link_per_member(spark):
+    presences = spark.range(60_000).selectExpr(
+        "id DIV 2 AS member", "id % 2 AS occasion", "id DIV 2 % 3 AS cell", "0 AS detail"
+    )
+    links = encounter_links(presences, MeetingRule(2))
+    assert_same_rows(links.groupBy("other").count(), [(0, 10_000), (1, 10_000), (2, 10_000)])
+
+
+@pytest.mark.parametrize("plan", ["visitor_parties", "coverage_clusters"])
+def test_clusters_do_not_depend_on_what_counts_as_a_crowd(spark, sample_dir, monkeypatch, plan):
+    monkeypatch.setattr(encounters, "CROWD_SIZE", 1)
+    monkeypatch.setattr(encounters, "HARMLESS_PAIRS", 0)
+    assert_same_rows(PLANS[plan](spark, sample_dir), run_sql(sample_dir, definition(plan)))
 
 
 def test_flow_rank_is_the_stationary_distribution(spark, awkward_dir):
