@@ -38,7 +38,8 @@ def coverage_clusters(sightings: DataFrame, min_devices: int = 3) -> DataFrame:
         .groupBy("component")
         .agg(F.count_distinct("device_mac").alias("cluster_devices"))
     )
-    return members.join(sensor_counts.join(device_counts, "component"), "component").selectExpr(
+    sizes = sensor_counts.join(device_counts, "component").hint("rebalance")
+    return members.join(sizes, "component").selectExpr(
         "sensor_mac", "component AS cluster_id", "cluster_sensors", "cluster_devices"
     )
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from passerby.functions.numbers import is_finite, share_of
 from passerby.functions.signals import amplitude, is_usable_rssi, range_in_metres
 from passerby.functions.times import HALF_MINUTE, slot_start
-from passerby.keys import SITE_DEVICE
-from passerby.operators.visitors import site_sightings
+from passerby.keys import PAIR, SITE_DEVICE, device_first
+from passerby.operators.visitors import complete_sightings, with_site
 
 _FIX = [*SITE_DEVICE, "slot_start"]
 _MIN_SENSORS = 3
@@ -46,7 +46,7 @@ def fit_positions(sightings: DataFrame, sensors: DataFrame) -> DataFrame:
     circle = F.struct("x_m", "y_m", range_in_metres("rssi").alias("range_m"))
     return (
         _readings(sightings, sensors)
-        .groupBy(*_FIX)
+        .groupBy(*device_first(_FIX))
         .agg(F.sort_array(F.collect_list(circle)).alias("circles"))
         .withColumn("sensor_count", F.size("circles"))
         .where(F.col("sensor_count") >= _MIN_SENSORS)
@@ -57,13 +57,12 @@ def fit_positions(sightings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def _readings(sightings: DataFrame, sensors: DataFrame) -> DataFrame:
     """The highest usable ``rssi`` per fix and sensor, for sensors whose place is known."""
-    placed = sensors.where(is_finite("x_m") & is_finite("y_m"))
-    return (
-        site_sightings(sightings.where(is_usable_rssi("rssi")), placed)
-        .withColumn("slot_start", slot_start("seen_at", HALF_MINUTE))
-        .groupBy(*_FIX, "sensor_mac", "x_m", "y_m")
+    readings = (
+        complete_sightings(sightings.where(is_usable_rssi("rssi")))
+        .groupBy(*PAIR, slot_start("seen_at", HALF_MINUTE).alias("slot_start"))
         .agg(F.max("rssi").alias("rssi"))
     )
+    return with_site(readings, sensors.where(is_finite("x_m") & is_finite("y_m")))
 
 
 def _fit_batch(circles: pa.Array) -> pa.Array:

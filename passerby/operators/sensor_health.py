@@ -84,8 +84,8 @@ def sensor_outages(
     The sensor is expected to keep its overall share of the site's sightings. The site's sightings within
     a silence are the difference of a running total at its two ends, which avoids a range join.
     """
-    heard = with_site(sightings.where("seen_at IS NOT NULL"), sensors)
-    sensor_spans = materialize(spans(heard, ["site_id", "sensor_mac"], min_silence), "sensor-spans")
+    timed = sightings.where("seen_at IS NOT NULL")
+    sensor_spans = materialize(with_site(spans(timed, ["sensor_mac"], min_silence), sensors), "sensor-spans")
     by_sensor = Window.partitionBy("sensor_mac")
     silences = sensor_spans.select(
         "sensor_mac",
@@ -95,7 +95,7 @@ def sensor_outages(
         F.sum("sightings").over(by_sensor).alias("own_rows"),
     ).where(elapsed("silent_from", "silent_until") >= min_silence)
 
-    instants = heard.groupBy("site_id", "seen_at").count()
+    instants = with_site(timed, sensors).groupBy("site_id", "seen_at").count()
     timeline = with_preceding(
         instants, ["site_id"], ["seen_at"], slot_number("seen_at", HOUR), earlier=total("count")
     )
@@ -149,6 +149,7 @@ def unplaced_sensors(sightings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
     return (
         heard.join(sensors.where("site_id IS NOT NULL"), "sensor_mac", "left_anti")
+        .hint("rebalance")
         .groupBy("sensor_mac", *moment)
         .count()
         .join(whereabouts, moment, "left")

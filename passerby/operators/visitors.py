@@ -33,7 +33,8 @@ def with_site(rows: DataFrame, sensors: DataFrame) -> DataFrame:
     """Keep the rows of sensors that belong to a site, and add the sensor's register entry.
 
     The register grows with the network, so there is no broadcast hint: Spark broadcasts it while it is
-    under the session's size threshold, and otherwise splits the partitions of busy sensors.
+    under the session's size threshold, and otherwise splits the partitions of busy sensors. Aggregate by
+    sensor before this join, because Spark does not split partitions that the next step could reuse.
     """
     return rows.join(sensors.where("site_id IS NOT NULL"), "sensor_mac")
 

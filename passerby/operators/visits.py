@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.functions.times import HOUR, date_of, elapsed, minutes_between, slot_number
-from passerby.keys import SITE_DEVICE, device_first
-from passerby.operators.visitors import site_sightings
+from passerby.keys import PAIR, SITE_DEVICE, device_first
+from passerby.operators.visitors import complete_sightings, site_sightings, with_site
 from passerby.operators.windows import rows_before, total, with_preceding
 
 VISIT_GAP = timedelta(minutes=30)
@@ -55,7 +55,7 @@ def join_spans(span_rows: DataFrame, keys: Sequence[str], gap: timedelta) -> Dat
 
 def site_visits(sightings: DataFrame, sensors: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Each device's separate visits to a site, with the sensors it entered and left by."""
-    sensor_spans = spans(site_sightings(sightings, sensors), [*SITE_DEVICE, "sensor_mac"], gap)
+    sensor_spans = with_site(spans(complete_sightings(sightings), PAIR, gap), sensors)
     return (
         number_visits(sensor_spans, SITE_DEVICE, gap)
         .groupBy(*SITE_DEVICE, "visit_no")

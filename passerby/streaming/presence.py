@@ -152,11 +152,8 @@ class EntranceToCheckoutJob(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = with_site(usable_lines(batch), self._sensors)
         self._passages.upsert(lines.withColumn("batch", F.lit(batch_id)), batch_id)
-        arrived = self._passages.written_in(batch_id)
-        days = _dates_around(arrived, "seen_at", self._reach, self._reach)
-        near = self._passages.lookup(arrived.select(*SITE_DEVICE), days=days).withColumn(
-            "salt", F.expr(f"IF(zone = 'checkout', pmod(hash(line_id), {_CHECKOUT_SALTS}), 0)")
-        )
+        salt = F.expr(f"IF(zone = 'checkout', pmod(hash(line_id), {_CHECKOUT_SALTS}), 0)")
+        near = self._passages_around(batch_id).withColumn("salt", salt)
 
         # Copies of a line collapse for the search, and the salt spreads them out again for the join back.
         instant = [*SITE_DEVICE, "seen_at", "zone", "salt"]
@@ -173,6 +170,14 @@ class EntranceToCheckoutJob(BatchwiseJob):
     def result(self) -> DataFrame:
         return self._checkouts.read().withColumn("elapsed_s", seconds_between("entered_at", "checkout_at"))
 
+    def _passages_around(self, batch_id: int) -> DataFrame:
+        """The passages of a batch, and the earlier ones of the same devices on the dates within reach."""
+        arrived = self._passages.written_in(batch_id)
+        days = _dates_around(arrived, "seen_at", self._reach, self._reach)
+        # Spark splits the passages of a busy device only if a shuffle comes before and after the lookup.
+        devices = arrived.select(*SITE_DEVICE).distinct().hint("rebalance")
+        return arrived.unionByName(self._passages.lookup(devices, batch_id, days).hint("rebalance"))
+
 
 class ApproximateDayVisitsJob(BatchwiseJob):
     """Exact sightings and estimated unique devices per sensor and date, with no per-device state."""

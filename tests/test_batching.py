@@ -10,7 +10,8 @@ from passerby.plans.definitions import defined_plans, definition
 from passerby.streaming.job import FeedJob
 from tests.support import assert_same_rows, forget_last_commit, run_sql, side_by_side
 
-BATCHES = 3
+# The first two batches are merged during the third, so the fourth looks its keys up in merged folders.
+BATCHES = 4
 STREAM_PLANS = [plan for plan in defined_plans() if "batches" in inspect.signature(PLANS[plan]).parameters]
 
 
