@@ -153,7 +153,7 @@ def _parameters(plan: Callable[..., DataFrame]) -> dict[str, object]:
 
 
 def _receive(options: argparse.Namespace) -> None:
-    """Receive lines from a host and port, and land them in <output>/feed with arrival time and number."""
+    """Land the lines from a host and port, timed and numbered, in <output>/feed_lines.parquet."""
     spark = build_session("passerby-receive")
     _follow(LandingJob(spark, options.output), stream_socket(spark, options.host, options.port), options)
 

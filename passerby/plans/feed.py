@@ -1,13 +1,13 @@
-"""Analyse a recorded feed as a table."""
+"""Archive and analyse a recorded feed as a table."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passerby.functions.times import HALF_MINUTE
+from passerby.functions.times import HALF_MINUTE, date_of
 from passerby.keys import SENSOR_DAY, SENSOR_HOUR
 from passerby.operators import arrivals, lines, per_batch
-from passerby.sinks.files import output_folder, write_table
+from passerby.sinks.files import output_folder, replace_dates, write_table
 from passerby.sources.tables import read_table, read_tables
 
 
@@ -21,6 +21,18 @@ def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(rejected, output_folder(spark, output_dir), "quarantine")
 
 
+def archive_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the usable lines to an archive of sightings, which the backfills and reports can then read.
+
+    The archive is divided by the date of arrival, so a late line never disturbs a day that is already in
+    it. A rerun replaces the arrival dates that it covers; the feed must hold these days whole.
+    """
+    sightings = lines.usable_lines(read_table(spark, data_dir, "feed_lines")).select(
+        "sensor_mac", "seen_at", "device_mac", "rssi", date_of("received_at").alias("arrival_date")
+    )
+    return replace_dates(sightings, output_folder(spark, output_dir), "sightings", "arrival_date")
+
+
 def running_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's dwell as it stands after every arriving line.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from passerby.operators.lines import arrival, parse_lines, usable_lines
 from passerby.sinks.upsert import Layout
 from passerby.sources.feed import read_feed
-from passerby.sources.tables import SCHEMAS
+from passerby.sources.tables import SCHEMAS, table_path
 from passerby.storage import Folder, cached
 from passerby.streaming.job import BatchwiseJob, FeedJob
 
@@ -62,7 +62,7 @@ class LandingJob(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.feed_path = self.path("feed")
+        self.feed_path = table_path(output_dir, "feed_lines")
         self._feed = Folder(spark, self.feed_path)
         self._feed.create()
         self._last_id = max((int(name) for name in self._feed.names() if name.isdigit()), default=0)

@@ -2,13 +2,17 @@
 
 import inspect
 from collections import Counter
+from concurrent.futures import wait
+from pathlib import Path
 
 import pytest
 
 from passerby.plans.catalog import PLANS
 from passerby.plans.definitions import defined_plans, definition
+from passerby.sources.tables import table_path
 from passerby.streaming.job import FeedJob
-from tests.support import assert_same_rows, forget_last_commit, run_sql, side_by_side
+from tests.awkward import awkward_tables
+from tests.support import Inbox, assert_same_rows, forget_last_commit, run_sql, side_by_side, write_tables
 
 # The first two batches are merged during the third, so the fourth looks its keys up in merged folders.
 BATCHES = 4
@@ -34,8 +38,9 @@ def interrupted(request, spark, awkward_dir):
         patch.setattr(FeedJob, "catch_up", crash_after_second_slice)
         patch.setattr(FeedJob, "folders_per_merge", 2)
         with side_by_side(request, run) as runs:
-            yield runs
+            wait(runs.values())
     assert set(slices_seen.values()) == {BATCHES}
+    return runs
 
 
 @pytest.mark.parametrize("plan", [plan for plan in STREAM_PLANS if plan != "dwell_traffic_stream"])
@@ -49,3 +54,20 @@ def test_more_batches_can_only_raise_the_peak_mean(interrupted, awkward_dir, pla
     in_one_batch = {row[:-1]: row[-1] for row in run_sql(awkward_dir, definition(plan))}
     assert found.keys() == in_one_batch.keys()
     assert all(peak >= in_one_batch[figures] for figures, peak in found.items())
+
+
+@pytest.mark.parametrize("plan", ["history_insert_stream", "stay_sessions_stream"])
+def test_large_feed_in_unordered_files_takes_several_batches(spark, tmp_path, output, monkeypatch, plan):
+    tables = awkward_tables()
+    data = write_tables(tmp_path / "data", **tables)
+    expected = run_sql(data, definition(plan))
+    feed = Path(table_path(data, "feed_lines"))
+    feed.unlink()
+    inbox = Inbox(spark, feed)
+    for start in range(3):
+        inbox.add_rows(tables["feed_lines"][start::3])
+
+    largest_file = max(file.stat().st_size for file in feed.iterdir())
+    monkeypatch.setattr("passerby.streaming.job.backlog_batch_bytes", lambda _spark: largest_file)
+    assert_same_rows(PLANS[plan](spark, data, output), expected)
+    assert len(list(Path(output).glob("progress/main/commits/[0-9]*"))) == 3

@@ -3,7 +3,11 @@
 from passerby.operators import figures
 from passerby.operators.visitors import DwellThresholds
 from passerby.plans.backfill import day_visits_backfill
-from tests.support import assert_same_rows, at, frame, write_tables
+from passerby.plans.definitions import definition
+from passerby.plans.feed import archive_feed
+from passerby.sources.tables import read_table
+from passerby.streaming.ingest import LandingJob
+from tests.support import assert_same_rows, at, frame, run_sql, write_tables
 
 DAY, NEXT_DAY = "2025-04-01", "2025-04-02"
 
@@ -52,3 +56,12 @@ def test_backfill_replaces_the_dates_it_covers_and_leaves_the_others(spark, tmp_
     day_visits_backfill(spark, first, str(tmp_path / "out"))
     rebuilt = day_visits_backfill(spark, second, str(tmp_path / "out"))
     assert_same_rows(rebuilt, [("s", DAY, 1, 1), ("t", NEXT_DAY, 2, 1)])
+
+
+def test_backfill_of_the_archived_feed_equals_the_live_figures(spark, awkward_dir, tmp_path, output):
+    landing = str(tmp_path / "landing")
+    LandingJob(spark, landing).process(read_table(spark, awkward_dir, "feed_lines"), 0)
+    for _ in range(2):
+        archive_feed(spark, landing, output)
+    live = [row[:4] for row in run_sql(awkward_dir, definition("all_figures_app"))]
+    assert_same_rows(day_visits_backfill(spark, output), live)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from passerby.keys import PAIR
 from passerby.operators import history
-from passerby.operators.privacy import pseudonymous_visits
+from passerby.operators.privacy import pseudonym
 from passerby.operators.profiles import DeviceProfiles
 from passerby.plans import privacy, upkeep
 from passerby.plans.definitions import definition
@@ -91,7 +91,7 @@ def test_export_takes_its_secret_from_the_settings(spark, tmp_path, output):
     assert_same_rows(privacy.pseudonymous_export(session, data, output).select("visitor_key"), keys)
 
 
-def test_secret_does_not_show_in_query_plans(spark, awkward_dir, capsys):
-    pseudonymous_visits(*read_tables(spark, awkward_dir, "sightings", "sensors"), SECRET).explain("extended")
+def test_secret_does_not_show_in_query_plans(spark, capsys):
+    spark.range(3).select(pseudonym(spark, SECRET, "id")).explain("extended")
     plans = capsys.readouterr().out
     assert "sha2" in plans and SECRET not in plans
