@@ -17,6 +17,11 @@ def is_usable_rssi(rssi: ColumnOrName) -> Column:
     return as_column(rssi).between(*USABLE_RSSI)
 
 
+def best_usable_rssi() -> Column:
+    """Aggregate sightings to their highest usable ``rssi``; null if they have none."""
+    return F.max(F.when(is_usable_rssi("rssi"), F.col("rssi"))).alias("rssi")
+
+
 def amplitude(rssi: ColumnOrName) -> Column:
     return F.pow(10.0, as_column(rssi) / 20)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.functions.numbers import share_of
-from passerby.functions.signals import is_usable_rssi, strongest
+from passerby.functions.signals import best_usable_rssi, strongest
 from passerby.functions.times import HALF_MINUTE, HOUR, seconds_between, slot_number, slot_start
 from passerby.keys import SITE_DEVICE, device_first
 from passerby.operators.visitors import complete_sightings, site_sightings
@@ -23,7 +23,7 @@ def strongest_sensor(sightings: DataFrame, slot: timedelta = HALF_MINUTE) -> Dat
     return (
         complete_sightings(sightings)
         .groupBy("device_mac", slot_start("seen_at", slot).alias("slot_start"), "sensor_mac")
-        .agg(F.max(F.when(is_usable_rssi("rssi"), F.col("rssi"))).alias("rssi"))
+        .agg(best_usable_rssi())
         .groupBy("device_mac", "slot_start")
         .agg(
             strongest()["sensor_mac"].alias("sensor_mac"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.functions.numbers import share_of
+from passerby.functions.signals import best_usable_rssi, range_in_metres
 from passerby.functions.times import is_weekend
 from passerby.keys import PAIR, SITE_DAY, SITE_DEVICE, device_first
 from passerby.operators.visitors import (
@@ -95,6 +96,24 @@ def dwell_bands(sightings: DataFrame, band_starts: Sequence[int] = DWELL_BAND_ST
     )
 
 
+def nearby_visitors(sightings: DataFrame, radius_m: float) -> DataFrame:
+    """Per sensor and date: devices and shop visitors, and how many of each came within ``radius_m``.
+
+    A device's nearest range is judged by its strongest usable signal that date.
+    """
+    came_near = range_in_metres("rssi") <= radius_m
+    return (
+        visitor_days(sightings, best_usable_rssi())
+        .groupBy("sensor_mac", "seen_date")
+        .agg(
+            F.count("*").alias("devices"),
+            F.count_if(came_near).alias("near_devices"),
+            F.count_if(is_shop_visitor()).alias("shop_count"),
+            F.count_if(is_shop_visitor() & came_near).alias("near_shop_count"),
+        )
+    )
+
+
 def rolling_active_devices(sightings: DataFrame, periods: Sequence[int] = TRAILING_DAYS) -> DataFrame:
     """Exact unique devices per sensor over each trailing period, on every date with a sighting.
 

@@ -79,13 +79,13 @@ def is_shop_visitor(thresholds: DwellThresholds = DEFAULT_THRESHOLDS) -> Column:
     return dwell_minutes() >= thresholds.shop_visitor
 
 
-def visitor_days(sightings: DataFrame) -> DataFrame:
-    """One row per sensor, date and device, with the date both as text and as ``seen_date``."""
+def visitor_days(sightings: DataFrame, *extra: Column) -> DataFrame:
+    """One row per sensor, date (as text and as ``seen_date``) and device, with ``extra`` aggregates."""
     return (
         complete_sightings(sightings)
         .withColumn("visit_date", date_of("seen_at"))
         .groupBy(*VISITOR)
-        .agg(*presence_summary(), hours_heard())
+        .agg(*presence_summary(), hours_heard(), *extra)
         .withColumns({"seen_date": F.col("visit_date"), "visit_date": date_text("visit_date")})
     )
 

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passerby.operators import clusters, overlap, sensor_health
+from passerby.operators import clocks, clusters, figures, overlap, sensor_health
 from passerby.sources.tables import read_table, read_tables
 
 
@@ -13,7 +13,7 @@ def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For choosing timeouts and grace periods, and for finding dates that need a backfill.
     """
-    return sensor_health.late_lines_report(read_table(spark, data_dir, "feed_lines"))
+    return clocks.late_lines_report(read_table(spark, data_dir, "feed_lines"))
 
 
 def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,16 @@ def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     The error is the median lag between a line's own time and its arrival. A clock is wrong if that exceeds
     a minute either way.
     """
-    return sensor_health.clock_offsets(read_table(spark, data_dir, "feed_lines"))
+    return clocks.clock_offsets(read_table(spark, data_dir, "feed_lines"))
+
+
+def corrected_hour_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's hourly figures as they would be if every sensor's clock were right.
+
+    A clock that is eight hours off puts the evening rush into the next morning. The lines of each clock
+    that :func:`sensor_clock_offsets` finds wrong are moved by its error before they are counted.
+    """
+    return figures.hour_visits(clocks.corrected_sightings(read_table(spark, data_dir, "feed_lines")))
 
 
 def sensor_outages(

@@ -40,6 +40,14 @@ def dwell_bands(
     return traffic.dwell_bands(read_table(spark, data_dir, "sightings"), band_starts)
 
 
+def nearby_visitors(spark: SparkSession, data_dir: str, radius_m: float = 10.0) -> DataFrame:
+    """How many of each sensor's daily devices and shop visitors came close to it.
+
+    Dwell alone also counts the guests of the cafe next door as shop visitors. Their signal stays weak.
+    """
+    return traffic.nearby_visitors(read_table(spark, data_dir, "sightings"), radius_m)
+
+
 def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique devices per sensor over the trailing 1, 7 and 28 days.
 
