@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A cached micro-batch gets as many partitions as its size calls for, and so do the files made of it.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a call site for every column expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

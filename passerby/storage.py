@@ -11,8 +11,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from passerby.session import default_settings
+
 # Write options under which Spark marks a folder as complete, whatever the cluster's default is.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Gives cached rows as many partitions as their size calls for, and so the files that are made of them.
+_FIT_CACHE_TO_SIZE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class Folder:
@@ -101,8 +105,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     The cache is filled at once. Spark then knows its size before planning a join with a large table, and
     does not start to shuffle that table when it could broadcast these rows.
     """
+    with default_settings(rows.sparkSession, _FIT_CACHE_TO_SIZE):
+        rows.persist()
     try:
-        rows.persist().count()
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
