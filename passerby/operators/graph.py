@@ -40,6 +40,16 @@ def with_component(rows: DataFrame, column: str, components: DataFrame) -> DataF
     return labelled.withColumn("component", F.coalesce("component", column))
 
 
+def smallest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """Inside a task: for each numbered node, the smallest that the links (the columns of ``ends``) reach."""
+    root = np.arange(nodes)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def fixed_point(
     nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, max_cycles: int = 10_000
 ) -> DataFrame:
@@ -105,12 +115,7 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes = pa.concat_arrays(batch.columns).unique().sort()
         ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes.take(root)], schema=batch.schema)
+        yield pa.record_batch([nodes, nodes.take(smallest_connected(ends, len(nodes)))], schema=batch.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -11,12 +11,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passerby.session import default_settings
+from passerby.session import default_settings, shuffle_partitions
 
 # Write options under which Spark marks a folder as complete, whatever the cluster's default is.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # Gives cached rows as many partitions as their size calls for, and so the files that are made of them.
 _FIT_CACHE_TO_SIZE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Once a table is written, the shuffles that led to it are of no more use.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Folder:
@@ -81,6 +83,23 @@ def materialize(rows: DataFrame, label: str, divided_by: str | None = None) -> D
     return _write_and_read(rows, scratch_path(rows.sparkSession, label), divided_by)
 
 
+def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """Like ``materialize``, but grouping or joining the result by ``key`` does not shuffle it.
+
+    Each task writes a file for every bucket that it has rows of, so a task should hold few keys.
+    """
+    spark, name = rows.sparkSession, f"passerby_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.write.format("parquet").bucketBy(buckets, key)
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        writer.saveAsTable(name, path=scratch_path(spark, label), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog's entry goes. The DataFrame knows the files and their buckets by now.
+        spark.sql(f"DROP TABLE {name}")
+
+
 class LoopState:
     """Materializes the state of an iterative job, keeping only the newest step on disk."""
 
@@ -115,5 +134,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
-    rows.write.parquet(path, partitionBy=divided_by)
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, partitionBy=divided_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
