@@ -79,7 +79,7 @@ def evaluate(predictions: DataFrame) -> dict[str, float | None]:
     errors = labelled.selectExpr("avg(pow(model - label, 2)) AS model_mse", "var_pop(label) AS constant_mse")
     measures = errors.first().asDict()
     for score in ("model", "prior_days"):
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0)
         measures[f"{score}_auc"] = evaluator.evaluate(labelled) if measures["constant_mse"] else None
     return measures
 

@@ -9,15 +9,17 @@ exactly as well, by two observations:
 
 * A pair that meets on k occasions does so at least once outside a member's k - 1 most crowded ones. Those
   are therefore withheld from the search, and only consulted for pairs found elsewhere.
-* Members whose k most crowded cells are the same are all linked. They join one team through a star of
-  links, and members of one team are never compared.
+* Members that share a combination of k cells are all linked, through a star. Each member offers all such
+  combinations of its few most crowded cells. The stars connect members to teams, which are never compared inside.
 """
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from passerby.operators.graph import connected_components
 from passerby.operators.windows import smallest, with_overall
 from passerby.storage import materialize
 
@@ -27,6 +29,9 @@ CROWD_SIZE = 8
 HARMLESS_PAIRS = 1_000_000
 
 _TEAMS_PER_HAND = 64
+# A member combines the cells of this many occasions more than a link needs.
+_SPARE_OCCASIONS = 5
+_OWN_CELL = "array(cell)"
 _PLACE = ["occasion", "cell"]
 
 
@@ -39,7 +44,7 @@ class MeetingRule:
     """
 
     min_occasions: int
-    nearby: str = "array(cell)"
+    nearby: str = _OWN_CELL
     condition: str = "true"
 
 
@@ -55,7 +60,7 @@ def encounter_links(presences: DataFrame, rule: MeetingRule) -> DataFrame:
 
     quiet = presences.join(crowds, _PLACE, "left_anti")
     crowded = materialize(_ranked(presences.join(crowds, _PLACE), rule), "crowded")
-    teams = materialize(_teams(crowded, rule), "teams")
+    teams = _teams(crowded, rule)
     found = _meetings(_searching(quiet, rule), presences, rule).union(_between_teams(crowded, teams, rule))
     found = materialize(found.distinct(), "meetings")
     confirmed = _consult(crowded.where("withheld"), _pairs(found, rule, linked=False), rule)
@@ -85,28 +90,41 @@ def _pairs(meetings: DataFrame, rule: MeetingRule, linked: bool) -> DataFrame:
 
 
 def _ranked(crowded: DataFrame, rule: MeetingRule) -> DataFrame:
-    """Add ``withheld``, and on a member's most crowded occasions the ``largest_cell`` it was in."""
+    """Add ``withheld``, and on a member's most crowded occasions the ``largest_cell`` it was in.
+
+    Where only members of one cell meet, a member that combines all its crowded cells need not search at all.
+    """
     by_crowd = Window.partitionBy("member").orderBy(F.desc("company"), "occasion")
+    combined = rule.min_occasions + _SPARE_OCCASIONS
+    combines_all = F.every((F.col("rank") <= combined) & (F.col("cells") == 1)).over(Window.partitionBy("member"))
     top = (
         crowded.groupBy("member", "occasion")
-        .agg(F.sum("crowd").alias("company"), F.max(F.struct("crowd", "cell"))["cell"].alias("largest_cell"))
+        .agg(
+            F.sum("crowd").alias("company"),
+            F.count("*").alias("cells"),
+            F.max(F.struct("crowd", "cell"))["cell"].alias("largest_cell"),
+        )
         .withColumn("rank", F.row_number().over(by_crowd))
-        .where(F.col("rank") <= rule.min_occasions)
-        .select("member", "occasion", "largest_cell", (F.col("rank") < rule.min_occasions).alias("withheld"))
+        .withColumn("withheld", (F.col("rank") < rule.min_occasions) | combines_all & F.lit(rule.nearby == _OWN_CELL))
+        .where(F.col("rank") <= combined)
+        .select("member", "occasion", "largest_cell", "withheld")
     )
     return crowded.join(top, ["member", "occasion"], "left").fillna({"withheld": False})
 
 
 def _teams(crowded: DataFrame, rule: MeetingRule) -> DataFrame:
-    """``member`` and ``team``, the smallest member that has the same most crowded cells."""
-    cells = F.sort_array(F.collect_list(F.struct(*_PLACE)))
-    signatures = (
+    """``member`` and ``team``: the smallest member that shared combinations of cells connect it to."""
+    choices = F.lit(list(map(list, combinations(range(rule.min_occasions + _SPARE_OCCASIONS), rule.min_occasions))))
+    offers = (
         crowded.where("cell = largest_cell")
         .groupBy("member")
-        .agg(cells.alias("cells"))
-        .where(F.size("cells") == rule.min_occasions)
+        .agg(F.sort_array(F.collect_list(F.struct(*_PLACE))).alias("places"))
+        .withColumn("choice", F.explode(F.filter(choices, lambda choice: F.array_max(choice) < F.size("places"))))
+        .select("member", F.transform("choice", lambda place: F.col("places")[place]).alias("cells"))
     )
-    return with_overall(signatures, ["cells"], "member", team=smallest("member")).select("member", "team")
+    stars = with_overall(offers, ["cells"], "member", centre=smallest("member")).select("member", "centre")
+    teams = connected_components(stars).toDF("member", "team")
+    return teams.union(teams.select("team", "team").distinct())
 
 
 def _between_teams(crowded: DataFrame, teams: DataFrame, rule: MeetingRule) -> DataFrame:

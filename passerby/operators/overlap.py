@@ -1,6 +1,6 @@
 """Sites and sensors that share their audience."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.keys import SITE_DEVICE
@@ -10,6 +10,7 @@ from passerby.storage import LoopState, materialize
 
 MAX_SITES_PER_VISITOR = 50
 _SKETCH_BINS = 1024
+_HOLDERS_PER_SALT = 256
 
 
 def site_overlap(
@@ -58,8 +59,9 @@ def redundant_sensors(sightings: DataFrame, min_similarity: float = 0.4, min_dev
     """Pairs of sensors whose audiences have an estimated Jaccard index of ``min_similarity`` or more.
 
     Each audience becomes a one-permutation MinHash sketch (Li, Owen and Zhang, 2012) with a standard error
-    of 0.016 at most, so the default separates pairs at 0.5 from pairs at 0.3. Sketches that similar must
-    share one of their rarest hashes, so only those are joined: an address heard everywhere pairs nothing.
+    of 0.016 at most, so the default separates pairs at 0.5 from pairs at 0.3. A sketch's hashes are ordered
+    from rare to frequent, and two sensors are paired on a hash only if it and those after it could make them
+    that similar (Xiao et al., 2008). So widely heard addresses pair only sensors that hear little else.
     """
     sketches = materialize(
         complete_sightings(sightings)
@@ -68,64 +70,87 @@ def redundant_sensors(sightings: DataFrame, min_similarity: float = 0.4, min_dev
         .groupBy("sensor_mac", F.pmod("hash", F.lit(_SKETCH_BINS)).alias("bin"))
         .agg(F.min("hash").alias("hash"), F.count("*").alias("devices"))
         .groupBy("sensor_mac")
-        .agg(
-            F.collect_list("bin").alias("bins"),
-            F.collect_list("hash").alias("hashes"),
-            F.sum("devices").alias("devices"),
-        )
+        .agg(F.collect_list("hash").alias("hashes"), F.sum("devices").alias("devices"))
         .where(F.col("devices") >= min_devices)
         .drop("devices"),
         "audience-sketches",
     )
+    similarity = _similarity("size(array_intersect(hashes_a, hashes_b))", "size(hashes_a)", "size(hashes_b)")
+    return (
+        similar_candidates(sketches, min_similarity)
+        .distinct()
+        .join(sketches.toDF("sensor_a", "hashes_a"), "sensor_a")
+        .join(sketches.toDF("sensor_b", "hashes_b"), "sensor_b")
+        .select("sensor_a", "sensor_b", similarity.alias("approx_similarity"))
+        .where(F.col("approx_similarity") >= min_similarity)
+    )
+
+
+def similar_candidates(sketches: DataFrame, min_similarity: float) -> DataFrame:
+    """``sensor_a`` and ``sensor_b`` once for each hash on which their sketches could be similar enough."""
     entries = sketches.selectExpr("sensor_mac", "size(hashes) AS size", "explode(hashes) AS hash")
     by_rarity = Window.partitionBy("sensor_mac").orderBy("holders", "hash")
-    rarest = (
+    salts = F.ceil(F.col("holders") / _HOLDERS_PER_SALT)
+    shared = (
         with_overall(entries, ["hash"], "sensor_mac", holders=total(F.lit(1)))
         .withColumn("remaining", F.col("size") - F.row_number().over(by_rarity) + 1)
-        .where(f"holders > 1 AND remaining / size >= {min_similarity}")
-        .select("hash", "sensor_mac")
+        .where("holders > 1")
     )
-    candidates = rarest.toDF("hash", "sensor_a").join(rarest.toDF("hash", "sensor_b"), "hash")
-    similarity = "size(array_intersect(hashes_a, hashes_b)) / size(array_union(bins_a, bins_b))"
+    own_salt, every_salt = F.pmod(F.xxhash64("sensor_mac"), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    holder = F.struct("size", "sensor_mac", "remaining")
+    smaller = shared.where(_similarity("remaining", "size", "size") >= min_similarity)
+    larger = shared.where(_similarity("remaining", "remaining", "size") >= min_similarity)
+    at_best = _similarity("least(a.remaining, b.remaining)", "a.size", "b.size")
     return (
-        candidates.where("sensor_a < sensor_b")
-        .select("sensor_a", "sensor_b")
-        .distinct()
-        .join(sketches.toDF("sensor_a", "bins_a", "hashes_a"), "sensor_a")
-        .join(sketches.toDF("sensor_b", "bins_b", "hashes_b"), "sensor_b")
-        .selectExpr("sensor_a", "sensor_b", f"{similarity} AS approx_similarity")
-        .where(F.col("approx_similarity") >= min_similarity)
+        smaller.select("hash", own_salt.alias("salt"), holder.alias("a"))
+        .join(larger.select("hash", every_salt.alias("salt"), holder.alias("b")), ["hash", "salt"])
+        .where((F.col("a") < F.col("b")) & (at_best >= min_similarity))
+        .selectExpr("least(a.sensor_mac, b.sensor_mac) AS sensor_a", "greatest(a.sensor_mac, b.sensor_mac) AS sensor_b")
     )
 
 
-def trade_areas(
-    sightings: DataFrame, sensors: DataFrame, max_sites: int = MAX_SITES_PER_VISITOR
-) -> DataFrame:
+def trade_areas(sightings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each site's trade area, named by its smallest site, and how much of its sharing stays inside it.
 
     Every site starts as an area. An area that shares more devices with others than within itself joins the
     larger area it is most closely tied to, until none can. Self-contained areas never move, so a regional
     centre that shares visitors with all of them does not fuse them into one.
+
+    Every device counts, with a weight of one in all. It ties its n sites into a ring, in an order of its own,
+    with 1/n on each tie. So an address heard everywhere makes as many ties as it has sites, and weak ones.
+    In ``shared_inside`` and ``shared_outside`` a device is divided by where its other sites lie.
     """
-    pairs = site_overlap(sightings, sensors, max_sites)
-    both_ways = "stack(2, site_a, site_b, site_b, site_a) AS (site_id, other_site)"
-    ties = materialize(pairs.selectExpr(both_ways, "shared_devices"), "site-ties")
-    state = LoopState("trade-areas")
-    sites = site_sightings(sightings, sensors).select("site_id").distinct()
-    areas = state.advance(sites.withColumn("area", F.col("site_id")))
+    visits = site_sightings(sightings, sensors).select(*SITE_DEVICE).distinct()
+    in_ring = Window.partitionBy("device_mac").orderBy(F.xxhash64(*SITE_DEVICE), "site_id")
+    following = F.coalesce(F.lead("site_id").over(in_ring), F.first("site_id").over(in_ring))
+    sites = F.count("*").over(in_ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    visits = materialize(visits.withColumns({"following": following, "sites": sites}), "site-visits")
+    both_ways = "stack(2, site_id, following, following, site_id) AS (site_id, other_site)"
+    ties = visits.where("sites > 1").selectExpr(both_ways, "CAST(1 / sites AS DECIMAL(18, 15)) AS weight")
+    ties = materialize(ties.groupBy("site_id", "other_site").agg(F.sum("weight").alias("shared")), "site-ties")
+
+    area_state, link_state, merger_state = (LoopState(f"area-{name}") for name in ("sites", "links", "mergers"))
+    areas = area_state.advance(visits.selectExpr("site_id", "site_id AS area").distinct())
     while True:
         placed = ties.join(areas, "site_id").join(areas.toDF("other_site", "other"), "other_site")
-        mergers = materialize(_area_mergers(placed), "area-mergers")
+        links = placed.groupBy("area", "other").agg(F.sum("shared").cast("double").alias("shared"))
+        mergers = merger_state.advance(_area_mergers(link_state.advance(links)))
         if mergers.isEmpty():
             break
-        areas = state.advance(
+        areas = area_state.advance(
             areas.join(mergers, "area", "left").selectExpr("site_id", "coalesce(other, area) AS area")
         )
 
     names = areas.groupBy("area").agg(F.min("site_id").alias("area_id"), F.count("*").alias("area_sites"))
-    sharing = placed.groupBy("site_id").agg(
-        F.expr("sum(IF(area = other, shared_devices, 0)) AS shared_inside"),
-        F.expr("sum(IF(area = other, 0, shared_devices)) AS shared_outside"),
+    sharing = (
+        visits.where("sites > 1")
+        .join(areas, "site_id")
+        .withColumn("inside", F.count("*").over(Window.partitionBy("device_mac", "area")))
+        .groupBy("site_id")
+        .agg(
+            F.expr("sum((inside - 1) / (sites - 1)) AS shared_inside"),
+            F.expr("sum((sites - inside) / (sites - 1)) AS shared_outside"),
+        )
     )
     return (
         areas.join(names, "area")
@@ -136,19 +161,25 @@ def trade_areas(
     )
 
 
-def _area_mergers(placed: DataFrame) -> DataFrame:
+def _similarity(matches: str, size_a: str, size_b: str) -> Column:
+    """The matching bins of two sketches over the bins that either is expected to fill. It rises with the matches."""
+    only_a, only_b = f"({size_a} - {matches})", f"({size_b} - {matches})"
+    by_chance = f"{only_a} * {only_b} / greatest({_SKETCH_BINS} - {matches}, 1)"
+    return F.expr(f"{matches} / ({matches} + {only_a} + {only_b} - {by_chance})")
+
+
+def _area_mergers(links: DataFrame) -> DataFrame:
     """The ``other`` area that each moving ``area`` joins in one pass. An area that is joined stays put.
 
     Closeness is the sharing beyond what the two areas' volumes would give by chance, scaled by its noise.
+    Less than half a device is no reason to move.
     """
-    links = placed.groupBy("area", "other").agg(F.sum("shared_devices").cast("double").alias("shared"))
-    links = materialize(links, "area-links")
     volumes = links.groupBy("area").agg(
         F.sum("shared").alias("volume"), F.expr("sum(IF(area = other, shared, -shared)) > 0 AS contained")
     )
     by_chance = F.col("volume") * F.col("other_volume") / links.agg(F.sum("shared")).scalar()
     wishes = (
-        links.where("area <> other")
+        links.where("area <> other AND shared >= 0.5")
         .join(volumes.where("NOT contained"), "area")
         .join(volumes.selectExpr("area AS other", "volume AS other_volume"), "other")
         .withColumn("closeness", (F.col("shared") - by_chance) / F.sqrt(by_chance))

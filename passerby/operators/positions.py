@@ -14,8 +14,9 @@ from passerby.operators.visitors import complete_sightings, with_site
 _FIX = [*SITE_DEVICE, "slot_start"]
 _MIN_SENSORS = 3
 _START_DIRECTIONS = 8
-_SCOUTING_STEPS = 12
-_REFINING_STEPS = 60
+# A search ends when a step takes less than this share off the misfit, or off 1 if the misfit is smaller.
+_SCOUTING_TOLERANCE = 1e-3
+_REFINING_TOLERANCE = 1e-7
 # Any factor below 2 still lowers the misfit in every step, and a larger one gets there sooner.
 _OVER_RELAXATION = 1.7
 
@@ -84,17 +85,23 @@ def _fit(centres: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarra
     The misfit has local minima, so the search sets out from the sensors' mean position and from a ring
     around it, and then refines the best start.
     """
-
-    def misfit(points: np.ndarray) -> np.ndarray:
-        return ((np.abs(points[:, None] - centres) - ranges) ** 2).sum(axis=1)
-
-    def descend(points: np.ndarray, steps: int) -> np.ndarray:
-        for _ in range(steps):
-            nearest_on_circles = centres + ranges * np.sign(points[:, None] - centres)
-            points = points + _OVER_RELAXATION * (nearest_on_circles.mean(axis=1) - points)
-        return points
-
     ring = np.exp(2j * np.pi * (np.arange(_START_DIRECTIONS) + 0.5) / _START_DIRECTIONS)
-    scouts = descend(centres.mean(axis=0) + np.outer([0, *ring], ranges.mean(axis=0)), _SCOUTING_STEPS)
-    best = descend(np.take_along_axis(scouts, misfit(scouts).argmin(axis=0)[None], axis=0), _REFINING_STEPS)
-    return best[0], misfit(best)[0]
+    starts = centres.mean(axis=0) + np.outer([0, *ring], ranges.mean(axis=0))
+    scouts, misfits = zip(*(_descend(start, centres, ranges, _SCOUTING_TOLERANCE) for start in starts))
+    return _descend(np.choose(np.argmin(misfits, axis=0), scouts), centres, ranges, _REFINING_TOLERANCE)
+
+
+def _descend(
+    points: np.ndarray, centres: np.ndarray, ranges: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move each fix's point until its own misfit has settled; return the points and the misfits."""
+    points, misfits, moving = points.copy(), np.full(len(points), np.inf), np.arange(len(points))
+    while len(moving):
+        point, centre, reach = points[moving], centres[:, moving], ranges[:, moving]
+        nearest_on_circles = centre + reach * np.sign(point - centre)
+        point += _OVER_RELAXATION * (nearest_on_circles.mean(axis=0) - point)
+        misfit = ((np.abs(point - centre) - reach) ** 2).sum(axis=0)
+        has_gained = misfits[moving] - misfit > tolerance * np.maximum(misfit, 1)
+        points[moving], misfits[moving] = point, misfit
+        moving = moving[has_gained]
+    return points, misfits

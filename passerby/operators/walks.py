@@ -1,10 +1,10 @@
 """Random walks over the observed moves between sensors."""
 
+import heapq
+from collections import Counter, defaultdict
 from datetime import timedelta
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +16,8 @@ from passerby.operators.visitors import site_sightings
 from passerby.operators.visits import VISIT_GAP
 from passerby.storage import materialize
 
-# Sites up to this size are solved as one dense system of at most 8 MB; larger ones by distributed iteration.
-MAX_DENSE_SENSORS = 1000
+# The two ends of a walk. Sensors are named by text, so no sensor equals either.
+_LEFT, _CHECKED_OUT = 0, 1
 
 
 def flow_rank(sightings: DataFrame, damping: float = 0.85, gap: timedelta = VISIT_GAP) -> DataFrame:
@@ -38,69 +38,76 @@ def flow_rank(sightings: DataFrame, damping: float = 0.85, gap: timedelta = VISI
     return ranks.select(F.col("node").alias("sensor_mac"), (F.col("value") / mean).alias("flow_rank"))
 
 
-def checkout_reach(
-    sightings: DataFrame,
-    sensors: DataFrame,
-    gap: timedelta = VISIT_GAP,
-    max_dense_sensors: int = MAX_DENSE_SENSORS,
-) -> DataFrame:
+def checkout_reach(sightings: DataFrame, sensors: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Per sensor, the chance that a walker who follows the observed steps meets a checkout before leaving.
 
     Each site is an absorbing Markov chain of its own. The sightings are reduced to step counts first, so
     the size of a chain depends on the site's sensors and not on its traffic.
     """
-    steps = (
+    return (
         tracks(site_sightings(sightings, sensors), SITE_DEVICE, gap, "zone")
         .groupBy("site_id", F.col("previous.sensor_mac").alias("origin"), "sensor_mac", "zone")
         .count()
-        .withColumn("is_checkout", F.expr("zone <=> 'checkout'"))
-    )
-    steps = materialize(steps.drop("zone"), "steps")
-    sizes = steps.groupBy("site_id").agg(F.count_distinct("sensor_mac").alias("sensors"))
-    large_sites = sizes.where(F.col("sensors") > max_dense_sensors)
-    solved = (
-        steps.join(large_sites, "site_id", "left_anti")
         .groupBy("site_id")
         .applyInArrow(_solve_site, "sensor_mac STRING, site_id BIGINT, outcomes BIGINT, reach DOUBLE")
     )
-    if large_sites.isEmpty():
-        return solved
-    return solved.unionByName(_iterate_sites(steps.join(large_sites, "site_id", "left_semi")))
 
 
 def _solve_site(steps: pa.Table) -> pa.Table:
-    sensors = steps["sensor_mac"].unique()
-    # A step without an origin starts a visit. It is counted in an extra last row.
-    origins, targets = (pc.index_in(steps[end], sensors).fill_null(-1) for end in ("origin", "sensor_mac"))
-    counts = np.zeros((len(sensors) + 1, len(sensors)), np.int64)
-    counts[origins.to_numpy(), targets.to_numpy()] = steps["count"].to_numpy()
-    outcomes = counts.sum(axis=0)
-    is_checkout = np.zeros(len(sensors), bool)
-    is_checkout[targets.to_numpy()] = steps["is_checkout"].to_numpy()
-    chances = counts[:-1] / outcomes[:, None]
-    chances[is_checkout] = 0
-
-    leads_there = is_checkout.copy()
-    while (newly := (chances @ leads_there > 0) & ~leads_there).any():
-        leads_there |= newly
-    reach = np.linalg.solve(np.eye(len(sensors)) - chances, is_checkout.astype(float)).clip(0, 1)
-    reach[is_checkout], reach[~leads_there] = 1, 0
-    site_ids = pa.repeat(steps["site_id"][0], len(sensors))
-    return pa.table({"sensor_mac": sensors, "site_id": site_ids, "outcomes": outcomes, "reach": reach})
-
-
-def _iterate_sites(steps: DataFrame) -> DataFrame:
-    """Steps that stay at a sensor only delay the outcome, so they are left out to speed up convergence."""
-    states = steps.groupBy(F.col("sensor_mac").alias("node"), "site_id", "is_checkout").agg(
-        F.sum("count").alias("outcomes"),
-        F.expr("sum(IF(origin <=> sensor_mac, 0, count)) AS departures"),
-    )
-    edges = (
-        steps.where("origin <> sensor_mac")
-        .selectExpr("origin AS node", "sensor_mac AS source", "count")
-        .join(states.where("NOT is_checkout"), "node")
-        .selectExpr("node", "source", "count / departures AS weight")
+    rows = list(zip(*(steps[name].to_pylist() for name in ("origin", "sensor_mac", "zone", "count"))))
+    state_of = {sensor: _CHECKED_OUT if zone == "checkout" else sensor for _, sensor, zone, _ in rows}
+    outcomes, exits = Counter(), defaultdict(Counter)
+    for origin, sensor, _, count in rows:
+        # Every sighting counts as leaving until a step from it turns up. A step without an origin starts a visit.
+        outcomes[sensor] += count
+        exits[sensor][_LEFT] += count
+        exits[origin][_LEFT] -= count
+        exits[origin][state_of[sensor]] += count
+    reach = _absorption({sensor: exits[sensor] for sensor, state in state_of.items() if state == sensor})
+    return pa.table(
+        {
+            "sensor_mac": list(outcomes),
+            "site_id": pa.repeat(steps["site_id"][0], len(outcomes)),
+            "outcomes": list(outcomes.values()),
+            "reach": [reach[state_of[sensor]] for sensor in outcomes],
+        }
     )
-    nodes = states.selectExpr("node", "DOUBLE(is_checkout) AS constant", "DOUBLE(is_checkout) AS value")
-    reach = states.join(fixed_point(nodes, edges), "node")
-    return reach.selectExpr("node AS sensor_mac", "site_id", "outcomes", "value AS reach")
+
+
+def _absorption(exits: dict[str, Counter]) -> dict[str | int, float]:
+    """The chance of ending at a checkout from each state, given the weights of its ``exits``.
+
+    States are taken out one by one, and the steps into each are passed on to its exits (Grassmann, Taksar and
+    Heyman, 1985). Nothing is subtracted, so the result is exact to rounding however slowly a walk ends. Taking
+    the state with the fewest steps first keeps a floor plan sparse.
+    """
+    entries = defaultdict(set)
+    for state, targets in exits.items():
+        for target in targets:
+            entries[target].add(state)
+
+    def cost(state: str) -> int:
+        return len(entries[state]) * len(exits[state])
+
+    waiting, removed = sorted((cost(state), state) for state in exits), []
+    while waiting:
+        known_cost, state = heapq.heappop(waiting)
+        if cost(state) > known_cost:
+            heapq.heappush(waiting, (cost(state), state))
+            continue
+        for target in exits[state]:
+            entries[target].discard(state)
+        # A step that stays only delays the outcome.
+        del exits[state][state]
+        total = exits[state].total()
+        for origin in entries[state]:
+            share = exits[origin].pop(state) / total
+            for target, weight in exits[state].items():
+                exits[origin][target] += share * weight
+                entries[target].add(origin)
+        removed.append(state)
+
+    reach = {_LEFT: 0.0, _CHECKED_OUT: 1.0}
+    for state in reversed(removed):
+        reach[state] = sum(weight * reach[target] for target, weight in exits[state].items()) / exits[state].total()
+    return reach

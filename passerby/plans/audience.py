@@ -69,11 +69,9 @@ def site_overlap(
     return overlap.site_overlap(*read_tables(spark, data_dir, "sightings", "sensors"), max_sites)
 
 
-def trade_areas(
-    spark: SparkSession, data_dir: str, max_sites: int = overlap.MAX_SITES_PER_VISITOR
-) -> DataFrame:
+def trade_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of sites that share more visitors with each other than with the rest of the network.
 
     For planning campaigns and new sites by where people really go rather than by city.
     """
-    return overlap.trade_areas(*read_tables(spark, data_dir, "sightings", "sensors"), max_sites)
+    return overlap.trade_areas(*read_tables(spark, data_dir, "sightings", "sensors"))

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from passerby.operators import encounters, walks
+from passerby.operators import encounters, overlap, walks
 from passerby.operators.encounters import MeetingRule, encounter_links
 from passerby.operators.graph import connected_components, fixed_point
 from passerby.plans.audience import trade_areas
@@ -15,6 +15,7 @@ from passerby.plans.catalog import PLANS
 from passerby.plans.definitions import definition
 from passerby.plans.movement import sensor_flow_rank
 from passerby.sources.tables import read_tables
+from passerby.storage import materialize
 from tests.support import assert_same_rows, at, frame, run_sql, write_tables
 
 OUTCOMES = """
@@ -31,6 +32,18 @@ OUTCOMES = """
 """
 
 
+def spy_on_materialize(monkeypatch, module):
+    """The intermediate tables that ``module`` writes from now on, by their labels."""
+    written = {}
+
+    def record(rows, label):
+        written[label] = materialize(rows, label)
+        return written[label]
+
+    monkeypatch.setattr(module, "materialize", record)
+    return written
+
+
 def components_by_merging(links):
     """Each linked node with the smallest node of its component, except that node itself."""
     groups = {}
@@ -111,8 +124,7 @@ def test_fixed_point_of_a_one_way_ring_with_a_dead_end(spark):
     assert dict(solved.collect()) == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize("max_dense_sensors", [walks.MAX_DENSE_SENSORS, 1])
-def test_checkout_reach_is_the_chance_of_ending_at_a_checkout(spark, awkward_dir, max_dense_sensors):
+def test_checkout_reach_is_the_chance_of_ending_at_a_checkout(spark, awkward_dir):
     outcomes, checkouts = defaultdict(Counter), set()
     for sensor, is_checkout, next_sensor in run_sql(awkward_dir, OUTCOMES):
         outcomes[sensor][next_sensor] += 1
@@ -123,7 +135,7 @@ def test_checkout_reach_is_the_chance_of_ending_at_a_checkout(spark, awkward_dir
         reach[sensor] = sum(reach[to] * n for to, n in outcomes[sensor].items()) / outcomes[sensor].total()
 
     tables = read_tables(spark, awkward_dir, "sightings", "sensors")
-    found = walks.checkout_reach(*tables, max_dense_sensors=max_dense_sensors).collect()
+    found = walks.checkout_reach(*tables).collect()
     assert {row.sensor_mac: row.outcomes for row in found} == {s: c.total() for s, c in outcomes.items()}
     assert {0, 1} < {row.reach for row in found}
     for row in found:
@@ -131,6 +143,53 @@ def test_checkout_reach_is_the_chance_of_ending_at_a_checkout(spark, awkward_dir
         assert row.reach == (expected if expected in (0, 1) else pytest.approx(expected, rel=1e-8))
 
 
+def test_checkout_reach_along_a_corridor_of_1500_sensors(spark):
+    # One device walks from the exit to the till, and another walks back and leaves, so steps go either way alike.
+    length = 1500
+    sightings = spark.range(2 * length).selectExpr(
+        f"STRING(IF(id < {length}, id, {2 * length - 1} - id)) AS sensor_mac",
+        "TIMESTAMP_NTZ '2025-04-01 10:00:00' + id * INTERVAL 1 SECOND AS seen_at",
+        f"STRING(id DIV {length}) AS device_mac",
+        "-60 AS rssi",
+    )
+    sensors = [(str(place), 1, "checkout" if place == length - 1 else None, 0, 0) for place in range(length)]
+    register = frame(spark, "sensors", sensors)
+    reach = {row.sensor_mac: row.reach for row in walks.checkout_reach(sightings, register).collect()}
+    assert reach == pytest.approx({str(place): (place + 1) / length for place in range(length)}, rel=1e-11)
+
+
+def test_device_at_60_sites_counts_in_trade_areas_without_pairing_them(spark, monkeypatch):
+    written = spy_on_materialize(monkeypatch, overlap)
+    sightings = frame(spark, "sightings", [(str(site), at("10:00"), "courier", None) for site in range(60)])
+    sensors = frame(spark, "sensors", [(str(site), site, None, None, None) for site in range(60)])
+    assert [row.shared_outside for row in overlap.trade_areas(sightings, sensors).collect()] == [1] * 60
+    assert written["site-ties"].count() == 2 * 60
+
+
+@pytest.mark.parametrize(
+    ("cell", "linked"),
+    [("pmod(xxhash64(id), 8)", 2499), ("(member % 50 + occasion * (member DIV 50)) % 53", 0)],
+    ids=["all linked", "none linked"],
+)
+def test_crowds_that_mix_differently_each_day_are_not_paired(spark, monkeypatch, cell, linked):
+    monkeypatch.setattr(encounters, "HARMLESS_PAIRS", 0)
+    written = spy_on_materialize(monkeypatch, encounters)
+    columns = ["id DIV 4 AS member", "id % 4 AS occasion", f"{cell} AS cell", "0 AS detail"]
+    presences = spark.range(10_000).selectExpr(*columns)
+    assert connected_components(encounter_links(presences, MeetingRule(2))).count() == linked
+    assert written["meetings"].isEmpty()
+
+
+def test_sensors_that_share_a_minority_of_their_addresses_are_no_candidates(spark):
+    hashes = "concat(sequence(-8L, -1L), sequence(12 * id, 12 * id + 11)) AS hashes"
+    assert overlap.similar_candidates(spark.range(2000).selectExpr("STRING(id) AS sensor_mac", hashes), 0.4).isEmpty()
+
+
+def test_candidates_on_a_salted_hash_are_complete(spark):
+    sketches = spark.range(600).selectExpr("STRING(id) AS sensor_mac", "array(7L) AS hashes")
+    assert overlap.similar_candidates(sketches, 0.4).count() == 600 * 599 // 2
+
+
 def test_trade_areas_are_the_planted_neighbourhoods(spark, tmp_path):
     chance, towns = random.Random(2), [range(1, 7), range(7, 11), range(11, 14)]
     trips = [chance.sample(town, 2) for town in towns for _ in range(40 * len(town))]
@@ -144,7 +203,7 @@ def test_trade_areas_are_the_planted_neighbourhoods(spark, tmp_path):
             ("unlisted", at("10:00"), "d1", None),
         ],
     )
-    areas = trade_areas(spark, data, max_sites=10).collect()
+    areas = trade_areas(spark, data).collect()
     expected = {site: town[0] for town in [*towns, [14]] for site in town}
     assert {row.site_id: row.area_id for row in areas} == expected
     assert all(row.inside_share > 0.8 for row in areas if row.site_id != 14)
