@@ -5,7 +5,8 @@ pass such times through the session's zone, which shifts those that fall into a
 The helpers here give the same answer in every session zone.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,18 @@ _SLOT_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+class DateRange(NamedTuple):
+    """The dates from ``first`` to ``last``, both included; by default all."""
+
+    first: date = date.min
+    last: date = date.max
+
+    def holds(self, time: ColumnOrName) -> Column:
+        """Whether a time, a date or its text lies in the range. An open end costs no comparison."""
+        is_late_enough = F.lit(True) if self.first == date.min else date_of(time) >= self.first
+        return is_late_enough if self.last == date.max else is_late_enough & (date_of(time) <= self.last)
+
+
 def strict_date(text: ColumnOrName) -> Column:
     """The date if ``text`` is exactly a real yyyy-MM-dd, otherwise null."""
     text = as_column(text)

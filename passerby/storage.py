@@ -6,8 +6,9 @@ executor never loses an intermediate result.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,9 @@ _FIT_CACHE_TO_SIZE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning
 # Once a table is written, the shuffles that led to it are of no more use.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The intermediate tables of the innermost ``temporary_tables`` block.
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -33,6 +37,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path in full. The catalog would take a relative one to lie in the warehouse."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -53,6 +61,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def add_file(self, name: str, text: str) -> None:
+        """Write a small file into the folder. Spark's readers see it only once it is whole."""
+        draft = self / f"_{name}"
+        with closing(self._file_system.create(draft._hadoop_path)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self / name)
+
     def move_to(self, target: "Folder") -> None:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
@@ -74,13 +89,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that a ``with`` block materializes. Store its result before it ends."""
+    paths: list[str] = []
+    token = _temporary_paths.set(paths)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(token)
+        for path in paths:
+            Folder(spark, path).remove()
+
+
 def materialize(rows: DataFrame, label: str, divided_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This computes the rows once, cuts their lineage and gives the planner their real size. A filter on the
     column ``divided_by`` reads only the files it needs.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, label), divided_by)
+    return _write_and_read(rows, _temporary_path(rows.sparkSession, label), divided_by)
 
 
 def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
@@ -88,16 +116,34 @@ def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
 
     Each task writes a file for every bucket that it has rows of, so a task should hold few keys.
     """
-    spark, name = rows.sparkSession, f"passerby_{uuid.uuid4().hex}"
-    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = rows.write.format("parquet").bucketBy(buckets, key)
+    spark = rows.sparkSession
     with default_settings(spark, _RELEASE_SHUFFLES):
-        writer.saveAsTable(name, path=scratch_path(spark, label), compression="zstd")
-    try:
+        return write_bucketed(rows, _temporary_path(spark, label), [key], bucket_count(spark), compression="zstd")
+
+
+def bucket_count(spark: SparkSession) -> int:
+    return min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def write_bucketed(
+    rows: DataFrame, path: str, keys: Sequence[str], buckets: int, *sorted_by: str, **options: str
+) -> DataFrame:
+    """Write a new Parquet folder that is bucketed by ``keys``, and return it as stored."""
+    writer, location = rows.write.format("parquet").bucketBy(buckets, *keys), Folder(rows.sparkSession, path).uri()
+    with _catalog_entry(rows.sparkSession) as name:
+        (writer.sortBy(*sorted_by) if sorted_by else writer).saveAsTable(name, path=location, **options)
+        return rows.sparkSession.table(name)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Read the folders of ``write_bucketed`` that match the pattern ``path`` as one bucketed table."""
+    location = Folder(spark, path).uri().replace("\\", "\\\\").replace("'", "\\'")
+    with _catalog_entry(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet "
+            f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
         return spark.table(name)
-    finally:
-        # Only the catalog's entry goes. The DataFrame knows the files and their buckets by now.
-        spark.sql(f"DROP TABLE {name}")
 
 
 class LoopState:
@@ -106,11 +152,13 @@ class LoopState:
     def __init__(self, label: str):
         self._label = label
         self._current: Folder | None = None
+        self._released_with = _temporary_paths.get([])
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Save the next state. DataFrames returned by earlier calls become unreadable."""
         spark = rows.sparkSession
         previous, self._current = self._current, Folder(spark, scratch_path(spark, self._label))
+        self._released_with.append(self._current.path)
         saved = _write_and_read(rows, self._current.path)
         if previous is not None:
             previous.remove()
@@ -118,21 +166,38 @@ class LoopState:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
     """Cache ``rows`` inside a ``with`` block. Lost blocks are recomputed from their lineage.
 
-    The cache is filled at once. Spark then knows its size before planning a join with a large table, and
-    does not start to shuffle that table when it could broadcast these rows.
+    With ``fill`` the cache is filled at once. Spark then knows its size before planning a join with a large
+    table, and does not start to shuffle that table when it could broadcast these rows.
     """
     with default_settings(rows.sparkSession, _FIT_CACHE_TO_SIZE):
         rows.persist()
     try:
-        rows.count()
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()
 
 
+def _temporary_path(spark: SparkSession, label: str) -> str:
+    path = scratch_path(spark, label)
+    _temporary_paths.get([]).append(path)
+    return path
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table. Spark learns of buckets only through its catalog, and a DataFrame keeps them."""
+    name = f"passerby_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _write_and_read(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
     with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path, partitionBy=divided_by)

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from passerby.session import default_settings
-from passerby.storage import LoopState, materialize, scratch_path
+from passerby.storage import LoopState, materialize, scratch_path, temporary_tables
 
 
 @pytest.fixture
@@ -31,6 +31,13 @@ def test_loop_keeps_only_its_newest_state(configured, tmp_path):
     assert sorted(path.name.split("-")[0] for path in tmp_path.iterdir()) == ["loop", "unrelated"]
 
 
+def test_block_releases_its_own_tables_and_no_others(configured, tmp_path):
+    result = LoopState("result")
+    with temporary_tables(configured):
+        rows = result.advance(LoopState("loop").advance(materialize(configured.range(5), "numbers")))
+    assert rows.count() == 5 and [path.name.split("-")[0] for path in tmp_path.iterdir()] == ["result"]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
