@@ -14,24 +14,29 @@ from passerby.keys import ARRIVAL_ORDER, PAIR, VISITOR, VISITOR_HOUR, device_fir
 from passerby.operators.hot_keys import HotKeys
 from passerby.operators.lines import arrival, usable_lines
 from passerby.operators.windows import rows_so_far, smallest, total, with_preceding
+from passerby.storage import materialize
 
 
 def with_first_line(feed: DataFrame, keys: Sequence[str], entries: DataFrame | None = None) -> DataFrame:
     """The usable lines, each with ``first``: the arrival and ``seen_at`` of its key's first line.
 
     The columns of ``entries``, which holds a key once at most, are added too. Hot keys are reduced to one
-    row each, which is broadcast back to their lines; there are two such keys per task at most.
+    row each, which is broadcast back to their lines; there are two such keys per task at most. The feed is
+    parsed once either way.
     """
 
     def with_entries(rows: DataFrame) -> DataFrame:
         return rows if entries is None else rows.join(entries, keys, "left")
 
     keys = device_first(keys)
-    lines, is_hot = usable_lines(feed), HotKeys.find(feed, keys).is_hot()
+    hot = HotKeys.find(feed, keys)
+    lines, is_hot = usable_lines(feed).drop("line").withColumn("hot", hot.is_hot().cast("int")), F.col("hot") == 1
+    if hot.hashes:
+        lines = materialize(lines, "parsed-lines", divided_by="hot")
     first = F.min(arrival("seen_at"))
     ordinary = with_entries(lines.where(~is_hot).withColumn("first", first.over(Window.partitionBy(*keys))))
     hot_firsts = with_entries(lines.where(is_hot).groupBy(*keys).agg(first.alias("first")))
-    return ordinary.unionByName(lines.where(is_hot).join(F.broadcast(hot_firsts), keys))
+    return ordinary.unionByName(lines.where(is_hot).join(F.broadcast(hot_firsts), keys)).drop("hot")
 
 
 def running_dwell(feed: DataFrame) -> DataFrame:

@@ -43,16 +43,17 @@ def clock_offsets(feed: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
     the lines are reduced to counts per second before they meet their sensor's median.
     """
     timings = {"lag": _lag_seconds(), "second": slot_number("seen_at", SECOND) % _DAY_S}
-    lines = materialize(usable_lines(feed).withColumns(timings).select("sensor_mac", *timings), "timings")
-    medians = _median_lags(lines.groupBy("sensor_mac", "lag").count(), tolerance)
+    lines = usable_lines(feed).withColumns(timings)
+    counts = lines.groupingSets([["sensor_mac", name] for name in timings], "sensor_mac", *timings).count()
+    counts = materialize(counts, "timings")
+    medians = _median_lags(counts.where("lag IS NOT NULL").drop("second"), tolerance)
 
     def misfiled(period: int) -> Column:
         moved = f"floor((second + median_lag_s) / {period}) <> second DIV {period}"
         return F.expr(f"sum(IF(clock_wrong AND {moved}, count, 0))")
 
     return (
-        lines.groupBy("sensor_mac", "second")
-        .count()
+        counts.where("second IS NOT NULL")
         .join(medians, "sensor_mac")
         .groupBy(*medians.columns)
         .agg(misfiled(_HOUR_S).alias("wrong_hour_lines"), misfiled(_DAY_S).alias("wrong_date_lines"))

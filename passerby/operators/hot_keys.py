@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from passerby.functions.times import epoch_micros
 from passerby.operators.lines import usable_lines
 from passerby.session import shuffle_partitions
+from passerby.storage import cached
 
 # A key with fewer lines than this is no burden to a task, whatever its share of the feed.
 MIN_HOT_LINES = 10_000
@@ -35,16 +36,16 @@ class HotKeys:
     def find(cls, feed: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """The keys that hold half a task's share of the lines or more, so two per task at most."""
         tasks = shuffle_partitions(feed.sparkSession)
-        sample = usable_lines(feed.sample(SAMPLED_FRACTION, seed=0)).withColumn("hash", F.xxhash64(*keys))
-        counts = sample.groupBy("hash").count()
-        half_share = counts.agg(F.sum("count") / tasks / 2).scalar()
-        threshold = F.greatest(half_share, F.lit(MIN_HOT_LINES * SAMPLED_FRACTION))
-        hashes = [row.hash for row in counts.where(F.col("count") >= threshold).collect()]
-        if not hashes:
-            return cls(keys)
-        shuffled = sample.where(F.col("hash").isin(hashes)).orderBy(F.xxhash64("line_id"))
-        cuts = shuffled.select(*_arrival_numbers()).take(min(_CUTS_PER_PARTITION * tasks, _MAX_CUTS))
-        return cls(keys, hashes, sorted(cuts))
+        lines = usable_lines(feed.sample(SAMPLED_FRACTION, seed=0))
+        with cached(lines.select(F.xxhash64(*keys).alias("hash"), *_arrival_numbers()), fill=False) as sample:
+            counts = sample.groupBy("hash").count()
+            half_share = counts.agg(F.sum("count") / tasks / 2).scalar()
+            threshold = F.greatest(half_share, F.lit(MIN_HOT_LINES * SAMPLED_FRACTION))
+            hashes = [row.hash for row in counts.where(F.col("count") >= threshold).collect()]
+            if not hashes:
+                return cls(keys)
+            shuffled = sample.where(F.col("hash").isin(hashes)).orderBy(F.xxhash64("line_id"))
+            return cls(keys, hashes, sorted(shuffled.drop("hash").take(min(_CUTS_PER_PARTITION * tasks, _MAX_CUTS))))
 
     def is_hot(self) -> Column:
         """True on rows of a hot key. Without any it is a constant, and Spark drops the plans it guards."""

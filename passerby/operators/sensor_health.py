@@ -35,7 +35,8 @@ def sensor_outages(
         F.sum("sightings").over(by_sensor).alias("own_rows"),
     ).where(elapsed("silent_from", "silent_until") >= min_silence)
 
-    instants = with_site(timed, sensors).groupBy("site_id", "seen_at").count()
+    concerned = sensors.join(silences.select("site_id").distinct(), "site_id", "left_semi")
+    instants = with_site(timed, concerned).groupBy("site_id", "seen_at").count()
     timeline = with_preceding(
         instants, ["site_id"], ["seen_at"], slot_number("seen_at", HOUR), earlier=total("count")
     )

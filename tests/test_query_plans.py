@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from passerby.keys import SENSOR_DAY
-from passerby.operators import arrivals, figures, per_batch, sensor_health
+from passerby.keys import SENSOR_DAY, VISITOR
+from passerby.operators import arrivals, figures, hot_keys, per_batch, sensor_health
 from passerby.sources.tables import read_table, read_tables
 
 
@@ -44,6 +44,20 @@ def test_feed_without_hot_keys_is_scanned_and_shuffled_once(spark, awkward_dir,
         assert plan.count("FileScan parquet [line_id") == len(shuffles(plan)) == 1
 
 
+def test_feed_with_hot_keys_is_read_for_the_sample_and_once_more(spark, awkward_dir, monkeypatch):
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(hot_keys, "MIN_HOT_LINES", 1)
+    monkeypatch.setattr(hot_keys, "SAMPLED_FRACTION", 0.5)
+    feed, rows_read = read_table(spark, awkward_dir, "feed_lines"), spark.sparkContext.accumulator(0)
+    assert hot_keys.HotKeys.find(feed, VISITOR).hashes
+    per_batch.batch_dwell(feed.mapInArrow(counted, feed.schema)).collect()
+    assert rows_read.value == 2 * feed.count()
+
+
 def test_salted_totals_share_the_scan_of_their_input(spark, awkward_dir, plan_of):
     plan = plan_of(sensor_health.chatty_devices(read_table(spark, awkward_dir, "sightings")))
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
