@@ -8,14 +8,15 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from passerby.operators.privacy import opted_out_keys
 from passerby.plans.catalog import PLANS
 from passerby.session import build_session
 from passerby.sinks.database import URL_VARIABLE, Database, DatabaseSettings
-from passerby.sources.feed import stream_feed, stream_socket, stream_text_files
+from passerby.sinks.figures import FIGURES, FigureTable
+from passerby.sources.feed import backlog_batch_bytes, stream_feed, stream_socket, stream_text_files
 from passerby.sources.tables import read_tables
-from passerby.storage import Folder
+from passerby.storage import temporary_tables
 from passerby.streaming.app import AppSettings, build_job
-from passerby.streaming.figures import FIGURES
 from passerby.streaming.ingest import DistinctLinesJob, LandingJob, LineFileJob
 from passerby.streaming.job import BATCH_INTERVAL, FeedJob, await_all
 from passerby.streaming.monitoring import ClosedHoursJob, FeedHealthJob, SensorSilenceJob
@@ -25,7 +26,8 @@ from passerby.streaming.presence import (
     LivePresenceJob,
     StaysJob,
 )
-from passerby.streaming.registry import HistoryJob
+from passerby.streaming.registry import HistoryJob, PairRegistry
+from passerby.streaming.upkeep import maintain_history
 from passerby.streaming.visitors import CounterLivesJob, RunningCountsJob, ShopVisitorEventsJob
 
 # The jobs of the `track` command, each followed by the tables that it reads besides the feed.
@@ -86,7 +88,8 @@ def build_parser() -> argparse.ArgumentParser:
     figures = add("figures", _figures)
     _add_stream_options(figures, "live", "once", "recorded")
     figures.add_argument("--jobs", nargs="+", choices=FIGURES, default=list(FIGURES), help="default: all")
-    figures.add_argument("--history", help="Parquet table of the pairs known at the start")
+    figures.add_argument("--history", help="Parquet table of known pairs, loaded at every start")
+    figures.add_argument("--tags", help="Parquet table of device tags; opted-out devices are ignored")
     figures.add_argument("--filter-history", action="store_true", help="consult a filter of the history")
     figures.add_argument("--stored", help="folder of stored_* figure tables to merge into")
     figures.add_argument("--database", action="store_true", help=f"use the database at ${URL_VARIABLE}")
@@ -96,6 +99,12 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("--output", required=True, help="the folder that the figures command writes to")
     _add_result_option(show)
 
+    upkeep = add("maintain-history", _maintain_history)
+    upkeep.add_argument("--output", required=True, help="the folder of the stopped job")
+    upkeep.add_argument("--data", required=True, help="folder with sightings and device_tags")
+    upkeep.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
+    upkeep.add_argument("--retention", type=duration, required=True, help="such as 180d")
+
     track = add("track", _track)
     track.add_argument("job", choices=TRACKERS)
     track.add_argument("--data", help="folder of input tables, for jobs that read sensors or the history")
@@ -175,16 +184,28 @@ def _figures(options: argparse.Namespace) -> None:
         stored_dir=options.stored,
         database=DatabaseSettings.from_environment() if options.database else None,
         filter_history=options.filter_history,
+        tags=options.tags,
     )
     _follow_feed(build_job(build_session("passerby-figures"), settings), options)
 
 
 def _show(options: argparse.Namespace) -> None:
-    """Show a figure table as it stands, or export it as plain Parquet."""
-    spark = build_session("passerby-show")
-    if not (Folder(spark, options.output) / options.figure).exists():
+    """Show a figure table as it stands, or export a copy of it."""
+    table = FigureTable(build_session("passerby-show"), options.output, FIGURES[options.figure])
+    if not table.folder.exists():
         raise ValueError(f"{options.output} holds no {options.figure} table")
-    _deliver(FIGURES[options.figure].read(spark, options.output), options)
+    _deliver(table.read(), options)
+
+
+def _maintain_history(options: argparse.Namespace) -> None:
+    """Expire, repair and erase the copy of the history that a stopped job keeps."""
+    spark = build_session("passerby-maintain-history")
+    registry = PairRegistry(spark, options.output)
+    if not registry.table.exists():
+        raise ValueError(f"{options.output} holds no history")
+    sightings, tags = read_tables(spark, options.data, "sightings", "device_tags")
+    with temporary_tables(spark):
+        maintain_history(registry, sightings, opted_out_keys(tags), options.as_of, options.retention)
 
 
 def _track(options: argparse.Namespace) -> None:
@@ -211,7 +232,9 @@ def _run_plan(options: argparse.Namespace) -> None:
     """Run a backfill, report, model or upkeep plan over a folder of tables."""
     plan = PLANS[options.plan]
     parameters = {name: getattr(options, name) for name in _parameters(plan)}
-    _deliver(plan(build_session(f"passerby-{options.plan}"), options.data, **parameters), options)
+    spark = build_session(f"passerby-{options.plan}")
+    with temporary_tables(spark):
+        _deliver(plan(spark, options.data, **parameters), options)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -224,8 +247,10 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 def _follow_feed(job: FeedJob, options: argparse.Namespace) -> None:
     if options.mode == "recorded":
         job.run_recorded(options.source)
+    elif job.has_replayed():
+        raise ValueError(f"{options.output} was started with --mode recorded and has to go on that way")
     else:
-        _follow(job, stream_feed(job.spark, options.source), options)
+        _follow(job, stream_feed(job.spark, options.source, backlog_batch_bytes(job.spark)), options)
 
 
 def _follow(job: FeedJob, stream: DataFrame, options: argparse.Namespace) -> None:

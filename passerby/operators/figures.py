@@ -64,9 +64,13 @@ def hour_visits(sightings: DataFrame) -> DataFrame:
 
 def dwell_traffic(sightings: DataFrame, thresholds: DwellThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Passers-by, shop visitors and mean stay per sensor and date. Dwell never crosses midnight."""
+    return dwell_of(visitor_days(sightings), thresholds)
+
+
+def dwell_of(visitors: DataFrame, thresholds: DwellThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """:func:`dwell_traffic` from one row per sensor, date and device."""
     return (
-        visitor_days(sightings)
-        .groupBy(*SENSOR_DAY)
+        visitors.groupBy(*SENSOR_DAY)
         .agg(*sums(dwell_measures(dwell_minutes(), thresholds)))
         .select(*SENSOR_DAY, "passenger_flow", "shop_count", mean_stay().alias("avg_duration_minute"))
     )
@@ -78,13 +82,17 @@ def new_old_devices(sightings: DataFrame, history: DataFrame) -> DataFrame:
     A pair is new on the date of its first sighting, unless the history registered it before that date or
     on a date that cannot be read.
     """
+    return novelty_of(visitor_days(sightings), history)
+
+
+def novelty_of(visitors: DataFrame, history: DataFrame) -> DataFrame:
+    """:func:`new_old_devices` from one row per sensor, date and device."""
     pair = device_first(PAIR)
     first_date = F.min("seen_date").over(Window.partitionBy(*pair))
     registered = history.select(*PAIR, strict_date("add_date").alias("added_on"), F.lit(True).alias("known"))
     is_new = F.expr("seen_date = first_date AND (known IS NULL OR added_on >= first_date)")
     return (
-        visitor_days(sightings)
-        .withColumn("first_date", first_date)
+        visitors.withColumn("first_date", first_date)
         .join(registered, pair, "left")
         .groupBy(*SENSOR_DAY)
         .agg(*sums(novelty_measures(is_new)))

@@ -8,11 +8,13 @@ are ignored. Addresses are taken exactly as they are spelt.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passerby.functions.times import strict_timestamp
+from passerby.functions.times import SECOND, strict_timestamp
 from passerby.keys import ARRIVAL_ORDER
 
 RECORD_LAYOUT = ("sensor_mac", "stamp", "device_mac", "signal")
 
+_FULL_WIDTH_DIGITS = "０１２３４５６７８９"
+
 
 def line_field(name: str) -> Column:
     """One field of the column ``line``; null if the line ends before it."""
@@ -56,6 +58,29 @@ def rejected_lines(feed: DataFrame) -> DataFrame:
     return parse_lines(feed).where("reason IS NOT NULL").select(*feed.columns, "reason")
 
 
+def repaired_line() -> Column:
+    """The column ``line`` rewritten from the other formats that sensors are known to use. Nothing is guessed.
+
+    Without tabs, the fields are separated by commas, or else by the spaces that are not inside the time. The
+    time may be padded, have full-width digits or slashes, or be ten digits of seconds since 1970.
+    """
+
+    def standard(field: Column, place: Column) -> Column:
+        text = F.translate(F.trim(field), f"{_FULL_WIDTH_DIGITS}/", "0123456789-")
+        from_seconds = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.lit(SECOND) * text.try_cast("long")
+        return F.when(place != 1, field).when(text.rlike(r"\A[0-9]{10}\z"), from_seconds.cast("string")).otherwise(text)
+
+    line = F.col("line")
+    sensor, day, time, device, rest = (F.get(F.split(line, " ", 5), place) for place in range(5))
+    tabbed = (
+        F.when(line.contains("\t"), line)
+        .when(line.contains(","), F.translate(line, ",", "\t"))
+        .when(line.contains(" "), F.concat_ws("\t", sensor, F.concat_ws(" ", day, time), device, rest))
+        .otherwise(line)
+    )
+    return F.array_join(F.transform(F.split(tabbed, "\t", 3), standard), "\t")
+
+
 def arrival(*columns: str) -> Column:
     """A struct that sorts in arrival order and carries ``columns``; its minimum is the first arrival."""
     return F.struct(*ARRIVAL_ORDER, *columns)

@@ -5,26 +5,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passerby.functions.times import date_of
+from passerby.functions.times import date_text
 from passerby.keys import PAIR
 from passerby.operators.lines import usable_lines
 from passerby.operators.visitors import complete_sightings, merged_presence, presence_summary
 from passerby.sinks.upsert import Layout, UpsertTable
-from passerby.storage import Folder, materialize
+from passerby.storage import Folder
 
 PROFILES = Layout(
     "device_profiles",
-    "sensor_mac STRING, device_mac STRING, month INT, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, "
-    "sightings BIGINT, days_heard BIGINT",
-    merge={"first_seen": F.min, "last_seen": F.max, "sightings": F.sum, "days_heard": F.bit_or},
+    "sensor_mac STRING, device_mac STRING, load STRING, month INT, "
+    "first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, sightings BIGINT, days_heard BIGINT",
+    merge={"first_seen": F.min, "last_seen": F.max, "sightings": F.max, "days_heard": F.bit_or},
 )
+_ARCHIVE = "archive"
 
 
 class DeviceProfiles:
-    """The profile table in ``folder``, with a record of the loads that are in it.
+    """The profile table in ``folder``, with a record of the loads that are in it and of their sizes.
 
-    A pair has one row per active month, which holds that month's active days as a bit set. So a load is
-    merged without reading any earlier input, and a late line for a date already counted adds no day.
+    A pair has one row per load and active month, which holds that month's active days as a bit set. So a load
+    is merged without reading any other, and a late line for a date already counted adds no day. A load that
+    has grown is merged again, which only raises its rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,41 +34,47 @@ class DeviceProfiles:
         self._applied = Folder(spark, f"{folder}/applied_loads")
 
     def start_from(self, sightings: DataFrame) -> None:
-        """Fill a new table from the archive. A table that already exists is left alone."""
-        self._profiles.seed(_summarise(complete_sightings(sightings)))
+        """Merge the archive as one load. It must not hold lines that also come through ``merge_feed``."""
+        rows = sightings.withColumn("load", F.lit(_ARCHIVE))
+        self._merge(complete_sightings(rows), self._pending({_ARCHIVE: sightings.count()}))
 
-    def applied_loads(self) -> set[date]:
-        return set(map(date.fromisoformat, self._applied.names()))
+    def applied_loads(self) -> dict[str, int]:
+        """How many rows of each load are in the table."""
+        return {load: int(rows) for load, rows in (name.split("_") for name in self._applied.names())}
 
     def merge_feed(self, feed: DataFrame) -> list[date]:
         """Merge one load per arrival date of ``feed``, skip those applied before, and return the others.
 
-        Loads must be whole days and come in date order; one that is older than the newest is an error.
-        A backlog is summarised in one pass, so the feed is parsed once however many loads it holds.
+        The feed must hold all lines of a date that have arrived so far, or none. A backlog is summarised in one
+        pass, so the feed is parsed once however many loads it holds.
         """
-        feed = feed.withColumn("load_date", date_of("received_at"))
-        arrived = {row.load_date for row in feed.select("load_date").distinct().collect()}
-        pending = sorted(arrived - self.applied_loads())
-        if not pending:
-            return []
-        summaries = _summarise(usable_lines(feed.where(F.col("load_date") >= pending[0])), "load_date")
-        loads = materialize(summaries, "profile-loads", divided_by="load_date")
-        for day in pending:
-            self._profiles.upsert(loads.where(F.col("load_date") == day), day.toordinal())
-            (self._applied / day.isoformat()).create()
-        return pending
+        feed = feed.withColumn("load", date_text("received_at"))
+        pending = self._pending(dict(feed.groupBy("load").count().collect()))
+        self._merge(usable_lines(feed.where(F.col("load").isin([*pending]))), pending)
+        return sorted(map(date.fromisoformat, pending))
 
     def read(self) -> DataFrame:
         """One row per pair: first and last time, sightings and the number of dates it was heard on."""
         return (
             self._profiles.read()
+            .groupBy(*PAIR, "month")
+            .agg(*merged_presence(), F.bit_or("days_heard").alias("days_heard"))
             .groupBy(*PAIR)
             .agg(*merged_presence(), F.sum(F.bit_count("days_heard")).alias("active_days"))
             .select(*PAIR, "first_seen", "last_seen", "sightings", "active_days")
         )
 
+    def _pending(self, sizes: dict[str, int]) -> dict[str, int]:
+        applied = self.applied_loads()
+        if shrunk := sorted(load for load, rows in sizes.items() if 0 < rows < applied.get(load, 0)):
+            raise ValueError(f"only a part of what was applied is left of the loads {', '.join(shrunk)}")
+        return {load: rows for load, rows in sizes.items() if rows > applied.get(load, 0)}
 
-def _summarise(sightings: DataFrame, *extra_keys: str) -> DataFrame:
-    month = F.expr("100 * year(seen_at) + month(seen_at) AS month")
-    days_heard = F.expr("bit_or(shiftleft(1L, day(seen_at))) AS days_heard")
-    return sightings.groupBy(*extra_keys, *PAIR, month).agg(*presence_summary(), days_heard)
+    def _merge(self, sightings: DataFrame, sizes: dict[str, int]) -> None:
+        if sizes:
+            month = F.expr("100 * year(seen_at) + month(seen_at) AS month")
+            days_heard = F.expr("bit_or(shiftleft(1L, day(seen_at))) AS days_heard")
+            summaries = sightings.groupBy("load", *PAIR, month).agg(*presence_summary(), days_heard)
+            self._profiles.upsert(summaries, self._profiles.next_batch_id())
+        for load, rows in sizes.items():
+            (self._applied / f"{load}_{rows:019d}").create()

@@ -1,5 +1,6 @@
 """Ready-to-run jobs over a folder of input tables.
 
 Every plan takes ``(spark, data_dir)`` and returns a DataFrame. Plans that write tables also take
-``output_dir``; without it they write to a new folder under ``spark.checkpoint.dir``.
+``output_dir``; without it they write to a new folder under ``spark.checkpoint.dir``. A plan can be run
+again into its own folder: streams resume, and other tables get a new version.
 """

@@ -1,30 +1,50 @@
-"""Rebuild figures from the archive of sightings. A rerun replaces the dates it covers."""
+"""Rebuild figures from the archive of sightings, for all dates or from ``first_date`` to ``last_date``.
+
+A rerun replaces the dates it covers. Given the folder of a stopped figure job, a backfill replaces the rows of
+each sensor and date that it covers in the job's own table.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from passerby.functions.times import DateRange
 from passerby.operators import figures, visitors
 from passerby.operators.visitors import DEFAULT_THRESHOLDS, DwellThresholds
+from passerby.sinks.figures import DAY_VISITS, DWELL, HOUR_VISITS, NEW_OLD, PEAK, Figure, FigureTable
 from passerby.sinks.files import output_folder, replace_dates
-from passerby.sources.tables import read_table, read_tables
+from passerby.sources.tables import read_sightings, read_table
 
 
-def day_visits_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def day_visits_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_date: date = date.min,
+    last_date: date = date.max,
+) -> DataFrame:
     """Daily sightings and unique devices per sensor.
 
     For dates before the live job ran, or on which it was down. Repeated rows count as sightings.
     """
-    rows = figures.day_visits(read_table(spark, data_dir, "sightings"))
-    return replace_dates(rows, output_folder(spark, output_dir), "day_visits")
+    sightings = read_sightings(spark, data_dir, DateRange(first_date, last_date))
+    return _publish(figures.day_visits(sightings), output_dir, DAY_VISITS)
 
 
-def hour_visits_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hour_visits_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_date: date = date.min,
+    last_date: date = date.max,
+) -> DataFrame:
     """Hourly sightings and unique devices per sensor.
 
     Rebuilds the live hourly table for past dates. A device heard in two hours counts in both, and hours
     without a sighting have no row.
     """
-    rows = figures.hour_visits(read_table(spark, data_dir, "sightings"))
-    return replace_dates(rows, output_folder(spark, output_dir), "hour_visits")
+    sightings = read_sightings(spark, data_dir, DateRange(first_date, last_date))
+    return _publish(figures.hour_visits(sightings), output_dir, HOUR_VISITS)
 
 
 def dwell_traffic_backfill(
@@ -33,32 +53,54 @@ def dwell_traffic_backfill(
     output_dir: str | None = None,
     passer_by_minutes: int = DEFAULT_THRESHOLDS.passer_by,
     shop_visitor_minutes: int = DEFAULT_THRESHOLDS.shop_visitor,
+    first_date: date = date.min,
+    last_date: date = date.max,
 ) -> DataFrame:
     """Daily passers-by, shop visitors and mean stay per sensor.
 
     Rebuilds the live dwell table for past dates, or tries other thresholds on them. The mean is that of the
     passers-by, and a day without any keeps a row of zeros.
     """
+    sightings = read_sightings(spark, data_dir, DateRange(first_date, last_date))
     thresholds = DwellThresholds(passer_by_minutes, shop_visitor_minutes)
-    rows = figures.dwell_traffic(read_table(spark, data_dir, "sightings"), thresholds)
-    return replace_dates(rows, output_folder(spark, output_dir), "dwell")
+    return _publish(figures.dwell_traffic(sightings, thresholds), output_dir, DWELL).drop(PEAK)
 
 
-def new_old_devices_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def new_old_devices_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_date: date = date.min,
+    last_date: date = date.max,
+) -> DataFrame:
     """Daily new and returning devices per sensor.
 
     The history already covers past dates, so being in it does not make a device old. A pair is new on the
-    date of its first sighting unless its entry is dated earlier or cannot be read.
+    date of its first sighting unless its entry is dated earlier or cannot be read. To find that sighting, the
+    archive is also read before ``first_date``.
     """
-    rows = figures.new_old_devices(*read_tables(spark, data_dir, "sightings", "device_history"))
-    return replace_dates(rows, output_folder(spark, output_dir), "new_old")
+    sightings = read_sightings(spark, data_dir, DateRange(last=last_date))
+    rows = figures.new_old_devices(sightings, read_table(spark, data_dir, "device_history"))
+    return _publish(rows.where(DateRange(first_date).holds("visit_date")), output_dir, NEW_OLD)
 
 
-def visitor_dwell(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def visitor_dwell(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_date: date = date.min,
+    last_date: date = date.max,
+) -> DataFrame:
     """The per-device daily table behind all figures.
 
     The starting point for ad-hoc analysis, and for tracing a figure back to its devices. Each device is
     classed as brief, passer-by or shop visitor by its dwell at the sensor that date.
     """
-    rows = visitors.visitor_dwell(read_table(spark, data_dir, "sightings"))
+    rows = visitors.visitor_dwell(read_sightings(spark, data_dir, DateRange(first_date, last_date)))
     return replace_dates(rows, output_folder(spark, output_dir), "visitors")
+
+
+def _publish(rows: DataFrame, output_dir: str | None, figure: Figure) -> DataFrame:
+    table = FigureTable(rows.sparkSession, output_folder(rows.sparkSession, output_dir), figure)
+    table.correct(rows)
+    return table.read()

@@ -3,11 +3,12 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passerby.functions.times import HALF_MINUTE, date_of
 from passerby.keys import SENSOR_DAY, SENSOR_HOUR
 from passerby.operators import arrivals, lines, per_batch
-from passerby.sinks.files import output_folder, replace_dates, write_table
+from passerby.sinks.files import extend_feed, output_folder, replace_dates, write_table
 from passerby.sources.tables import read_table, read_tables
 
 
@@ -21,16 +22,34 @@ def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(rejected, output_folder(spark, output_dir), "quarantine")
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair quarantined lines that are only in another format, and hand them back as a feed.
+
+    The recovered lines keep their number and arrival time, and each is added to the output's ``feed_lines``
+    once, however often this runs. The others stay in ``unrecovered`` as they came. Returns every line's outcome.
+    """
+    folder = output_folder(spark, output_dir)
+    quarantine = rejected_lines(spark, data_dir, folder).withColumn("original", F.struct("*")).drop("reason")
+    repaired = lines.parse_lines(quarantine.withColumn("line", lines.repaired_line()))
+    repaired = repaired.withColumn("recovered", F.isnull("reason"))
+    extend_feed(repaired.where("recovered"), folder)
+    write_table(repaired.where("NOT recovered").select("original.*"), folder, "unrecovered")
+    fields = [F.when(F.col("recovered"), F.col(name)).alias(name) for name in ("sensor_mac", "device_mac", "seen_at")]
+    return repaired.select("line_id", "received_at", "recovered", *fields)
+
+
 def archive_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the usable lines to an archive of sightings, which the backfills and reports can then read.
 
     The archive is divided by the date of arrival, so a late line never disturbs a day that is already in
     it. A rerun replaces the arrival dates that it covers; the feed must hold these days whole.
     """
-    sightings = lines.usable_lines(read_table(spark, data_dir, "feed_lines")).select(
-        "sensor_mac", "seen_at", "device_mac", "rssi", date_of("received_at").alias("arrival_date")
-    )
-    return replace_dates(sightings, output_folder(spark, output_dir), "sightings", "arrival_date")
+    usable = lines.usable_lines(read_table(spark, data_dir, "feed_lines"))
+    dates = [date_of("received_at").alias("arrival_date"), date_of("seen_at").alias("seen_date")]
+    sightings = usable.select("sensor_mac", "seen_at", "device_mac", "rssi", *dates)
+    # Sorting by the date that a sighting bears lets a backfill of a few dates skip the others.
+    archive = replace_dates(sightings, output_folder(spark, output_dir), "sightings", "arrival_date", "seen_date")
+    return archive.drop("seen_date")
 
 
 def running_dwell(spark: SparkSession, data_dir: str) -> DataFrame:

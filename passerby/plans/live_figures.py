@@ -3,17 +3,24 @@
 ``batches`` plays the feed back in at least that many batches; by default it takes as few as its size allows.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from passerby.functions.times import time_text
-from passerby.keys import VISITOR
+from passerby.functions.times import DAY, DateRange, time_text
+from passerby.keys import SENSOR_HOUR, VISITOR
 from passerby.operators.membership import DEFAULT_CAPACITY, DEFAULT_ERROR_RATE, PairFilter
+from passerby.operators.privacy import opted_out_keys
 from passerby.operators.stored_figures import daily_overview
+from passerby.sinks.figures import DAY_VISITS, DWELL, FIGURES, HOUR_VISITS, MEAN, NEW_OLD, Figure
 from passerby.sinks.files import output_folder, write_table
-from passerby.sources.tables import read_table, read_tables, table_path
+from passerby.sources.tables import read_sightings, read_table, read_tables, table_path
+from passerby.storage import Folder, materialize
 from passerby.streaming.app import AppSettings, build_job
-from passerby.streaming.figures import DAY_VISITS, DWELL, FIGURES, HOUR_VISITS, NEW_OLD, Figure, FigureJob
+from passerby.streaming.figures import FigureJob
 from passerby.streaming.recovery import restart_drill
+from passerby.streaming.upkeep import correct_figures, maintain_history
 
 
 def day_visits_stream(
@@ -70,7 +77,7 @@ def new_old_filtered_stream(
 ) -> DataFrame:
     """New and returning devices, where a membership filter stands in for looking pairs up in the history.
 
-    For histories that are too large to read in every batch. The two counts still add up to the exact number
+    For histories that are too large to keep a copy of. The two counts still add up to the exact number
     of devices, but up to about ``error_rate`` of the new ones are taken for returning.
     """
     folder = output_folder(spark, output_dir)
@@ -113,6 +120,59 @@ def restart_visitor_state(spark: SparkSession, data_dir: str, output_dir: str |
     return write_table(visitors, folder, "visitors")
 
 
+def history_reload_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    restart_on: date = date(2025, 4, 5),
+    as_of: date = date(2025, 3, 31),
+    retention: timedelta = timedelta(days=180),
+) -> DataFrame:
+    """New and returning devices from a job that is stopped for the upkeep of its history, and resumed.
+
+    The stop comes before the lines received on ``restart_on``. Entries older than ``retention`` at ``as_of``
+    expire, the archive's pairs are added, and opted-out devices are erased and ignored from then on. An expired
+    pair is new again, even on a date where it had counted as returning; a device counted as new stays new.
+    """
+    folder, feed = output_folder(spark, output_dir), table_path(data_dir, "feed_lines")
+    history, sightings, tags = read_tables(spark, data_dir, "device_history", "sightings", "device_tags")
+    opted_out = materialize(opted_out_keys(tags), "opted-out")
+    maintained = Folder(spark, f"{folder}/maintained/{restart_on}")
+    if not maintained.exists():
+        job = FigureJob(spark, folder, [NEW_OLD], known=history)
+        job.run_recorded(feed, arrivals=DateRange(last=restart_on - DAY))
+        maintain_history(job.registry, sightings, opted_out, as_of, retention)
+        maintained.create()
+    return FigureJob(spark, folder, [NEW_OLD], opted_out=opted_out).run_recorded(feed).published(NEW_OLD)
+
+
+def published_tables_correction(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 2,
+    first_date: date = date.min,
+    last_date: date = date.max,
+) -> DataFrame:
+    """Stream the feed into the four published tables, then correct them from the archive.
+
+    Keeping the larger value can never repair a figure that is too high. So each sensor and date in the archive
+    gets the figures of its sightings and lines together, and loses the hours that have neither. Returns the day,
+    hour and dwell tables as a reader finds them, one below the other.
+    """
+    stored = {name: read_table(spark, data_dir, f"stored_{name}") for name in FIGURES}
+    known = read_table(spark, data_dir, "device_history")
+    job = FigureJob(spark, output_folder(spark, output_dir), stored=stored, known=known)
+    job.run_recorded(table_path(data_dir, "feed_lines"), batches)
+    correct_figures(job, read_sightings(spark, data_dir, DateRange(last=last_date)), DateRange(first_date, last_date))
+    day, hour, dwell = (
+        job.published(figure).withColumn("table_name", F.lit(name))
+        for name, figure in (("day", DAY_VISITS), ("hour", HOUR_VISITS), ("dwell", DWELL))
+    )
+    rows = day.unionByName(hour, allowMissingColumns=True).unionByName(dwell, allowMissingColumns=True)
+    return rows.select("table_name", *SENSOR_HOUR, *DAY_VISITS.counts, *DWELL.counts, MEAN)
+
+
 def _stream_figure(
     spark: SparkSession, data_dir: str, output_dir: str | None, batches: int, figure: Figure
 ) -> DataFrame:

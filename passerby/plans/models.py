@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
+from passerby.functions.times import DateRange
 from passerby.keys import SITE_DAY
-from passerby.models import device_roles, footfall, forecast, returns, rhythms, stay_lengths
+from passerby.models import device_roles, footfall, forecast, returns, rhythms, silent_days, stay_lengths
 from passerby.operators.visitors import site_hour_devices
-from passerby.sinks.files import output_folder, write_report, write_table
+from passerby.sinks.files import new_version, output_folder, write_report, write_table
 from passerby.sources.tables import read_tables
 from passerby.storage import materialize
 
@@ -75,6 +76,27 @@ def hourly_traffic_forecast(
     return compared.select("site_id", "hour_start", "actual_devices", "forecast_devices")
 
 
+def silent_day_estimates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_date: date = date(2025, 3, 3),
+    last_date: date = date(2025, 3, 30),
+) -> DataFrame:
+    """Each sensor's daily devices over a period, with an estimate of what a working sensor would have heard.
+
+    Keeps outages from showing as lost traffic. The written ``daily_devices`` has the count where there is one
+    and the estimate, marked as such, where there is none. Some counts are ``held_out`` to measure the error.
+    """
+    tables = read_tables(spark, data_dir, "sightings", "sensors", "sites")
+    examples = materialize(silent_days.sensor_day_examples(*tables, DateRange(first_date, last_date)), "sensor-days")
+    estimates, folder = silent_days.estimate(examples), output_folder(spark, output_dir)
+    completed = ["nvl(devices, estimated_devices) AS devices", "devices IS NULL AS is_estimated"]
+    write_table(estimates.selectExpr("sensor_mac", "seen_date", *completed), folder, "daily_devices")
+    write_report(spark, silent_days.evaluate(estimates), folder)
+    return estimates.select("sensor_mac", "seen_date", "devices", "held_out", "estimated_devices")
+
+
 def site_rhythm_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 5
 ) -> DataFrame:
@@ -102,5 +124,6 @@ def _save(
 ) -> None:
     folder = output_folder(spark, output_dir)
     if model is not None:
-        model.save(f"{folder}/model")
+        with new_version(spark, f"{folder}/model") as draft:
+            model.save(draft)
     write_report(spark, quality, folder)

@@ -19,7 +19,7 @@ MERGED_HOUR_VISITS = Layout(
     "merged_hour_visits",
     SCHEMAS["stored_hour_visits"],
     merge={"total_sightings": F.max, "unique_devices": F.max},
-    day="visit_date",
+    period="visit_date",
 )
 
 
@@ -42,7 +42,7 @@ def device_profiles_incremental(
     """Lifetime profiles of all pairs: started from the archive, then extended by each day of the feed.
 
     Keeps first and last time, sightings and active days current without rereading old input. Run again on
-    the same folder, it merges only the days that have arrived since.
+    the same folder, it merges only the days that have arrived or grown since.
     """
     profiles = DeviceProfiles(spark, output_folder(spark, output_dir))
     profiles.start_from(read_table(spark, data_dir, "sightings"))

@@ -1,13 +1,17 @@
 """Parquet and JSON outputs of batch jobs."""
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passerby.sources.feed import read_feed, undelivered
 from passerby.sources.tables import table_path
-from passerby.storage import scratch_path
+from passerby.storage import Folder, scratch_path
 
 _log = logging.getLogger(__name__)
 
@@ -19,27 +23,59 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a fresh folder to write, and put it at ``path`` once the block has succeeded.
+
+    What was there is kept for good in ``<path>.versions``, so a rerun destroys nothing.
+    """
+    current, versions = Folder(spark, path), Folder(spark, f"{path}.versions")
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = Folder(spark, f"{path}.draft-{stamp}")
+    yield draft.path
+    if current.exists():
+        versions.create()
+        current.move_to(versions / f"until-{stamp}")
+        _log.warning("the earlier %s is kept in %s", path, versions.path)
+    draft.move_to(current)
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a new table and return it as stored. An existing table is an error, never replaced."""
+    """Write a new version of a table, and return it as stored."""
     path = table_path(folder, name)
-    rows.write.parquet(path)
+    with new_version(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_dates(rows: DataFrame, folder: str, name: str, date_column: str = "visit_date") -> DataFrame:
-    """Write a table divided by date, and return it as stored.
+def extend_feed(lines: DataFrame, folder: str) -> None:
+    """Add to the feed in ``folder`` those ``lines`` whose ``line_id`` it lacks. They appear all at once."""
+    spark, name = lines.sparkSession, uuid.uuid4().hex
+    feed, draft = Folder(spark, table_path(folder, "feed_lines")), Folder(spark, f"{folder}/pending/{name}")
+    feed.create()
+    present = read_feed(spark, feed.path)
+    undelivered(lines.select(*present.columns), present).write.parquet(draft.path)
+    if read_feed(spark, draft.path).isEmpty():
+        draft.remove()
+    else:
+        draft.move_to(feed / name)
 
-    Dates present in ``rows`` are replaced and all others stay. Rebalancing keeps quiet dates in one file
-    each while it spreads a busy date over many tasks.
+
+def replace_partitions(rows: DataFrame, path: str, column: str, *sorted_by: str) -> None:
+    """In a table divided by ``column``, replace the values that ``rows`` hold and leave all others.
+
+    Rebalancing keeps a small partition in one file while it spreads a large one over many tasks.
     """
+    writer = rows.hint("rebalance", column).sortWithinPartitions(column, *sorted_by).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
+
+
+def replace_dates(
+    rows: DataFrame, folder: str, name: str, date_column: str = "visit_date", *sorted_by: str
+) -> DataFrame:
+    """Replace the dates of ``rows`` in a table divided by date, and return the whole table as stored."""
     path = table_path(folder, name)
-    (
-        rows.hint("rebalance", date_column)
-        .write.partitionBy(date_column)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(path)
-    )
+    replace_partitions(rows, path, date_column, *sorted_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -47,4 +83,5 @@ def write_report(spark: SparkSession, measures: Mapping[str, float | None], fold
     """Log named measures and store them as one JSON object in ``<folder>/report``."""
     _log.info("report for %s: %s", folder, dict(measures))
     columns = [F.lit(value).cast("double").alias(name) for name, value in measures.items()]
-    spark.range(1, numPartitions=1).select(*columns).write.json(f"{folder}/report", ignoreNullFields=False)
+    with new_version(spark, f"{folder}/report") as draft:
+        spark.range(1, numPartitions=1).select(*columns).write.json(draft, ignoreNullFields=False)

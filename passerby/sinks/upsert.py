@@ -8,33 +8,49 @@ the rows of a key by one rule per column, such as "the larger value". This makes
 * a batch that is already in the table is not written again, so a replay changes nothing;
 * a job can read the table as it stood before a batch, so a replay sees what the first attempt saw.
 
-Small folders are regularly merged into larger ones divided by date. That keeps the number of files
-logarithmic in the number of batches and lets a lookup skip the dates it does not need.
+Small folders are regularly merged into larger ones, which keeps the number of files logarithmic in the number
+of batches. A lookup costs far less than a scan. Merged folders are divided by period, or else bucketed so that
+no join shuffles them. Rows are sorted by a hash of their key, so Parquet skips the pages that lack the keys.
 """
 
+import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from passerby.storage import MARK_COMPLETE, Folder
+from passerby.session import shuffle_partitions
+from passerby.storage import MARK_COMPLETE, Folder, bucket_count, read_bucketed, write_bucketed
 
 MergeRule = Callable[[str], Column]
 
 FOLDERS_PER_MERGE = 16
+# A lookup asks Parquet for up to this many keys by their hashes. It scans the periods that have more.
+MAX_POINT_LOOKUPS = 4096
+_HASHES_PER_LIST = 128
+# Spark passes a longer list than this on to Parquet only as a range, which skips no page.
+POINT_LOOKUPS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_HASHES_PER_LIST)}
+
 _SEED_BATCH = -1
-_BATCH = "batch_id"
-_DAY = "day"
-_PART_NAME = re.compile(r"batches_(-?\d+)_to_(-?\d+)_level_(\d+)_[0-9a-f]+")
+# A batch's version leaves room after it for changes that are made while the job is stopped.
+_VERSIONS_PER_BATCH = 1_000_000
+_VERSION, _PERIOD, _SLOT = "version", "period", "slot"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "256", f"parquet.enable.dictionary#{_SLOT}": "false"}
+_PART_NAME = re.compile(r"versions_(-?\d+)_to_(-?\d+)_level_(\d+)_buckets_(\d+)_[0-9a-f]+")
+
+# The folders that this run has written. It removes no others.
+_written_here: set[str] = set()
+_log = logging.getLogger(__name__)
 
 
 def latest(column: str) -> Column:
-    """Merge rule: the value from the newest batch."""
-    return F.max_by(column, _BATCH)
+    """Merge rule: the newest value."""
+    return F.max_by(column, _VERSION)
 
 
 @dataclass(frozen=True)
@@ -42,24 +58,28 @@ class Layout:
     """Describes an upsert table.
 
     ``merge`` gives the aggregate that combines each value column, for example ``F.max``; the remaining
-    columns are the key. A table without rules only ever gains rows. ``day`` is a SQL expression over the
-    key that names the date a row is filed under.
+    columns are the key. A table without rules only ever gains rows. ``period`` is a SQL expression over the
+    key that names the date or hour a row is filed under. ``found_by`` are the columns that every lookup gives.
+    Rows that differ in a column of ``kept_apart`` lie on different pages, so a condition on it skips them.
     """
 
     name: str
     schema: str
     merge: Mapping[str, MergeRule] = field(default_factory=dict)
-    day: str | None = None
+    period: str | None = None
+    found_by: Sequence[str] = ()
+    kept_apart: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class _Part:
-    """A folder with the rows of batches ``first`` to ``last``, which have been merged ``level`` times."""
+    """A folder with the rows of versions ``first`` to ``last``, which have been merged ``level`` times."""
 
     name: str
     first: int
     last: int
     level: int
+    buckets: int
 
 
 class UpsertTable:
@@ -69,147 +89,225 @@ class UpsertTable:
         self, spark: SparkSession, folder: str, layout: Layout, folders_per_merge: int = FOLDERS_PER_MERGE
     ):
         self.layout = layout
+        self.folder = Folder(spark, f"{folder}/{layout.name}")
         self._spark = spark
-        self._folder = Folder(spark, f"{folder}/{layout.name}")
         self._folders_per_merge = folders_per_merge
-        self._schema = StructType.fromDDL(f"{layout.schema}, {_BATCH} BIGINT")
-        self._key = [name for name in self._schema.names if name not in (*layout.merge, _BATCH)]
+        self._schema = StructType.fromDDL(f"{layout.schema}, {_VERSION} BIGINT")
+        self._file_schema = f"{layout.schema}, {_VERSION} BIGINT, {_SLOT} BIGINT"
+        self._key = [name for name in self._schema.names if name not in (*layout.merge, _VERSION)]
         self._complete: set[str] = set()
-        self._written_here: set[str] = set()
+
+    def exists(self) -> bool:
+        return bool(self._parts())
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its starting rows. A table that already has content is left alone."""
-        if not self._parts():
+        if not self.exists():
             self.upsert(rows, _SEED_BATCH)
 
     def next_batch_id(self) -> int:
         """A number for the next batch, for writers that have no numbering of their own."""
-        return max((part.last for part in self._parts()), default=_SEED_BATCH) + 1
+        return max((part.last // _VERSIONS_PER_BATCH for part in self._parts()), default=_SEED_BATCH) + 1
 
     def upsert(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge ``rows`` into the table. Returns False, without reading them, if the batch is in it."""
-        parts = self._parts()
-        if parts and batch_id < parts[-1].last:
-            raise ValueError(
-                f"{self._folder.path} already holds batch {parts[-1].last} and cannot take batch {batch_id}; "
-                "keep a job's tables together with the progress they were written with"
-            )
-        if parts and batch_id == parts[-1].last:
+        parts, version = self._parts(), batch_id * _VERSIONS_PER_BATCH
+        if parts and version <= parts[-1].last:
+            newest = parts[-1].last // _VERSIONS_PER_BATCH
+            if batch_id < newest:
+                raise ValueError(
+                    f"{self.folder.path} already holds batch {newest} and cannot take batch {batch_id}; "
+                    "keep a job's tables together with the progress they were written with"
+                )
             return False
         self._compact(parts)
-        self._write(rows.withColumn(_BATCH, F.lit(batch_id)), batch_id, batch_id, level=0)
+        self._write(rows.withColumn(_VERSION, F.lit(version)), version, version, level=0)
         return True
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The merged table, optionally as it stood before the batch in progress."""
-        return self._merged(self._rows(self._parts(before))).drop(_BATCH)
+    def amend(self, rows: DataFrame) -> None:
+        """Merge in ``rows`` between two batches. They are newer than the last one, even if that is replayed."""
+        version = self._next_version()
+        self._write(rows.withColumn(_VERSION, F.lit(version)), version, version, level=0)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Between two batches, make ``rows`` the whole content of a table that has no merge rules.
+
+        Rows that the newest batch brought still count as its own. Replaced folders that an earlier run wrote
+        are no longer read, but stay on disk.
+        """
+        seed, key = _SEED_BATCH * _VERSIONS_PER_BATCH, list(self.layout.found_by)
+        newest = self._rows_of(max(self.next_batch_id() - 1, 0)).select(*key, _VERSION)
+        rows = rows.join(newest, key, "left").withColumn(_VERSION, F.coalesce(_VERSION, F.lit(seed)))
+        written = self._write(rows, seed, self._next_version(), level=0)
+        if left := self._remove_all_but([written]):
+            _log.warning("%s no longer uses %s; delete them to complete an erasure", self.folder.path, left)
+
+    def read(self, before: int | None = None, periods: Collection[str] | None = None) -> DataFrame:
+        """The merged table, optionally as it stood before the batch in progress, or only in some periods."""
+        rows = self._rows(self._parts(before), periods).where(_is_before(before))
+        return self._merged(rows if periods is None else rows.where(self._period().isin(*periods))).drop(_VERSION)
 
     def written_in(self, batch_id: int) -> DataFrame:
         """The rows that the newest batch brought."""
-        return self._rows_of(batch_id).drop(_BATCH)
+        return self._rows_of(batch_id).drop(_VERSION, _SLOT)
+
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The distinct periods that ``rows`` are filed under."""
+        return [period for (period,) in rows.select(self._period()).distinct().collect()]
 
-    def lookup(self, keys: DataFrame, before: int | None = None, days: DataFrame | None = None) -> DataFrame:
-        """The merged rows that match ``keys`` in all of its columns.
+    def lookup(self, keys: DataFrame, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The merged rows that match ``keys`` in all of its columns, and whose key satisfies ``where``.
 
-        Only the files of ``days`` (one column) are read; by default these are the dates of ``keys``.
+        If ``keys`` do not determine their period, they name each one to search in a column ``period``.
         """
-        return self._merged(self._matching(keys, self._parts(before), days)).drop(_BATCH)
+        parts, columns = self._parts(before), [name for name in keys.columns if name != _PERIOD]
+        if not parts:
+            return self.read(before)
+        periods, is_wanted = self._places_of(keys)
+        is_wanted &= _is_before(before) & (F.lit(True) if where is None else where)
+        keys = keys.select(*columns)
+        plain = self._rows([part for part in parts if not part.buckets], periods)
+        found = [plain.where(is_wanted).join(keys, columns, "left_semi")]
+        for buckets in {part.buckets for part in parts} - {0}:
+            names = ",".join(part.name for part in parts if part.buckets == buckets)
+            path = f"{self.folder.path}/{{{names}}}"
+            rows = read_bucketed(self._spark, path, self._file_schema, self.layout.found_by, buckets)
+            # The keys go to the buckets, which stream past them without being shuffled or sorted.
+            dealt = keys.repartition(buckets, *self.layout.found_by).distinct()
+            found.append(rows.where(is_wanted).join(dealt.hint("shuffle_hash"), columns))
+        return self._merged(reduce(DataFrame.unionByName, found)).drop(_VERSION)
+
+    def _places_of(self, keys: DataFrame) -> tuple[list[str], Column]:
+        """The periods that ``keys`` lie in, and a condition that holds for their rows and lets Parquet skip others."""
+        period = F.col(_PERIOD).cast("string") if _PERIOD in keys.columns else self._period()
+        slots = keys.select(period.alias(_PERIOD), self._slot(period).alias(_SLOT))
+        sizes = slots.groupBy(_PERIOD, F.shiftright(_SLOT, 32)).count().collect()
+        sparse, conditions, budget = [], [], MAX_POINT_LOOKUPS
+        for name, prefix, count in sorted(sizes, key=lambda size: size["count"]):
+            budget -= count
+            if budget >= 0:
+                sparse.append(name)
+            else:
+                conditions.append(f"{_SLOT} >= {prefix << 32}L AND {_SLOT} <= {(prefix + 1 << 32) - 1}L")
+        hashes = sorted({row.slot for row in slots.where(F.col(_PERIOD).isin(sparse)).collect()}) if sparse else []
+        for start in range(0, len(hashes), _HASHES_PER_LIST):
+            conditions.append(f"{_SLOT} IN ({', '.join(map(str, hashes[start : start + _HASHES_PER_LIST]))})")
+        return [size.period for size in sizes], F.expr(_any_of(conditions))
 
-    def before_and_after(self, columns: Sequence[str], batch_id: int) -> DataFrame:
-        """Both states of the rows that share ``columns`` with a row of the newest batch.
+    def _period(self) -> Column:
+        return F.expr(self.layout.period or "''").cast("string")
 
-        Rows as they were have ``weight`` -1 and rows as they are have +1, so the weighted sum of any
-        measure is the amount by which the batch has changed it.
-        """
-        newest = self._rows_of(batch_id)
-        earlier = self._matching(newest.select(*columns), self._parts(before=batch_id))
-        rows = newest.withColumn("weight", F.lit(1)).unionByName(
-            earlier.withColumn("weight", F.explode(F.lit([-1, 1])))
-        )
-        # One shuffle serves this merge and any later aggregation whose key includes the columns.
-        return self._merged(rows.repartition(*columns), "weight").drop(_BATCH)
+    def _slot(self, period: Column) -> Column:
+        """What rows are sorted by: 32 bits of a hash of the period, then 32 of a hash of ``found_by``."""
+        key_hash = F.shiftrightunsigned(F.xxhash64(F.lit(0), *self.layout.found_by), 32)
+        return F.shiftleft(F.hash(period).cast("long"), 32) + key_hash
 
     def _parts(self, before: int | None = None) -> list[_Part]:
-        """The complete folders, oldest first, without those that a merged folder has replaced."""
-        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
+        """The complete folders, oldest first, without those that a later folder has replaced."""
+        matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
         found = [_Part(match[0], *map(int, match.groups())) for match in matches]
         parts: list[_Part] = []
         for part in sorted(found, key=lambda part: (part.first, -part.last)):
             if (not parts or part.first > parts[-1].last) and self._is_complete(part):
                 parts.append(part)
-        return [part for part in parts if before is None or part.last < before]
+        return [part for part in parts if before is None or part.first < before * _VERSIONS_PER_BATCH]
+
+    def _next_version(self) -> int:
+        return max((part.last + 1 for part in self._parts()), default=_SEED_BATCH * _VERSIONS_PER_BATCH)
 
     def _is_complete(self, part: _Part) -> bool:
-        if part.name not in self._complete and (self._folder / part.name).is_complete():
+        if part.name not in self._complete and (self.folder / part.name).is_complete():
             self._complete.add(part.name)
         return part.name in self._complete
 
     def _is_divided(self, level: int) -> bool:
-        return level > 0 and self.layout.day is not None
-
-    def _matching(self, keys: DataFrame, parts: list[_Part], days: DataFrame | None = None) -> DataFrame:
-        day_folders = None
-        if any(self._is_divided(part.level) for part in parts):
-            days = keys.selectExpr(self.layout.day) if days is None else days
-            day_folders = {f"{_DAY}={day}" for (day,) in days.distinct().collect()}
-        return self._rows(parts, day_folders).join(keys, keys.columns, "left_semi")
+        return level > 0 and self.layout.period is not None
 
     def _rows_of(self, batch_id: int) -> DataFrame:
-        return self._rows([part for part in self._parts() if part.first == batch_id])
+        version = batch_id * _VERSIONS_PER_BATCH
+        parts = [part for part in self._parts() if part.first <= version <= part.last]
+        return self._rows(parts).where(F.col(_VERSION) == version)
 
-    def _rows(self, parts: list[_Part], day_folders: set[str] | None = None) -> DataFrame:
-        names = []
+    def _rows(self, parts: list[_Part], periods: Collection[str] | None = None) -> DataFrame:
+        names, wanted = [], {f"{_PERIOD}={period}" for period in periods or ()}
         for part in parts:
-            if day_folders is not None and self._is_divided(part.level):
-                present = (self._folder / part.name).names()
-                names += [f"{part.name}/{day}" for day in present if day in day_folders]
+            if periods is not None and self._is_divided(part.level):
+                names += [f"{part.name}/{name}" for name in (self.folder / part.name).names() if name in wanted]
             else:
                 names.append(part.name)
         if not names:
             columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema]
-            return self._spark.range(0).limit(0).selectExpr(*columns)
-        paths = [f"{self._folder.path}/{name}" for name in names]
-        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+            return self._spark.range(0).limit(0).selectExpr(*columns, f"id AS {_SLOT}")
+        paths = [f"{self.folder.path}/{name}" for name in names]
+        return self._spark.read.schema(self._file_schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _merged(self, rows: DataFrame, *extra_key: str) -> DataFrame:
-        if not self.layout.merge:
-            return rows
-        values = [rule(name).alias(name) for name, rule in self.layout.merge.items()]
-        merged = rows.groupBy(*self._key, *extra_key).agg(*values, F.max(_BATCH).alias(_BATCH))
-        return merged.select(*self._schema.names, *extra_key)
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if self.layout.merge:
+            values = [rule(name).alias(name) for name, rule in self.layout.merge.items()]
+            rows = rows.groupBy(*self._key).agg(*values, F.max(_VERSION).alias(_VERSION))
+        return rows.select(*self._schema.names)
 
     def _write(self, rows: DataFrame, first: int, last: int, level: int) -> _Part:
-        part = _Part(f"batches_{first}_to_{last}_level_{level}_{uuid.uuid4().hex[:8]}", first, last, level)
+        layout, is_large = self.layout, level > 0 or first < 0
+        buckets = bucket_count(self._spark) if is_large and layout.found_by and not layout.period else 0
+        name = f"versions_{first}_to_{last}_level_{level}_buckets_{buckets}_{uuid.uuid4().hex[:8]}"
+        path, options = f"{self.folder.path}/{name}", MARK_COMPLETE | (_SMALL_PAGES if layout.found_by else {})
         rows = rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schema])
+        rows, divisions = rows.withColumn(_SLOT, self._slot(self._period())), []
         if self._is_divided(level):
-            writer = rows.withColumn(_DAY, F.expr(self.layout.day)).hint("rebalance", _DAY).write
-            writer = writer.partitionBy(_DAY)
+            rows, divisions = rows.withColumn(_PERIOD, self._period()), [_PERIOD]
+        if buckets:
+            rows = rows.repartition(buckets, *layout.found_by)
+            write_bucketed(rows, path, layout.found_by, buckets, _SLOT, **options)
         else:
-            writer = rows.write
-        writer.options(**MARK_COMPLETE).parquet(f"{self._folder.path}/{part.name}")
-        self._written_here.add(part.name)
-        return part
+            if divisions or layout.found_by:
+                # A file gets whole ranges of slots, so a key is sought on one page and not on one of each file.
+                stretch = F.shiftright(_SLOT, 32 - shuffle_partitions(self._spark).bit_length())
+                rows = rows.withColumn("stretch", stretch).hint("rebalance", "stretch").drop("stretch")
+                rows = rows.sortWithinPartitions(*divisions, F.shiftright(_SLOT, 32), *layout.kept_apart, _SLOT)
+            rows.write.options(**options).parquet(path, partitionBy=divisions)
+        _written_here.add(path)
+        return _Part(name, first, last, level, buckets)
 
     def _compact(self, parts: list[_Part]) -> None:
         """Merge the newest folders while enough of them share a level.
 
-        Replaced folders stay until the next merge, so that readers in flight can finish. They are removed
-        then only if this run wrote them; readers skip the others.
+        Replaced folders stay until the next merge, so that readers in flight can finish.
         """
-        size, in_use = self._folders_per_merge, {part.name for part in parts}
-        if self.layout.day is None:
-            # The starting rows can dwarf all batches, and with no dates to divide by they gain nothing.
-            parts = [part for part in parts if part.last != _SEED_BATCH]
+        size, in_use = self._folders_per_merge, parts
+        if self.layout.period is None:
+            # The starting rows can dwarf all batches, and with no periods to divide by they gain nothing.
+            parts = [part for part in parts if part.first >= 0]
 
         def is_due() -> bool:
             return len(parts) >= size and parts[-size].level == parts[-1].level
 
         if is_due():
-            for name in self._written_here - in_use:
-                (self._folder / name).remove()
-                self._written_here.discard(name)
-                self._complete.discard(name)
+            self._remove_all_but(in_use)
         while is_due():
-            small = parts[-size:]
-            rows = self._merged(self._rows(small))
-            parts = [*parts[:-size], self._write(rows, small[0].first, small[-1].last, small[0].level + 1)]
+            small = [part for part in parts if part.level == parts[-1].level]
+            merged = self._write(self._merged(self._rows(small)), small[0].first, small[-1].last, small[0].level + 1)
+            parts = [*parts[: -len(small)], merged]
+
+    def _remove_all_but(self, in_use: list[_Part]) -> list[str]:
+        """Remove the other folders that this run wrote, and return the names of those that it did not."""
+        left = []
+        for name in sorted(set(filter(_PART_NAME.fullmatch, self.folder.names())) - {part.name for part in in_use}):
+            if (path := f"{self.folder.path}/{name}") in _written_here:
+                (self.folder / name).remove()
+                _written_here.discard(path)
+                self._complete.discard(name)
+            else:
+                left.append(name)
+        return left
+
+
+def _is_before(batch_id: int | None) -> Column:
+    return F.lit(True) if batch_id is None else F.col(_VERSION) < batch_id * _VERSIONS_PER_BATCH
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """SQL for their disjunction as a balanced tree, because Spark and Parquet walk it recursively."""
+    if len(conditions) <= 1:
+        return "".join(conditions) or "false"
+    return f"({_any_of(conditions[::2])}) OR ({_any_of(conditions[1::2])})"

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passerby.functions.times import date_of
 from passerby.keys import ARRIVAL_ORDER
 from passerby.session import shuffle_partitions
 from passerby.sources.tables import SCHEMAS
@@ -13,6 +14,8 @@ from passerby.storage import MARK_COMPLETE, Folder
 
 _BATCH_BYTES_PER_PARTITION = 64 * 2**20
 _MIN_FILE_LINES = 20_000
+# Spark would skip files a week older than the newest, and copies often keep their modification time.
+_ANY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 def backlog_batch_bytes(spark: SparkSession) -> int:
@@ -26,25 +29,20 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """Stream the feed files that appear under ``path``.
+    """Stream the feed files that appear under ``path``, however old they are.
 
-    Without a size limit a batch takes all new files, so folders that land in arrival order stay in order.
+    Without a size limit a batch takes all new files; with one it takes them in the order they were written.
     """
-    reader = spark.readStream.schema(SCHEMAS["feed_lines"]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS["feed_lines"]).options(**_ANY_FILE)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)
 
 
 def stream_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Stream each ``line`` of the UTF-8 files under ``path``. CR, LF and CRLF all end a line.
-
-    Files are taken however old they are, because copies often keep their original modification time.
-    """
-    reader = spark.readStream.schema("line STRING").options(
-        recursiveFileLookup=True, maxBytesPerTrigger=backlog_batch_bytes(spark), maxFileAge="36500d"
-    )
-    return reader.text(path)
+    """Stream each ``line`` of the UTF-8 files under ``path``, however old. CR, LF and CRLF all end a line."""
+    reader = spark.readStream.schema("line STRING").options(**_ANY_FILE)
+    return reader.option("maxBytesPerTrigger", backlog_batch_bytes(spark)).text(path)
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -62,31 +60,53 @@ def replay(recorded: DataFrame, folder: str, slices: int) -> Iterator[DataFrame]
     """Play a recorded feed back in arrival order, whatever order its rows are stored in.
 
     Each step delivers one more slice to an inbox in ``folder`` and yields the inbox as a stream, which the
-    caller must read to its end before the next step. An interrupted replay resumes from the same folder.
+    caller must read to its end before the next step. Run again on the same folder, it delivers what an
+    interrupted replay left, and then every line whose ``line_id`` it has not delivered yet.
     """
-    root = Folder(recorded.sparkSession, folder)
+    spark = recorded.sparkSession
+    root = Folder(spark, folder)
     inbox = root / "inbox"
     inbox.create()
-    stream = stream_feed(recorded.sparkSession, inbox.path)
-    complete = [root / name for name in root.names() if (root / name).is_complete()]
-    waiting = complete[0] if complete else _write_slices(recorded, root / uuid.uuid4().hex, slices)
-    outstanding = [name for name in waiting.names() if name.startswith("slice=")]
-    for name in outstanding:
-        (waiting / name).move_to(inbox / name)
+    stream = stream_feed(spark, inbox.path)
+
+    def deliveries() -> Iterator[DataFrame]:
+        for cut in filter(lambda name: (root / name).is_complete(), root.names()):
+            for name in filter(lambda name: name.startswith("slice="), (root / cut).names()):
+                (root / cut / name).move_to(inbox / f"{cut}-{name.removeprefix('slice=')}")
+                yield stream
+
+    if inbox.names():
+        # The newest slice may have been delivered but not read.
         yield stream
-    if not outstanding:
+    yield from deliveries()
+    lines = total = recorded.count()
+    if inbox.names():
+        recorded = undelivered(recorded, read_feed(spark, inbox.path))
+        lines = recorded.count()
+    if lines:
+        _write_slices(recorded, lines, root / uuid.uuid4().hex, -(-slices * lines // total))
+        yield from deliveries()
+    elif not inbox.names():
         yield stream
 
 
-def _write_slices(recorded: DataFrame, target: Folder, slices: int) -> Folder:
+def undelivered(recorded: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The lines of ``recorded`` whose ``line_id`` is not in ``delivered``. Only dates that differ are joined."""
+    day = date_of("received_at")
+
+    def contents(lines: DataFrame) -> set:
+        return set(lines.groupBy(day).agg(F.count("*"), F.bit_xor(F.xxhash64("line_id"))).collect())
+
+    differs = day.isin([content[0] for content in contents(recorded) - contents(delivered)])
+    return recorded.where(differs).join(delivered.where(differs), "line_id", "left_anti")
+
+
+def _write_slices(recorded: DataFrame, lines: int, target: Folder, slices: int) -> None:
     """Cut the feed into consecutive slices of equal size with one range shuffle."""
-    worthwhile_files = recorded.count() // slices // _MIN_FILE_LINES
-    files = max(1, min(worthwhile_files, shuffle_partitions(recorded.sparkSession)))
-    (
-        recorded.repartitionByRange(slices * files, *ARRIVAL_ORDER)
-        .withColumn("slice", F.expr(f"lpad(spark_partition_id() DIV {files}, 9, '0')"))
-        .write.partitionBy("slice")
-        .options(**MARK_COMPLETE)
-        .parquet(target.path)
-    )
-    return target
+    number = "0"
+    if slices > 1:
+        files = max(1, min(lines // slices // _MIN_FILE_LINES, shuffle_partitions(recorded.sparkSession)))
+        recorded = recorded.repartitionByRange(slices * files, *ARRIVAL_ORDER)
+        number = f"spark_partition_id() DIV {files}"
+    writer = recorded.withColumn("slice", F.expr(f"lpad({number}, 9, '0')")).write
+    writer.options(**MARK_COMPLETE).parquet(target.path, partitionBy="slice")

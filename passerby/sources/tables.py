@@ -5,6 +5,9 @@ feed or an archive divided by date.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from passerby.functions.times import DateRange
 
 SCHEMAS = {
     # Raw sensor lines with the receiver's arrival time and unique number.
@@ -45,5 +48,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name), recursiveFileLookup=True)
 
 
+def read_sightings(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:
+    """The sightings of some dates. Of files that have a column ``seen_date``, only the matching pages are read."""
+    reader = spark.read.schema(f"{SCHEMAS['sightings']}, seen_date DATE")
+    rows = reader.parquet(table_path(data_dir, "sightings"), recursiveFileLookup=True)
+    return rows.where((F.isnull("seen_date") | dates.holds("seen_date")) & dates.holds("seen_at")).drop("seen_date")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from passerby.functions.times import DAY
+from passerby.keys import PAIR
 from passerby.operators.lines import arrival, parse_lines, usable_lines
 from passerby.sinks.upsert import Layout
 from passerby.sources.feed import read_feed
 from passerby.sources.tables import SCHEMAS, table_path
-from passerby.storage import Folder, cached
+from passerby.storage import Folder
 from passerby.streaming.job import BatchwiseJob, FeedJob
+from passerby.streaming.memory import RememberingJob, lifetime, memory_layout
 
 _LOADED_SCHEMA = (
     f"{SCHEMAS['sightings']}, visit_hour STRING, line STRING, reason STRING, "
@@ -20,7 +23,10 @@ _LOADED_SCHEMA = (
 DISTINCT_LINES = Layout(
     "distinct_lines",
     f"{SCHEMAS['feed_lines']}, sensor_mac STRING, device_mac STRING, seen_at TIMESTAMP_NTZ",
-    day="DATE(seen_at)",
+    period="DATE(seen_at)",
+)
+LINE_DIGESTS = memory_layout(
+    "line_digests", "digest BINARY, visit_date STRING, visit_hour STRING", "concat(visit_date, 'T', visit_hour)"
 )
 
 
@@ -76,7 +82,8 @@ class LandingJob(BatchwiseJob):
         position = row_in_partition * batch.rdd.getNumPartitions() + F.spark_partition_id()
         pending = Folder(self.spark, self.path(f"pending/{uuid.uuid4().hex}"))
         numbered = batch.select((position + self._last_id + 1).alias("line_id"), "received_at", "line")
-        numbered.write.parquet(pending.path)
+        # One file keeps a connection's lines in order wherever a reader cuts a backlog into batches.
+        numbered.repartition(1).write.parquet(pending.path)
         last_id = read_feed(self.spark, pending.path).agg(F.max("line_id")).first()[0]
         if last_id is None:
             pending.remove()
@@ -88,21 +95,22 @@ class LandingJob(BatchwiseJob):
         return read_feed(self.spark, self.feed_path)
 
 
-class DistinctLinesJob(BatchwiseJob):
-    """Passes on the first copy of each usable line, however long after it the other copies come.
-
-    Copies bear the same time, so a batch is compared only with the lines kept for the dates it bears.
-    """
+class DistinctLinesJob(RememberingJob):
+    """Passes on the first copy of each usable line, however long after it the other copies come."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
+        super().__init__(spark, output_dir, LINE_DIGESTS, [DAY])
         self._kept = self.table(DISTINCT_LINES)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        first_copies = batch.groupBy("line").agg(F.min(arrival()).alias("first")).select("line", "first.*")
-        with cached(usable_lines(first_copies)) as lines:
-            resent = self._kept.lookup(lines.select("line", "seen_at"), before=batch_id)
-            self._kept.upsert(lines.join(resent, "line", "left_anti"), batch_id)
+    def parse(self, feed: DataFrame) -> DataFrame:
+        return usable_lines(feed).withColumn("digest", F.unhex(F.sha2("line", 256)))
+
+    def keyed(self, lines: DataFrame) -> DataFrame:
+        return lines.select(*LINE_DIGESTS.found_by, "seen_at", *lifetime(DAY))
+
+    def process(self, lines: DataFrame, arrived: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        first_copies = lines.groupBy("digest").agg(F.min(arrival("line", *PAIR, "seen_at")).alias("first"))
+        self._kept.upsert(first_copies.join(earlier, "digest", "left_anti").select("first.*"), batch_id)
 
     def result(self) -> DataFrame:
         return self._kept.read()

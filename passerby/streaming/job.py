@@ -2,16 +2,16 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from passerby.functions.times import MICROSECOND
+from passerby.functions.times import MICROSECOND, DateRange
 from passerby.session import default_settings
-from passerby.sinks.upsert import FOLDERS_PER_MERGE, Layout, UpsertTable
+from passerby.sinks.upsert import FOLDERS_PER_MERGE, POINT_LOOKUPS, Layout, UpsertTable
 from passerby.sources.feed import backlog_batch_bytes, read_feed, replay, stream_feed
 from passerby.storage import Folder
 
@@ -26,7 +26,7 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# For jobs that emit nothing when only the watermark moves; the next batch with lines frees their state.
+# For runs that end by themselves and emit nothing when the watermark moves; the next run frees their state.
 SKIP_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 # Merges session windows before the shuffle, so that a hot key does not send all its lines to one task.
@@ -92,21 +92,28 @@ class FeedJob(ABC):
         await_all(self.start(feed, interval=None))
         return self
 
-    def run_recorded(self, path: str, batches: int = 1) -> Self:
+    def run_recorded(self, path: str, batches: int = 1, arrivals: DateRange = DateRange()) -> Self:
         """Stream the recorded feed at ``path``, whose rows may be stored in any order, through the job.
 
-        The feed is sorted by arrival and cut up if several ``batches`` are asked for, or if the job needs
-        that order and the feed is too large for one batch. A resumed run goes on the way it began.
+        Every run takes all lines that earlier runs have not, in batches of bounded size. They are sorted into a
+        folder of the job if it needs their order, or if several ``batches`` or only some dates of ``arrivals``
+        are asked for. A job that began on that folder, or on the files themselves, goes on that way.
         """
         limit = backlog_batch_bytes(self.spark)
-        if self.needs_arrival_order:
-            batches = max(batches, math.ceil(Folder(self.spark, path).size() / limit))
-        slices, progress = (Folder(self.spark, self.path(name)) for name in ("replay", "progress"))
-        if slices.exists() or (batches > 1 and not progress.exists()):
-            for feed in replay(read_feed(self.spark, path), slices.path, batches):
+        is_new = not Folder(self.spark, self.path("progress")).exists()
+        if self.has_replayed() or is_new and (self.needs_arrival_order or batches > 1 or arrivals != DateRange()):
+            slices = max(batches, math.ceil(Folder(self.spark, path).size() / limit))
+            lines = read_feed(self.spark, path).where(arrivals.holds("received_at"))
+            for feed in replay(lines, self.path("replay"), slices):
                 self.catch_up(feed)
             return self
-        return self.catch_up(stream_feed(self.spark, path, None if self.needs_arrival_order else limit))
+        if arrivals != DateRange():
+            raise ValueError(f"the job in {self.output_dir} takes whole files, so it cannot choose dates")
+        return self.catch_up(stream_feed(self.spark, path, limit))
+
+    def has_replayed(self) -> bool:
+        """True if the job has read a sorted copy of a feed. It would count that feed's own files a second time."""
+        return Folder(self.spark, self.path("replay")).exists()
 
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
@@ -114,6 +121,15 @@ class FeedJob(ABC):
     def table(self, layout: Layout) -> UpsertTable:
         return UpsertTable(self.spark, self.output_dir, layout, self.folders_per_merge)
 
+    def batch_writer(self, rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """Hand each batch of a stream to ``process``, under the settings that make its lookups cheap."""
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with default_settings(self.spark, POINT_LOOKUPS), default_settings(batch.sparkSession, POINT_LOOKUPS):
+                process(batch, batch_id)
+
+        return rows.writeStream.foreachBatch(apply)
+
     def file_writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append a stream to a Parquet table of the job, each row exactly once."""
         return rows.writeStream.format("parquet").option("path", self.path(name))
@@ -127,4 +143,4 @@ class BatchwiseJob(FeedJob):
         """Apply one batch of the feed. Applying the newest batch again changes nothing."""
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"main": feed.writeStream.foreachBatch(self.process)}
+        return {"main": self.batch_writer(feed, self.process)}

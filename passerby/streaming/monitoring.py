@@ -20,7 +20,8 @@ SENSOR_LOAD = Layout(
     "sensor_load",
     "batch_start TIMESTAMP_NTZ, sensor_mac STRING, lines BIGINT, delayed_lines BIGINT",
     merge={"lines": F.sum, "delayed_lines": F.sum},
-    day="DATE(batch_start)",
+    period="concat(DATE(batch_start), 'T', hour(batch_start))",
+    found_by=["batch_start"],
 )
 _HEALTH_MEASURES = {
     "total_lines": "sum(lines)",
@@ -33,7 +34,7 @@ FEED_HEALTH = Layout(
     "feed_health",
     ", ".join(["batch_start TIMESTAMP_NTZ", *[f"{name} BIGINT" for name in _HEALTH_MEASURES]]),
     merge=dict.fromkeys(_HEALTH_MEASURES, F.max),
-    day="DATE(batch_start)",
+    period="DATE(batch_start)",
 )
 LAST_HEARD = Layout("last_heard", "sensor_mac STRING, ended_at TIMESTAMP_NTZ", merge={"ended_at": F.max})
 SILENCES = Layout(
@@ -41,7 +42,7 @@ SILENCES = Layout(
     "sensor_mac STRING, silent_from TIMESTAMP_NTZ, silent_until TIMESTAMP_NTZ, silent_minutes BIGINT",
     merge={"silent_until": F.max, "silent_minutes": F.max},
 )
-CLOSED_HOURS = Layout("closed_hours", SCHEMAS["stored_hour_visits"], day="visit_date")
+CLOSED_HOURS = Layout("closed_hours", SCHEMAS["stored_hour_visits"], period="visit_date")
 
 
 class FeedHealthJob(BatchwiseJob):

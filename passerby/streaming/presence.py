@@ -2,59 +2,64 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passerby.functions.times import DAY, minutes_between, seconds_between
+from passerby.functions.times import HOUR, minutes_between, seconds_between, slot_start
 from passerby.keys import PAIR, SENSOR_DAY, SITE_DEVICE
 from passerby.operators.lines import usable_lines
 from passerby.operators.visitors import with_site
 from passerby.operators.visits import VISIT_GAP, join_spans, spans
 from passerby.operators.windows import with_previous
+from passerby.sinks.files import replace_partitions
 from passerby.sinks.upsert import Layout
-from passerby.storage import cached
+from passerby.sources.tables import table_path
+from passerby.storage import Folder, cached
 from passerby.streaming.job import BatchwiseJob, duration_text
+from passerby.streaming.memory import RememberingJob, lifetime, memory_layout
 
+_HOUR_OF = "concat(DATE({0}), 'T', hour({0}))"
 _SITE_WINDOW = ["site_id", "window_start"]
 _STAY = [*PAIR, "started_at", "ended_at"]
 
-WINDOW_DEVICES = Layout(
-    "window_devices",
-    "site_id BIGINT, window_start TIMESTAMP_NTZ, device_mac STRING, sightings BIGINT",
-    merge={"sightings": F.sum},
-    day="DATE(window_start)",
+WINDOW_DEVICES = memory_layout(
+    "window_devices", "site_id BIGINT, window_start TIMESTAMP_NTZ, device_mac STRING", _HOUR_OF.format("window_start")
 )
 WINDOWS = Layout(
     "presence_windows",
     "site_id BIGINT, window_start TIMESTAMP_NTZ, total_sightings BIGINT, devices BIGINT",
     merge={"total_sightings": F.sum, "devices": F.sum},
-    day="DATE(window_start)",
+    period="DATE(window_start)",
 )
-# A stay is filed under the date it starts on. The rare ones longer than a day are filed together.
+# A stay is filed under the hour it ends in. The rare ones longer than this are filed together.
+_LONG_STAY_HOURS = 6
 _LONG_STAYS = "long"
 STAYS = Layout(
     "stays",
     "sensor_mac STRING, device_mac STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, "
     "sightings BIGINT",
     merge={"sightings": F.sum},
-    day=f"IF(ended_at - started_at > INTERVAL 1 DAY, '{_LONG_STAYS}', STRING(DATE(started_at)))",
+    period=f"IF(ended_at - started_at > INTERVAL {_LONG_STAY_HOURS} HOURS, "
+    f"'{_LONG_STAYS}', {_HOUR_OF.format('ended_at')})",
+    found_by=PAIR,
 )
 PASSAGES = Layout(
     "passages",
     "line_id BIGINT, site_id BIGINT, device_mac STRING, seen_at TIMESTAMP_NTZ, zone STRING, batch BIGINT",
-    day="DATE(seen_at)",
+    period=_HOUR_OF.format("seen_at"),
+    found_by=SITE_DEVICE,
 )
 CHECKOUTS = Layout(
     "checkouts",
     "line_id BIGINT, site_id BIGINT, device_mac STRING, checkout_at TIMESTAMP_NTZ, entered_at TIMESTAMP_NTZ",
     merge={"entered_at": F.max},
-    day="DATE(checkout_at)",
+    period="DATE(checkout_at)",
 )
 DAY_SKETCHES = Layout(
     "day_sketches",
     "sensor_mac STRING, visit_date STRING, total_sightings BIGINT, devices BINARY",
     merge={"total_sightings": F.sum, "devices": F.hll_union_agg},
-    day="visit_date",
+    period="visit_date",
 )
 
 # 2**13 HyperLogLog registers: at most 8 KB per sensor and date, with a standard error of 1.2%.
@@ -62,7 +67,7 @@ _LOG_REGISTERS = 13
 _CHECKOUT_SALTS = 64
 
 
-class LivePresenceJob(BatchwiseJob):
+class LivePresenceJob(RememberingJob):
     """Sightings and exact distinct devices per site in sliding windows."""
 
     needs_arrival_order = False
@@ -75,24 +80,23 @@ class LivePresenceJob(BatchwiseJob):
         length: timedelta = timedelta(minutes=10),
         step: timedelta = timedelta(minutes=5),
     ):
-        super().__init__(spark, output_dir)
+        super().__init__(spark, output_dir, WINDOW_DEVICES, [HOUR])
         self._sensors = sensors
         self._window = F.window("seen_at", duration_text(length), duration_text(step))
-        self._devices = self.table(WINDOW_DEVICES)
         self._windows = self.table(WINDOWS)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        present = (
-            with_site(usable_lines(batch), self._sensors)
-            .select(*SITE_DEVICE, self._window["start"].alias("window_start"))
-            .groupBy(*_SITE_WINDOW, "device_mac")
-            .agg(F.count("*").alias("sightings"))
-        )
-        self._devices.upsert(present, batch_id)
+    def parse(self, feed: DataFrame) -> DataFrame:
+        return with_site(usable_lines(feed), self._sensors).select(*SITE_DEVICE, "seen_at")
+
+    def keyed(self, lines: DataFrame) -> DataFrame:
+        return lines.select("*", self._window["start"].alias("window_start"), *lifetime(HOUR))
+
+    def process(self, lines: DataFrame, arrived: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        key = [*_SITE_WINDOW, "device_mac"]
         growth = (
-            self._devices.before_and_after([*_SITE_WINDOW, "device_mac"], batch_id)
+            arrived.join(earlier.selectExpr(*key, "true AS counted").distinct(), key, "left")
             .groupBy(*_SITE_WINDOW)
-            .agg(F.expr("sum(weight * sightings) AS total_sightings"), F.sum("weight").alias("devices"))
+            .agg(F.sum("sightings").alias("total_sightings"), F.count_if(F.isnull("counted")).alias("devices"))
         )
         self._windows.upsert(growth, batch_id)
 
@@ -116,9 +120,9 @@ class StaysJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(spans(usable_lines(batch), PAIR, self._gap)) as arrived:
-            dates = _dates_around(arrived, "started_at", back=self._gap + DAY, ahead=2 * self._gap)
-            days = dates.union(self.spark.range(1).select(F.lit(_LONG_STAYS)))
-            near = self._stays.lookup(arrived.select(*PAIR), batch_id, days).where("sightings > 0")
+            hours = _hours_around("started_at", back=self._gap, ahead=2 * self._gap + _LONG_STAY_HOURS * HOUR)
+            places = arrived.select(*PAIR, F.explode(F.array_append(hours, _LONG_STAYS)).alias("period"))
+            near = self._stays.lookup(places, batch_id).where("sightings > 0")
             changes = (
                 join_spans(near.unionByName(arrived), PAIR, self._gap)
                 .unionByName(near.withColumn("sightings", -F.col("sightings")))
@@ -171,34 +175,46 @@ class EntranceToCheckoutJob(BatchwiseJob):
         return self._checkouts.read().withColumn("elapsed_s", seconds_between("entered_at", "checkout_at"))
 
     def _passages_around(self, batch_id: int) -> DataFrame:
-        """The passages of a batch, and the earlier ones of the same devices on the dates within reach."""
+        """The passages of a batch, and the earlier ones of the same devices in the hours within reach."""
         arrived = self._passages.written_in(batch_id)
-        days = _dates_around(arrived, "seen_at", self._reach, self._reach)
+        period = F.explode(_hours_around("seen_at", self._reach, self._reach)).alias("period")
         # Spark splits the passages of a busy device only if a shuffle comes before and after the lookup.
-        devices = arrived.select(*SITE_DEVICE).distinct().hint("rebalance")
-        return arrived.unionByName(self._passages.lookup(devices, batch_id, days).hint("rebalance"))
+        places = arrived.select(*SITE_DEVICE, period).distinct().hint("rebalance")
+        return arrived.unionByName(self._passages.lookup(places, batch_id).hint("rebalance"))
 
 
 class ApproximateDayVisitsJob(BatchwiseJob):
-    """Exact sightings and estimated unique devices per sensor and date, with no per-device state."""
+    """Exact sightings and estimated unique devices per sensor and date, with no per-device state.
+
+    They are published as the plain table ``approx_day_visits.parquet``, divided by date.
+    """
 
     needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self._sketches = self.table(DAY_SKETCHES)
+        self._published = Folder(spark, table_path(output_dir, "approx_day_visits"))
+        self._published.create()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sketch = F.hll_sketch_agg("device_mac", _LOG_REGISTERS).alias("devices")
         days = usable_lines(batch).groupBy(*SENSOR_DAY).agg(F.count("*").alias("total_sightings"), sketch)
         self._sketches.upsert(days, batch_id)
+        changed = self._sketches.read(periods=self._sketches.periods_of(self._sketches.written_in(batch_id)))
+        estimate = "least(hll_sketch_estimate(devices), total_sightings) AS approx_devices"
+        rows = changed.selectExpr(*SENSOR_DAY, "total_sightings", estimate)
+        replace_partitions(rows, self._published.path, "visit_date")
 
     def result(self) -> DataFrame:
-        estimate = "least(hll_sketch_estimate(devices), total_sightings) AS approx_devices"
-        return self._sketches.read().selectExpr(*SENSOR_DAY, "total_sightings", estimate)
+        schema = "sensor_mac STRING, visit_date STRING, total_sightings BIGINT, approx_devices BIGINT"
+        rows = self.spark.read.schema(schema).parquet(self._published.path)
+        return rows.select(*SENSOR_DAY, "total_sightings", "approx_devices")
 
 
-def _dates_around(rows: DataFrame, time: str, back: timedelta, ahead: timedelta) -> DataFrame:
-    """The dates, as text, from ``back`` before to ``ahead`` after the time of any row."""
-    first, last = (F.col(time) - back).cast("date"), (F.col(time) + ahead).cast("date")
-    return rows.select(F.explode(F.sequence(first, last).cast("array<string>")))
+def _hours_around(time: str, back: timedelta, ahead: timedelta) -> Column:
+    """The periods of the clock hours from ``back`` before a time to ``ahead`` after it."""
+    first = slot_start(F.col(time) - back, HOUR)
+    count = minutes_between(first, F.col(time) + ahead) / 60
+    starts = F.transform(F.sequence(F.lit(0), count.cast("int")), lambda step: first + F.lit(HOUR) * step)
+    return F.transform(starts, lambda start: F.concat_ws("T", start.cast("date"), F.hour(start)))

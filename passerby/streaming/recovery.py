@@ -3,8 +3,9 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from passerby.sinks.figures import NEW_OLD
 from passerby.sources.feed import replay
-from passerby.streaming.figures import NEW_OLD, FigureJob
+from passerby.streaming.figures import FigureJob
 
 
 class PlannedCrash(Exception):
@@ -34,5 +35,7 @@ def restart_drill(recorded: DataFrame, history: DataFrame, output_dir: str, cras
         except StreamingQueryException as error:
             if PlannedCrash.__name__ not in str(error):
                 raise
+        else:
+            raise RuntimeError("the drill proved nothing, because the job did not crash")
         job = new_job()
     return job

@@ -1,42 +1,71 @@
 """Registers each sensor-device pair the first time it arrives."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passerby.functions.times import date_text, time_text
-from passerby.keys import PAIR, device_first
+from passerby.keys import PAIR, VISITOR, device_first
 from passerby.operators.lines import arrival, usable_lines
 from passerby.operators.membership import PairFilter
-from passerby.sinks.upsert import Layout, UpsertTable
+from passerby.sinks.upsert import FOLDERS_PER_MERGE, Layout, UpsertTable
 from passerby.sources.tables import SCHEMAS
 from passerby.storage import cached
 from passerby.streaming.job import BatchwiseJob
 
-HISTORY = Layout("device_history", f"{SCHEMAS['device_history']}, inserted BOOLEAN")
+HISTORY = Layout("device_history", f"{SCHEMAS['device_history']}, inserted BOOLEAN", found_by=PAIR)
+# Digests of visitors who were counted as new, and whose entries the history has lost since.
+LAPSED = Layout("lapsed_newcomers", "digest STRING", found_by=["digest"])
 
 
 class PairRegistry:
-    """Insert-if-absent on a history table.
+    """Insert-if-absent on the copy of the history that a job keeps in ``folder``.
 
-    The pairs ``known`` at the start are given as a table or as a filter. A table is copied in once and
-    gives exact answers. A filter saves reading the old history in every batch, but the few new pairs that
-    it wrongly claims to know are never registered.
+    The copy is bucketed by pair. A small batch reads a few pages of it, and no batch shuffles it.
     """
 
-    def __init__(self, table: UpsertTable, known: DataFrame | PairFilter | None):
-        self.table = table
+    def __init__(self, spark: SparkSession, folder: str, folders_per_merge: int = FOLDERS_PER_MERGE):
+        self.table = UpsertTable(spark, folder, HISTORY, folders_per_merge)
+        self._lapsed = UpsertTable(spark, folder, LAPSED)
+        self._loads = self.table.folder / "loads"
+        self._filter: PairFilter | None = None
+
+    def load(self, known: DataFrame | PairFilter | None) -> None:
+        """At a job's start, take over the pairs that are ``known`` now. With None the copy stays as it is.
+
+        A table replaces the one that was loaded before, unless it is the same. Pairs that the job has registered
+        stay, but a table with the column ``inserted`` is taken for the job's own copy and replaces them too.
+        A filter is asked instead of a table; the few new pairs that it wrongly claims are never registered.
+        """
         self._filter = known if isinstance(known, PairFilter) else None
-        if isinstance(known, DataFrame):
-            table.seed(known.withColumn("inserted", F.lit(False)))
-
-    def register(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        """Insert the unknown pairs, dated by their least ``first_arrival``, and return the inserted rows."""
-        first_seen = F.min("first_arrival")["seen_at"].alias("seen_at")
-        pairs = arrivals.groupBy(*device_first(PAIR)).agg(first_seen)
-        if self._filter is not None:
-            pairs = self._filter.probe(pairs).where("NOT maybe_known")
-        with cached(pairs):
-            # Narrowing the history to the batch's pairs first lets Spark scan it without shuffling it.
+        if not isinstance(known, DataFrame):
+            return
+        content = "{}_{}".format(*known.agg(F.count("*"), F.bit_xor(F.xxhash64(*known.columns))).first())
+        loads = self._loads.names()
+        if loads and loads[-1].partition("_")[2] == content:
+            return
+        if "inserted" in known.columns:
+            self.revise(known)
+        else:
+            own = self.table.read().where("inserted")
+            self.table.replace(known.join(own, PAIR, "left_anti").withColumn("inserted", F.lit(False)).unionByName(own))
+        (self._loads / f"{len(loads):09d}_{content}").create()
+
+    def revise(self, history: DataFrame) -> None:
+        """While the job is stopped, replace its whole copy. Visitors that it counted as new stay new."""
+        if self.table.next_batch_id() > 0:
+            lost = _visitors(self.table.read().where("inserted")).subtract(_visitors(history.where("inserted")))
+            self._lapsed.amend(_with_digest(lost))
+        self.table.replace(history)
+
+    def register(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Insert the unknown pairs of usable ``lines``, dated by their first arrival, and return the new entries."""
+        pairs = lines.groupBy(*device_first(PAIR)).agg(F.min(arrival("seen_at"))["seen_at"].alias("seen_at"))
+        with ExitStack() as caches:
+            caches.enter_context(cached(pairs))
+            if self._filter is not None:
+                pairs = caches.enter_context(cached(self._filter.probe_batch(pairs).where("NOT maybe_known")))
             known = self.table.lookup(pairs.select(*PAIR), before=batch_id)
             entries = pairs.join(known, PAIR, "left_anti").withColumns(
                 {"add_date": date_text("seen_at"), "add_time": time_text("seen_at"), "inserted": F.lit(True)}
@@ -44,16 +73,36 @@ class PairRegistry:
             self.table.upsert(entries, batch_id)
         return self.table.written_in(batch_id)
 
+    def newcomers(self, entries: DataFrame) -> DataFrame:
+        """The visitors that new ``entries`` make new, and that no lost entry had made new before."""
+        visitors = _with_digest(_visitors(entries))
+        return visitors.join(self._lapsed.lookup(visitors.select("digest")), "digest", "left_anti").drop("digest")
+
+    def with_is_new(self, visitors: DataFrame) -> DataFrame:
+        """Add ``is_new``: did a line that bears this date register the pair?"""
+        own = _with_digest(_visitors(self.table.read().where("inserted"))).select("digest")
+        new = own.union(self._lapsed.read()).distinct().withColumn("is_new", F.lit(True))
+        return _with_digest(visitors).join(new, "digest", "left").fillna({"is_new": False}).drop("digest")
+
 
 class HistoryJob(BatchwiseJob):
     """Extends a copy of ``history`` by the pairs in the feed. Known pairs keep their entries."""
 
     def __init__(self, spark: SparkSession, output_dir: str, history: DataFrame | None = None):
         super().__init__(spark, output_dir)
-        self._registry = PairRegistry(self.table(HISTORY), history)
+        self._registry = PairRegistry(spark, output_dir, self.folders_per_merge)
+        self._registry.load(history)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._registry.register(usable_lines(batch).withColumn("first_arrival", arrival("seen_at")), batch_id)
+        self._registry.register(usable_lines(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self._registry.table.read()
+
+
+def _visitors(entries: DataFrame) -> DataFrame:
+    return entries.withColumnRenamed("add_date", "visit_date").select(*VISITOR)
+
+
+def _with_digest(visitors: DataFrame) -> DataFrame:
+    return visitors.withColumn("digest", F.sha2(F.to_json(F.array(*VISITOR)), 256))

@@ -7,39 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from passerby.functions.times import DAY, HOUR, SECOND, as_instant
-from passerby.keys import ARRIVAL_ORDER, PAIR, VISITOR, VISITOR_HOUR, device_first
+from passerby.keys import ARRIVAL_ORDER, PAIR, VISITOR, device_first
 from passerby.operators.arrivals import running_counts
 from passerby.operators.lines import arrival, usable_lines
-from passerby.operators.visitors import dwell_minutes, is_shop_visitor, presence_summary
+from passerby.operators.visitors import dwell_minutes, is_shop_visitor, merged_presence
 from passerby.operators.windows import rows_so_far
 from passerby.sinks.upsert import Layout
 from passerby.storage import Folder, cached
-from passerby.streaming.job import COMBINE_SESSIONS, LARGE_STATE, BatchwiseJob, FeedJob, duration_text
+from passerby.streaming.job import COMBINE_SESSIONS, LARGE_STATE, FeedJob, duration_text
+from passerby.streaming.memory import VISITOR_COUNTERS, WHOLE_DAY, RememberingJob, lifetime, memory_layout
+from passerby.streaming.registry import PairRegistry
 
 _VISITOR_SCHEMA = "sensor_mac STRING, visit_date STRING, device_mac STRING"
 
-HOUR_COUNTS = Layout(
-    "hour_counts",
-    f"{_VISITOR_SCHEMA}, visit_hour STRING, sightings BIGINT",
-    merge={"sightings": F.sum},
-    day="visit_date",
-)
 RUNNING_COUNTS = Layout(
     "running_counts",
     "line_id BIGINT, sensor_mac STRING, device_mac STRING, visit_date STRING, visit_hour STRING, "
     "day_count BIGINT, hour_count BIGINT",
-    day="visit_date",
-)
-VISITOR_SPANS = Layout(
-    "visitor_spans",
-    f"{_VISITOR_SCHEMA}, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ",
-    merge={"first_seen": F.min, "last_seen": F.max},
-    day="visit_date",
+    period="visit_date",
 )
+VISITOR_SPANS = memory_layout("visitor_spans", _VISITOR_SCHEMA, "visit_date")
 SHOP_VISITOR_EVENTS = Layout(
     "shop_visitor_events",
     f"{_VISITOR_SCHEMA}, line_id BIGINT, received_at TIMESTAMP_NTZ, dwell_minutes BIGINT, in_history BOOLEAN",
-    day="visit_date",
+    period="visit_date",
 )
 
 _COUNTER = [*PAIR, "period"]
@@ -50,42 +41,57 @@ _LIFE_SCHEMA = (
 )
 
 
-class RunningCountsJob(BatchwiseJob):
+class RunningCountsJob(RememberingJob):
     """Appends, for every line, how often its device has been seen at that sensor that day and that hour."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self._counts = self.table(HOUR_COUNTS)
+        super().__init__(spark, output_dir, VISITOR_COUNTERS, [DAY, HOUR])
         self._lines = self.table(RUNNING_COUNTS)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.upsert(usable_lines(batch).groupBy(*VISITOR_HOUR).agg(*presence_summary()), batch_id)
-        earlier = self._counts.lookup(self._counts.written_in(batch_id).select(*VISITOR), before=batch_id)
-        self._lines.upsert(running_counts(batch, earlier), batch_id)
+    def parse(self, feed: DataFrame) -> DataFrame:
+        return feed
+
+    def keyed(self, lines: DataFrame) -> DataFrame:
+        day = F.struct(F.lit(WHOLE_DAY).alias("visit_hour"), *lifetime(DAY))
+        hour = F.struct("visit_hour", *lifetime(HOUR))
+        return usable_lines(lines).select(*VISITOR, "seen_at", F.inline(F.array(day, hour)))
+
+    def process(self, lines: DataFrame, arrived: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        # Only the batch's hours are recalled. What the day had beyond them counts as one more hour.
+        counts = earlier.select(*VISITOR, "visit_hour", "sightings")
+        in_hours = counts.where(F.col("visit_hour") != WHOLE_DAY)
+        balances = counts.union(in_hours.select(*VISITOR, F.lit(WHOLE_DAY), -F.col("sightings")))
+        balances = balances.groupBy(*VISITOR, "visit_hour").agg(F.sum("sightings").alias("sightings"))
+        self._lines.upsert(running_counts(lines, balances), batch_id)
 
     def result(self) -> DataFrame:
         return self._lines.read()
 
 
-class ShopVisitorEventsJob(BatchwiseJob):
+class ShopVisitorEventsJob(RememberingJob):
     """Appends one event per visitor and date, at the line that makes the device a shop visitor."""
 
+    needs_times = True
+
     def __init__(self, spark: SparkSession, output_dir: str, history: DataFrame):
-        super().__init__(spark, output_dir)
-        self._history = history
-        self._spans = self.table(VISITOR_SPANS)
+        super().__init__(spark, output_dir, VISITOR_SPANS, [DAY])
         self._events = self.table(SHOP_VISITOR_EVENTS)
+        self._registry = PairRegistry(spark, output_dir)
+        self._registry.load(history)
+
+    def parse(self, feed: DataFrame) -> DataFrame:
+        return usable_lines(feed).select(*VISITOR, "seen_at", *ARRIVAL_ORDER)
+
+    def keyed(self, lines: DataFrame) -> DataFrame:
+        return lines.select(*VISITOR, "seen_at", *lifetime(DAY, with_times=True))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, lines: DataFrame, arrived: DataFrame, earlier: DataFrame, batch_id: int) -> None:
         # Only the first arrival of a time can widen a span, so a visitor keeps one row per second at most.
-        first = F.min(arrival()).alias("first")
-        instants = usable_lines(batch).groupBy(*device_first(VISITOR), "seen_at").agg(first)
-        with cached(instants.select(*VISITOR, "seen_at", "first.*")) as lines:
-            self._spans.upsert(lines.groupBy(*VISITOR).agg(*presence_summary()), batch_id)
-            earlier = self._spans.lookup(self._spans.written_in(batch_id).select(*VISITOR), before=batch_id)
-            with cached(_crossings(lines, earlier)) as events:
-                known = self._history.join(events, PAIR, "left_semi").selectExpr(*PAIR, "true AS in_history")
-                self._events.upsert(events.join(known, PAIR, "left").fillna({"in_history": False}), batch_id)
+        instants = lines.groupBy(*device_first(VISITOR), "seen_at").agg(F.min(arrival()).alias("first"))
+        spans = earlier.groupBy(*VISITOR).agg(*merged_presence())
+        with cached(_crossings(instants.select(*VISITOR, "seen_at", "first.*"), spans)) as events:
+            known = self._registry.table.lookup(events.select(*PAIR)).selectExpr(*PAIR, "true AS in_history")
+            self._events.upsert(events.join(known, PAIR, "left").fillna({"in_history": False}), batch_id)
 
     def result(self) -> DataFrame:
         return self._events.read()

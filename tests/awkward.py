@@ -79,6 +79,11 @@ CORRUPTED_LINES = [
     "s1\t\uff12025-03-09 10:00:00\td1",
     "s1\t 2025-03-09 10:00:00\td1",
     "s1\t2025-03-09 10:00\td1",
+    "s1,2025/03/09 10:00:00,d 1,-60",
+    "s1 2025-03-09 10:00:00 d1 -60 x",
+    "s1  2025-03-09 10:00:00 d1",
+    "s1 1741487400 d1 -60",
+    "s1\t1741487400\td,1",
 ]
 
 

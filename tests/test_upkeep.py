@@ -62,7 +62,7 @@ def test_profile_loads_are_applied_once_even_if_their_record_is_lost(spark, awkw
     first_loads = profiles.merge_feed(feed.where("DATE(received_at) <= '2025-03-09'"))
     assert first_loads == [date(2025, 3, 8), date(2025, 3, 9)]
 
-    Path(output, "applied_loads", "2025-03-09").rmdir()
+    next(Path(output).glob("applied_loads/2025-03-09*")).rmdir()
     final = upkeep.device_profiles_incremental(spark, awkward_dir, output)
     assert_same_rows(final, run_sql(awkward_dir, definition("device_profiles_incremental")))
     assert DeviceProfiles(spark, output).merge_feed(feed) == []

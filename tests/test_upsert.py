@@ -14,7 +14,7 @@ LAYOUT = Layout(
     "counts",
     "visit_date STRING, added BIGINT, peak BIGINT, newest BIGINT",
     merge={"added": F.sum, "peak": F.max, "newest": latest},
-    day="visit_date",
+    period="visit_date",
 )
 
 
@@ -63,8 +63,10 @@ def test_interrupted_write_is_invisible_and_can_be_repeated(spark, table, tmp_pa
     assert_same_rows(reopened.read(), rows(spark, monday=1))
 
 
-def test_merging_folders_keeps_the_rows_and_lets_lookups_skip_dates(spark, table, tmp_path):
-    UpsertTable(spark, str(tmp_path), LAYOUT).upsert(rows(spark, sunday=1), 0)
+def test_merging_folders_keeps_the_rows_and_lets_lookups_skip_dates(spark, table, tmp_path, monkeypatch):
+    with monkeypatch.context() as another_run:
+        another_run.setattr("passerby.sinks.upsert._written_here", set())
+        UpsertTable(spark, str(tmp_path), LAYOUT).upsert(rows(spark, sunday=1), 0)
     from_another_run = folders(tmp_path)
     for batch in range(1, 11):
         table.upsert(rows(spark, monday=20 - batch), batch)
@@ -76,15 +78,18 @@ def test_merging_folders_keeps_the_rows_and_lets_lookups_skip_dates(spark, table
     assert not any("sunday" in path for path in found.inputFiles())
 
 
-def test_weights_give_the_change_that_a_batch_made(spark, table):
-    table.upsert(rows(spark, monday=5, sunday=1), 0)
-    table.upsert(rows(spark, monday=3, friday=2), 1)
-    states = table.before_and_after(["visit_date"], 1).select("visit_date", "added", "weight")
-    assert_same_rows(states, [("monday", 5, -1), ("monday", 8, 1), ("friday", 2, 1)])
+def test_amendment_outlasts_a_replay_and_precedes_the_next_batch(spark, table):
+    table.upsert(rows(spark, monday=5), 0)
+    table.amend(rows(spark, monday=3))
+    assert not table.upsert(rows(spark, monday=5), 0)
+    assert_same_rows(table.written_in(0), rows(spark, monday=5))
+    table.upsert(rows(spark, monday=1), 1)
+    assert_same_rows(table.read(before=1), [("monday", 8, 5, 3)])
+    assert_same_rows(table.read(), [("monday", 9, 5, 1)])
 
 
 def test_starting_rows_of_an_undivided_table_are_never_rewritten(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), replace(LAYOUT, day=None), folders_per_merge=2)
+    table = UpsertTable(spark, str(tmp_path), replace(LAYOUT, period=None), folders_per_merge=2)
     table.seed(rows(spark, monday=1))
     starting_files = set(table.read().inputFiles())
     for batch in range(5):
