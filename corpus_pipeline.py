@@ -19,7 +19,7 @@ from passerby.llm.line_dedup import remove_repeated_lines
 from passerby.llm.packing import assemble_sequences, pack
 from passerby.llm.queries import checksummed_pieces, is_held_out, read_corpus_table
 from passerby.session import build_session
-from passerby.storage import LoopState
+from passerby.storage import LoopState, temporary_tables
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -81,7 +81,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
     docs, state = read_corpus_table(spark, sf_dir, "documents"), LoopState("corpus")
     for _, stage in STAGES:
-        docs = state.advance(stage(spark, docs, sf_dir))
+        with temporary_tables(spark):
+            docs = state.advance(stage(spark, docs, sf_dir))
     return docs
 
 
