@@ -98,7 +98,7 @@ def _splits_at_white_space(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in definition["added_tokens"])
+        and not any(token["rstrip"] or set(token["content"]) & set(" \n") for token in definition["added_tokens"])
     )
 
 

@@ -20,14 +20,16 @@ ARTICLE = (
 )
 EXPECTED = "A & B\n{0} a link.\nMore\nfirst point\nsecond point\n{1}\n1 < 2 é😀\nEnd."
 LAYOUTS = {
-    "semantic": "<head><title>T</title><style>p{{}}</style></head><header><h1>Site</h1><nav><ul>{menu}</ul></nav></header>"
+    "semantic": "<head><title>T</title><style>p{{}}</style></head>"
+    "<header><h1>Site</h1><nav><ul>{menu}</ul></nav></header>"
     "<main><article>{article}</article><section id=comments><article><p>{other}</p></article></section></main>"
     "<aside><p>{other}</p></aside><script>x = '</p>{other}'</script><footer>{other}</footer>",
     "named divs": "<body class='with-sidebar'><div class=cookieNotice>{other}</div><ul>{menu}</ul>"
     "<DIV class=post>{article}</DIV><div class='user-comments'><p>{other}</p></div><!-- <p>{other}</p> -->",
     "plain divs": "<div class=a><div class=b>{other}</div><ul>{menu}</ul><div class=c>{article}</div>"
     "<div class=d><div><b>A reader</b><p>{other}</p></div><div><p>{other}</p></div></div></div>",
-    "table in a form": "<form><table><tr><td><ul>{menu}</ul></td><td>{article}</td><td class=x>{other}</td></table></form>",
+    "table in a form": "<form><table><tr><td><ul>{menu}</ul></td><td>{article}</td>"
+    "<td class=x>{other}</td></table></form>",
 }
 
 
@@ -80,7 +82,8 @@ def test_sample_pages_give_their_articles(spark, sample_dir, sample_pages):
 
 def test_held_out_pages_give_their_articles_without_any_telling_name(spark, sample_pages, learned):
     held_out = sample_pages[1::2]
-    plain = [re.sub(r"<(/?)(article|nav|footer)>", lambda tag: f"<{tag[1]}div class=c{len(tag[2])}>", page) for page in held_out]
+    telling = re.compile("<(/?)(article|nav|footer)>")
+    plain = [telling.sub(lambda tag: f"<{tag[1]}div class=c{len(tag[2])}>", page) for page in held_out]
     texts = extracted(spark, [page.replace('class="ad"', "") for page in plain], learned)
     assert sum(text == marked_article(page) for text, page in zip(texts, held_out)) >= 0.95 * len(held_out)
 

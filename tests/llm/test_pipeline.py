@@ -6,7 +6,15 @@ import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from passerby.llm.queries import read_corpus_table
 from tests.llm import brute_force
-from tests.llm.corpora import edited, odd_benchmark, odd_documents, odd_texts, prose, with_clashing_columns, write_corpus
+from tests.llm.corpora import (
+    edited,
+    odd_benchmark,
+    odd_documents,
+    odd_texts,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import assert_same_rows, side_by_side
 
 
@@ -26,7 +34,8 @@ def kept_by_jaccard_join() -> list[tuple]:
 
 
 def kept_by_decontamination() -> list[tuple]:
-    return [row for row, found in zip(odd_documents(), brute_force.contamination(odd_texts(), odd_benchmark())) if not found[2]]
+    findings = brute_force.contamination(odd_texts(), odd_benchmark())
+    return [row for row, (_, _, n_hit, *_) in zip(odd_documents(), findings) if not n_hit]
 
 
 EXPECTED = {
@@ -39,7 +48,8 @@ EXPECTED = {
 
 @pytest.fixture(scope="module")
 def staged(request, spark, odd_corpus):
-    docs = with_clashing_columns(read_corpus_table(spark, odd_corpus, "documents"), "score", "n_hit", "n_dropped", "ids")
+    docs = read_corpus_table(spark, odd_corpus, "documents")
+    docs = with_clashing_columns(docs, "score", "n_hit", "n_dropped", "ids")
     with side_by_side(request, lambda plan: dict(STAGES)[plan](spark, docs, odd_corpus).collect()) as results:
         yield results
 

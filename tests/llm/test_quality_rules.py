@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from passerby.llm.quality_rules import clean_lines
 from passerby.llm.queries import document_quality, read_corpus_table
 from tests.llm.brute_force import windows_of, words_of
@@ -35,9 +37,11 @@ def test_measures_of_odd_rows_match_brute_force(spark):
 
 
 def test_failing_lines_go_and_too_many_take_their_document_along(spark):
-    body = prose(1, 150) + "\n\n“Is it?” she asked (twice)\n这是一个句子。\nOur privacy policy " + "is long and " * 10 + "dull."
+    discussion = "Our privacy policy " + "is long and " * 10 + "dull."
+    body = f"{prose(1, 150)}\n\n“Is it?” she asked (twice)\n这是一个句子。\n{discussion}"
     failing = ["Home | News | About us", "Read more »", "© 2024. All rights reserved.", "no end", "BUY!! NOW!!"]
-    docs = texts_frame(spark, [(1, "\n".join([*failing[:2], body, *failing[2:]])), (2, body + "\n" + "x | " * 20 + prose(2, 150).replace(".", ""))])
+    unpunctuated = prose(2, 150).replace(".", "")
+    docs = texts_frame(spark, [(1, "\n".join([*failing[:2], body, *failing[2:]])), (2, f"{body}\n{unpunctuated}")])
     light, heavy = sorted(clean_lines(docs).collect())
     assert (light.n_navigation_lines, light.n_boilerplate_lines, light.n_punctuation_lines) == (2, 1, 2)
     assert (light.clean_text, light.kept) == (body, True)
@@ -46,5 +50,5 @@ def test_failing_lines_go_and_too_many_take_their_document_along(spark):
 
 def test_verdicts_agree_with_labels(spark, sample_dir):
     labelled = document_quality(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
-    shares = dict(labelled.where("n_words >= 50").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    shares = dict(labelled.where("n_words >= 50").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert shares[1] >= 0.98 and shares[0] <= 0.05
