@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
-from contextvars import ContextVar
+from threading import get_ident
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +21,8 @@ _FIT_CACHE_TO_SIZE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning
 # Once a table is written, the shuffles that led to it are of no more use.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# The intermediate tables of the innermost ``temporary_tables`` block.
-_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
+# For each thread, the intermediate tables of its open ``temporary_tables`` blocks, the innermost last.
+_open_blocks: dict[int, list[list[str]]] = {}
 
 
 class Folder:
@@ -92,13 +92,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables that a ``with`` block materializes. Store its result before it ends."""
-    paths: list[str] = []
-    token = _temporary_paths.set(paths)
+    blocks = _open_blocks.setdefault(get_ident(), [])
+    blocks.append([])
     try:
         yield
     finally:
-        _temporary_paths.reset(token)
-        for path in paths:
+        for path in blocks.pop():
             Folder(spark, path).remove()
 
 
@@ -152,7 +151,7 @@ class LoopState:
     def __init__(self, label: str):
         self._label = label
         self._current: Folder | None = None
-        self._released_with = _temporary_paths.get([])
+        self._released_with = _innermost_block()
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Save the next state. DataFrames returned by earlier calls become unreadable."""
@@ -182,9 +181,13 @@ def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _innermost_block() -> list[str]:
+    return (_open_blocks.get(get_ident()) or [[]])[-1]
+
+
 def _temporary_path(spark: SparkSession, label: str) -> str:
     path = scratch_path(spark, label)
-    _temporary_paths.get([]).append(path)
+    _innermost_block().append(path)
     return path
 
 
