@@ -38,4 +38,4 @@ def restart_drill(recorded: DataFrame, history: DataFrame, output_dir: str, cras
         else:
             raise RuntimeError("the drill proved nothing, because the job did not crash")
         job = new_job()
-    return job
+    return job.catch_up(feed) if number == crash_at else job

@@ -39,6 +39,8 @@ def local_session() -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # Each state store would otherwise reserve some 70 MB of disk.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("passerby-tests", settings)
