@@ -4,7 +4,7 @@ At most two pieces above a third of the capacity fit in a sequence, so these are
 The smaller pieces then go, longest first, into the tightest gap that holds them. Pieces of one length are
 interchangeable, so this is worked out on the histogram of lengths, whose size is the capacity. Each piece then
 finds its place by its rank among those of its length. The packing is therefore that of one greedy pass over
-the whole corpus, however the corpus is partitioned.
+the whole corpus, however the corpus is partitioned, and no piece is shuffled.
 """
 
 from bisect import bisect_left, insort
@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.llm.columns import columns_except
-from passerby.session import shuffle_partitions
-from passerby.storage import materialize
+from passerby.storage import materialize_bucketed
 
 _SLOTS = "length BIGINT, first_rank BIGINT, end_rank BIGINT, each BIGINT, first_sequence BIGINT, first_offset BIGINT"
 
@@ -42,12 +41,10 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     Input columns named like the results are replaced, and all others are kept. No rows give no rows.
     """
     spark = pieces.sparkSession
-    rows = pieces.select(
-        F.struct(*columns_except(pieces, ["sequence_id", "offset"])).alias("piece"),
-        F.col("length").cast("long").alias("length"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    rows = materialize(rows, "pieces")
+    piece = F.struct(*columns_except(pieces, ["sequence_id", "offset"]))
+    rows = pieces.select(piece.alias("piece"), F.col("length").cast("long").alias("length"))
+    numbers = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    rows = materialize_bucketed(rows.sortWithinPartitions("length").withColumns(numbers), "pieces", "part")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:
@@ -55,7 +52,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     # There are a few layouts for each length at most, whatever the number of pieces.
     slots = F.broadcast(spark.createDataFrame(list(_slots(plan_layouts(histogram, capacity))), _SLOTS))
     return (
-        _ranked_by_length(rows, shuffle_partitions(spark))
+        _ranked_by_length(rows)
         .join(slots, "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
@@ -129,10 +126,10 @@ def _slots(layouts: list[Layout]) -> Iterator[tuple[int, ...]]:
         sequence += layout.count
 
 
-def _ranked_by_length(rows: DataFrame, salts: int) -> DataFrame:
-    """Number the rows of each length from 0. Salting spreads a frequent length over all tasks."""
-    rows = rows.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(salts)))
-    running = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    before = rows.groupBy("length", "salt").count().select("length", "salt", running.alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row")) - 1
-    return rows.join(before, ["length", "salt"]).withColumn("rank", F.col("before") + within)
+def _ranked_by_length(rows: DataFrame) -> DataFrame:
+    """Number the rows of each length from 0, where they lie. Within a ``part`` they are consecutive already."""
+    runs = rows.groupBy("part", "length").agg(F.count("*").alias("count"), F.min("row").alias("first_row"))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
+    shifts = runs.withColumn("shift", before - F.col("first_row")).groupBy("part")
+    shifts = shifts.agg(F.map_from_entries(F.collect_list(F.struct("length", "shift"))).alias("shifts"))
+    return rows.join(shifts.hint("shuffle_hash"), "part").withColumn("rank", F.expr("row + shifts[length]"))
