@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from passerby.llm.arrays import changes, from_binary, to_binary
 from passerby.llm.columns import columns_except
+from passerby.llm.workers import release_memory
 from passerby.storage import materialize_bucketed
 
 BLOCK_BYTES = 8 << 20
@@ -35,6 +36,7 @@ class Block:
 
     def __init__(self, table: pa.Table):
         self.table = table.sort_by("row").combine_chunks()
+        release_memory()
         self.number = self.table["block"][0].as_py()
         self.texts = self.table["text"].chunk(0)
         self.ranks = self.table["doc_id"].fill_null(LAST_ID).to_numpy()

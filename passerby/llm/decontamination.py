@@ -18,6 +18,7 @@ from passerby.llm.arrays import bounds_of, changes, covered, find, ranges, run_n
 from passerby.llm.columns import with_fields
 from passerby.llm.shipping import Shipped
 from passerby.llm.texts import Words, slices
+from passerby.llm.workers import limit_batches
 from passerby.storage import materialize
 
 # Every ASCII character but letters and digits.
@@ -44,6 +45,7 @@ def find_contamination(
     and a repeated id is listed once. Each row is judged alone and whole, whatever its id. Input columns named
     like the results are replaced. An empty benchmark hits nothing, and no documents give no rows.
     """
+    limit_batches(docs.sparkSession)
     found = docs.withColumns({"item_ids": F.array().cast("array<string>"), "spans": _no_spans()})
     for number, (item_ids, texts) in enumerate(_parts(benchmark, part_bytes)):
         if number:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from passerby.llm.columns import with_fields
 from passerby.llm.html_tokens import CONTAINERS, END_OF_PROSE, FURNITURE, LINK_WORDS, TEXT_BLOCKS, WORDS, Page
+from passerby.llm.workers import limit_batches
 
 # What a word earns and what a tag costs before any labelled page is seen.
 _PRIOR_GAINS = {WORDS: 1.0, LINK_WORDS: 0.01}
@@ -75,6 +76,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
         texts = [page.text(best_run(_scores(page, weight))).encode() for page in _pages(html)]
         return pa.StructArray.from_arrays([pa.array(texts, pa.string())], ["text"])
 
+    limit_batches(pages.sparkSession)
     return with_fields(pages, extract(F.col("html").cast("binary")))
 
 

@@ -17,12 +17,15 @@ from passerby.llm.arrays import changes, find, from_binary, ranges
 from passerby.llm.columns import with_fields
 from passerby.llm.shipping import Shipped
 from passerby.llm.texts import slices
+from passerby.llm.workers import limit_batches
 from passerby.storage import materialize
 
 UNDETERMINED = "und"
 
 # A language's grams are ranked in this many parts, so that no task sorts them all.
 _RANKING_PARTS = 64
+# A task adds up this many counts before it passes them on.
+_COUNTS_PER_FLUSH = 500_000
 
 
 class _Level(NamedTuple):
@@ -98,15 +101,19 @@ def train_language_models(labelled: DataFrame, order: int = 3, max_grams: int =
         raise ValueError("order must be 0 to 6")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                parts = [np.unique(_grams(texts[rows], order)[0], return_counts=True) for rows in slices(texts)]
-                grams, counts = map(np.concatenate, zip(*parts))
-                grams, numbers = np.unique(grams, return_inverse=True)
-                counts = np.bincount(numbers, counts).astype(np.int64)
-                yield pa.record_batch([pa.repeat(lang, len(grams)), grams, counts], ["lang", "gram", "count"])
-
+        waiting = []
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            for lang in part["lang"].unique():
+                grams, _ = _grams(part["text"].filter(pc.equal(part["lang"], lang)), order)
+                grams, counts = np.unique(grams, return_counts=True)
+                waiting.append(pa.table({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts}))
+            if sum(map(len, waiting)) > _COUNTS_PER_FLUSH:
+                yield from _added_up(waiting)
+                waiting = []
+        if waiting:
+            yield from _added_up(waiting)
+
+    limit_batches(labelled.sparkSession)
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL AND text <> ''")
     counts = rows.mapInArrow(count, "lang STRING, gram BIGINT, count BIGINT")
     counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")), "gram-counts")
@@ -131,6 +138,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     every text if no language was learned. Only ``text`` is read, so repeated rows get the same answer. Input
     columns named like the results are replaced. No rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     shipped = Shipped(docs.sparkSession, models)
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE")
@@ -148,6 +156,11 @@ def keep_identified(
     return identified.where(wanted & (F.col("score") >= min_score))
 
 
+def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+    totals = pa.concat_tables(counts).group_by(["lang", "gram"], use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns(["lang", "gram", "count"]).to_batches()
+
+
 def _predictions(models: LanguageModels, texts: pa.Array) -> pa.Array:
     bits = models.code_lengths(texts) if models.trees else np.zeros((len(texts), 1))
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)

@@ -13,11 +13,12 @@ from tokenizers import Tokenizer
 from passerby.llm.arrays import bounds_of, from_binary, ranges, run_numbers, to_binary
 from passerby.llm.shipping import Shipped
 from passerby.llm.texts import slices
+from passerby.llm.workers import limit_batches, release_memory
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 _SLICE_BYTES = 4 << 20
 # A worker remembers the ids of this many bytes of words.
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 40 << 20
 # The library holds far more than the ids of what it encodes, so it gets little at a time.
 _CALL_BYTES = 64 << 10
 
@@ -33,11 +34,13 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int =
     A null or empty text is ``end_id`` alone. Repeated rows and rows without ``doc_id`` are documents like any
     other. Other columns are ignored. No rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     encoder = Shipped(docs.sparkSession, WordCachingEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], _SLICE_BYTES):
+                release_memory()
                 ids, bounds = encoder.value.encode(batch["text"][rows])
                 yield _pieces(batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
