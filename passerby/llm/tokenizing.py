@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -50,15 +51,18 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int =
 class WordCachingEncoder:
     """Gives the ids that the tokenizer gives, but asks it only about words that it has not met yet.
 
-    No token of a byte-level BPE runs from a visible character into the white space after it, so a text can be
-    cut there. Other kinds of tokenizer get whole texts.
+    No token of a byte-level BPE runs from a visible character into white space, or from a letter into
+    punctuation, so a text can be cut there. Other kinds of tokenizer get whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _splits_at_white_space(json.loads(definition))
+        self._is_cut = _safe_cuts(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        # A byte-level token is spelt with one character for each byte.
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.binary())
 
@@ -66,8 +70,7 @@ class WordCachingEncoder:
         """The ids of all texts in one array, and the bounds of each text's."""
         contents, offsets = from_binary(texts, np.uint8)
         is_cut = np.zeros(len(contents) + 1, bool)
-        if self._cuts_words:
-            is_cut[2:-1] = _ends_word(contents)
+        is_cut[1:-1] = self._is_cut.take(contents[:-1].astype(np.uint16) << 8 | contents[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binary(contents, cuts).dictionary_encode()
@@ -88,29 +91,39 @@ class WordCachingEncoder:
         return self._ids.take(places)
 
     def _ask(self, words: pa.Array) -> pa.Array:
-        strings = [word.decode(errors="replace") for word in words.to_pylist()]
+        """Words cost half as much in long strings, so they are joined where no token can span the joint."""
+        contents, offsets = from_binary(words, np.uint8)
+        is_joint = np.pad(self._is_cut[contents[offsets[1:-1] - 1], contents[offsets[1:-1]]], 1)
+        if is_joint.any():
+            ids, _ = self._call(to_binary(contents, offsets[~is_joint]))
+            token_offsets = bounds_of(self._token_bytes[ids])
+            if token_offsets[-1] == len(contents):
+                return to_binary(ids, np.searchsorted(token_offsets, offsets))
+        return to_binary(*self._call(words))
+
+    def _call(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = [text.decode(errors="replace") for text in texts.to_pylist()]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        return to_binary(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+        return ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
 
 
-def _splits_at_white_space(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+def _safe_cuts(definition: dict) -> np.ndarray:
+    """For each byte (a row) and the byte after it (a column): does a token always end between the two?"""
+    is_cut = np.zeros((256, 256), bool)
+    splitter, added = definition.get("pre_tokenizer") or {}, definition["added_tokens"]
+    if (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(token["rstrip"] or set(token["content"]) & set(" \n") for token in definition["added_tokens"])
-    )
-
-
-def _ends_word(contents: np.ndarray) -> np.ndarray:
-    """From the third byte on: is this a space or line break after a character that cannot be white space?"""
-    lead, last, following = contents[:-2], contents[1:-1], contents[2:]
-    # Printable ASCII, or a two-byte character from U+00C0 on.
-    visible = ((last > 0x20) & (last < 0x7F)) | ((lead > 0xC2) & (lead < 0xE0))
-    return visible & ((following == ord(" ")) | (following == ord("\n")))
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not any(token["rstrip"] or token["single_word"] for token in added)
+    ):
+        ends_of_spaces = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+        is_cut[np.ix_(sorted(set(range(256)) - ends_of_spaces), list(b" \n"))] = True
+        is_cut[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+        for spelling in (list(token["content"].encode()) for token in added):
+            is_cut[spelling[:-1], spelling[1:]] = False
+    return is_cut
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
