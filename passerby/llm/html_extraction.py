@@ -14,12 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passerby.llm.columns import with_fields
-from passerby.llm.html_tokens import CONTAINERS, END_OF_PROSE, FURNITURE, LINK_WORDS, TEXT_BLOCKS, WORDS, Page
+from passerby.llm.html_tokens import (
+    CONTAINERS,
+    END_OF_PROSE,
+    FURNITURE,
+    LINK_WORDS,
+    OUTER_WORDS,
+    TEXT_BLOCKS,
+    TITLE,
+    WORDS,
+    Page,
+)
 from passerby.llm.workers import limit_batches
 
 # What a word earns and what a tag costs before any labelled page is seen.
-_PRIOR_GAINS = {WORDS: 1.0, LINK_WORDS: 0.01}
-_PRIOR_COSTS = {END_OF_PROSE: 100.0, "<h1>": 30.0, FURNITURE: 0.5, "<a>": 0.25, "</a>": 0.25}
+_PRIOR_GAINS = {WORDS: 1.0, OUTER_WORDS: 0.1, LINK_WORDS: 0.01}
+_PRIOR_COSTS = {END_OF_PROSE: 100.0, TITLE: 30.0, FURNITURE: 0.5, "<a>": 0.25, "</a>": 0.25}
 _CONTAINER_COST, _TEXT_BLOCK_COST, _INLINE_COST = 1.5, 0.2, 0.05
 # The priors count for this many labelled tokens, and labels raise a weight by this factor at most.
 _PRIOR_TOKENS, _MAX_RAISE = 20, 10
@@ -47,7 +57,7 @@ class TokenWeights:
 
 
 def learn_weights(pages: DataFrame, sample_pages: int = 5000) -> TokenWeights:
-    """Learn from the pages whose ``html`` labels its content with an ``article`` or ``main`` element.
+    """Learn from the pages whose ``html`` labels its content with an ``article`` element.
 
     To label a page by hand, wrap its content in one. About ``sample_pages`` pages are read, chosen by a hash of
     their html, and copies count once. Without any labelled page the weights are the priors.
@@ -96,9 +106,11 @@ def _scores(page: Page, weight: Callable[[str], float]) -> Iterator[float]:
     for place, (kind, size) in enumerate(zip(page.kinds, page.sizes)):
         if kind is None:
             yield 0.0
+        elif kind in _PRIOR_GAINS and not page.declared:
+            yield weight(kind) * size
         elif kind in _PRIOR_GAINS:
-            doubted = page.declared and (kind == LINK_WORDS or place not in page.declared)
-            yield weight(kind) * size * (_AGAINST_MARKUP if doubted else 1)
+            believed = place in page.declared and kind != LINK_WORDS
+            yield (weight(WORDS) if believed else weight(kind) * _AGAINST_MARKUP) * size
         else:
             yield weight(kind) * (_AGAINST_MARKUP if place + 1 in page.declared[1:] else 1)
 
@@ -106,7 +118,7 @@ def _scores(page: Page, weight: Callable[[str], float]) -> Iterator[float]:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter()
     for page in (page for batch in batches for page in _pages(batch["html"]) if page.declared):
-        worded = [place for place in page.declared if page.sizes[place] and page.kinds[place] == WORDS]
+        worded = [place for place in page.declared if page.sizes[place] and page.kinds[place] != LINK_WORDS]
         for place, (kind, size) in enumerate(zip(page.kinds, page.sizes)):
             if kind is not None:
                 counts[kind, worded[0] <= place <= worded[-1]] += size if kind in _PRIOR_GAINS else 1

@@ -10,10 +10,14 @@ from itertools import accumulate
 WORDS = "words"
 # Words in a block that holds nothing but links.
 LINK_WORDS = "link words"
+# Words before the title or after the end of the prose.
+OUTER_WORDS = "outer words"
 # A whole element that says it is not content: a menu, an advert, a form, reader comments and the like.
 FURNITURE = "furniture"
-# The end tag of the last element of the sort that holds the page's longest stretch of paragraphs.
+# The prose is what the container with the most words of its own holds, and any others of the same sort.
 END_OF_PROSE = "end of prose"
+# The start tag of the last ``h1`` before the prose.
+TITLE = "title"
 
 # HTML's elements, by their part in the layout. Unknown ones count as ``span``.
 TEXT_BLOCKS = frozenset(
@@ -25,17 +29,21 @@ CONTAINERS = frozenset(
     "dialog".split()
 )
 _BLOCKS = TEXT_BLOCKS | CONTAINERS
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("nav aside footer menu form dialog button select noscript template svg".split())
 # Words in a class, id or role that mark furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager search "
-    "masthead footer contentinfo copyright sidebar complementary widget related recommended "
-    "cookie cookies consent notice popup modal dialog newsletter subscribe signup login "
+    "ad ads adbox adslot adsense advert adverts advertisement advertising sponsor sponsored promo banner "
+    "nav navbar topnav sidenav navigation menu toolbar breadcrumb breadcrumbs pagination pager search "
+    "masthead topbar foot footer contentinfo copyright disclaimer "
+    "side aside sidebar complementary widget related recommended "
+    "cookie cookies consent gdpr notice popup modal dialog overlay newsletter subscribe signup login "
     "share sharing social comment comments reply replies".split()
 )
 _COMMENT_WORDS = frozenset("comment comments reply replies".split())
+# A container that opens with a title is taken for the prose unless another has this many times its words.
+_TITLE_BONUS = 10
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -60,6 +68,7 @@ class _Element:
     # The nearest container, which may be the element itself, and the words for which it is that.
     container: "_Element | None" = None
     own_words: int = 0
+    first_word: int = 0
     end: int = 0
 
 
@@ -67,8 +76,8 @@ class Page:
     """Token ``i`` has a kind ``kinds[i]``, ``sizes[i]`` words and the text ``texts[i]``.
 
     A tag's text is a line break if it starts or ends a block, else empty. Scripts, styles and comments leave no
-    token. The inside of furniture has no kind. ``declared`` is the tokens inside the element that the page
-    marks as its article, if it has one.
+    token. The inside of furniture has no kind. ``declared`` is the tokens inside the ``article`` element that the
+    page labels its content with, if it has one.
     """
 
     def __init__(self, html: str):
@@ -95,8 +104,8 @@ class Page:
             element.end = len(self.kinds) - 1
         self._fold_furniture()
         self._elements = [element for element in self._elements if self.kinds[element.start] not in (None, FURNITURE)]
-        self._mark_end_of_prose()
         self.declared = self._declared_article()
+        self._mark_prose()
 
     def text(self, tokens: range) -> str:
         """The text of some tokens: a line for each block, with single spaces between its words."""
@@ -116,8 +125,10 @@ class Page:
                 self._block_links.append(len(self.kinds))
         elif size:
             self._block_links = None
-            if self._open and self._open[-1].container:
-                self._open[-1].container.own_words += size
+            if self._open and self._open[-1].container and not self._depths["h1"]:
+                container = self._open[-1].container
+                container.own_words += size
+                container.first_word = container.first_word or len(self.kinds)
         self._add(WORDS, size, text.replace("\n", " "))
 
     def _add_tag(self, name: str, slash: str = "") -> None:
@@ -135,9 +146,8 @@ class Page:
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
             parent = self._open[-1] if self._open else None
             classes, hints = _classes_and_hints(attributes) if attributes else ("", frozenset())
-            if name in _FURNITURE_TAGS or (name == "header" or "header" in hints) and not self._in_article():
-                hints |= {FURNITURE}
-            element = _Element(name, hash((parent and parent.sort, name, classes)), hints - {"header"}, len(self.kinds))
+            sort = hash((parent and parent.sort, name, classes))
+            element = _Element(name, sort, self._furniture_hints(name, hints), len(self.kinds))
             element.container = element if name in CONTAINERS or name == "td" else parent and parent.container
             self._elements.append(element)
             self._open.append(element)
@@ -154,8 +164,14 @@ class Page:
                 break
         self._add_tag(name, "/")
 
-    def _in_article(self) -> bool:
-        return self._depths["article"] + self._depths["main"] > 0
+    def _furniture_hints(self, name: str, hints: frozenset[str]) -> frozenset[str]:
+        """Why an element that starts here may be furniture. Headings and code are named after what they say."""
+        if name in _HEADINGS or self._depths["pre"] or self._depths["code"]:
+            return hints & {FURNITURE}
+        is_page_header = (name == "header" or "header" in hints) and not self._depths["article"] + self._depths["main"]
+        # HTML recommends an article within the article for a reader's comment.
+        is_comment = name == "article" and self._depths["article"]
+        return hints - {"header"} | ({FURNITURE} if name in _FURNITURE_TAGS or is_page_header or is_comment else set())
 
     def _fold_furniture(self) -> None:
         """Turn each piece of furniture into one token, unless it wraps the page's title or article and most words."""
@@ -173,24 +189,39 @@ class Page:
             self.sizes[start:stop] = [0] * (stop - start)
             self.texts[start + 1 : stop] = [""] * (stop - start - 1)
 
-    def _mark_end_of_prose(self) -> None:
-        holders = [element for element in self._elements if element.own_words]
-        if holders:
-            sort = max(holders, key=lambda element: element.own_words).sort
-            end = max(element.end for element in holders if element.sort == sort)
-            if self.kinds[end] not in (None, WORDS, LINK_WORDS):
-                self.kinds[end] = END_OF_PROSE
-
     def _declared_article(self) -> range:
-        """The inside of the ``article``, or else ``main``, with words; of several, one with a title and most words."""
+        """Of several articles, one with a title and then the most words. A teaser beside other text is none."""
         words = [0, *accumulate(size * (kind == WORDS) for kind, size in zip(self.kinds, self.sizes))]
         titles = [0, *accumulate(kind == "<h1>" for kind in self.kinds)]
-        marked = [
-            (titles[one.end + 1] > titles[one.start], one.name == "article", size, one.start + 1, one.end + 1)
+        articles = [
+            (titles[one.end + 1] > titles[one.start], words[one.end + 1] - words[one.start], one.start + 1, one.end + 1)
             for one in self._elements
-            if one.name in ("article", "main") and (size := words[one.end + 1] - words[one.start])
+            if one.name == "article"
         ]
-        return range(*max(marked)[-2:]) if marked else range(0)
+        has_title, size, start, stop = max(articles, default=(False, 0, 0, 0))
+        return range(start, stop) if size and (has_title or not titles[-1]) else range(0)
+
+    def _mark_prose(self) -> None:
+        """Find the title and the end of the prose, and set the words beyond them apart."""
+        titles = [element for element in self._elements if element.name == "h1"]
+        titled = {id(one.container) for one in titles if one.container and one.start < one.container.first_word}
+        holders = [element for element in self._elements if element.own_words]
+        first, end = len(self.kinds), len(self.kinds)
+        if holders:
+            sort = max(holders, key=lambda one: one.own_words * (_TITLE_BONUS if id(one) in titled else 1)).sort
+            alike = [element for element in holders if element.sort == sort]
+            first, end = alike[0].first_word, alike[-1].end
+            if self.kinds[end] not in (None, WORDS, LINK_WORDS):
+                self.kinds[end] = END_OF_PROSE
+        titles = [title for title in titles if title.start < first]
+        for title in titles[-1:]:
+            self.kinds[title.start] = TITLE
+            if not any(self.sizes[title.end + 1 : first]):
+                # Markup alone does not part a title from its text.
+                self.kinds[title.end + 1 : first] = [None] * (first - title.end - 1)
+        for place in (*range(titles[-1].start if titles else 0), *range(end + 1, len(self.kinds))):
+            if self.kinds[place] == WORDS:
+                self.kinds[place] = OUTER_WORDS
 
 
 def _ends_implicitly(open_name: str, new_name: str) -> bool:

@@ -28,6 +28,9 @@ LAYOUTS = {
     "<DIV class=post>{article}</DIV><div class='user-comments'><p>{other}</p></div><!-- <p>{other}</p> -->",
     "plain divs": "<div class=a><div class=b>{other}</div><ul>{menu}</ul><div class=c>{article}</div>"
     "<div class=d><div><b>A reader</b><p>{other}</p></div><div><p>{other}</p></div></div></div>",
+    "title apart": "<main><h2>{other}</h2>{split}<div><p>{other}</p></div></main>",
+    "long thread": "<div class=c>{article}</div>" + "<div class=d><p>{other}</p></div>" * 30,
+    "nested comment": "<div>{other}</div><article>{article}<article><p>{other}</p></article></article>",
     "table in a form": "<form><table><tr><td><ul>{menu}</ul></td><td>{article}</td>"
     "<td class=x>{other}</td></table></form>",
 }
@@ -70,7 +73,9 @@ def test_first_of_equal_runs_wins():
 @pytest.mark.parametrize("is_trained", [False, True])
 def test_article_is_found_in_every_layout(spark, learned, is_trained):
     parts = line(1, 60), line(2, 40), f"<div class='ad slot'>{line(3, 30)}</div>"
-    pages = [one.format(menu=MENU, article=ARTICLE.format(*parts), other=line(4, 25)) for one in LAYOUTS.values()]
+    article = ARTICLE.format(*parts)
+    split = article.replace("</h1>", "</h1><article><div>") + "</div></article>"
+    pages = [one.format(menu=MENU, article=article, split=split, other=line(4, 25)) for one in LAYOUTS.values()]
     texts = extracted(spark, pages, learned if is_trained else TokenWeights())
     assert dict(zip(LAYOUTS, texts)) == dict.fromkeys(LAYOUTS, EXPECTED.format(*parts))
 
@@ -99,6 +104,8 @@ def test_odd_pages_have_a_defined_text(spark, learned):
     long = [line(seed, 30) for seed in range(3000)]
     cases = [
         *[(page, "") for page in (None, None, "", "<nav>only a menu</nav>", "<p> </p>", "<script>never closed")],
+        ("<h2 id=search>Search</h2><pre>x <i class=comment># y</i></pre>", "Search\nx # y"),
+        ("<div><h1>Only a title</h1></div>", "Only a title"),
         ("no markup at all", "no markup at all"),
         ("</div><p>cut off<a href='", "cut off"),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000}; &unknown; &lt;b&gt;</p>", "A\ufffd &unknown; <b>"),
