@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passerby.session import shuffle_partitions
 from passerby.sources.feed import read_feed, undelivered
 from passerby.sources.tables import table_path
 from passerby.storage import Folder, scratch_path
@@ -61,21 +62,26 @@ def extend_feed(lines: DataFrame, folder: str) -> None:
         draft.move_to(feed / name)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, *sorted_by: str) -> None:
-    """In a table divided by ``column``, replace the values that ``rows`` hold and leave all others.
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """In a table divided by ``column``, replace the values that ``rows`` hold and leave all others."""
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
 
-    Rebalancing keeps a small partition in one file while it spreads a large one over many tasks.
-    """
-    writer = rows.hint("rebalance", column).sortWithinPartitions(column, *sorted_by).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=column)
+
+def replace_figure_dates(figures: DataFrame, path: str) -> None:
+    """Replace dates of a table of figures per sensor. A date is small, so it gets one file; dates go in parallel."""
+    replace_partitions(figures.repartition(shuffle_partitions(figures.sparkSession), "visit_date"), path, "visit_date")
 
 
 def replace_dates(
     rows: DataFrame, folder: str, name: str, date_column: str = "visit_date", *sorted_by: str
 ) -> DataFrame:
-    """Replace the dates of ``rows`` in a table divided by date, and return the whole table as stored."""
+    """Replace the dates of ``rows`` in a table divided by date, and return the whole table as stored.
+
+    Rebalancing keeps quiet dates in one file each while it spreads a busy date over many tasks.
+    """
     path = table_path(folder, name)
-    replace_partitions(rows, path, date_column, *sorted_by)
+    arranged = rows.hint("rebalance", date_column).sortWithinPartitions(date_column, *sorted_by)
+    replace_partitions(arranged, path, date_column)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

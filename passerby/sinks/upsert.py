@@ -41,6 +41,8 @@ _SEED_BATCH = -1
 _VERSIONS_PER_BATCH = 1_000_000
 _VERSION, _PERIOD, _SLOT = "version", "period", "slot"
 _SMALL_PAGES = {"parquet.page.row.count.limit": "256", f"parquet.enable.dictionary#{_SLOT}": "false"}
+# About what such a page of every column takes. Finding the pages to read costs more than scanning a few.
+_PAGE_BYTES, _FEW_PAGES = 8192, 64
 _PART_NAME = re.compile(r"versions_(-?\d+)_to_(-?\d+)_level_(\d+)_buckets_(\d+)_[0-9a-f]+")
 
 # The folders that this run has written. It removes no others.
@@ -95,7 +97,8 @@ class UpsertTable:
         self._schema = StructType.fromDDL(f"{layout.schema}, {_VERSION} BIGINT")
         self._file_schema = f"{layout.schema}, {_VERSION} BIGINT, {_SLOT} BIGINT"
         self._key = [name for name in self._schema.names if name not in (*layout.merge, _VERSION)]
-        self._complete: set[str] = set()
+        # The bytes in each folder that is known to be complete.
+        self._sizes: dict[str, int] = {}
 
     def exists(self) -> bool:
         return bool(self._parts())
@@ -163,7 +166,10 @@ class UpsertTable:
         parts, columns = self._parts(before), [name for name in keys.columns if name != _PERIOD]
         if not parts:
             return self.read(before)
-        periods, is_wanted = self._places_of(keys)
+        periods, is_wanted = None, F.lit(True)
+        pages = sum(self._sizes[part.name] for part in parts) // _PAGE_BYTES
+        if pages > _FEW_PAGES or any(self._is_divided(part.level) for part in parts):
+            periods, is_wanted = self._places_of(keys, budget=min(pages, MAX_POINT_LOOKUPS))
         is_wanted &= _is_before(before) & (F.lit(True) if where is None else where)
         keys = keys.select(*columns)
         plain = self._rows([part for part in parts if not part.buckets], periods)
@@ -177,12 +183,12 @@ class UpsertTable:
             found.append(rows.where(is_wanted).join(dealt.hint("shuffle_hash"), columns))
         return self._merged(reduce(DataFrame.unionByName, found)).drop(_VERSION)
 
-    def _places_of(self, keys: DataFrame) -> tuple[list[str], Column]:
+    def _places_of(self, keys: DataFrame, budget: int) -> tuple[list[str], Column]:
         """The periods that ``keys`` lie in, and a condition that holds for their rows and lets Parquet skip others."""
         period = F.col(_PERIOD).cast("string") if _PERIOD in keys.columns else self._period()
         slots = keys.select(period.alias(_PERIOD), self._slot(period).alias(_SLOT))
         sizes = slots.groupBy(_PERIOD, F.shiftright(_SLOT, 32)).count().collect()
-        sparse, conditions, budget = [], [], MAX_POINT_LOOKUPS
+        sparse, conditions = [], []
         for name, prefix, count in sorted(sizes, key=lambda size: size["count"]):
             budget -= count
             if budget >= 0:
@@ -216,9 +222,9 @@ class UpsertTable:
         return max((part.last + 1 for part in self._parts()), default=_SEED_BATCH * _VERSIONS_PER_BATCH)
 
     def _is_complete(self, part: _Part) -> bool:
-        if part.name not in self._complete and (self.folder / part.name).is_complete():
-            self._complete.add(part.name)
-        return part.name in self._complete
+        if part.name not in self._sizes and (self.folder / part.name).is_complete():
+            self._sizes[part.name] = (self.folder / part.name).size()
+        return part.name in self._sizes
 
     def _is_divided(self, level: int) -> bool:
         return level > 0 and self.layout.period is not None
@@ -296,7 +302,7 @@ class UpsertTable:
             if (path := f"{self.folder.path}/{name}") in _written_here:
                 (self.folder / name).remove()
                 _written_here.discard(path)
-                self._complete.discard(name)
+                self._sizes.pop(name, None)
             else:
                 left.append(name)
         return left

@@ -32,6 +32,8 @@ SKIP_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # Merges session windows before the shuffle, so that a hot key does not send all its lines to one task.
 COMBINE_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def duration_text(duration: timedelta) -> str:
     """``duration`` as Spark's triggers, windows and watermarks take it."""
@@ -122,11 +124,20 @@ class FeedJob(ABC):
         return UpsertTable(self.spark, self.output_dir, layout, self.folders_per_merge)
 
     def batch_writer(self, rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-        """Hand each batch of a stream to ``process``, under the settings that make its lookups cheap."""
+        """Hand each batch of a stream to ``process``, under the settings that make its lookups cheap.
+
+        Spark turns adaptive execution off for a stateful stream, but what is done with a batch can use it.
+        """
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            with default_settings(self.spark, POINT_LOOKUPS), default_settings(batch.sparkSession, POINT_LOOKUPS):
-                process(batch, batch_id)
+            session = batch.sparkSession
+            streams_own = session.conf.get(_ADAPTIVE)
+            session.conf.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
+            try:
+                with default_settings(self.spark, POINT_LOOKUPS), default_settings(session, POINT_LOOKUPS):
+                    process(batch, batch_id)
+            finally:
+                session.conf.set(_ADAPTIVE, streams_own)
 
         return rows.writeStream.foreachBatch(apply)
 

@@ -11,7 +11,7 @@ from passerby.operators.lines import usable_lines
 from passerby.operators.visitors import with_site
 from passerby.operators.visits import VISIT_GAP, join_spans, spans
 from passerby.operators.windows import with_previous
-from passerby.sinks.files import replace_partitions
+from passerby.sinks.files import replace_figure_dates
 from passerby.sinks.upsert import Layout
 from passerby.sources.tables import table_path
 from passerby.storage import Folder, cached
@@ -203,8 +203,7 @@ class ApproximateDayVisitsJob(BatchwiseJob):
         self._sketches.upsert(days, batch_id)
         changed = self._sketches.read(periods=self._sketches.periods_of(self._sketches.written_in(batch_id)))
         estimate = "least(hll_sketch_estimate(devices), total_sightings) AS approx_devices"
-        rows = changed.selectExpr(*SENSOR_DAY, "total_sightings", estimate)
-        replace_partitions(rows, self._published.path, "visit_date")
+        replace_figure_dates(changed.selectExpr(*SENSOR_DAY, "total_sightings", estimate), self._published.path)
 
     def result(self) -> DataFrame:
         schema = "sensor_mac STRING, visit_date STRING, total_sightings BIGINT, approx_devices BIGINT"

@@ -59,8 +59,8 @@ class PairRegistry:
             self._lapsed.amend(_with_digest(lost))
         self.table.replace(history)
 
-    def register(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """Insert the unknown pairs of usable ``lines``, dated by their first arrival, and return the new entries."""
+    def register(self, lines: DataFrame, batch_id: int) -> None:
+        """Insert the unknown pairs of usable ``lines``, each dated by its first-arriving line."""
         pairs = lines.groupBy(*device_first(PAIR)).agg(F.min(arrival("seen_at"))["seen_at"].alias("seen_at"))
         with ExitStack() as caches:
             caches.enter_context(cached(pairs))
@@ -71,7 +71,6 @@ class PairRegistry:
                 {"add_date": date_text("seen_at"), "add_time": time_text("seen_at"), "inserted": F.lit(True)}
             )
             self.table.upsert(entries, batch_id)
-        return self.table.written_in(batch_id)
 
     def newcomers(self, entries: DataFrame) -> DataFrame:
         """The visitors that new ``entries`` make new, and that no lost entry had made new before."""
