@@ -5,6 +5,8 @@ from typing import Generic, TypeVar
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from passerby.llm.workers import release_memory
+
 T = TypeVar("T")
 
 
@@ -23,4 +25,6 @@ class Shipped(Generic[T]):
         if "unpacked" not in parcel:
             parcel["unpacked"] = cloudpickle.loads(parcel["packed"])
             del parcel["packed"]
+            # The worker has just dropped the objects of the job before.
+            release_memory()
         return parcel["unpacked"]

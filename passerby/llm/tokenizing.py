@@ -17,7 +17,7 @@ from passerby.llm.texts import slices
 from passerby.llm.workers import limit_batches, release_memory
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 # A worker remembers the ids of this many bytes of words.
 _CACHE_BYTES = 40 << 20
 # The library holds far more than the ids of what it encodes, so it gets little at a time.
@@ -70,7 +70,7 @@ class WordCachingEncoder:
         """The ids of all texts in one array, and the bounds of each text's."""
         contents, offsets = from_binary(texts, np.uint8)
         is_cut = np.zeros(len(contents) + 1, bool)
-        is_cut[1:-1] = self._is_cut.take(contents[:-1].astype(np.uint16) << 8 | contents[1:])
+        is_cut[1:-1] = self._is_cut[contents[:-1], contents[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binary(contents, cuts).dictionary_encode()
