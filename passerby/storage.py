@@ -110,14 +110,14 @@ def materialize(rows: DataFrame, label: str, divided_by: str | None = None) -> D
     return _write_and_read(rows, _temporary_path(rows.sparkSession, label), divided_by)
 
 
-def materialize_bucketed(rows: DataFrame, label: str, key: str) -> DataFrame:
-    """Like ``materialize``, but grouping or joining the result by ``key`` does not shuffle it.
+def materialize_bucketed(rows: DataFrame, label: str, *keys: str) -> DataFrame:
+    """Like ``materialize``, but grouping or joining the result by ``keys`` does not shuffle it.
 
     Each task writes a file for every bucket that it has rows of, so a task should hold few keys.
     """
     spark = rows.sparkSession
     with default_settings(spark, _RELEASE_SHUFFLES):
-        return write_bucketed(rows, _temporary_path(spark, label), [key], bucket_count(spark), compression="zstd")
+        return write_bucketed(rows, _temporary_path(spark, label), keys, bucket_count(spark), compression="zstd")
 
 
 def bucket_count(spark: SparkSession) -> int:
