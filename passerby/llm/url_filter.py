@@ -13,11 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passerby.llm.columns import columns_except
-from passerby.storage import LoopState, materialize
+from passerby.storage import LoopState, bucket_count, materialize, materialize_bucketed
 
 # Words that mark a host name as one for gambling, pill selling, pornography, spam or advertising.
 ABUSE_WORDS = ("casino", "poker", "bets", "betting", "pills", "viagra", "porn", "xxx", "spam", "ads")
 
+# A host with more neighbours than this is a hub, whose links are dealt over several tasks.
+HUB_DEGREE = 1 << 16
+
+# Trust and distrust spread in one loop, so a host has a row for each.
+_NODE = ["verdict", "host"]
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _ANCHOR_TAG = r"(?i)<a\s[^<>]*+"
 _LINKED_HOST = r"""(?i)\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s]+)"""
@@ -77,25 +82,26 @@ def seed_hosts(ruled: DataFrame, abuse_words: Sequence[str] = ABUSE_WORDS) -> Da
     return ruled.groupBy("host").agg(seed.alias("verdict")).where("verdict IS NOT NULL")
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def propagate(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, hub_degree: int = HUB_DEGREE
+) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that the seeds reach.
 
     A seed starts with 1, and each host passes ``damping`` of what it gets to its neighbours in equal parts. So
     a score is a personalised PageRank in units of one seed, and keeps its meaning as the graph grows. The steps
-    end when no host has more than ``tolerance`` left to pass on.
+    end when no host has more than ``tolerance`` left to pass on. The links are bucketed once, and no step
+    shuffles them again. ``hub_degree`` bounds what one host adds to a task and never changes the result.
     """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must be from 0 to below 1, and tolerance positive")
-    arcs = links.selectExpr("stack(2, 'allow', source, target, 'block', target, source) AS (verdict, host, neighbour)")
-    arcs, key = materialize(arcs, "host-arcs"), ["verdict", "host"]
-    unreached = arcs.groupBy(key).agg(F.count("*").alias("degree"), F.lit(0.0).alias("score"))
-    state = LoopState("host-scores")
-    hosts = state.advance(_merged(unreached, seeds.selectExpr(*key, "1D AS arrived").distinct()))
+    if not (0 <= damping < 1 and tolerance > 0 and hub_degree > 0):
+        raise ValueError("damping must be from 0 to below 1, and tolerance and hub_degree positive")
+    both_ways = "stack(2, 'allow', source, target, 'block', target, source) AS (verdict, host, neighbour)"
+    arcs = materialize(links, "host-links").selectExpr(both_ways)
+    unreached = arcs.groupBy(_NODE).agg(F.count("*").alias("degree"), F.lit(0.0).alias("score"))
+    state, parts = LoopState("host-scores"), F.ceil(F.col("degree") / hub_degree)
+    hosts = state.advance(_merged(unreached, seeds.selectExpr(*_NODE, "1D AS arrived").distinct()))
+    arcs = _in_parts(arcs, hosts.select(*_NODE, parts.alias("parts")).where("parts > 1"))
     while not hosts.where((F.col("arrived") > tolerance) & (F.col("degree") > 0)).isEmpty():
-        passed = hosts.where("arrived > 0").join(arcs, key)
-        arrived = (F.col("arrived") * damping / F.col("degree")).alias("arrived")
-        passed = passed.select("verdict", F.col("neighbour").alias("host"), arrived)
-        hosts = state.advance(_merged(hosts.drop("arrived"), passed))
+        hosts = state.advance(_merged(hosts.drop("arrived"), _passed_on(hosts, arcs, parts, damping)))
     scores = hosts.where("score > 0").groupBy("host").pivot("verdict", ["allow", "block"]).sum("score")
     return state.advance(scores.fillna(0.0).toDF("host", "trust", "distrust"))
 
@@ -121,11 +127,29 @@ def filter_urls(
     return scored.withColumn("verdict", F.coalesce("verdict", by_graph))
 
 
+def _in_parts(arcs: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The arcs, bucketed by their host and ``part``. Those of ``hubs`` are dealt evenly over their ``parts``."""
+    salted = arcs.join(materialize(hubs, "hubs"), _NODE, "left")
+    salted = salted.selectExpr(*arcs.columns, "pmod(xxhash64(neighbour), coalesce(parts, 1)) AS part")
+    arranged = salted.repartition(bucket_count(arcs.sparkSession), *_NODE, "part")
+    return materialize_bucketed(arranged, "host-arcs", *_NODE, "part")
+
+
+def _passed_on(hosts: DataFrame, arcs: DataFrame, parts: Column, damping: float) -> DataFrame:
+    """One step: for each arc, the share of what has just ``arrived`` at its host that goes to its neighbour."""
+    shares = hosts.where("arrived > 0 AND degree > 0").select(
+        *_NODE,
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+        (F.col("arrived") * damping / F.col("degree")).alias("arrived"),
+    )
+    return shares.join(arcs, [*_NODE, "part"]).selectExpr("verdict", "neighbour AS host", "arrived")
+
+
 def _merged(hosts: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each host with what has just ``arrived``, and with that added to its ``score``."""
     rows = hosts.unionByName(arrivals, allowMissingColumns=True).fillna(0)
     sums = ["sum(degree) AS degree", "sum(arrived) AS arrived", "sum(score + arrived) AS score"]
-    return rows.groupBy("verdict", "host").agg(*map(F.expr, sums))
+    return rows.groupBy(_NODE).agg(*map(F.expr, sums))
 
 
 def _ascii_lower(text: Column) -> Column:

@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pytest
 
+from passerby.llm import url_filter
 from passerby.llm.queries import URL_RULES
-from passerby.llm.url_filter import apply_rules, filter_urls, propagate
+from passerby.llm.url_filter import HUB_DEGREE, apply_rules, filter_urls, propagate
 from tests.llm.corpora import SCHEMAS, assert_bystanders_kept, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -26,13 +27,13 @@ def test_longest_fitting_rule_decides(spark):
     assert_same_rows(apply_rules(frame(spark, "url STRING", [row[:1] for row in expected]), URL_RULES), expected)
 
 
-def test_scores_solve_the_pagerank_equations(spark):
+@pytest.mark.parametrize("hub_degree", [HUB_DEGREE, 2])
+def test_scores_solve_the_pagerank_equations(spark, hub_degree):
     chance, size = random.Random(1), 30
     links = {(chance.randrange(size), chance.randrange(size)) for _ in range(60)} | {(n, 0) for n in range(1, 15)}
     seeds = [(1, "allow"), (2, "allow"), (2, "allow"), (0, "block")]
-    found = propagate(
-        frame(spark, "source INT, target INT", links), frame(spark, "host INT, verdict STRING", seeds), 0.4, 1e-4
-    )
+    graph = frame(spark, "source INT, target INT", links), frame(spark, "host INT, verdict STRING", seeds)
+    found = propagate(*graph, 0.4, 1e-4, hub_degree)
     scores, linked = np.zeros((size, 2)), np.zeros((size, size))
     for host, *own in found.collect():
         scores[host] = own
@@ -43,6 +44,23 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert scores[:, column] == pytest.approx(expected, abs=3e-4)
 
 
+def test_links_of_a_hub_are_split_and_stay_in_their_buckets(spark, monkeypatch):
+    def watched(hosts, arcs, *others):
+        passed = passed_on(hosts, arcs, *others)
+        steps.append((arcs, passed._jdf.queryExecution().executedPlan().toString()))
+        return passed
+
+    passed_on, steps, session = url_filter._passed_on, [], spark.newSession()
+    monkeypatch.setattr(url_filter, "_passed_on", watched)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    links = session.range(1, 3001).selectExpr("id AS source", "0L AS target")
+    scores = propagate(links, frame(session, "host BIGINT, verdict STRING", [(0, "block")]), hub_degree=100)
+    assert [row.distrust for row in scores.where("host > 0").collect()] == pytest.approx([0.85 / 3000] * 3000)
+    ((arcs, plan),) = steps
+    assert max(row["count"] for row in arcs.groupBy("verdict", "host", "part").count().collect()) < 150
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
 def test_hosts_are_blocked_for_where_their_links_lead(spark):
     def page(host: str, verdict: str, *links: str) -> tuple:
         return len(host), f"https://{host}/de/", "".join(f"<A class=x {link}>link</a>" for link in links), verdict
