@@ -27,8 +27,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop documents that are clearly in none.
 
-    Texts that are null or have no letter go, and all go if none has a label to learn from. The others stay as
-    they are, with or without ``lang``, and repeated rows share their fate.
+    Texts that are null, have no letter, tie between languages or are compressed by none go, and all go if none has
+    a label to learn from. The others stay as they are, with or without ``lang``. Repeated rows share their fate.
     """
     models = train_language_models(docs.where(~is_held_out()))
     return keep_identified(identify_languages(docs, models)).select(DOCUMENT_COLUMNS)
@@ -37,10 +37,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each recurring line only in its first document, and set ``n_chars`` where the text changed.
 
-    Every row stays, even if no line of it does. Null texts stay null, and rows with equal ids spare each other.
+    A row that loses lines and has no word left goes: it would be packed as a bare end token. Texts that were null
+    or blank before stay as they are, and rows with equal ids spare each other.
     """
     cleaned = remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))
-    return cleaned.withColumn("n_chars", F.expr("IF(n_dropped > 0, length(text), n_chars)")).select(DOCUMENT_COLUMNS)
+    left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.expr("IF(n_dropped > 0, length(text), n_chars)")).select(DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ from passerby.storage import materialize
 
 UNDETERMINED = "und"
 
-# A language's grams are ranked in this many parts, so that no task sorts them all.
-_RANKING_PARTS = 64
+# With fewer grams than this for each language, the models could not tell the languages apart.
+_MIN_SHARE = 64
 # A task adds up this many counts before it passes them on.
 _COUNTS_PER_FLUSH = 500_000
 
@@ -35,27 +35,32 @@ class _Level(NamedTuple):
     counts: np.ndarray
     contexts: np.ndarray
     totals: np.ndarray
-    # The number of distinct bytes seen after each context, which is also the count of its escape.
+    # The count of each context's escape: one for each byte that it knows, and all occurrences of pruned ones.
     escapes: np.ndarray
     # What those bytes count in the next shorter context, where an escape rules them out.
     excluded: np.ndarray
 
 
 class ContextTree:
-    """One language's byte contexts of every length up to ``order``, made from the counts of its longest grams."""
+    """One language's byte contexts of every length.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+    ``counted`` has each ``gram`` with the ``length`` of its context, its ``count`` and the ``total`` count of
+    that context. With a gram it must have all the shorter ones that end it.
+    """
+
+    def __init__(self, counted: pa.Table):
         self._levels: list[_Level] = []
-        for length in range(order + 1):
-            own, numbers = np.unique(_last_bytes(grams, length + 1), return_inverse=True)
-            own_counts = np.bincount(numbers, counts)
-            starts = np.flatnonzero(changes(own >> 8))
-            below = np.zeros(len(own))
+        for length in range(pc.max(counted["length"]).as_py() + 1):
+            own = counted.filter(pc.equal(counted["length"], length)).sort_by("gram")
+            grams, counts, totals = (own[name].to_numpy() for name in ("gram", "count", "total"))
+            starts = np.flatnonzero(changes(grams >> 8))
+            below = np.zeros(len(grams))
             if length:
                 shorter = self._levels[-1]
-                below = shorter.counts[np.searchsorted(shorter.grams, _last_bytes(own, length))]
-            sums = [np.add.reduceat(values, starts) for values in (own_counts, np.ones(len(own)), below)]
-            self._levels.append(_Level(own, own_counts, own[starts] >> 8, *sums))
+                below = shorter.counts[np.searchsorted(shorter.grams, _last_bytes(grams, length))]
+            kept, known, excluded = (np.add.reduceat(values, starts) for values in (counts, np.ones(len(grams)), below))
+            escapes = known + totals[starts] - kept
+            self._levels.append(_Level(grams, counts, grams[starts] >> 8, kept, escapes, excluded))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits for the last byte of each gram, escaping to shorter contexts until one has seen it."""
@@ -95,7 +100,8 @@ def train_language_models(labelled: DataFrame, order: int = 3, max_grams: int =
     """Count the grams of every whole ``text`` that has a ``lang``; other rows and columns are ignored.
 
     ``order`` is the longest context, in bytes. ``max_grams`` bounds what is collected and broadcast, at about
-    50 bytes a gram: each language keeps its most frequent grams, up to an equal share of that number.
+    50 bytes a gram: each language keeps all its single bytes, and its most frequent longer grams up to an equal
+    share of that number. A pruned gram still counts, in its context's escape and in the shorter contexts.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be 0 to 6")
@@ -116,18 +122,10 @@ def train_language_models(labelled: DataFrame, order: int = 3, max_grams: int =
     limit_batches(labelled.sparkSession)
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL AND text <> ''")
     counts = rows.mapInArrow(count, "lang STRING, gram BIGINT, count BIGINT")
-    counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")), "gram-counts")
-    share = max_grams // (_RANKING_PARTS * max(counts.select("lang").distinct().count(), 1))
-    if share == 0:
-        raise ValueError(f"max_grams must be at least {_RANKING_PARTS} for each language")
-    part = F.pmod(F.xxhash64("gram"), F.lit(_RANKING_PARTS))
-    rank = F.row_number().over(Window.partitionBy("lang", part).orderBy(F.desc("count"), "gram"))
-    kept = counts.withColumn("rank", rank).where(F.col("rank") <= share).drop("rank").toArrow()
-    trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModels(order, trees)
+    longest = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    kept = _most_frequent(materialize(_at_every_length(longest, order), "gram-counts"), max_grams).toArrow()
+    languages = sorted(kept["lang"].unique().to_pylist())
+    return LanguageModels(order, {lang: ContextTree(kept.filter(pc.equal(kept["lang"], lang))) for lang in languages})
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -149,11 +147,45 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def keep_identified(
-    identified: DataFrame, languages: Collection[str] | None = None, min_score: float = 0.65
+    identified: DataFrame,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.65,
+    max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
-    """The rows of ``identify_languages`` that are, with ``min_score``, in any language or in one of ``languages``."""
+    """The rows of ``identify_languages`` that are, with ``min_score``, in any language or in one of ``languages``.
+
+    The score only compares the learned languages, so one of them wins on noise or a foreign script too. Such a
+    text goes for needing over ``max_bits_per_byte``; by default, for taking more room coded than as it is.
+    """
     wanted = F.col("lang_pred") != UNDETERMINED if languages is None else F.col("lang_pred").isin(*languages)
-    return identified.where(wanted & (F.col("score") >= min_score))
+    return identified.where(wanted & (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte))
+
+
+def _at_every_length(longest: DataFrame, order: int) -> DataFrame:
+    """The rows that a ``ContextTree`` takes, from the counts of the longest grams. A context has 256 at most."""
+    return (
+        longest.withColumn("length", F.explode(F.lit(list(range(order + 1)))))
+        .groupBy("lang", "length", F.expr("gram & (shiftleft(256L, 8 * length) - 1) AS gram"))
+        .agg(F.sum("count").alias("count"))
+        .withColumn("total", F.sum("count").over(Window.partitionBy("lang", "length", F.shiftright("gram", 8))))
+    )
+
+
+def _most_frequent(counted: DataFrame, max_grams: int) -> DataFrame:
+    """Each language's single bytes, and its longer grams from the lowest count at which they fit in its share.
+
+    That count is read from a histogram of counts, so no task sorts a language's grams. The end of a gram is at
+    least as frequent as the gram, and so stays with it.
+    """
+    share = max_grams // max(counted.select("lang").distinct().count(), 1)
+    if share < _MIN_SHARE:
+        raise ValueError(f"max_grams must be at least {_MIN_SHARE} for each language")
+    histogram = counted.where("length > 0").groupBy("lang", "count").agg(F.count("*").alias("grams"))
+    as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
+    fitting = histogram.withColumn("fits", as_frequent <= share).where("fits")
+    lowest = fitting.groupBy("lang").agg(F.min("count").alias("lowest"))
+    # One row for each language, whose number was checked above.
+    return counted.join(F.broadcast(lowest), "lang", "left").where("length = 0 OR count >= lowest").drop("lowest")
 
 
 def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:

@@ -2,6 +2,8 @@
 
 import math
 import re
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from itertools import combinations
 
 
@@ -94,3 +96,31 @@ def contamination(rows: list[tuple], benchmark: list[tuple], size: int = 10) ->
             spans.append((spans.pop()[0] if place - 1 in hit else matches[place].start(), matches[place].end()))
         result.append((doc_id, len(matches), len(hit), sorted(map(str, ids - {None})), spans))
     return result
+
+
+def byte_coder(training: list[str], order: int = 3) -> Callable[[str], float]:
+    """A function that gives the bits of a text, coded byte by byte with partial matching against ``training``."""
+
+    def steps(sample: str) -> list[tuple[list[bytes], int]]:
+        data = b"\n" * order + sample.encode()
+        return [([data[start:at] for start in range(at - order, at + 1)], data[at]) for at in range(order, len(data))]
+
+    def code_length(text: str) -> float:
+        bits = 0.0
+        for contexts, byte in steps(text):
+            excluded = set()
+            for seen in filter(None, map(followers.get, contexts)):
+                room = sum(count for other, count in seen.items() if other not in excluded) + len(seen)
+                bits += math.log2(room / seen.get(byte, len(seen)))
+                if byte in seen:
+                    break
+                excluded |= seen.keys()
+            else:
+                bits += math.log2(256 - len(excluded))
+        return bits
+
+    followers = defaultdict(Counter)
+    for contexts, byte in (step for sample in training for step in steps(sample)):
+        for context in contexts:
+            followers[context][byte] += 1
+    return code_length

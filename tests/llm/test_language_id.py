@@ -1,14 +1,12 @@
 """Language identification: exact code lengths, and accuracy on held-out documents."""
 
-import math
-from collections import Counter, defaultdict
-
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from passerby.llm.language_id import identify_languages, keep_identified, train_language_models
 from passerby.llm.queries import document_languages, read_corpus_table
+from tests.llm.brute_force import byte_coder
 from tests.llm.corpora import assert_bystanders_kept, prose, texts_frame, with_clashing_columns
 from tests.support import frame
 
@@ -22,34 +20,10 @@ def models(spark):
     return train_language_models(frame(spark, LABELLED, [*TRAINING, (None, "zzz"), ("no", None), ("no", "")]))
 
 
-def coded_byte_by_byte(training: list[str], text: str, order: int = 3) -> float:
-    def steps(sample: str) -> list[tuple[list[bytes], int]]:
-        data = b"\n" * order + sample.encode()
-        return [([data[start:at] for start in range(at - order, at + 1)], data[at]) for at in range(order, len(data))]
-
-    followers, bits = defaultdict(Counter), 0.0
-    for contexts, byte in (step for sample in training for step in steps(sample)):
-        for context in contexts:
-            followers[context][byte] += 1
-    for contexts, byte in steps(text):
-        excluded = set()
-        for seen in filter(None, map(followers.get, contexts)):
-            room = sum(count for other, count in seen.items() if other not in excluded) + len(seen)
-            bits += math.log2(room / seen.get(byte, len(seen)))
-            if byte in seen:
-                break
-            excluded |= seen.keys()
-        else:
-            bits += math.log2(256 - len(excluded))
-    return bits
-
-
 def test_code_lengths_equal_those_of_coding_byte_by_byte(models):
     texts = [prose(4, 80), "", prose(5, 80, OTHER_SYLLABLES), "k", "Unseen 语言 bytes", ""]
-    expected = [
-        [coded_byte_by_byte([own for name, own in TRAINING if name == lang], text) for lang in ("ba", "ka")]
-        for text in texts
-    ]
+    coders = [byte_coder([own for name, own in TRAINING if name == lang]) for lang in ("ba", "ka")]
+    expected = [[bits(text) for bits in coders] for text in texts]
     assert list(models.trees) == ["ba", "ka"]
     assert models.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
@@ -87,6 +61,28 @@ def test_bounded_models_keep_every_language(spark):
     assert small.code_lengths(pa.array([prose(9, 40, OTHER_SYLLABLES), prose(9, 40)])).argmin(axis=1).tolist() == [0, 1]
 
 
+def test_pruned_grams_still_count_in_escapes_and_shorter_contexts(spark):
+    rare = "".join(f"a{chr(code)}" for code in range(33, 97))
+    training = frame(spark, LABELLED, [("xx", "ab" * 100 + rare)])
+    tree = train_language_models(training, order=1, max_grams=64).trees["xx"]
+    after_a = np.exp2(-tree.code_lengths((ord("a") << 8) + np.arange(256)))
+    # Of the 164 bytes after an a, the 64 rare ones escape. They occur once among the 228 bytes that are not b.
+    assert after_a[[ord("b"), ord("Z")]] == pytest.approx([100 / 165, 65 / 165 / (228 + 66)])
+    assert after_a.sum() == pytest.approx(1)
+
+
+def test_too_many_languages_for_the_bound_are_refused(spark):
+    with pytest.raises(ValueError, match="max_grams"):
+        train_language_models(frame(spark, LABELLED, TRAINING), max_grams=100)
+
+
+def test_text_in_no_learned_language_is_rejected(spark, models):
+    texts = [prose(10, 40), f"{prose(11, 40)} 语言", "语言模型 " * 20, "Это другой язык. " * 9]
+    identified = identify_languages(texts_frame(spark, list(enumerate(texts))), models)
+    assert identified.where("score > 0.99").count() == len(texts)
+    assert sorted(row.doc_id for row in keep_identified(identified).collect()) == [0, 1]
+
+
 def test_held_out_documents_are_identified(spark, sample_dir):
     labels = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "lang")
     rows = document_languages(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()

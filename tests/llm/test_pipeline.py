@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+from zlib import crc32
+
 import pytest
 
 import corpus_pipeline
@@ -18,13 +20,27 @@ from tests.llm.corpora import (
 from tests.support import assert_same_rows, side_by_side
 
 
+def is_held_out(doc_id: int | None) -> bool:
+    return doc_id is not None and crc32(str(doc_id).encode()) % 4 == 2
+
+
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def kept_by_language() -> list[tuple]:
-    return [row for row in odd_documents() if any(map(str.isalpha, row[1] or ""))]
+    learned = [row[1] for row in odd_documents() if row[1] and row[2] and not is_held_out(row[0])]
+    bits, lettered = brute_force.byte_coder(learned), [row for row in odd_documents() if has_letter(row[1])]
+    return [row for row in lettered if bits(row[1]) <= 8 * len(row[1].encode())]
 
 
 def kept_by_line_dedup() -> list[tuple]:
     cleaned = zip(odd_documents(), brute_force.without_repeated_lines(odd_texts()))
-    return [(row[0], text, *row[2:4], len(text) if dropped else row[4]) for row, (_, text, _, dropped) in cleaned]
+    return [
+        (row[0], text, *row[2:4], len(text) if dropped else row[4])
+        for row, (_, text, _, dropped) in cleaned
+        if not dropped or text.encode().strip()
+    ]
 
 
 def kept_by_jaccard_join() -> list[tuple]:
@@ -69,7 +85,7 @@ def test_last_stage_places_every_odd_row(staged, plan):
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     clean = [prose(seed, 200).replace("\n", " ") for seed in range(8)]
     leak = f"{prose(20, 50)} {prose(900, 25)}"
-    texts = [*clean, "1234 5678", f"{clean[0]}\nkalo", edited(clean[1], 1, 1), leak]
+    texts = [*clean, "1234 5678", f"{clean[0]}\nkalo", edited(clean[1], 1, 1), leak, f"{clean[2]}\n \n"]
     documents = [(doc_id, text, "xx", "site", len(text)) for doc_id, text in enumerate(texts)]
     folder = write_corpus(tmp_path, documents=documents, benchmark=odd_benchmark())
     tokens = dict(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length").collect())
