@@ -1,8 +1,9 @@
 """A count-min sketch of a whole corpus (Cormode and Muthukrishnan, 2005), sharded so that it grows with it.
 
 A block touches few of a shard's counters, so its sketch travels in sparse form: a 32-bit code, which selects
-one counter in each row, and the amount to add. A shard merges these into dense counters and tells each block
-its estimates. No task holds more than one shard, and nothing is broadcast.
+one counter in each row, and the amount to add, rounded up to a power of two so that it fits in a byte. A shard
+merges these into dense counters and tells each block its estimates. No task holds more than one shard, and
+nothing is broadcast.
 """
 
 from collections.abc import Callable
@@ -18,7 +19,7 @@ from passerby.llm.blocks import MESSAGES, Block, Blocks, pack, shard_of, unpack
 DEPTH = 3
 COUNTERS_PER_KEY = 4
 
-_UPDATE = np.dtype([("code", "<u4"), ("count", "<u4")])
+_UPDATE = np.dtype([("code", "<u4"), ("exponent", "u1")])
 
 
 def estimate_counts(blocks: Blocks, count: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -30,7 +31,8 @@ def estimate_counts(blocks: Blocks, count: Callable[[Block], tuple[np.ndarray, n
 
     def sketch(block: Block) -> pa.Table:
         keys, counts = count(block)
-        updates = np.rec.fromarrays([keys.astype(np.uint32), counts], dtype=_UPDATE)
+        _, exponents = np.frexp(counts - 1)
+        updates = np.rec.fromarrays([keys.astype(np.uint32), exponents], dtype=_UPDATE)
         return pack(block.number, shard_of(keys, shards), updates)
 
     return blocks.send(sketch).groupBy("receiver").applyInArrow(_merge_and_estimate, MESSAGES)
@@ -46,7 +48,7 @@ def magnitudes(messages: pa.Table) -> np.ndarray:
 
 def _merge_and_estimate(shard: tuple[pa.Scalar], sketches: pa.Table) -> pa.Table:
     updates, senders = unpack(sketches, _UPDATE)
-    codes, counts = updates["code"].astype(np.uint64), updates["count"].astype(np.int64)
+    codes, counts = updates["code"].astype(np.uint64), 1 << updates["exponent"].astype(np.int64)
     width = COUNTERS_PER_KEY * len(updates)
     estimates = np.full(len(updates), np.iinfo(np.int64).max)
     for row in range(DEPTH):
