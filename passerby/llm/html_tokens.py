@@ -2,19 +2,20 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 # The kinds of token besides plain tags, which are named like ``<p>`` and ``</p>``.
 WORDS = "words"
-# Words in a block that holds nothing but links.
+# Words in a block that holds nothing but links and the marks between them.
 LINK_WORDS = "link words"
 # Words before the title or after the end of the prose.
 OUTER_WORDS = "outer words"
 # A whole element that says it is not content: a menu, an advert, a form, reader comments and the like.
 FURNITURE = "furniture"
-# The prose is what the container with the most words of its own holds, and any others of the same sort.
+# The prose is what the container with the most words of its own holds, others of its sort, and later sections.
 END_OF_PROSE = "end of prose"
 # The start tag of the last ``h1`` before the prose.
 TITLE = "title"
@@ -31,17 +32,30 @@ CONTAINERS = frozenset(
 _BLOCKS = TEXT_BLOCKS | CONTAINERS
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE_TAGS = frozenset("nav aside footer menu form dialog button select noscript template svg".split())
+_ROOTS = frozenset(["html", "body"])
+_FURNITURE_TAGS = frozenset(
+    "nav aside footer menu form dialog button select noscript template svg video audio object canvas".split()
+)
 # Words in a class, id or role that mark furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adbox adslot adsense advert adverts advertisement advertising sponsor sponsored promo banner "
+    "ad ads adbox adslot adsense adsbygoogle advert adverts advertisement advertising sponsor sponsored promo banner "
     "nav navbar topnav sidenav navigation menu toolbar breadcrumb breadcrumbs pagination pager search "
     "masthead topbar foot footer contentinfo copyright disclaimer "
     "side aside sidebar complementary widget related recommended "
-    "cookie cookies consent gdpr notice popup modal dialog overlay newsletter subscribe signup login "
-    "share sharing social comment comments reply replies".split()
+    "cookie cookies consent gdpr notice alert popup modal dialog overlay newsletter subscribe signup login "
+    "share sharing social comment comments commentlist reply replies".split()
 )
-_COMMENT_WORDS = frozenset("comment comments reply replies".split())
+_COMMENT_WORDS = frozenset("comment comments commentlist reply replies".split())
+# Words in a class, id or role that mark the content, whose header is not the page's.
+_CONTENT_WORDS = frozenset("article entry post story".split())
+# In a name like ``has-sidebar`` or ``tag-social``, what follows these words does not say what the element is.
+_QUALIFIERS = frozenset("has with without no tag category".split())
+# Nor does a name that ends in one of these, like ``comments-open``.
+_STATES = frozenset(["open", "enabled"])
+# A copyright notice or a site's motto has no more words than this.
+_BRIEF_WORDS = 40
+# A list of nothing but links is a menu from this many.
+_MENU_LINKS = 3
 # A container that opens with a title is taken for the prose unless another has this many times its words.
 _TITLE_BONUS = 10
 
@@ -54,22 +68,32 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_COPYRIGHT = re.compile(r"\s*+(?:©|copyright\s++(?:©|\(c\)|\d{4}))", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and no character has a number of more than seven.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     name: str
     # Equal for elements with the same tags and classes all the way up to the root.
     sort: int
     hints: frozenset[str]
     start: int
-    # The nearest container, which may be the element itself, and the words for which it is that.
+    parent: "_Element | None"
+    in_content: bool
+    # Whether it or an element around it has hints.
+    in_doubt: bool
+    # The nearest container, which may be the element itself, and the words outside headings for which it is that.
     container: "_Element | None" = None
     own_words: int = 0
     first_word: int = 0
     end: int = 0
+    opens_with_copyright: bool = False
+
+
+# The sum of some value of each token, over an element or, for None, over the page.
+_Tally = Callable[[_Element | None], int]
 
 
 class Page:
@@ -77,7 +101,7 @@ class Page:
 
     A tag's text is a line break if it starts or ends a block, else empty. Scripts, styles and comments leave no
     token. The inside of furniture has no kind. ``declared`` is the tokens inside the ``article`` element that the
-    page labels its content with, if it has one.
+    page labels its content with, if it has one, and in a title right above it.
     """
 
     def __init__(self, html: str):
@@ -88,6 +112,7 @@ class Page:
         self._open: list[_Element] = []
         self._depths: Counter[str] = Counter()
         self._block_links: list[int] | None = []
+        self._in_heading = False
         position = 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > position:
@@ -104,6 +129,7 @@ class Page:
             element.end = len(self.kinds) - 1
         self._fold_furniture()
         self._elements = [element for element in self._elements if self.kinds[element.start] not in (None, FURNITURE)]
+        self._mute_menus()
         self.declared = self._declared_article()
         self._mark_prose()
 
@@ -123,12 +149,14 @@ class Page:
         if size and self._depths["a"] and not self._depths["h1"]:
             if self._block_links is not None:
                 self._block_links.append(len(self.kinds))
+        elif size and self._block_links and not any(map(str.isalnum, text)):
+            self._block_links.append(len(self.kinds))
         elif size:
             self._block_links = None
-            if self._open and self._open[-1].container and not self._depths["h1"]:
-                container = self._open[-1].container
+            if self._open and (container := self._open[-1].container) and not self._in_heading:
+                if not container.own_words:
+                    container.first_word, container.opens_with_copyright = len(self.kinds), bool(_COPYRIGHT.match(text))
                 container.own_words += size
-                container.first_word = container.first_word or len(self.kinds)
         self._add(WORDS, size, text.replace("\n", " "))
 
     def _add_tag(self, name: str, slash: str = "") -> None:
@@ -136,6 +164,7 @@ class Page:
             for token in self._block_links or ():
                 self.kinds[token] = LINK_WORDS
             self._block_links = []
+            self._in_heading = self._in_heading if name == "br" else name in _HEADINGS and not slash
             self._add(f"<{slash}{name}>", 0, "\n")
         else:
             self._add(f"<{slash}a>" if name == "a" else f"<{slash}span>", 0, "")
@@ -145,9 +174,12 @@ class Page:
             self._close(self._open[-1].name)
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
             parent = self._open[-1] if self._open else None
-            classes, hints = _classes_and_hints(attributes) if attributes else ("", frozenset())
+            classes, words = _classes_and_words(attributes) if attributes and name not in _ROOTS else ("", frozenset())
             sort = hash((parent and parent.sort, name, classes))
-            element = _Element(name, sort, self._furniture_hints(name, hints), len(self.kinds))
+            in_content = bool(name in ("article", "main") or words & _CONTENT_WORDS or parent and parent.in_content)
+            hints = self._furniture_hints(name, words, in_content)
+            in_doubt = bool(hints or parent and parent.in_doubt)
+            element = _Element(name, sort, hints, len(self.kinds), parent, in_content, in_doubt)
             element.container = element if name in CONTAINERS or name == "td" else parent and parent.container
             self._elements.append(element)
             self._open.append(element)
@@ -164,53 +196,98 @@ class Page:
                 break
         self._add_tag(name, "/")
 
-    def _furniture_hints(self, name: str, hints: frozenset[str]) -> frozenset[str]:
+    def _furniture_hints(self, name: str, words: frozenset[str], in_content: bool) -> frozenset[str]:
         """Why an element that starts here may be furniture. Headings and code are named after what they say."""
         if name in _HEADINGS or self._depths["pre"] or self._depths["code"]:
-            return hints & {FURNITURE}
-        is_page_header = (name == "header" or "header" in hints) and not self._depths["article"] + self._depths["main"]
+            return words & {FURNITURE}
+        is_page_header = (name == "header" or "header" in words) and not in_content
         # HTML recommends an article within the article for a reader's comment.
         is_comment = name == "article" and self._depths["article"]
-        return hints - {"header"} | ({FURNITURE} if name in _FURNITURE_TAGS or is_page_header or is_comment else set())
+        by_markup = name in _FURNITURE_TAGS or is_page_header or is_comment or FURNITURE in words
+        return words & _FURNITURE_WORDS | ({FURNITURE} if by_markup else set())
+
+    def _tags(self, *names: str) -> _Tally:
+        start_tags = {f"<{name}>" for name in names}
+        return _tally(kind in start_tags for kind in self.kinds)
+
+    def _plain_words(self) -> _Tally:
+        return _tally(size if kind == WORDS else 0 for kind, size in zip(self.kinds, self.sizes))
 
     def _fold_furniture(self) -> None:
-        """Turn each piece of furniture into one token, unless it wraps the page's title or article and most words."""
-        words = [0, *accumulate(self.sizes)]
-        titles = [0, *accumulate(kind in ("<h1>", "<main>") for kind in self.kinds)]
-        articles = [0, *accumulate(kind == "<article>" for kind in self.kinds)]
+        """Turn each piece of furniture into one token, unless it wraps the page's title or article and most words.
+
+        It wraps neither if a text with as good a heading stands free of all furniture.
+        """
+        words, titles, articles = _tally(self.sizes), self._tags("h1", "main"), self._tags("article")
+        headings = self._tags(*_HEADINGS)
+        free = [one for one in self._elements if one.name in _HEADINGS and one.container and not one.in_doubt]
+        rivals = {heading.name for heading in free if heading.container.own_words > _BRIEF_WORDS}
+
+        def wraps_content(element: _Element) -> bool:
+            if titles(element):
+                return "h1" not in rivals
+            if rivals or element.hints & _COMMENT_WORDS:
+                return False
+            is_layout = element.name == "form" or FURNITURE not in element.hints
+            return articles(element) > 0 or is_layout and headings(element) > 0 and not titles(None) + articles(None)
+
+        def is_footer(element: _Element) -> bool:
+            is_notice = element.opens_with_copyright and words(element) <= _BRIEF_WORDS
+            return is_notice and not (element.in_content or element.name in _ROOTS or headings(element))
+
         for element in self._elements:
             start, stop = element.start, element.end + 1
-            if not element.hints or self.kinds[start] is None:
+            if not (element.hints or is_footer(element)) or self.kinds[start] is None:
                 continue
-            has_article = articles[stop] > articles[start] and not element.hints & _COMMENT_WORDS
-            if (titles[stop] > titles[start] or has_article) and 2 * (words[stop] - words[start]) > words[-1]:
+            if wraps_content(element) and 2 * words(element) > words(None):
                 continue
             self.kinds[start:stop] = [FURNITURE] + [None] * (stop - start - 1)
             self.sizes[start:stop] = [0] * (stop - start)
             self.texts[start + 1 : stop] = [""] * (stop - start - 1)
 
+    def _mute_menus(self) -> None:
+        """Take the text from lists of nothing but links. Their tags stay, and still part what lies on either side."""
+        lists = [element for element in self._elements if element.name in ("ul", "ol")]
+        if not lists:
+            return
+        words, links, done = self._plain_words(), self._tags("a"), 0
+        for element in lists:
+            if element.start >= done and links(element) >= _MENU_LINKS and not words(element):
+                done = element.end + 1
+                self.texts[element.start + 1 : done] = [""] * (element.end - element.start)
+
     def _declared_article(self) -> range:
         """Of several articles, one with a title and then the most words. A teaser beside other text is none."""
-        words = [0, *accumulate(size * (kind == WORDS) for kind, size in zip(self.kinds, self.sizes))]
-        titles = [0, *accumulate(kind == "<h1>" for kind in self.kinds)]
-        articles = [
-            (titles[one.end + 1] > titles[one.start], words[one.end + 1] - words[one.start], one.start + 1, one.end + 1)
-            for one in self._elements
-            if one.name == "article"
-        ]
-        has_title, size, start, stop = max(articles, default=(False, 0, 0, 0))
-        return range(start, stop) if size and (has_title or not titles[-1]) else range(0)
+        articles = [element for element in self._elements if element.name == "article"]
+        if not articles:
+            return range(0)
+        words, titles = self._plain_words(), self._tags("h1")
+        best = max(articles, key=lambda one: (titles(one) > 0, words(one)))
+        is_largest = all(one.own_words <= words(best) for one in self._elements)
+        if titles(None):
+            is_believed = titles(best) or is_largest and self._tags(*_HEADINGS)(best)
+        else:
+            is_believed = is_largest or len(articles) == 1
+        if not (words(best) and is_believed):
+            return range(0)
+        above = [one for one in self._elements if one.name == "h1" and one.end < best.start]
+        is_title_above = above and not titles(best) and not any(self.sizes[above[-1].end + 1 : best.start])
+        return range((above[-1] if is_title_above else best).start + 1, best.end + 1)
 
     def _mark_prose(self) -> None:
         """Find the title and the end of the prose, and set the words beyond them apart."""
         titles = [element for element in self._elements if element.name == "h1"]
-        titled = {id(one.container) for one in titles if one.container and one.start < one.container.first_word}
+        titled = {one.container for one in titles if one.container and one.start < one.container.first_word}
         holders = [element for element in self._elements if element.own_words]
+        holders = [element for element in holders if element.first_word in self.declared] or holders
         first, end = len(self.kinds), len(self.kinds)
         if holders:
-            sort = max(holders, key=lambda one: one.own_words * (_TITLE_BONUS if id(one) in titled else 1)).sort
+            sort = max(holders, key=lambda one: one.own_words * (_TITLE_BONUS if one in titled else 1)).sort
             alike = [element for element in holders if element.sort == sort]
-            first, end = alike[0].first_word, alike[-1].end
+            first, last = alike[0].first_word, alike[-1]
+            if any(title.start < first and title.container is last.parent for title in titles):
+                last = _last_section(last, holders)
+            end = last.end
             if self.kinds[end] not in (None, WORDS, LINK_WORDS):
                 self.kinds[end] = END_OF_PROSE
         titles = [title for title in titles if title.start < first]
@@ -224,17 +301,36 @@ class Page:
                 self.kinds[place] = OUTER_WORDS
 
 
+def _tally(values: Iterable[int]) -> _Tally:
+    sums = [0, *accumulate(values)]
+    return lambda element: sums[-1] if element is None else sums[element.end + 1] - sums[element.start]
+
+
+def _last_section(prose: _Element, holders: list[_Element]) -> _Element:
+    """Under a common title, the prose goes on in the siblings after it. Siblings of one sort are a thread instead."""
+    if prose.parent is None or prose.parent.name in _ROOTS:
+        return prose
+    later = [element for element in holders if element.start > prose.end]
+    sorts = Counter(element.sort for element in later)
+    sections = takewhile(lambda one: (one.parent, one.name, sorts[one.sort]) == (prose.parent, prose.name, 1), later)
+    return [prose, *sections][-1]
+
+
 def _ends_implicitly(open_name: str, new_name: str) -> bool:
     if open_name == "p":
         return new_name in _BLOCKS and new_name != "br"
     return open_name == new_name and new_name in ("a", "li", "dt", "dd", "td", "th", "tr")
 
 
-def _classes_and_hints(attributes: str) -> tuple[str, frozenset[str]]:
+def _classes_and_words(attributes: str) -> tuple[str, frozenset[str]]:
+    """An element's classes, and the words by which it says what it is; ``FURNITURE`` if it is hidden."""
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    parts = {part.lower() for part in _NAME_PART.findall(naming)}
-    hints = {part for part in parts if part in _FURNITURE_WORDS or part == "header"}
+    words = set()
+    for name in " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split():
+        parts = [part.lower() for part in _NAME_PART.findall(name)]
+        if _STATES.isdisjoint(parts[-1:]):
+            words.update(takewhile(lambda part: part not in _QUALIFIERS, parts))
+    words.discard(FURNITURE)
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        hints.add(FURNITURE)
-    return values.get("class", ""), frozenset(hints)
+        words.add(FURNITURE)
+    return values.get("class", ""), frozenset(words)

@@ -35,6 +35,30 @@ LAYOUTS = {
     "<td class=x>{other}</td></table></form>",
 }
 
+# Pages whose names or structure point away from their article: a ``title`` and the paragraphs ``a``, ``b`` and ``c``.
+MISLEADING = {
+    "named body": "<body class=sidebar><ul>{menu}</ul><div><h2>{title}</h2>{a}{b}{c}</div><footer>{other}</footer>",
+    "named wrapper": "<div class=sidebar-left><div class=side>{other}</div><div><h2>{title}</h2>{a}{b}{c}</div></div>",
+    "form around all": "<form><ul>{menu}</ul><div><h2>{title}</h2>{a}{b}{c}</div><div id=footer>{other}</div></form>",
+    "qualified name": "<ul>{menu}</ul><div class='story has-ads'><h2>{title}</h2>{a}{b}{c}</div>{thread}",
+    "topic in a class": "<article class='tag-social category-search'><h1>{title}</h1>{a}{b}{c}</article>{thread}",
+    "state in a class": "<div class='furniture comments-open'><h1>{title}</h1>{a}{b}{c}</div>{thread}",
+    "header of an entry": "<div><div class=entry-header><h1>{title}</h1></div><div>{a}{b}{c}</div></div>{thread}",
+    "header in a post": "<header>{other}</header><div class=post><header><h1>{title}</h1></header>{a}{b}{c}</div>",
+    "unlike sections": "<div><h1>{title}</h1><div class=x>{a}</div><div class=y>{b}</div><div class=z>{c}</div>"
+    "<div class=d>{other}</div><div class=d>{other}</div></div>",
+    "teasers": "<div><h2>{title}</h2>{a}{b}{c}</div><div><article>{other}</article><article>{other}</article></div>",
+    "site title": "<div><h1>Site</h1>{other}</div><ul>{menu}</ul><article><h2>{title}</h2>{a}{b}{c}</article>",
+    "unnamed footer": "<table><tr><td><h1>{title}</h1>{a}{b}{c}</td><tr><td>Copyright 2020 by us</td></table>",
+    "unnamed thread": "<div><h1>{title}</h1>{a}{b}{c}</div><div><h3>Replies</h3><div>{other}</div></div>",
+    "long sidebar": "<div><h2>{title}</h2>{a}{b}{c}</div><div id=side><h2>About</h2>" + "<p>{other}" * 9,
+    "titled sidebar": "<div><h1>{title}</h1>{a}{b}{c}</div><div id=side><h1>About</h1>" + "<p>{other}" * 9,
+    "many teasers": "<div><h1>{title}</h1>{a}{b}{c}<div id=related>" + "<article>{other}</article>" * 9,
+    "bars between links": "<a href=a>Home</a> | <a href=b>Shop</a><h1>{title}</h1>{a}{b}{c}<a>Top</a> | <a>Help</a>",
+    "menu inside": "<article><h1>{title}</h1>{a}<ul>{menu}</ul>{b}{c}</article>",
+    "embeds inside": "<article><h1>{title}</h1>{a}<video>{other}</video>{b}<p role=alert>{other}</p>{c}</article>",
+}
+
 
 def line(seed: int, words: int) -> str:
     return " ".join(prose(seed, words).split())
@@ -80,6 +104,16 @@ def test_article_is_found_in_every_layout(spark, learned, is_trained):
     assert dict(zip(LAYOUTS, texts)) == dict.fromkeys(LAYOUTS, EXPECTED.format(*parts))
 
 
+@pytest.mark.parametrize("is_trained", [False, True])
+def test_misleading_markup_neither_loses_nor_pads_the_article(spark, learned, is_trained):
+    blocks, other = ["A title", line(1, 60), line(2, 40), line(3, 20)], line(4, 25)
+    parts = {name: f"<p>{block}</p>" for name, block in zip("abc", blocks[1:])}
+    thread = f"<div id=comments>{f'<p>{other}</p>' * 20}</div>"
+    pages = [one.format(title=blocks[0], menu=MENU, other=other, thread=thread, **parts) for one in MISLEADING.values()]
+    texts = extracted(spark, pages, learned if is_trained else TokenWeights())
+    assert dict(zip(MISLEADING, texts)) == dict.fromkeys(MISLEADING, "\n".join(blocks))
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir, sample_pages):
     expected = [(text, len(text)) for text in map(marked_article, sample_pages)]
     assert_same_rows(main_texts(spark, sample_dir).select("text", "n_chars"), expected)
@@ -118,7 +152,9 @@ def test_odd_pages_have_a_defined_text(spark, learned):
     assert [row.text for row in rows] == [row.expected for row in rows]
 
 
-@pytest.mark.parametrize("fragment", ["<a ", "<a b='", "<!--", "<", "<script ", "<b></i>", "<div class=ad><h1>x"])
+@pytest.mark.parametrize(
+    "fragment", ["<a ", "<a b='", "<!--", "<", "<script ", "<b></i>", "<div class=ad><h1>x", "<ul><a>x", "<div>©"]
+)
 def test_broken_markup_takes_linear_time(fragment):
     began = time.process_time()
     Page(fragment * 50_000)
