@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from passerby.llm.arrays import changes, find, from_binary, ranges
+from passerby.llm.arrays import bounds_of, find, from_binary, ranges
 from passerby.llm.columns import with_fields
 from passerby.llm.shipping import Shipped
 from passerby.llm.texts import slices
@@ -44,23 +44,25 @@ class _Level(NamedTuple):
 class ContextTree:
     """One language's byte contexts of every length.
 
-    ``counted`` has each ``gram`` with the ``length`` of its context, its ``count`` and the ``total`` count of
-    that context. With a gram it must have all the shorter ones that end it.
+    ``counted`` has a row for each ``context``: its ``length``, the ``total`` count of all bytes after it, and as
+    ``followers`` each kept ``byte`` with its ``count``. A byte is kept after all shorter ends of the context too.
     """
 
     def __init__(self, counted: pa.Table):
         self._levels: list[_Level] = []
         for length in range(pc.max(counted["length"]).as_py() + 1):
-            own = counted.filter(pc.equal(counted["length"], length)).sort_by("gram")
-            grams, counts, totals = (own[name].to_numpy() for name in ("gram", "count", "total"))
-            starts = np.flatnonzero(changes(grams >> 8))
+            own = counted.filter(pc.equal(counted["length"], length)).sort_by("context")
+            contexts, followers = own["context"].to_numpy(), own["followers"].combine_chunks()
+            known = followers.value_lengths().to_numpy()
+            last_bytes, counts = (field.to_numpy() for field in followers.flatten().flatten())
+            grams = np.repeat(contexts, known) << 8 | last_bytes
             below = np.zeros(len(grams))
             if length:
                 shorter = self._levels[-1]
                 below = shorter.counts[np.searchsorted(shorter.grams, _last_bytes(grams, length))]
-            kept, known, excluded = (np.add.reduceat(values, starts) for values in (counts, np.ones(len(grams)), below))
-            escapes = known + totals[starts] - kept
-            self._levels.append(_Level(grams, counts, grams[starts] >> 8, kept, escapes, excluded))
+            kept, excluded = (np.add.reduceat(values, bounds_of(known)[:-1]) for values in (counts, below))
+            escapes = known + own["total"].to_numpy() - kept
+            self._levels.append(_Level(grams, counts, contexts, kept, escapes, excluded))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits for the last byte of each gram, escaping to shorter contexts until one has seen it."""
@@ -123,7 +125,8 @@ def train_language_models(labelled: DataFrame, order: int = 3, max_grams: int =
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL AND text <> ''")
     counts = rows.mapInArrow(count, "lang STRING, gram BIGINT, count BIGINT")
     longest = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    kept = _most_frequent(materialize(_at_every_length(longest, order), "gram-counts"), max_grams).toArrow()
+    counted = materialize(_at_every_length(longest, order), "gram-counts")
+    kept = _by_context(_with_is_kept(counted, max_grams)).toArrow()
     languages = sorted(kept["lang"].unique().to_pylist())
     return LanguageModels(order, {lang: ContextTree(kept.filter(pc.equal(kept["lang"], lang))) for lang in languages})
 
@@ -162,30 +165,40 @@ def keep_identified(
 
 
 def _at_every_length(longest: DataFrame, order: int) -> DataFrame:
-    """The rows that a ``ContextTree`` takes, from the counts of the longest grams. A context has 256 at most."""
+    """The counts of the grams whose context has each ``length``, from those of the longest grams."""
     return (
         longest.withColumn("length", F.explode(F.lit(list(range(order + 1)))))
         .groupBy("lang", "length", F.expr("gram & (shiftleft(256L, 8 * length) - 1) AS gram"))
         .agg(F.sum("count").alias("count"))
-        .withColumn("total", F.sum("count").over(Window.partitionBy("lang", "length", F.shiftright("gram", 8))))
     )
 
 
-def _most_frequent(counted: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's single bytes, and its longer grams from the lowest count at which they fit in its share.
+def _with_is_kept(counted: DataFrame, max_grams: int) -> DataFrame:
+    """Mark each language's single bytes, and its longer grams down to the lowest count that fits in its share.
 
-    That count is read from a histogram of counts, so no task sorts a language's grams. The end of a gram is at
-    least as frequent as the gram, and so stays with it.
+    That count is read from a histogram with four steps per doubling, so no task sorts a language's grams. The
+    end of a gram is at least as frequent as the gram, and so stays with it.
     """
     share = max_grams // max(counted.select("lang").distinct().count(), 1)
     if share < _MIN_SHARE:
         raise ValueError(f"max_grams must be at least {_MIN_SHARE} for each language")
-    histogram = counted.where("length > 0").groupBy("lang", "count").agg(F.count("*").alias("grams"))
-    as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
+    counted = counted.withColumn("step", F.floor(4 * F.log2("count")))
+    histogram = counted.where("length > 0").groupBy("lang", "step").agg(F.count("*").alias("grams"))
+    as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("step")))
     fitting = histogram.withColumn("fits", as_frequent <= share).where("fits")
-    lowest = fitting.groupBy("lang").agg(F.min("count").alias("lowest"))
     # One row for each language, whose number was checked above.
-    return counted.join(F.broadcast(lowest), "lang", "left").where("length = 0 OR count >= lowest").drop("lowest")
+    lowest = F.broadcast(fitting.groupBy("lang").agg(F.min("step").alias("lowest")))
+    return counted.join(lowest, "lang", "left").withColumn("is_kept", F.expr("length = 0 OR step >= lowest"))
+
+
+def _by_context(marked: DataFrame) -> DataFrame:
+    """The rows that a ``ContextTree`` takes. A context has 256 followers at most."""
+    follower = F.expr("IF(is_kept, struct(smallint(gram & 255) AS byte, count), NULL)")
+    return (
+        marked.groupBy("lang", "length", F.shiftright("gram", 8).alias("context"))
+        .agg(F.sum("count").alias("total"), F.sort_array(F.collect_list(follower)).alias("followers"))
+        .where("size(followers) > 0")
+    )
 
 
 def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
