@@ -12,13 +12,15 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.llm.columns import columns_except
 from passerby.storage import materialize_bucketed
 
-_SLOTS = "length BIGINT, first_rank BIGINT, end_rank BIGINT, each BIGINT, first_sequence BIGINT, first_offset BIGINT"
+_SLOTS = ["length", "first_rank", "end_rank", "each", "first_sequence", "first_offset"]
 
 
 class Layout(NamedTuple):
@@ -49,8 +51,10 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
-    # There are a few layouts for each length at most, whatever the number of pieces.
-    slots = F.broadcast(spark.createDataFrame(list(_slots(plan_layouts(histogram, capacity))), _SLOTS))
+    # There are a few layouts for each length at most, whatever the number of pieces. They go through Arrow,
+    # because Spark would start a second pool of Python workers on the executors to read a list.
+    planned = np.array(list(_slots(plan_layouts(histogram, capacity))), np.int64).reshape(-1, len(_SLOTS))
+    slots = F.broadcast(spark.createDataFrame(pa.table(list(planned.T), _SLOTS)))
     return (
         _ranked_by_length(rows)
         .join(slots, "length")

@@ -44,6 +44,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int =
                 release_memory()
                 ids, bounds = encoder.value.encode(batch["text"][rows])
                 yield _pieces(batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+        release_memory()
 
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(cut, _PIECES)
 
