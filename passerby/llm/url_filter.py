@@ -88,9 +88,9 @@ def propagate(
     """The ``trust`` and ``distrust`` of each ``host`` that the seeds reach.
 
     A seed starts with 1, and each host passes ``damping`` of what it gets to its neighbours in equal parts. So
-    a score is a personalised PageRank in units of one seed, and keeps its meaning as the graph grows. The steps
-    end when no host has more than ``tolerance`` left to pass on. The links are bucketed once, and no step
-    shuffles them again. ``hub_degree`` bounds what one host adds to a task and never changes the result.
+    a score is a personalised PageRank in units of one seed. The steps end when all further ones could add no more
+    than ``tolerance`` to the scores of all hosts together. The links are bucketed once, and no step shuffles them
+    again. ``hub_degree`` bounds what one host adds to a task and never changes the result.
     """
     if not (0 <= damping < 1 and tolerance > 0 and hub_degree > 0):
         raise ValueError("damping must be from 0 to below 1, and tolerance and hub_degree positive")
@@ -100,7 +100,7 @@ def propagate(
     state, parts = LoopState("host-scores"), F.ceil(F.col("degree") / hub_degree)
     hosts = state.advance(_merged(unreached, seeds.selectExpr(*_NODE, "1D AS arrived").distinct()))
     arcs = _in_parts(arcs, hosts.select(*_NODE, parts.alias("parts")).where("parts > 1"))
-    while not hosts.where((F.col("arrived") > tolerance) & (F.col("degree") > 0)).isEmpty():
+    while _left_to_pass_on(hosts) * damping / (1 - damping) > tolerance:
         hosts = state.advance(_merged(hosts.drop("arrived"), _passed_on(hosts, arcs, parts, damping)))
     scores = hosts.where("score > 0").groupBy("host").pivot("verdict", ["allow", "block"]).sum("score")
     return state.advance(scores.fillna(0.0).toDF("host", "trust", "distrust"))
@@ -135,6 +135,12 @@ def _in_parts(arcs: DataFrame, hubs: DataFrame) -> DataFrame:
     return materialize_bucketed(arranged, "host-arcs", *_NODE, "part")
 
 
+def _left_to_pass_on(hosts: DataFrame) -> float:
+    """The larger of the trust and the distrust in transit. However thinly spread, it may all meet at one host."""
+    totals = hosts.where("degree > 0").groupBy("verdict").sum("arrived")
+    return max((total for _, total in totals.collect()), default=0.0)
+
+
 def _passed_on(hosts: DataFrame, arcs: DataFrame, parts: Column, damping: float) -> DataFrame:
     """One step: for each arc, the share of what has just ``arrived`` at its host that goes to its neighbour."""
     shares = hosts.where("arrived > 0 AND degree > 0").select(

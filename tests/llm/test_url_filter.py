@@ -12,6 +12,12 @@ from tests.llm.corpora import SCHEMAS, assert_bystanders_kept, prose, with_clash
 from tests.support import assert_same_rows, frame
 
 
+def judged(spark, links: dict[str, list[str]]) -> dict:
+    """The filtered row of each host, given the hosts that its one page links to."""
+    pages = [(f"https://{host}/", "".join(f"<a href=//{to}>" for to in targets)) for host, targets in links.items()]
+    return {row.host: row for row in filter_urls(frame(spark, "url STRING, html STRING", pages), URL_RULES).collect()}
+
+
 def test_longest_fitting_rule_decides(spark):
     expected = [
         ("http://WWW.Example.com/en/A?x=/#y", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
@@ -61,6 +67,12 @@ def test_links_of_a_hub_are_split_and_stay_in_their_buckets(spark, monkeypatch):
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+def test_distrust_that_fans_out_over_a_link_farm_reaches_the_host_behind_it(spark):
+    doorways = [f"doorway{number}.test" for number in range(1000)]
+    hosts = judged(spark, {"casino.test": [], "behind.test": doorways} | dict.fromkeys(doorways, ["casino.test"]))
+    assert (hosts["behind.test"].distrust, hosts["behind.test"].verdict) == (pytest.approx(0.85**2), "block")
+
+
 def test_hosts_are_blocked_for_where_their_links_lead(spark):
     def page(host: str, verdict: str, *links: str) -> tuple:
         return len(host), f"https://{host}/de/", "".join(f"<A class=x {link}>link</a>" for link in links), verdict
