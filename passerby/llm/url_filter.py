@@ -2,7 +2,8 @@
 
 Rules decide the addresses that they fit. The others are judged per host, on the graph of links between hosts:
 trust flows along links from trusted seeds (Gyöngyi et al., 2004), and distrust flows against them from blocked
-seeds (Krishnan and Raj, 2006), each as a personalised PageRank.
+seeds (Krishnan and Raj, 2006), each as a personalised PageRank. Distrust thins out among the hosts that link to a
+seed, so a host is also judged by its exposure: the chance that following its links leads to a blocked seed.
 """
 
 from collections.abc import Sequence
@@ -92,8 +93,7 @@ def propagate(
     than ``tolerance`` to the scores of all hosts together. The links are bucketed once, and no step shuffles them
     again. ``hub_degree`` bounds what one host adds to a task and never changes the result.
     """
-    if not (0 <= damping < 1 and tolerance > 0 and hub_degree > 0):
-        raise ValueError("damping must be from 0 to below 1, and tolerance and hub_degree positive")
+    _check_settings(damping, tolerance, hub_degree)
     both_ways = "stack(2, 'allow', source, target, 'block', target, source) AS (verdict, host, neighbour)"
     arcs = materialize(links, "host-links").selectExpr(both_ways)
     unreached = arcs.groupBy(_NODE).agg(F.count("*").alias("degree"), F.lit(0.0).alias("score"))
@@ -106,27 +106,67 @@ def propagate(
     return state.advance(scores.fillna(0.0).toDF("host", "trust", "distrust"))
 
 
+def exposure(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, hub_degree: int = HUB_DEGREE
+) -> DataFrame:
+    """The ``exposure`` of each ``host`` that leads to a blocked seed: the chance that a surfer from it gets to one.
+
+    The surfer follows a random link with the chance ``damping``, and else stops. Unlike distrust, this does not
+    shrink when other hosts link to the same seed. Each value is within ``tolerance``. ``links`` is read twice.
+    """
+    _check_settings(damping, tolerance, hub_degree)
+    arcs = links.selectExpr("'block' AS verdict", "target AS host", "source AS neighbour")
+    ends = arcs.selectExpr("verdict", "stack(2, host, 1, 0, neighbour, 0, 1) AS (host, degree, choices)")
+    blocked = seeds.where("verdict = 'block'").selectExpr(*_NODE, "1D AS seed")
+    # A walk ends at the first seed, so the links of a seed weigh nothing.
+    start = ["(1 - max(seed)) / greatest(sum(choices), 1) AS weight", "max(seed) AS arrived", "max(seed) AS score"]
+    mean = "sum(weight) * sum(arrived)"
+    step = ["sum(weight) AS weight", f"{mean} AS arrived", f"sum(score) + {mean} AS score"]
+    state, parts = LoopState("host-exposure"), F.ceil(F.col("degree") / hub_degree)
+    hosts = state.advance(_per_host(ends, blocked, start))
+    arcs = _in_parts(arcs, hosts.select(*_NODE, parts.alias("parts")).where("parts > 1"))
+    # A host takes the mean over its links, so here the largest amount in transit bounds what any host still gets.
+    while not hosts.where((F.col("arrived") * damping / (1 - damping) > tolerance) & (F.col("degree") > 0)).isEmpty():
+        undivided = hosts.withColumn("arrived", F.col("arrived") * F.col("degree"))
+        hosts = state.advance(_per_host(hosts.drop("arrived"), _passed_on(undivided, arcs, parts, damping), step))
+    return state.advance(hosts.where("score > 0").selectExpr("host", "score AS exposure"))
+
+
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], seeds: DataFrame | None = None, max_distrust: float = 0.1
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    seeds: DataFrame | None = None,
+    max_distrust: float = 0.1,
+    max_exposure: float = 0.5,
 ) -> DataFrame:
     """Add the columns of ``apply_rules`` to ``pages`` (``url``, ``html``), with a ``verdict`` for every page.
 
     Where no rule fits, a page is blocked if its host's ``distrust`` exceeds its ``trust`` by more than
-    ``max_distrust``; both are added too. ``seeds`` (``host``, ``verdict``) default to ``seed_hosts``.
+    ``max_distrust``, or its ``exposure`` does by more than ``max_exposure``; all three are added too. ``seeds``
+    (``host``, ``verdict``) default to ``seed_hosts``.
 
     A page without a usable address, and any host that no seed reaches, is allowed. Null html has no links, and
     long html is read whole. Repeated rows are each returned and add no link. Input columns named like the
     results are replaced. No rows give no rows.
     """
-    ruled = apply_rules(pages.select(columns_except(pages, ["trust", "distrust"])), rules)
-    scores = propagate(host_links(ruled), seed_hosts(ruled) if seeds is None else seeds)
-    scored = ruled.join(scores, "host", "left").select(
-        *columns_except(ruled, []), *[F.coalesce(name, F.lit(0.0)).alias(name) for name in ("trust", "distrust")]
+    measures = ["trust", "distrust", "exposure"]
+    ruled = apply_rules(pages.select(columns_except(pages, measures)), rules)
+    links = materialize(host_links(ruled), "host-links")
+    seeds = materialize(seed_hosts(ruled) if seeds is None else seeds.select(_NODE), "seed-hosts")
+    scores = propagate(links, seeds).join(exposure(links, seeds), "host", "full")
+    scored = ruled.join(materialize(scores, "host-measures"), "host", "left").select(
+        *columns_except(ruled, []), *[F.coalesce(name, F.lit(0.0)).alias(name) for name in measures]
     )
-    by_graph = F.when(F.col("distrust") - F.col("trust") > max_distrust, "block").otherwise("allow")
+    is_suspect = (F.expr("distrust - trust") > max_distrust) | (F.expr("exposure - trust") > max_exposure)
+    by_graph = F.when(is_suspect, "block").otherwise("allow")
     return scored.withColumn("verdict", F.coalesce("verdict", by_graph))
 
 
+def _check_settings(damping: float, tolerance: float, hub_degree: int) -> None:
+    if not (0 <= damping < 1 and tolerance > 0 and hub_degree > 0):
+        raise ValueError("damping must be from 0 to below 1, and tolerance and hub_degree positive")
+
+
 def _in_parts(arcs: DataFrame, hubs: DataFrame) -> DataFrame:
     """The arcs, bucketed by their host and ``part``. Those of ``hubs`` are dealt evenly over their ``parts``."""
     salted = arcs.join(materialize(hubs, "hubs"), _NODE, "left")
@@ -153,9 +193,13 @@ def _passed_on(hosts: DataFrame, arcs: DataFrame, parts: Column, damping: float)
 
 def _merged(hosts: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each host with what has just ``arrived``, and with that added to its ``score``."""
-    rows = hosts.unionByName(arrivals, allowMissingColumns=True).fillna(0)
-    sums = ["sum(degree) AS degree", "sum(arrived) AS arrived", "sum(score + arrived) AS score"]
-    return rows.groupBy(_NODE).agg(*map(F.expr, sums))
+    return _per_host(hosts, arrivals, ["sum(arrived) AS arrived", "sum(score + arrived) AS score"])
+
+
+def _per_host(hosts: DataFrame, others: DataFrame, aggregates: Sequence[str]) -> DataFrame:
+    """Each host's ``degree`` and ``aggregates`` over the rows of both tables. A missing column counts as 0."""
+    rows = hosts.unionByName(others, allowMissingColumns=True).fillna(0)
+    return rows.groupBy(_NODE).agg(*map(F.expr, ["sum(degree) AS degree", *aggregates]))
 
 
 def _ascii_lower(text: Column) -> Column:

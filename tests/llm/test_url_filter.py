@@ -7,7 +7,7 @@ import pytest
 
 from passerby.llm import url_filter
 from passerby.llm.queries import URL_RULES
-from passerby.llm.url_filter import HUB_DEGREE, apply_rules, filter_urls, propagate
+from passerby.llm.url_filter import HUB_DEGREE, apply_rules, exposure, filter_urls, propagate
 from tests.llm.corpora import SCHEMAS, assert_bystanders_kept, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -73,6 +73,22 @@ def test_distrust_that_fans_out_over_a_link_farm_reaches_the_host_behind_it(spar
     assert (hosts["behind.test"].distrust, hosts["behind.test"].verdict) == (pytest.approx(0.85**2), "block")
 
 
+@pytest.mark.parametrize("count", [9, 1000])
+def test_feeders_are_blocked_however_many_share_a_seed(spark, count):
+    feeders = {f"feeder{number}.test": ["casino.test"] for number in range(count)}
+    directory = ["feeder0.test", *[f"shop{number}.test" for number in range(20)]]
+    hosts = judged(spark, {"casino.test": [], "directory.test": directory} | feeders)
+    assert {host for host, row in hosts.items() if row.verdict == "allow"} == {"directory.test"}
+
+
+def test_exposure_is_the_chance_of_surfing_to_a_blocked_seed(spark):
+    links = frame(spark, "source INT, target INT", [(0, 1), (1, 0), (1, 2), (2, 1), (2, 3)])
+    seeds = frame(spark, "host INT, verdict STRING", [(0, "block"), (0, "block"), (3, "allow")])
+    first = 0.425 / (1 - 0.425**2)
+    found = dict(exposure(links, seeds, hub_degree=1).collect())
+    assert found == pytest.approx({0: 1, 1: first, 2: 0.425 * first}, abs=1e-3)
+
+
 def test_hosts_are_blocked_for_where_their_links_lead(spark):
     def page(host: str, verdict: str, *links: str) -> tuple:
         return len(host), f"https://{host}/de/", "".join(f"<A class=x {link}>link</a>" for link in links), verdict
