@@ -46,6 +46,11 @@ _FURNITURE_WORDS = frozenset(
     "share sharing social comment comments commentlist reply replies".split()
 )
 _COMMENT_WORDS = frozenset("comment comments commentlist reply replies".split())
+# The furniture words that also name what a text is about, as in ``side-effects`` or ``related-work``.
+_TOPIC_WORDS = frozenset(
+    "advertising banner navigation menu search foot copyright side complementary related recommended "
+    "cookie cookies consent notice alert modal dialog share sharing social".split()
+)
 # Words in a class, id or role that mark the content, whose header is not the page's.
 _CONTENT_WORDS = frozenset("article entry post story".split())
 # In a name like ``has-sidebar`` or ``tag-social``, what follows these words does not say what the element is.
@@ -84,6 +89,8 @@ class _Element:
     in_content: bool
     # Whether it or an element around it has hints.
     in_doubt: bool
+    # Whether its hints are everyday words in a longer name.
+    may_be_topic: bool
     # The nearest container, which may be the element itself, and the words outside headings for which it is that.
     container: "_Element | None" = None
     own_words: int = 0
@@ -101,7 +108,7 @@ class Page:
 
     A tag's text is a line break if it starts or ends a block, else empty. Scripts, styles and comments leave no
     token. The inside of furniture has no kind. ``declared`` is the tokens inside the ``article`` element that the
-    page labels its content with, if it has one, and in a title right above it.
+    page labels its content with, if it has one, in its further parts, and in a title right above it.
     """
 
     def __init__(self, html: str):
@@ -179,7 +186,8 @@ class Page:
             in_content = bool(name in ("article", "main") or words & _CONTENT_WORDS or parent and parent.in_content)
             hints = self._furniture_hints(name, words, in_content)
             in_doubt = bool(hints or parent and parent.in_doubt)
-            element = _Element(name, sort, hints, len(self.kinds), parent, in_content, in_doubt)
+            may_be_topic = bool(hints) and hints <= _TOPIC_WORDS and hints < words
+            element = _Element(name, sort, hints, len(self.kinds), parent, in_content, in_doubt, may_be_topic)
             element.container = element if name in CONTAINERS or name == "td" else parent and parent.container
             self._elements.append(element)
             self._open.append(element)
@@ -213,13 +221,39 @@ class Page:
     def _plain_words(self) -> _Tally:
         return _tally(size if kind == WORDS else 0 for kind, size in zip(self.kinds, self.sizes))
 
+    def _topic_sections(self) -> set[_Element]:
+        """The parts of the content that hold prose, and whose names only sound like furniture.
+
+        That takes two of three signs: a ``section`` tag, a heading that spells the name, and more than a brief text.
+        """
+        candidates = [element for element in self._elements if element.may_be_topic and element.parent]
+        if not candidates:
+            return set()
+        words, plain, foreign = _tally(self.sizes), self._plain_words(), self._tags("article", "form")
+        headings = [element for element in self._elements if element.name in _HEADINGS]
+        first_headings = {heading.container: heading for heading in reversed(headings)}
+        titled = {heading.container for heading in headings if heading.name == "h1"}
+
+        def is_spelled(element: _Element) -> bool:
+            heading = first_headings.get(element)
+            text = self.text(range(heading.start, heading.end + 1)[:_BRIEF_WORDS]) if heading else ""
+            return element.hints <= set(_NAME_PART.findall(text.lower()))
+
+        return {
+            one
+            for one in candidates
+            if (one.parent.in_content or one.parent in titled) and 2 * plain(one) > words(one) and not foreign(one)
+            if (one.name == "section") + is_spelled(one) + (plain(one) > _BRIEF_WORDS) >= 2
+        }
+
     def _fold_furniture(self) -> None:
         """Turn each piece of furniture into one token, unless it wraps the page's title or article and most words.
 
-        It wraps neither if a text with as good a heading stands free of all furniture.
+        It wraps neither if a text with as good a heading stands free of all furniture. A section that is named after
+        its topic is no furniture, and is scored like any other text.
         """
         words, titles, articles = _tally(self.sizes), self._tags("h1", "main"), self._tags("article")
-        headings = self._tags(*_HEADINGS)
+        headings, topics = self._tags(*_HEADINGS), self._topic_sections()
         free = [one for one in self._elements if one.name in _HEADINGS and one.container and not one.in_doubt]
         rivals = {heading.name for heading in free if heading.container.own_words > _BRIEF_WORDS}
 
@@ -237,7 +271,7 @@ class Page:
 
         for element in self._elements:
             start, stop = element.start, element.end + 1
-            if not (element.hints or is_footer(element)) or self.kinds[start] is None:
+            if not (element.hints or is_footer(element)) or self.kinds[start] is None or element in topics:
                 continue
             if wraps_content(element) and 2 * words(element) > words(None):
                 continue
@@ -270,9 +304,26 @@ class Page:
             is_believed = is_largest or len(articles) == 1
         if not (words(best) and is_believed):
             return range(0)
-        above = [one for one in self._elements if one.name == "h1" and one.end < best.start]
-        is_title_above = above and not titles(best) and not any(self.sizes[above[-1].end + 1 : best.start])
-        return range((above[-1] if is_title_above else best).start + 1, best.end + 1)
+        siblings = [one for one in articles if one.parent is best.parent]
+
+        def is_part(one: _Element) -> bool:
+            """Another story has a title of its own, and a teaser opens with a link."""
+            opening = next((self.kinds[place] for place in range(one.start, one.end + 1) if self.sizes[place]), None)
+            return opening == WORDS and not titles(one) and (one.sort == best.sort or words(one) > _BRIEF_WORDS)
+
+        def adjoins_next(place: int) -> bool:
+            between = range(siblings[place].end + 1, siblings[place + 1].start)
+            return not any(self.sizes[token] and self.kinds[token] == WORDS for token in between)
+
+        first = last = siblings.index(best)
+        while first and not titles(best) and is_part(siblings[first - 1]) and adjoins_next(first - 1):
+            first -= 1
+        while last + 1 < len(siblings) and is_part(siblings[last + 1]) and adjoins_next(last):
+            last += 1
+        start = siblings[first].start
+        above = [one for one in self._elements if one.name == "h1" and one.end < start]
+        is_title_above = above and not titles(best) and not any(self.sizes[above[-1].end + 1 : start])
+        return range((above[-1].start if is_title_above else start) + 1, siblings[last].end + 1)
 
     def _mark_prose(self) -> None:
         """Find the title and the end of the prose, and set the words beyond them apart."""

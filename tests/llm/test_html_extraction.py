@@ -114,6 +114,33 @@ def test_misleading_markup_neither_loses_nor_pads_the_article(spark, learned, is
     assert dict(zip(MISLEADING, texts)) == dict.fromkeys(MISLEADING, "\n".join(blocks))
 
 
+@pytest.mark.parametrize("is_trained", [False, True])
+def test_sections_named_after_their_topic_stay(spark, learned, is_trained):
+    start, long, brief = line(1, 60), line(2, 200), line(3, 20)
+    cases = {
+        f"<section id=side-effects><h2>Side effects</h2><p>{brief}</p></section>": ["Side effects", brief],
+        f"<section id=related-work><p>{long}</p></section>": [long],
+        f"<div class=social-history><h2>2. Social history</h2><p>{long}</p></div>": ["2. Social history", long],
+        f"<section id=side-effects><p>{long}</p><div class=ad>{long}</div></section>": [long],
+        f"<section class=sponsored-content><p>{long}</p></section>": [],
+        f"<section id=related-posts><h2>Related posts</h2><ul>{MENU}</ul></section>": [],
+        f"<section id=cookie-notice><p>{long}</p></section>": [],
+    }
+    wrappers = [("<article>", "</article>"), ("<div>", "</div>")]
+    pages = [f"{a}<h1>Title</h1><p>{start}</p>{part}<p>{start}</p>{b}" for a, b in wrappers for part in cases]
+    expected = ["\n".join(["Title", start, *kept, start]) for kept in cases.values()] * 2
+    assert extracted(spark, pages, learned if is_trained else TokenWeights()) == expected
+
+
+@pytest.mark.parametrize("is_trained", [False, True])
+def test_article_goes_on_in_its_sibling_parts_but_not_in_teasers(spark, learned, is_trained):
+    blocks = ["Title", line(1, 60), line(2, 300), line(3, 30)]
+    parts = "<article><h1>{}</h1><p>{}</article><article class=b><p>{}</article><aside>x</aside><article>{}</article>"
+    teaser = f"<article><h2><a href=/next>Next story</a></h2><p>{line(4, 50)}</article>"
+    pages = [parts.format(*blocks), teaser + parts.format(*blocks) + teaser]
+    assert extracted(spark, pages, learned if is_trained else TokenWeights()) == ["\n".join(blocks)] * 2
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir, sample_pages):
     expected = [(text, len(text)) for text in map(marked_article, sample_pages)]
     assert_same_rows(main_texts(spark, sample_dir).select("text", "n_chars"), expected)
