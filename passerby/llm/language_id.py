@@ -4,13 +4,14 @@ The models are prediction by partial matching (Cleary and Witten, 1984) over UTF
 and exclusion. Their statistics are frozen after training, so a text's code length depends on nothing else.
 """
 
+import uuid
 from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.llm.arrays import bounds_of, find, from_binary, ranges
@@ -18,7 +19,7 @@ from passerby.llm.columns import with_fields
 from passerby.llm.shipping import Shipped
 from passerby.llm.texts import slices
 from passerby.llm.workers import limit_batches
-from passerby.storage import materialize
+from passerby.storage import LoopState, materialize
 
 UNDETERMINED = "und"
 
@@ -26,6 +27,8 @@ UNDETERMINED = "und"
 _MIN_SHARE = 64
 # A task adds up this many counts before it passes them on.
 _COUNTS_PER_FLUSH = 500_000
+# The part number of the contexts under two bytes, which every part of the models holds.
+_IN_EVERY_PART = -1
 
 
 class _Level(NamedTuple):
@@ -81,32 +84,55 @@ class ContextTree:
 
 
 class LanguageModels(NamedTuple):
-    """A context tree for each language, in the order of their names."""
+    """A context tree for each language, in the order of their names: whole, or one ``part`` of several."""
 
     order: int
     trees: dict[str, ContextTree]
+    part: int = 0
+    parts: int = 1
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each text (a row) in each language (a column)."""
+        """The bits of each text (a row) in each language (a column), for the bytes whose context is in this part."""
         grams, bounds = _grams(texts, self.order)
         coded = pa.array(grams).dictionary_encode()
         distinct, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
         filled = np.flatnonzero(np.diff(bounds))
         bits = np.zeros((len(texts), len(self.trees)))
+        is_own, costs = _part_of(distinct >> 8, self.parts) == self.part, np.zeros(len(distinct))
         for column, tree in enumerate(self.trees.values()):
-            bits[filled, column] = np.add.reduceat(tree.code_lengths(distinct)[numbers], bounds[filled])
+            costs[is_own] = tree.code_lengths(distinct[is_own])
+            bits[filled, column] = np.add.reduceat(costs[numbers], bounds[filled])
         return bits
 
 
-def train_language_models(labelled: DataFrame, order: int = 3, max_grams: int = 1 << 21) -> LanguageModels:
+class StoredModels(NamedTuple):
+    """Models that are too large for one broadcast. They stay in the table ``contexts`` and are loaded part by part."""
+
+    order: int
+    contexts: DataFrame
+    parts: int
+
+    def load(self, part: int) -> LanguageModels:
+        own = self.contexts.where(F.col("part").isin(part, _IN_EVERY_PART)).drop("part").toArrow()
+        languages = sorted(own["lang"].unique().to_pylist())
+        trees = {lang: ContextTree(own.filter(pc.equal(own["lang"], lang))) for lang in languages}
+        return LanguageModels(self.order, trees, part, self.parts)
+
+
+def train_language_models(
+    labelled: DataFrame, order: int = 3, max_grams: int | None = None, part_grams: int = 1 << 21
+) -> LanguageModels | StoredModels:
     """Count the grams of every whole ``text`` that has a ``lang``; other rows and columns are ignored.
 
-    ``order`` is the longest context, in bytes. ``max_grams`` bounds what is collected and broadcast, at about
-    50 bytes a gram: each language keeps all its single bytes, and its most frequent longer grams up to an equal
-    share of that number. A pruned gram still counts, in its context's escape and in the shorter contexts.
+    ``order`` is the longest context, in bytes. About ``part_grams`` grams of over two bytes are collected and
+    broadcast at a time, at about 50 bytes each. Larger models come in parts, which never changes a result.
+
+    Nothing is pruned unless ``max_grams`` is given. Then each language keeps all its single bytes, and its most
+    frequent longer grams up to an equal share of that number. A pruned gram still counts, in its context's escape
+    and in the shorter contexts.
     """
-    if not 0 <= order <= 6:
-        raise ValueError("order must be 0 to 6")
+    if not (0 <= order <= 6 and part_grams > 0):
+        raise ValueError("order must be 0 to 6, and part_grams positive")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
@@ -126,27 +152,39 @@ def train_language_models(labelled: DataFrame, order: int = 3, max_grams: int =
     counts = rows.mapInArrow(count, "lang STRING, gram BIGINT, count BIGINT")
     longest = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     counted = materialize(_at_every_length(longest, order), "gram-counts")
-    kept = _by_context(_with_is_kept(counted, max_grams)).toArrow()
-    languages = sorted(kept["lang"].unique().to_pylist())
-    return LanguageModels(order, {lang: ContextTree(kept.filter(pc.equal(kept["lang"], lang))) for lang in languages})
+    marked = counted.withColumn("is_kept", F.lit(True)) if max_grams is None else _with_is_kept(counted, max_grams)
+    parts = max(-(-marked.where("is_kept AND length >= 2").count() // part_grams), 1)
+    part = F.when(F.col("length") >= 2, _part_of(F.col("context"), parts)).otherwise(_IN_EVERY_PART)
+    contexts = _by_context(marked).withColumn("part", part)
+    if parts == 1:
+        return StoredModels(order, contexts, parts).load(0)
+    return StoredModels(order, materialize(contexts, "contexts", divided_by="part"), parts)
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels | StoredModels) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and the ``bits_per_byte`` of the whole ``text`` in that language.
 
     The score is the language's probability if all are equally likely beforehand. Of languages that tie, the
     first by name wins. A text that is null or has no letter is ``und``, with score 0 and null bits, and so is
     every text if no language was learned. Only ``text`` is read, so repeated rows get the same answer. Input
-    columns named like the results are replaced. No rows give no rows.
+    columns named like the results are replaced. No rows give no rows. Stored models take a pass for each part.
     """
-    limit_batches(docs.sparkSession)
-    shipped = Shipped(docs.sparkSession, models)
+    spark = docs.sparkSession
+    limit_batches(spark)
+    inputs, carried = [F.col("text").cast("string")], f"bits_{uuid.uuid4().hex}"
+    if isinstance(models, StoredModels):
+        state = LoopState("code-lengths")
+        for part in range(1, models.parts):
+            docs = state.advance(docs.withColumn(carried, _bits_so_far(Shipped(spark, models.load(part)), inputs)))
+            inputs = [inputs[0], F.col(carried)]
+        models = models.load(0)
+    shipped = Shipped(spark, models)
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE")
-    def identify(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_predictions(shipped.value, texts[rows]) for rows in slices(texts)])
+    def identify(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_predictions(shipped.value, *sliced) for sliced in _sliced(columns)])
 
-    return with_fields(docs, identify(F.col("text").cast("string")))
+    return with_fields(docs, identify(*inputs)).drop(carried)
 
 
 def keep_identified(
@@ -206,8 +244,32 @@ def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     return totals.rename_columns(["lang", "gram", "count"]).to_batches()
 
 
-def _predictions(models: LanguageModels, texts: pa.Array) -> pa.Array:
-    bits = models.code_lengths(texts) if models.trees else np.zeros((len(texts), 1))
+def _part_of(contexts: np.ndarray | Column, parts: int) -> np.ndarray | Column:
+    """A hash of the last two bytes, so that an escape never leads from one part into another."""
+    return contexts % 2**16 * 2654435761 % (2**31 - 1) % parts
+
+
+def _sliced(columns: tuple[pa.Array, ...]) -> Iterator[list[pa.Array]]:
+    return ([column[rows] for column in columns] for rows in slices(columns[0]))
+
+
+def _bits(models: LanguageModels, texts: pa.Array, earlier: pa.Array | None = None) -> np.ndarray:
+    """The code lengths in this part of the models, added to those in ``earlier`` parts."""
+    bits = models.code_lengths(texts)
+    return bits if earlier is None else bits + earlier.flatten().to_numpy().reshape(bits.shape)
+
+
+def _bits_so_far(shipped: Shipped[LanguageModels], inputs: list[Column]) -> Column:
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def add(*columns: pa.Array) -> pa.Array:
+        bits = np.concatenate([_bits(shipped.value, *sliced) for sliced in _sliced(columns)])
+        return pa.ListArray.from_arrays(np.arange(len(bits) + 1, dtype=np.int32) * bits.shape[1], bits.ravel())
+
+    return add(*inputs)
+
+
+def _predictions(models: LanguageModels, texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
+    bits = _bits(models, texts, earlier) if models.trees else np.zeros((len(texts), 1))
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
     decided, fewest = has_letter & bool(models.trees), bits.min(axis=1)
     names = pa.array([*models.trees, UNDETERMINED]).take(np.where(decided, bits.argmin(axis=1), len(models.trees)))

@@ -8,7 +8,7 @@ from passerby.llm.language_id import identify_languages, keep_identified, train_
 from passerby.llm.queries import document_languages, read_corpus_table
 from tests.llm.brute_force import byte_coder
 from tests.llm.corpora import assert_bystanders_kept, prose, texts_frame, with_clashing_columns
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 LABELLED = "lang STRING, text STRING"
 OTHER_SYLLABLES = "ba de fi go hu jy"
@@ -56,6 +56,27 @@ def test_without_labels_no_text_has_a_language(spark):
     assert identify_languages(texts_frame(spark, [(1, "text")]), nothing).first() == (1, "text", "und", 0.0, None)
 
 
+def test_rare_grams_of_large_models_are_scored_exactly(spark):
+    # Made-up noise with more grams than one of 128 languages has room for in a broadcast.
+    noise = np.random.default_rng(1).integers(33, 127, 20_000, np.uint8).tobytes().decode()
+    training = [("noise", noise), *[(f"other{number}", "aaa") for number in range(127)]]
+    large = train_language_models(frame(spark, LABELLED, training))
+    row = identify_languages(texts_frame(spark, [(1, noise[:500])]), large).first()
+    assert (row.lang_pred, row.bits_per_byte) == ("noise", pytest.approx(byte_coder([noise])(noise[:500]) / 500))
+
+
+@pytest.mark.parametrize("order", [2, 3, 5])
+def test_models_in_parts_give_the_results_of_whole_ones(spark, order):
+    training = frame(spark, LABELLED, [*TRAINING, ("z", "z")])
+    texts = [prose(4, 80), prose(5, 80, OTHER_SYLLABLES), "k", "z", "Unseen 语言 bytes", "", None]
+    docs = with_clashing_columns(texts_frame(spark, list(enumerate(texts))), "score")
+    whole = train_language_models(training, order)
+    grams = sum(len(level.grams) for tree in whole.trees.values() for level in tree._levels[2:])
+    parted = train_language_models(training, order, part_grams=grams // 3 + 1)
+    assert parted.parts == 3
+    assert_same_rows(identify_languages(docs, parted), identify_languages(docs, whole).collect())
+
+
 def test_bounded_models_keep_every_language(spark):
     small = train_language_models(frame(spark, LABELLED, TRAINING), max_grams=128)
     assert small.code_lengths(pa.array([prose(9, 40, OTHER_SYLLABLES), prose(9, 40)])).argmin(axis=1).tolist() == [0, 1]
