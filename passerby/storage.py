@@ -52,6 +52,14 @@ class Folder:
         """The bytes in all files under the path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def modified_at(self) -> int:
+        """The modification time, in milliseconds since 1970."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
+    def set_modified_at(self, time: int) -> None:
+        """Set the modification time. Some file systems round it, and some ignore it."""
+        self._file_system.setTimes(self._hadoop_path, time, -1)
+
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

@@ -1,6 +1,7 @@
 """Jobs that bring sensor lines into tables."""
 
 import uuid
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,26 +75,47 @@ class LandingJob(BatchwiseJob):
         self._last_id = max((int(name) for name in self._feed.names() if name.isdigit()), default=0)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {f"connection-{uuid.uuid4().hex}": feed.writeStream.foreachBatch(self.process)}
+        return {f"connection-{uuid.uuid4().hex}": self.batch_writer(feed, self.process)}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The socket source deals lines to its partitions in turn, so this restores their order unshuffled.
         row_in_partition = F.monotonically_increasing_id() % 2**33
         position = row_in_partition * batch.rdd.getNumPartitions() + F.spark_partition_id()
-        pending = Folder(self.spark, self.path(f"pending/{uuid.uuid4().hex}"))
         numbered = batch.select((position + self._last_id + 1).alias("line_id"), "received_at", "line")
-        # One file keeps a connection's lines in order wherever a reader cuts a backlog into batches.
-        numbered.repartition(1).write.parquet(pending.path)
+        pending = self._write_pending(numbered.repartitionByRange("line_id"))
         last_id = read_feed(self.spark, pending.path).agg(F.max("line_id")).first()[0]
         if last_id is None:
             pending.remove()
-        else:
-            pending.move_to(self._feed / f"{last_id:020d}")
-            self._last_id = last_id
+            return
+        if not self._date_in_order(pending):
+            # Where file times cannot be set, only a single file keeps the order.
+            divided, pending = pending, self._write_pending(read_feed(self.spark, pending.path).repartition(1))
+            divided.remove()
+        pending.move_to(self._landed(last_id))
+        self._last_id = last_id
 
     def result(self) -> DataFrame:
         return read_feed(self.spark, self.feed_path)
 
+    def _landed(self, last_id: int) -> Folder:
+        return self._feed / f"{last_id:020d}"
+
+    def _write_pending(self, lines: DataFrame) -> Folder:
+        pending = Folder(self.spark, self.path(f"pending/{uuid.uuid4().hex}"))
+        lines.sortWithinPartitions("line_id").write.parquet(pending.path)
+        return pending
+
+    def _date_in_order(self, pending: Folder) -> bool:
+        """Give the files rising times after those of the batch before, and tell whether they kept their order.
+
+        Readers take a backlog oldest file first, so its lines stay in order wherever it is cut into batches.
+        """
+        files = _data_files(pending)
+        earlier = [file.modified_at() + 1 for file in _data_files(self._landed(self._last_id))[-1:]]
+        for time, file in enumerate(files, max([files[0].modified_at(), *earlier])):
+            file.set_modified_at(time)
+        return all(one < following for one, following in pairwise(file.modified_at() for file in files))
+
 
 class DistinctLinesJob(RememberingJob):
     """Passes on the first copy of each usable line, however long after it the other copies come."""
@@ -114,3 +136,8 @@ class DistinctLinesJob(RememberingJob):
 
     def result(self) -> DataFrame:
         return self._kept.read()
+
+
+def _data_files(folder: Folder) -> list[Folder]:
+    """The Parquet files of one write, in the order of their partitions."""
+    return [folder / name for name in folder.names() if name.endswith(".parquet")]

@@ -3,8 +3,9 @@
 import pytest
 
 from passerby.keys import ARRIVAL_ORDER
-from passerby.sources.feed import read_feed, replay, stream_socket, stream_text_files
+from passerby.sources.feed import read_feed, replay, stream_feed, stream_socket, stream_text_files
 from passerby.sources.tables import read_table
+from passerby.storage import Folder
 from passerby.streaming.ingest import LandingJob, LineFileJob
 from tests.support import assert_same_rows, at, line
 
@@ -36,6 +37,23 @@ def test_landing_numbers_lines_in_their_order_and_goes_on_after_a_restart(spark,
     assert_same_rows(restarted.result().select("line_id", "line"), [(n, str(n)) for n in range(1, 13)])
 
 
+@pytest.mark.parametrize(("keeps_times", "files"), [(True, 8), (False, 2)])
+def test_large_batches_land_in_several_files_that_are_read_in_order(spark, output, monkeypatch, keeps_times, files):
+    session, batches = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    if not keeps_times:
+        monkeypatch.setattr(Folder, "set_modified_at", lambda *_: None)
+    lines = session.range(400, numPartitions=4).selectExpr("localtimestamp() AS received_at", "STRING(id) AS line")
+    LandingJob(session, output).process(lines, 0)
+    restarted = LandingJob(session, output)
+    restarted.process(lines, 0)
+
+    file_by_file = stream_feed(session, restarted.feed_path, max_batch_bytes=1).writeStream.trigger(availableNow=True)
+    writer = file_by_file.foreachBatch(lambda batch, _: batches.append([row.line_id for row in batch.collect()]))
+    writer.start(checkpointLocation=restarted.path("reader")).awaitTermination()
+    assert len(batches) == files and sum(batches, []) == list(range(1, 801))
+
+
 def test_socket_stream_has_the_columns_that_landing_needs(spark):
     stream = stream_socket(spark, "receiver.invalid", 9999)
     assert stream.isStreaming and stream.dtypes == [("received_at", "timestamp_ntz"), ("line", "string")]
