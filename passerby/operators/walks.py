@@ -1,11 +1,11 @@
 """Random walks over the observed moves between sensors."""
 
-import heapq
-from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.functions.numbers import share_of
@@ -14,10 +14,13 @@ from passerby.operators.graph import fixed_point
 from passerby.operators.movement import ROUTE, moves, tracks
 from passerby.operators.visitors import site_sightings
 from passerby.operators.visits import VISIT_GAP
-from passerby.storage import materialize
+from passerby.storage import LoopState, materialize
 
-# The two ends of a walk. Sensors are named by text, so no sensor equals either.
-_LEFT, _CHECKED_OUT = 0, 1
+# The two ends of a walk. The state at a sensor is named "at <sensor>", so none equals either.
+_LEFT, _CHECKED_OUT = "left", "checked out"
+# A task takes this many states of a site out at a time. It never changes the result.
+_BLOCK_STATES = 512
+_ORIGIN, _TARGET = ["site_id", "origin"], ["site_id", "target"]
 
 
 def flow_rank(sightings: DataFrame, damping: float = 0.85, gap: timedelta = VISIT_GAP) -> DataFrame:
@@ -42,72 +45,100 @@ def checkout_reach(sightings: DataFrame, sensors: DataFrame, gap: timedelta = VI
     """Per sensor, the chance that a walker who follows the observed steps meets a checkout before leaving.
 
     Each site is an absorbing Markov chain of its own. The sightings are reduced to step counts first, so
-    the size of a chain depends on the site's sensors and not on its traffic.
+    the size of a chain depends on the site's sensors and not on its traffic. States are taken out block by block,
+    and joins pass the steps into a block on to its exits, so no task holds more of a chain than one block.
     """
+    tracked = tracks(site_sightings(sightings, sensors), SITE_DEVICE, gap, "zone")
+    target = F.when(F.col("zone") == "checkout", _CHECKED_OUT).otherwise(F.expr("'at ' || sensor_mac"))
+    origin = F.expr("'at ' || previous.sensor_mac AS origin")
+    counts = materialize(tracked.groupBy("site_id", origin, "sensor_mac", target.alias("target")).count(), "steps")
+    heard = counts.groupBy("sensor_mac", *_TARGET).agg(F.sum("count").alias("outcomes"))
+    reach = _absorption(counts)
+    return heard.join(reach, _TARGET).select("sensor_mac", "site_id", "outcomes", "reach")
+
+
+def _chain(counts: DataFrame) -> DataFrame:
+    """The ``weight`` of each step. A sighting counts as leaving unless a step follows, and checkouts have no steps."""
+    steps = f"stack(3, origin, target, count, origin, '{_LEFT}', -count, target, '{_LEFT}', count)"
     return (
-        tracks(site_sightings(sightings, sensors), SITE_DEVICE, gap, "zone")
-        .groupBy("site_id", F.col("previous.sensor_mac").alias("origin"), "sensor_mac", "zone")
-        .count()
-        .groupBy("site_id")
-        .applyInArrow(_solve_site, "sensor_mac STRING, site_id BIGINT, outcomes BIGINT, reach DOUBLE")
+        counts.selectExpr("site_id", f"{steps} AS (origin, target, weight)")
+        .groupBy(*_ORIGIN, "target")
+        .agg(F.sum("weight").cast("double").alias("weight"))
+        .where((F.col("weight") > 0) & (F.col("origin") != _CHECKED_OUT))
+        .join(counts.selectExpr("site_id", "target AS origin"), _ORIGIN, "left_semi")
     )
 
 
-def _solve_site(steps: pa.Table) -> pa.Table:
-    rows = list(zip(*(steps[name].to_pylist() for name in ("origin", "sensor_mac", "zone", "count"))))
-    state_of = {sensor: _CHECKED_OUT if zone == "checkout" else sensor for _, sensor, zone, _ in rows}
-    outcomes, exits = Counter(), defaultdict(Counter)
-    for origin, sensor, _, count in rows:
-        # Every sighting counts as leaving until a step from it turns up. A step without an origin starts a visit.
-        outcomes[sensor] += count
-        exits[sensor][_LEFT] += count
-        exits[origin][_LEFT] -= count
-        exits[origin][state_of[sensor]] += count
-    reach = _absorption({sensor: exits[sensor] for sensor, state in state_of.items() if state == sensor})
-    return pa.table(
-        {
-            "sensor_mac": list(outcomes),
-            "site_id": pa.repeat(steps["site_id"][0], len(outcomes)),
-            "outcomes": list(outcomes.values()),
-            "reach": [reach[state_of[sensor]] for sensor in outcomes],
-        }
+def _absorption(counts: DataFrame) -> DataFrame:
+    """The ``reach`` of each ``target``: the chance of ending at a checkout from there."""
+    remaining, solved, blocks = LoopState("chain"), LoopState("reach"), []
+    steps = remaining.advance(_chain(counts))
+    while not steps.isEmpty():
+        exits = materialize(_exits_of(_cheapest_block(steps), steps), "block-exits")
+        blocks.append(exits)
+        steps = remaining.advance(_followed_by(steps.join(exits, _ORIGIN, "left_anti"), exits))
+    ends = f"stack(2, '{_LEFT}', 0D, '{_CHECKED_OUT}', 1D) AS (target, reach)"
+    reach = counts.select("site_id").distinct().selectExpr("site_id", ends)
+    for exits in reversed(blocks):
+        mean = F.expr("sum(weight * reach) / sum(weight) AS reach")
+        reach = solved.advance(reach.union(exits.join(reach, _TARGET).groupBy(_ORIGIN).agg(mean)))
+    return reach
+
+
+def _cheapest_block(steps: DataFrame) -> DataFrame:
+    """Each site's states with the fewest steps in and out. Taking those first keeps a floor plan sparse."""
+    ends = steps.selectExpr("site_id", "stack(2, origin, 1, 0, target, 0, 1) AS (origin, exits, entries)")
+    states = ends.groupBy(_ORIGIN).agg(F.sum("exits").alias("exits"), F.sum("entries").alias("entries"))
+    rank = F.row_number().over(Window.partitionBy("site_id").orderBy(F.expr("exits * entries"), "origin"))
+    ranked = states.where("exits > 0").withColumn("rank", rank)
+    return materialize(ranked.where(F.col("rank") <= _BLOCK_STATES).select(_ORIGIN), "block")
+
+
+def _exits_of(block: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each state of ``block``, the chance of each ``target`` to be the first outside the block."""
+    inside = block.selectExpr("site_id", "origin AS target", "origin AS inside")
+    own = steps.join(block, _ORIGIN).join(inside, _TARGET, "left")
+    within = own.groupBy(*_ORIGIN, "inside").agg(F.sum("weight").alias("weight"))
+    schema = "site_id BIGINT, origin STRING, target STRING, weight DOUBLE"
+    return _followed_by(within.groupBy("site_id").applyInArrow(_last_states, schema), own.where("inside IS NULL"))
+
+
+def _followed_by(steps: DataFrame, onward: DataFrame) -> DataFrame:
+    """``steps``, each extended by those of ``onward`` that start at its target, if there are any."""
+    onward = onward.select(*_ORIGIN, "target", "weight").toDF(*_TARGET, "next", "share")
+    return (
+        steps.join(onward, _TARGET, "left")
+        .groupBy(*_ORIGIN, F.coalesce("next", "target").alias("target"))
+        .agg(F.expr("sum(weight * coalesce(share, 1)) AS weight"))
     )
 
 
-def _absorption(exits: dict[str, Counter]) -> dict[str | int, float]:
-    """The chance of ending at a checkout from each state, given the weights of its ``exits``.
+def _last_states(steps: pa.Table) -> pa.Table:
+    """The chance that a walk from ``origin`` leaves its block at ``target``, per weight of the steps out of there.
 
     States are taken out one by one, and the steps into each are passed on to its exits (Grassmann, Taksar and
-    Heyman, 1985). Nothing is subtracted, so the result is exact to rounding however slowly a walk ends. Taking
-    the state with the fewest steps first keeps a floor plan sparse.
+    Heyman, 1985). Nothing is subtracted, so the result is exact to rounding however slowly a walk ends.
     """
-    entries = defaultdict(set)
-    for state, targets in exits.items():
-        for target in targets:
-            entries[target].add(state)
-
-    def cost(state: str) -> int:
-        return len(entries[state]) * len(exits[state])
-
-    waiting, removed = sorted((cost(state), state) for state in exits), []
-    while waiting:
-        known_cost, state = heapq.heappop(waiting)
-        if cost(state) > known_cost:
-            heapq.heappush(waiting, (cost(state), state))
-            continue
-        for target in exits[state]:
-            entries[target].discard(state)
+    states = steps["origin"].unique()
+    size, origins = len(states), pc.index_in(steps["origin"], states).to_numpy()
+    inside = pc.index_in(steps["inside"], states).fill_null(-1).to_numpy()
+    # The right half has a column for each state's way out of the block.
+    weights = np.zeros((size, 2 * size))
+    weights[origins, np.where(inside < 0, size + origins, inside)] = steps["weight"].to_numpy()
+    outward = weights[:, size:].sum(axis=0)
+    for state in range(size):
         # A step that stays only delays the outcome.
-        del exits[state][state]
-        total = exits[state].total()
-        for origin in entries[state]:
-            share = exits[origin].pop(state) / total
-            for target, weight in exits[state].items():
-                exits[origin][target] += share * weight
-                entries[target].add(origin)
-        removed.append(state)
-
-    reach = {_LEFT: 0.0, _CHECKED_OUT: 1.0}
-    for state in reversed(removed):
-        reach[state] = sum(weight * reach[target] for target, weight in exits[state].items()) / exits[state].total()
-    return reach
+        weights[state, state] = 0
+        weights[state] /= weights[state].sum()
+        entries = np.flatnonzero(weights[:, state])
+        weights[entries] += np.outer(weights[entries, state], weights[state])
+        weights[entries, state] = 0
+    first, last = np.nonzero(weights[:, size:])
+    return pa.table(
+        {
+            "site_id": pa.repeat(steps["site_id"][0], len(first)),
+            "origin": states.take(first),
+            "target": states.take(last),
+            "weight": weights[first, size + last] / outward[last],
+        }
+    )

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from passerby.operators import encounters, overlap, walks
 from passerby.operators.encounters import MeetingRule, encounter_links
@@ -158,6 +159,29 @@ def test_checkout_reach_along_a_corridor_of_1500_sensors(spark):
     assert reach == pytest.approx({str(place): (place + 1) / length for place in range(length)}, rel=1e-11)
 
 
+def test_no_task_holds_the_whole_chain_of_a_large_site(spark, monkeypatch):
+    def watched(groups, solve, schema):
+        def bounded(steps):
+            assert len(steps["origin"].unique()) < size
+            return solve(steps)
+
+        return apply(groups, bounded, schema)
+
+    apply, size = GroupedData.applyInArrow, 600
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    walk = [*range(size), *random.Random(1).choices(range(size), k=2400)]
+    heard = [(str(place), at(f"10:00:{n % 30:02d}"), str(n // 30), -60) for n, place in enumerate(walk)]
+    sensors = [(str(place), 1, None if place else "checkout", 0, 0) for place in range(size)]
+    found = walks.checkout_reach(frame(spark, "sightings", heard), frame(spark, "sensors", sensors)).collect()
+
+    moves, outcomes = np.zeros((size, size)), Counter(walk)
+    for n, place in enumerate(walk):
+        if place and n % 30 < 29:
+            moves[place, walk[n + 1]] += 1 / outcomes[place]
+    expected = np.linalg.solve(np.eye(size) - moves, np.arange(size) == 0)
+    assert {int(row.sensor_mac): row.reach for row in found} == pytest.approx(dict(enumerate(expected)), rel=1e-9)
+
+
 def test_device_at_60_sites_counts_in_trade_areas_without_pairing_them(spark, monkeypatch):
     written = spy_on_materialize(monkeypatch, overlap)
     sightings = frame(spark, "sightings", [(str(site), at("10:00"), "courier", None) for site in range(60)])
