@@ -40,9 +40,10 @@ def scan_secrets(
 ) -> DataFrame:
     """For each row: ``doc_id`` and its ``secrets``, ordered by start and then as the patterns are listed.
 
-    A secret has a ``kind``; the ``start`` and exclusive ``end`` of its value in code points; whether that
-    ``is_base``; the value's ``digest``; ``n_repositories`` and ``n_owners`` that hold it anywhere in ``docs``;
-    and a ``status``: ``live`` for one owner, ``example`` for ``example_owners`` or more, else ``shared``.
+    A secret has a ``kind``; the ``start`` and exclusive ``end`` of its value in code points; the ``match_start``
+    of the text that leads up to it, such as ``token=``; whether it ``is_base``; the value's ``digest``;
+    ``n_repositories`` and ``n_owners`` that hold it anywhere in ``docs``; and a ``status``: ``live`` for one
+    owner, ``example`` for ``example_owners`` or more, else ``shared``.
     Matches of one kind are leftmost and do not overlap. A suspect is left out where it overlaps a base match.
 
     A null or empty text has no secrets, and a long one is read whole. Null owners count as one owner, and so
@@ -65,7 +66,9 @@ def scan_secrets(
     judged = candidates.join(ownership(candidates).hint("rebalance"), "digest").withColumns(
         {"status": status.otherwise("example"), "kind": F.lit([one.kind for one in patterns])[F.col("pattern")]}
     )
-    secret = F.struct("start", "pattern", "end", "kind", "is_base", "digest", "n_repositories", "n_owners", "status")
+    secret = F.struct(
+        "start", "pattern", "end", "kind", "is_base", "digest", "n_repositories", "n_owners", "status", "match_start"
+    )
     ordered = F.transform(F.sort_array(F.collect_list(secret)), lambda one: one.dropFields("pattern"))
     found = judged.where("is_base OR status = 'live' AND NOT is_overlapped").groupBy("row").agg(ordered.alias("found"))
     return rows.join(found, "row", "left").select("doc_id", F.coalesce("found", F.array()).alias("secrets"))
@@ -78,13 +81,14 @@ def ownership(candidates: DataFrame) -> DataFrame:
 
 
 def _matches(text: Column, pattern: Pattern) -> Column:
-    """For each match, how far its end lies past that of the one before, and the length and digest of its value."""
+    """Per match, how far its end lies past that of the one before, its width, and its value's length and digest."""
     regex = F.lit(f"{pattern.lead}({pattern.value})")
 
     def measured(match: Column) -> Column:
         length = F.length(match["value"])
         return F.struct(
             (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
+            F.length(match["whole"]).alias("width"),
             length.alias("length"),
             F.when(length >= pattern.min_length, F.sha2(match["value"], 256)).alias("digest"),
         )
@@ -111,6 +115,7 @@ def _candidates(rows: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "start": F.col("end") - F.col("match.length"),
+                "match_start": F.col("end") - F.col("match.width"),
                 "digest": F.col("match.digest"),
                 "is_base": F.col("pattern") < len(BASE_PATTERNS),
             }

@@ -20,7 +20,7 @@ OPAQUE = "madeUp_Zq81xWv7Ty65Rs43Po21"
 
 def base_report(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, least)) in enumerate(KINDS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -41,6 +41,13 @@ def test_base_spans_match_pythons_regular_expressions(spark, tmp_path):
     assert "Python" not in report._jdf.queryExecution().executedPlan().toString()
 
 
+def test_reported_assignment_begins_at_its_keyword(spark, tmp_path):
+    texts = [f'😀 token = "{"0" * 24}"', f"AKIA{'0' * 16}TOKEN=madeup db://user:made-up@host"]
+    folder = write_corpus(tmp_path, documents=[(*row, None, None, None) for row in enumerate(texts)])
+    expected = ["assign:2:35,hex:11:35", "access:0:25,assign:20:32,url_password:43:50"]
+    assert_same_rows(secret_spans(spark, folder).select("doc_id", "spans"), enumerate(expected))
+
+
 def test_values_are_judged_by_their_owners(spark):
     rows = [(doc, f"owner{doc}", "password=from-a-tutorial") for doc in range(4)]
     rows += [(doc, "one", "token=only-ours token=only-ours") for doc in (4, 5, 5)]
