@@ -13,7 +13,7 @@ from passerby.sources.tables import SCHEMAS
 from passerby.storage import MARK_COMPLETE, Folder
 
 _BATCH_BYTES_PER_PARTITION = 64 * 2**20
-_MIN_FILE_LINES = 20_000
+_MIN_FILE_LINES, _MAX_FILE_LINES = 20_000, 250_000
 # Spark would skip files a week older than the newest, and copies often keep their modification time.
 _ANY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
@@ -102,11 +102,15 @@ def undelivered(recorded: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def _write_slices(recorded: DataFrame, lines: int, target: Folder, slices: int) -> None:
-    """Cut the feed into consecutive slices of equal size with one range shuffle."""
+    """Cut the feed into consecutive slices of equal size with one range shuffle.
+
+    A task reads a whole row group, so the files are kept small enough to spread a slice over all tasks.
+    """
     number = "0"
+    files = max(1, min(lines // slices // _MIN_FILE_LINES, shuffle_partitions(recorded.sparkSession)))
     if slices > 1:
-        files = max(1, min(lines // slices // _MIN_FILE_LINES, shuffle_partitions(recorded.sparkSession)))
         recorded = recorded.repartitionByRange(slices * files, *ARRIVAL_ORDER)
         number = f"spark_partition_id() DIV {files}"
+    file_lines = _MAX_FILE_LINES if slices > 1 else min(-(-lines // files), _MAX_FILE_LINES)
     writer = recorded.withColumn("slice", F.expr(f"lpad({number}, 9, '0')")).write
-    writer.options(**MARK_COMPLETE).parquet(target.path, partitionBy="slice")
+    writer.options(**MARK_COMPLETE, maxRecordsPerFile=file_lines).parquet(target.path, partitionBy="slice")

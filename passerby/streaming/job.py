@@ -32,6 +32,9 @@ SKIP_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # Merges session windows before the shuffle, so that a hot key does not send all its lines to one task.
 COMBINE_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+# A task holds what it has read while it combines lines before the shuffle, at some forty times their size on disk.
+SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -91,7 +94,9 @@ class FeedJob(ABC):
 
     def catch_up(self, feed: DataFrame) -> Self:
         """Process everything that the stream ``feed`` holds now, and return when that is done."""
-        await_all(self.start(feed, interval=None))
+        # Files are dealt to tasks by the settings that the feed's session has during each batch.
+        with default_settings(feed.sparkSession, SMALL_SCANS):
+            await_all(self.start(feed, interval=None))
         return self
 
     def run_recorded(self, path: str, batches: int = 1, arrivals: DateRange = DateRange()) -> Self:
