@@ -1,13 +1,49 @@
 """How the streaming jobs and their upkeep divide large input, and how much of it they shuffle."""
 
+import re
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame
 
+from passerby.sinks.figures import DWELL
+from passerby.streaming.figures import FigureJob
 from passerby.streaming.registry import HistoryJob
 from passerby.streaming.visitors import CounterLivesJob
 from tests.support import assert_same_rows, at, line
 
+DAY = "2025-04-01"
+
+
+def shuffles(rows: DataFrame) -> list[str]:
+    """The keys of each shuffle that is planned for ``rows``, without those behind a cache."""
+    pending, found = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            found.append(re.sub(r"#\d+L?", "", node.outputPartitioning().toString()))
+        pending += map(node.children().apply, range(node.children().size()))
+    return found
+
+
+@pytest.fixture
+def written(spark, output, monkeypatch) -> dict[str, list[str]]:
+    """By table of the output folder, the shuffles of the writes that went to it."""
+
+    def record(writer, path, **options):
+        if path.startswith(output):
+            found[Path(path).relative_to(output).parts[0]] += shuffles(writer._df)
+        parquet(writer, path, **options)
+
+    writer_type, found = type(spark.range(0).write), defaultdict(list)
+    parquet = writer_type.parquet
+    monkeypatch.setattr(writer_type, "parquet", record)
+    return found
+
 
 def test_one_large_feed_file_is_spread_over_tasks(spark, inbox, output):
     sighting = line("s", "10:00:00", "d")
@@ -26,3 +62,10 @@ def test_longer_backlog_gets_more_tasks_and_not_larger_ones(spark, inbox, output
             inbox.add(line("s", "10:00:00", "d"))
         HistoryJob(spark, output).catch_up(inbox.stream)
         assert tasks.pop() >= files // 2
+
+
+def test_counters_are_saved_as_they_were_grouped(spark, inbox, output, written):
+    inbox.add(*[line("s", time, device) for time in ("10:00:00", "10:02:00", "10:20:00") for device in "ab"])
+    job = FigureJob(spark, output, [DWELL]).run_recorded(str(inbox.folder), batches=2)
+    assert_same_rows(job.published(DWELL), [("s", DAY, 2, 2, 20, 20)])
+    assert set(written["visitor_counters"]) == {"hashpartitioning(device_mac, sensor_mac, visit_date, visit_hour, 4)"}
