@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passerby.session import shuffle_partitions
-from passerby.storage import MARK_COMPLETE, Folder, bucket_count, read_bucketed, write_bucketed
+from passerby.storage import DENSE, MARK_COMPLETE, Folder, bucket_count, read_bucketed, write_bucketed
 
 MergeRule = Callable[[str], Column]
 
@@ -259,7 +259,7 @@ class UpsertTable:
         layout, is_large = self.layout, level > 0 or first < 0
         buckets = bucket_count(self._spark) if is_large and layout.found_by and not layout.period else 0
         name = f"versions_{first}_to_{last}_level_{level}_buckets_{buckets}_{uuid.uuid4().hex[:8]}"
-        path, options = f"{self.folder.path}/{name}", MARK_COMPLETE | (_SMALL_PAGES if layout.found_by else {})
+        path, options = f"{self.folder.path}/{name}", MARK_COMPLETE | (_SMALL_PAGES if layout.found_by else DENSE)
         rows = rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schema])
         rows, divisions = rows.withColumn(_SLOT, self._slot(self._period())), []
         if self._is_divided(level):

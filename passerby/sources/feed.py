@@ -10,7 +10,7 @@ from passerby.functions.times import date_of
 from passerby.keys import ARRIVAL_ORDER
 from passerby.session import shuffle_partitions
 from passerby.sources.tables import SCHEMAS
-from passerby.storage import MARK_COMPLETE, Folder
+from passerby.storage import DENSE, MARK_COMPLETE, Folder
 
 _BATCH_BYTES_PER_PARTITION = 64 * 2**20
 _MIN_FILE_LINES, _MAX_FILE_LINES = 20_000, 250_000
@@ -113,4 +113,4 @@ def _write_slices(recorded: DataFrame, lines: int, target: Folder, slices: int)
         number = f"spark_partition_id() DIV {files}"
     file_lines = _MAX_FILE_LINES if slices > 1 else min(-(-lines // files), _MAX_FILE_LINES)
     writer = recorded.withColumn("slice", F.expr(f"lpad({number}, 9, '0')")).write
-    writer.options(**MARK_COMPLETE, maxRecordsPerFile=file_lines).parquet(target.path, partitionBy="slice")
+    writer.options(**MARK_COMPLETE, **DENSE, maxRecordsPerFile=file_lines).parquet(target.path, partitionBy="slice")

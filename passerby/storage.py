@@ -16,6 +16,8 @@ from passerby.session import default_settings, shuffle_partitions
 
 # Write options under which Spark marks a folder as complete, whatever the cluster's default is.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Write options for large tables with pages of ordinary size, which then take about half the space.
+DENSE = {"compression": "zstd"}
 # Gives cached rows as many partitions as their size calls for, and so the files that are made of them.
 _FIT_CACHE_TO_SIZE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 # Once a table is written, the shuffles that led to it are of no more use.

@@ -13,7 +13,7 @@ from passerby.operators.lines import arrival, parse_lines, usable_lines
 from passerby.sinks.upsert import Layout
 from passerby.sources.feed import read_feed
 from passerby.sources.tables import SCHEMAS, table_path
-from passerby.storage import Folder
+from passerby.storage import Folder, cached
 from passerby.streaming.job import BatchwiseJob, FeedJob
 from passerby.streaming.memory import RememberingJob, lifetime, memory_layout
 
@@ -131,8 +131,11 @@ class DistinctLinesJob(RememberingJob):
         return lines.select(*LINE_DIGESTS.found_by, "seen_at", *lifetime(DAY))
 
     def process(self, lines: DataFrame, arrived: DataFrame, earlier: DataFrame, batch_id: int) -> None:
-        first_copies = lines.groupBy("digest").agg(F.min(arrival("line", *PAIR, "seen_at")).alias("first"))
-        self._kept.upsert(first_copies.join(earlier, "digest", "left_anti").select("first.*"), batch_id)
+        # Digests and addresses would triple the shuffle, so they are parsed again. The time makes the sort quick.
+        first_copies = lines.groupBy("seen_at", "line").agg(F.min(arrival()).alias("first"))
+        with cached(earlier.select("digest")) as passed_on:
+            kept = self.parse(first_copies.select("first.*", "line")).join(passed_on, "digest", "left_anti")
+            self._kept.upsert(kept, batch_id)
 
     def result(self) -> DataFrame:
         return self._kept.read()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from passerby.sinks.figures import DWELL
 from passerby.streaming.figures import FigureJob
 from passerby.streaming.registry import HistoryJob
+from passerby.streaming.ingest import DistinctLinesJob
 from passerby.streaming.visitors import CounterLivesJob
 from tests.support import assert_same_rows, at, line
 
@@ -69,3 +70,10 @@ def test_counters_are_saved_as_they_were_grouped(spark, inbox, output, written):
     job = FigureJob(spark, output, [DWELL]).run_recorded(str(inbox.folder), batches=2)
     assert_same_rows(job.published(DWELL), [("s", DAY, 2, 2, 20, 20)])
     assert set(written["visitor_counters"]) == {"hashpartitioning(device_mac, sensor_mac, visit_date, visit_hour, 4)"}
+
+
+def test_first_copies_are_shuffled_once_by_their_text(spark, inbox, output, written):
+    inbox.add(*[line("s", "10:00:00", device) for device in "aab"])
+    job = DistinctLinesJob(spark, output).run_recorded(str(inbox.folder))
+    assert_same_rows(job.result().select("line_id", "device_mac"), [(1, "a"), (3, "b")])
+    assert written["distinct_lines"] == ["hashpartitioning(seen_at, line, 4)"]
