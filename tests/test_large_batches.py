@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from passerby.sinks.figures import DWELL
+from passerby.sinks.figures import DWELL, NEW_OLD
 from passerby.streaming.figures import FigureJob
 from passerby.streaming.registry import HistoryJob
 from passerby.streaming.ingest import DistinctLinesJob
 from passerby.streaming.visitors import CounterLivesJob
-from tests.support import assert_same_rows, at, line
+from tests.support import assert_same_rows, at, frame, line
 
 DAY = "2025-04-01"
 
@@ -77,3 +77,14 @@ def test_first_copies_are_shuffled_once_by_their_text(spark, inbox, output, writ
     job = DistinctLinesJob(spark, output).run_recorded(str(inbox.folder))
     assert_same_rows(job.result().select("line_id", "device_mac"), [(1, "a"), (3, "b")])
     assert written["distinct_lines"] == ["hashpartitioning(seen_at, line, 4)"]
+
+
+def test_visitor_table_is_shuffled_only_by_visitor_and_lapsed_newcomers_stay_new(spark, inbox, output):
+    history = frame(spark, "device_history", [("s", "known", None, None)])
+    job = FigureJob(spark, output, [NEW_OLD], known=history)
+    inbox.deliver(job, *[line("s", "10:00:00", device) for device in ("known", "new", "new")])
+    assert set(shuffles(job.result())) == {"hashpartitioning(device_mac, sensor_mac, visit_date, 4)"}
+    expected = [("known", 1, False), ("new", 2, True)]
+    assert_same_rows(job.result().select("device_mac", "sightings", "is_new"), expected)
+    job.registry.revise(history.selectExpr("*", "false AS inserted"))
+    assert_same_rows(job.result().select("device_mac", "sightings", "is_new"), expected)
