@@ -15,7 +15,7 @@ from passerby.functions.times import (
     strict_timestamp,
     time_text,
 )
-from passerby.keys import PAIR
+from passerby.keys import PAIR, device_first
 from passerby.operators.visitors import complete_sightings
 
 HISTORY_COLUMNS = [*PAIR, "add_date", "add_time"]
@@ -26,12 +26,13 @@ def find_repairs(history: DataFrame, sightings: DataFrame) -> DataFrame:
 
     An entry whose date or time cannot be read is left alone, since it may be older than the archive.
     """
-    earliest = complete_sightings(sightings).groupBy(*PAIR).agg(F.min("seen_at").alias("first_seen"))
+    pair = device_first(PAIR)
+    earliest = complete_sightings(sightings).groupBy(*pair).agg(F.min("seen_at").alias("first_seen"))
     action = F.when(F.col("known").isNull(), "inserted").when(
         strict_timestamp("add_date", "add_time") > slot_start("first_seen", SECOND), "backdated"
     )
     return (
-        earliest.join(history.withColumn("known", F.lit(True)), PAIR, "left")
+        earliest.join(history.withColumn("known", F.lit(True)), pair, "left")
         .select(
             *PAIR,
             action.alias("action"),
@@ -46,8 +47,8 @@ def find_repairs(history: DataFrame, sightings: DataFrame) -> DataFrame:
 
 def apply_repairs(history: DataFrame, repairs: DataFrame) -> DataFrame:
     """The whole history after :func:`find_repairs`, each pair once."""
-    unchanged = history.join(repairs.where("action = 'backdated'"), PAIR, "left_anti")
-    return unchanged.unionByName(repairs.select(*HISTORY_COLUMNS))
+    unchanged = history.join(repairs.where("action = 'backdated'"), device_first(PAIR), "left_anti")
+    return unchanged.select(*HISTORY_COLUMNS).unionByName(repairs.select(*HISTORY_COLUMNS))
 
 
 def mark_expired(history: DataFrame, sightings: DataFrame, as_of: date, retention: timedelta) -> DataFrame:

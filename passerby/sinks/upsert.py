@@ -142,7 +142,8 @@ class UpsertTable:
         """
         seed, key = _SEED_BATCH * _VERSIONS_PER_BATCH, list(self.layout.found_by)
         newest = self._rows_of(max(self.next_batch_id() - 1, 0)).select(*key, _VERSION)
-        rows = rows.join(newest, key, "left").withColumn(_VERSION, F.coalesce(_VERSION, F.lit(seed)))
+        rows = rows.join(newest.hint("shuffle_hash"), key, "left")
+        rows = rows.withColumn(_VERSION, F.coalesce(_VERSION, F.lit(seed)))
         written = self._write(rows, seed, self._next_version(), level=0)
         if left := self._remove_all_but([written]):
             _log.warning("%s no longer uses %s; delete them to complete an erasure", self.folder.path, left)
@@ -269,7 +270,8 @@ class UpsertTable:
         if self._is_divided(level):
             rows, divisions = rows.withColumn(_PERIOD, self._period()), [_PERIOD]
         if buckets:
-            rows = rows.repartition(buckets, *layout.found_by)
+            # Slots do not compress, so they are computed after the shuffle.
+            rows = rows.repartition(buckets, *layout.found_by).withColumn(_SLOT, self._slot(self._period()))
             write_bucketed(rows, path, layout.found_by, buckets, _SLOT, **options)
         else:
             if divisions or layout.found_by:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passerby.functions.times import DateRange
-from passerby.keys import PAIR, SENSOR_DAY
+from passerby.keys import PAIR, SENSOR_DAY, device_first
 from passerby.operators import figures, history, privacy
 from passerby.operators.visitors import merged_presence, visitor_hours
 from passerby.session import in_parallel
 from passerby.sinks.figures import DWELL, NEW_OLD, FigureTable
-from passerby.storage import materialize
+from passerby.storage import cached, materialize
 from passerby.streaming.figures import FigureJob
 from passerby.streaming.registry import PairRegistry
 
@@ -25,12 +25,20 @@ def maintain_history(
     Entries older than ``retention`` go, every pair of ``sightings`` is present afterwards, and then the devices
     whose key is in ``opted_out`` go. Restart the job with these keys, or their next lines register them again.
     """
-    entries = registry.table.read()
-    recent = history.unexpired(history.mark_expired(entries, sightings.limit(0), as_of, retention))
-    repaired = history.apply_repairs(recent, materialize(history.find_repairs(recent, sightings), "repairs"))
-    own = entries.where("inserted").select(*PAIR, "add_date", "inserted")
-    kept = privacy.erase(repaired, "device_mac", opted_out).join(own, [*PAIR, "add_date"], "left")
-    registry.revise(kept.fillna({"inserted": False}))
+
+    def unexpired(entries: DataFrame) -> DataFrame:
+        return history.unexpired(history.mark_expired(entries, sightings.limit(0), as_of, retention))
+
+    entries, pair = registry.table.read(), device_first(PAIR)
+    repairs = materialize(history.find_repairs(unexpired(entries), sightings), "repairs")
+    # Only the job's own entries are followed through the upkeep. The loaded ones can be far more.
+    own, loaded = entries.where("inserted"), entries.where("inserted IS NOT TRUE")
+    kept_own = history.apply_repairs(unexpired(own), repairs.join(own, pair, "left_semi"))
+    kept_own = kept_own.join(own.drop("add_time"), [*pair, "add_date"], "left").fillna({"inserted": False})
+    kept_loaded = history.apply_repairs(unexpired(loaded), repairs.join(own, pair, "left_anti"))
+    with cached(kept_own):
+        kept = kept_loaded.withColumn("inserted", F.lit(False)).unionByName(kept_own)
+        registry.revise(privacy.erase(kept, "device_mac", opted_out))
 
 
 def correct_figures(job: FigureJob, sightings: DataFrame, dates: DateRange = DateRange()) -> None:

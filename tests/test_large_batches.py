@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from passerby.sinks.figures import DWELL, NEW_OLD
 from passerby.streaming.figures import FigureJob
-from passerby.streaming.registry import HistoryJob
+from passerby.streaming.registry import HISTORY, HistoryJob, PairRegistry
 from passerby.streaming.ingest import DistinctLinesJob
+from passerby.streaming.upkeep import maintain_history
 from passerby.streaming.visitors import CounterLivesJob
 from tests.support import assert_same_rows, at, frame, line
 
@@ -88,3 +90,30 @@ def test_visitor_table_is_shuffled_only_by_visitor_and_lapsed_newcomers_stay_new
     assert_same_rows(job.result().select("device_mac", "sightings", "is_new"), expected)
     job.registry.revise(history.selectExpr("*", "false AS inserted"))
     assert_same_rows(job.result().select("device_mac", "sightings", "is_new"), expected)
+
+
+def test_upkeep_finds_the_jobs_own_entries_without_shuffling_the_history(spark, output, monkeypatch):
+    def record(registry, history):
+        planned.extend(shuffles(history.where("inserted")))
+        revise(registry, history)
+
+    session, revise, planned = spark.newSession(), PairRegistry.revise, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    dates = {"kept": DAY, "expired": "2020-01-01", "earlier time": DAY, "earlier date": DAY}
+    entries = [(sensor, *entry, "10:00:00", sensor == "own") for sensor in ("own", "loaded") for entry in dates.items()]
+    registry = PairRegistry(session, output)
+    registry.load(session.createDataFrame(entries, HISTORY.schema))
+    times = {"earlier time": at("09:00:00"), "earlier date": at("2025-03-01"), "lost": at("2025-03-01")}
+    archive = [(sensor, time, device, None) for sensor in ("own", "loaded") for device, time in times.items()]
+    opted_out = frame(session, "device_key STRING", [("absent",)])
+    monkeypatch.setattr(PairRegistry, "revise", record)
+    maintain_history(registry, frame(session, "sightings", archive), opted_out, date(2025, 4, 1), timedelta(days=180))
+
+    assert not [keys for keys in planned if "sensor_mac" in keys]
+    after = {"kept": at("10:00:00")} | times
+    expected = [
+        (sensor, device, *str(time).split(), sensor == "own" and str(time.date()) == DAY)
+        for sensor in ("own", "loaded")
+        for device, time in after.items()
+    ]
+    assert_same_rows(registry.table.read(), expected)
