@@ -279,6 +279,7 @@ class UpsertTable:
                     # A file gets whole ranges of slots, so a key is sought on one page and not on one of each file.
                     stretch = F.shiftright(_SLOT, 32 - shuffle_partitions(self._spark).bit_length())
                     rows = rows.withColumn("stretch", stretch).hint("rebalance", "stretch").drop("stretch")
+                    rows = rows.withColumn(_SLOT, self._slot(self._period()))
                 rows = rows.sortWithinPartitions(*divisions, F.shiftright(_SLOT, 32), *layout.kept_apart, _SLOT)
             rows.write.options(**options).parquet(path, partitionBy=divisions)
         _written_here.add(path)

@@ -111,13 +111,13 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             Folder(spark, path).remove()
 
 
-def materialize(rows: DataFrame, label: str, divided_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, label: str, divided_by: str | None = None, **options: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This computes the rows once, cuts their lineage and gives the planner their real size. A filter on the
-    column ``divided_by`` reads only the files it needs.
+    column ``divided_by`` reads only the files it needs. ``options`` go to the Parquet writer.
     """
-    return _write_and_read(rows, _temporary_path(rows.sparkSession, label), divided_by)
+    return _write_and_read(rows, _temporary_path(rows.sparkSession, label), divided_by, **options)
 
 
 def materialize_bucketed(rows: DataFrame, label: str, *keys: str) -> DataFrame:
@@ -211,7 +211,7 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _write_and_read(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, divided_by: str | None = None, **options: str) -> DataFrame:
     with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        rows.write.parquet(path, partitionBy=divided_by)
+        rows.write.options(**options).parquet(path, partitionBy=divided_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

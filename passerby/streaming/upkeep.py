@@ -1,19 +1,21 @@
 """Upkeep of a stopped figure job: its copy of the history, and its published tables."""
 
+from collections import defaultdict
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passerby.functions.times import DateRange
-from passerby.keys import PAIR, SENSOR_DAY, device_first
+from passerby.functions.times import DateRange, date_of, date_text, two_digits
+from passerby.keys import PAIR, SENSOR_DAY, SENSOR_HOUR, device_first
 from passerby.operators import figures, history, privacy
-from passerby.operators.visitors import merged_presence, visitor_hours
+from passerby.operators.visitors import complete_sightings, merged_presence
 from passerby.session import in_parallel
-from passerby.sinks.figures import DWELL, NEW_OLD, FigureTable
-from passerby.storage import cached, materialize
+from passerby.sinks.figures import DWELL, HOUR_VISITS, NEW_OLD, Figure, FigureTable
+from passerby.storage import DENSE, cached, materialize
 from passerby.streaming.figures import FigureJob
+from passerby.streaming.memory import WHOLE_DAY
 from passerby.streaming.registry import PairRegistry
 
 
@@ -47,19 +49,68 @@ def correct_figures(job: FigureJob, sightings: DataFrame, dates: DateRange = Dat
     The new figures cover the sightings together with the lines that the job has counted. Where the archive
     already holds those lines, run the backfills into the job's folder instead.
     """
-    archived = materialize(visitor_hours(sightings), "archived-visitors")
-    covered = archived.where(dates.holds("visit_date")).select(*SENSOR_DAY).distinct()
+    records = complete_sightings(sightings).withColumn("seen_date", date_of("seen_at"))
+    hours = records.groupBy("sensor_mac", "seen_date", F.hour("seen_at").alias("hour")).count()
+    hours = hours.withColumns({"visit_date": date_text("seen_date"), "visit_hour": two_digits("hour")})
+    hours = hours.where(dates.holds("visit_date")).selectExpr(*SENSOR_HOUR, "count AS sightings")
+    hours = materialize(hours.hint("rebalance", "sensor_mac"), "archived-hours", **DENSE)
+    covered = materialize(hours.select(*SENSOR_DAY).distinct(), "archived-days", **DENSE)
+    (last_date,) = covered.agg(F.max("visit_date")).first()
 
-    def correct(table: FigureTable) -> None:
+    def counted(figure: Figure) -> DataFrame:
+        """Lines of earlier dates decide whether a device is new, but those of later dates change nothing."""
+        return job.counted_in(figure).where(F.col("visit_date") <= last_date)
+
+    def correct(table: FigureTable, visitors: DataFrame) -> None:
         figure = table.figure
-        visitors = archived.unionByName(job.counted_in(figure)).groupBy(*figure.key, "device_mac")
-        visitors = visitors.agg(*merged_presence())
         if figure == NEW_OLD:
-            rows = figures.novelty_of(visitors.withColumn("seen_date", F.to_date("visit_date")), job.history())
+            rows = figures.novelty_of(visitors, job.history())
         elif figure == DWELL:
             rows = figures.dwell_of(visitors)
+        elif figure == HOUR_VISITS:
+            rows = _hour_visits(visitors, hours.union(counted(figure).select(*hours.columns)))
         else:
             rows = visitors.groupBy(*figure.key).agg(*figures.sums(figures.visit_measures()))
         table.correct(rows.where(dates.holds("visit_date")).join(covered, SENSOR_DAY, "left_semi"))
 
-    in_parallel(job.spark, [partial(correct, table) for table in job.tables.values()])
+    # All tables hold the same lines, unless the job was stopped between the tables of a batch.
+    by_progress = defaultdict(list)
+    for table in job.tables.values():
+        by_progress[table.log.next_batch_id()].append(table)
+    for tables in by_progress.values():
+        grains = {tuple(table.figure.key): counted(table.figure) for table in tables}
+        visitors = _visitor_days(records, reduce(DataFrame.union, grains.values()))
+        # With a sensor's visitors side by side, each figure is added up before its shuffle. Busy sensors are split.
+        visitors = materialize(visitors.hint("rebalance", "sensor_mac"), "corrected-visitors", **DENSE)
+        visitors = visitors.withColumn("visit_date", date_text("seen_date"))
+        in_parallel(job.spark, [partial(correct, table, visitors) for table in tables])
+
+
+def _visitor_days(records: DataFrame, counters: DataFrame) -> DataFrame:
+    """One row per sensor, date and device over archived ``records`` and a job's daily and hourly ``counters``."""
+    key = [*device_first(PAIR), "seen_date"]
+    archived = records.selectExpr(
+        *key, "1L AS sightings", "seen_at AS first_seen", "seen_at AS last_seen", "hour(seen_at) AS hour"
+    )
+    is_daily = F.col("visit_hour") == WHOLE_DAY
+    counted = counters.withColumns(
+        {
+            "seen_date": date_of("visit_date"),
+            "sightings": F.when(is_daily, F.col("sightings")),
+            "hour": F.when(~is_daily, F.col("visit_hour").cast("int")),
+        }
+    )
+    both = archived.union(counted.select(*archived.columns))
+    return both.groupBy(*key).agg(*merged_presence(), F.expr("bit_or(shiftleft(1, hour)) AS hours_heard"))
+
+
+def _hour_visits(visitors: DataFrame, counts: DataFrame) -> DataFrame:
+    """The hourly figures from the ``hours_heard`` of daily visitors, and from ``counts`` of sightings by hour."""
+    hour = F.explode(F.lit(list(range(24)))).alias("hour")
+    heard = visitors.select(*SENSOR_DAY, "hours_heard", hour).where("getbit(hours_heard, hour) = 1")
+    devices = heard.select(*SENSOR_DAY, two_digits("hour").alias("visit_hour"), F.lit(1).alias("devices"))
+    return (
+        devices.unionByName(counts, allowMissingColumns=True)
+        .groupBy(*SENSOR_HOUR)
+        .agg(F.sum("sightings").alias("total_sightings"), F.sum("devices").alias("unique_devices"))
+    )

@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from passerby.sinks.figures import DWELL, NEW_OLD
+from passerby.sinks.figures import DAY_VISITS, DWELL, HOUR_VISITS, NEW_OLD, FigureTable
 from passerby.streaming.figures import FigureJob
 from passerby.streaming.registry import HISTORY, HistoryJob, PairRegistry
 from passerby.streaming.ingest import DistinctLinesJob
-from passerby.streaming.upkeep import maintain_history
+from passerby.streaming.upkeep import correct_figures, maintain_history
 from passerby.streaming.visitors import CounterLivesJob
 from tests.support import assert_same_rows, at, frame, line
 
@@ -117,3 +117,21 @@ def test_upkeep_finds_the_jobs_own_entries_without_shuffling_the_history(spark,
         for device, time in after.items()
     ]
     assert_same_rows(registry.table.read(), expected)
+
+
+def test_correction_merges_visitors_once_for_all_tables(spark, inbox, output, monkeypatch):
+    def record(table, rows):
+        by_device[table.figure.name] = [keys for keys in shuffles(rows) if "device_mac" in keys]
+        correct(table, rows)
+
+    job, correct, by_device = FigureJob(spark, output), FigureTable.correct, {}
+    others = [line("s", f"{day} 10:00:00", "b") for day in ("2025-03-31", "2025-04-02")]
+    inbox.deliver(job, line("s", "00:10:00", "a"), line("s", "23:00:00", "a"), *others)
+    archive = [("s", at("00:00:00"), device, None) for device in "aab"]
+    monkeypatch.setattr(FigureTable, "correct", record)
+    correct_figures(job, frame(spark, "sightings", archive))
+
+    assert [name for name, keys in by_device.items() if keys] == [NEW_OLD.name]
+    expected = [(DAY_VISITS, [(5, 2)]), (HOUR_VISITS, [("00", 4, 2), ("23", 1, 1)])]
+    for figure, rows in [*expected, (DWELL, [(1, 1, 1380, 1380)]), (NEW_OLD, [(1, 1)])]:
+        assert_same_rows(job.published(figure).where(f"visit_date = '{DAY}'"), [("s", DAY, *row) for row in rows])
